@@ -1,0 +1,46 @@
+"""How many points lie in each box, or near each place."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelgrid.functions import geometry
+from reelgrid.functions.geometry import CORNERS, Box
+from reelgrid.operators.containment import BoxIndex
+from reelgrid.operators.proximity import distance_join, distinct_places
+from reelgrid.operators.skew import lookup_join
+
+
+def count_in_boxes(boxes: DataFrame, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``boxes`` that hold a point, with their number of ``points`` per ``by`` group.
+
+    Equal boxes are counted once. If points have to be shuffled, equal ones are pooled first.
+    """
+    index = BoxIndex(boxes.select(*CORNERS).distinct())
+    if index.needs_shuffle:
+        points = points.groupBy("x", "y", *by).agg(F.count("*").alias("points"))
+    else:
+        points = points.select("x", "y", *by, F.lit(1).alias("points"))
+    counts = index.containing(points).groupBy(*CORNERS, *by).agg(F.sum("points").alias("points"))
+    return boxes.join(counts, CORNERS)
+
+
+def count_nearby(centres: DataFrame, points: DataFrame, limit: float) -> DataFrame:
+    """The rows of ``centres`` that have a point within ``limit``, with the number of ``points``."""
+    pairs = distance_join(distinct_places(points), centres.select("x", "y").distinct(), limit)
+    counts = pairs.groupBy("other_x", "other_y").agg(F.sum("points")).toDF("x", "y", "points")
+    return lookup_join(centres, counts, ["x", "y"])
+
+
+def box_densities(boxes: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """``point_count`` and ``density`` of every box, empty ones too; no area means no density."""
+    counts = count_in_boxes(boxes.select(key, *CORNERS), points).select(key, "points")
+    count = F.zeroifnull("points")
+    return boxes.join(counts, key, "left").select(
+        key,
+        count.alias("point_count"),
+        F.try_divide(count, geometry.area(Box.columns())).alias("density"),
+    )
