@@ -24,7 +24,8 @@ def _unpack(rows: DataFrame, fields: Column) -> DataFrame:
 def require(rows: DataFrame, condition: Column, what: str, text: str) -> DataFrame:
     """Fail the job at any row that breaks ``condition``, whatever later steps filter out."""
     message = F.concat(F.lit(f"malformed {what}: "), F.coalesce(text, F.lit("null")))
-    return _unpack(rows, F.struct(F.assert_true(condition, message).alias("_met"))).drop("_met")
+    checked = F.when(condition, F.struct(*rows.columns)).otherwise(F.raise_error(message))
+    return rows.select(F.inline(F.array(checked)))
 
 
 def _valid_only(rows: DataFrame, strict: bool, what: str, text: str) -> DataFrame:

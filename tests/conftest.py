@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
-from reelgrid.operators import skew
-from tests.support import configured
+from reelgrid.sources.dataset import Dataset
+from tests.made_up_tables import odd_tables, write_tables
+from tests.support import data_folder, large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving shows up any step that wrongly applies one to local times.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -26,11 +28,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Sends small tables down the paths meant for large ones: no broadcasts, and eager salting."""
-    monkeypatch.setattr(skew, "SAMPLE_RATE", 1.0)
-    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 2)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def dataset(spark, tmp_path):
+    return Dataset(spark, str(tmp_path / "dataset"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(params=["given", "odd"])
+def data_dir(request, odd_dir):
+    """Runs a test once on the given tables and once on made-up awkward ones."""
+    return data_folder("sf0.01") if request.param == "given" else odd_dir
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield
 
 

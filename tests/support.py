@@ -6,11 +6,16 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import cache
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from reelgrid import files
+from reelgrid.operators import skew
+from reelgrid.plans.statements import complete
 from reelgrid.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -20,7 +25,6 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-@cache
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the raw tables of a folder as views."""
     connection = duckdb.connect()
@@ -30,6 +34,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The result of a statement, which may name others in a ``-- uses:`` line."""
+    return duck(data_dir).execute(complete(sql)).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [float(f"{value:.8e}") for value in row if isinstance(value, float)]
@@ -58,7 +67,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The columns, their types and the rows are those of the statement."""
-    expected = duck(data_dir).sql(sql)
+    connection = duck(data_dir)
+    expected = connection.sql(sql)
     types = [str(kind).lower() for kind in expected.types]
     columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
     assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
@@ -81,3 +91,45 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Sends small tables down the paths meant for large ones: no broadcasts, and eager salting."""
+    with (
+        patch.multiple(skew, SAMPLE_RATE=1.0, MIN_PIECE_ROWS=2),
+        configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a folder of text output, in the order of its files."""
+    content = b"".join(part.read_bytes() for part in sorted(folder.glob("part-*")))
+    return content.decode().split("\n")[:-1]
+
+
+@contextmanager
+def stopping_before_publishing() -> Iterator[None]:
+    """Expects the block to fail where it would publish a change whose data it has written."""
+    with (
+        patch.object(files, "publish_text", side_effect=OSError("stopped by the test")),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield
+
+
+@contextmanager
+def stopping_after_publishing() -> Iterator[None]:
+    """Expects the block to fail right after it has published a change."""
+    publish = files.publish_text
+
+    def publish_and_stop(*arguments) -> None:
+        publish(*arguments)
+        raise OSError("stopped by the test")
+
+    with (
+        patch.object(files, "publish_text", publish_and_stop),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield
