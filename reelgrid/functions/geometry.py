@@ -7,6 +7,7 @@ include their edges, and distances are in coordinate units.
 from __future__ import annotations
 
 import math
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -55,6 +56,11 @@ class Box(NamedTuple):
     def columns(cls, prefix: str = "") -> Box:
         return cls(*(F.col(prefix + name) for name in cls._fields))
 
+    @classmethod
+    def of(cls, point: Point) -> Box:
+        """The box that holds just this point."""
+        return cls(*point, *point)
+
     @classmethod
     def around(cls, centre: Point, limit: Coordinate) -> Box:
         """A box that holds every point whose computed distance to ``centre`` is within ``limit``."""
@@ -67,13 +73,30 @@ CORNERS = list(Box._fields)
 
 def reach(limit: Coordinate) -> Coordinate:
     """``limit`` widened by what rounding and underflow can take off a computed distance."""
+    if isinstance(limit, float) and math.isnan(limit):
+        raise ValueError("a distance limit must be a number")
     return limit * (1 + 1e-12) + 1e-150
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def corners_around(centre: Point, limit: Coordinate) -> dict[str, Column]:
+    """``Box.around`` as named columns, cut to finite values."""
+    largest = sys.float_info.max
+    return {name: clamp(edge, -largest, largest) for name, edge in zip(CORNERS, Box.around(centre, limit))}
+
+
 def contains(box: Box, point: Point) -> Column:
     return point.x.between(box.xmin, box.xmax) & point.y.between(box.ymin, box.ymax)
 
 
+def encloses(box: Box, inner: Box) -> Column:
+    across = (box.xmin <= inner.xmin) & (inner.xmax <= box.xmax)
+    return across & (box.ymin <= inner.ymin) & (inner.ymax <= box.ymax)
+
+
 def _length(dx: Column, dy: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 

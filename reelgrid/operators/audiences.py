@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.operators.ordering import top_per_group
 from reelgrid.operators.ratings import PAIR, comparable, merged_pairs, usable
-from reelgrid.operators.skew import lookup_join, pair_join, widen
+from reelgrid.operators.skew import lookup_join, pair_join
 from reelgrid.runtime import materialize, shuffle_width
 
 # A user's ratings travel in lists of about this many.
@@ -136,7 +136,10 @@ def similar_audiences(
     with overlap ``j`` is missed with probability about ``(1 - j ** band_width) ** bands``, which at
     the defaults is below 0.2%.
     """
-    audiences = materialize(widen(usable(ratings).select(*PAIR).distinct()))
+    # With a movie's raters side by side, its minima are nearly finished before they are shuffled.
+    width = shuffle_width(ratings.sparkSession)
+    by_movie = usable(ratings).select(*PAIR).repartitionByRange(width, "movieid", "userid")
+    audiences = materialize(by_movie.distinct().sortWithinPartitions("movieid"))
     buckets = materialize(_band_buckets(audiences, bands, band_width, min_audience))
     left = buckets.toDF("left_movieid", "left_size", "bucket")
     right = buckets.toDF("right_movieid", "right_size", "bucket")

@@ -12,11 +12,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.functions.geometry import CORNERS, Box, Point, least_distance
+from reelgrid.functions.geometry import Box, Point, least_distance
 from reelgrid.operators.components import connected_components
 from reelgrid.operators.proximity import distance_join, distinct_places, within
 from reelgrid.operators.skew import lookup_join, pair_join
-from reelgrid.runtime import materialize
+from reelgrid.runtime import materialize, side_by_side
 
 # Cells per side of the squares in which linked cells are merged by one task.
 BLOCK_CELLS = 64
@@ -47,11 +47,12 @@ def _core_cells(core: DataFrame) -> DataFrame:
     """Per cell: its least core id as ``node``, and its outermost core point on each side."""
     by_x, by_y = F.struct("x", "y"), F.struct("y", "x")
     outermost = [F.min(by_x), F.max(by_x), F.min(by_y), F.max(by_y)]
-    cells = core.groupBy(*_CELL).agg(
-        F.min("first_id").alias("node"), *(point.alias(name) for point, name in zip(outermost, _OUTPOSTS))
-    )
-    edges = {"xmin": "west.x", "ymin": "south.y", "xmax": "east.x", "ymax": "north.y"}
-    return cells.withColumns({name: F.col(edge) for name, edge in edges.items()})
+    outposts = [point.alias(name) for point, name in zip(outermost, _OUTPOSTS)]
+    return core.groupBy(*_CELL).agg(F.min("first_id").alias("node"), *outposts)
+
+
+def _extent(prefix: str = "") -> Box:
+    return Box(*(F.col(prefix + edge) for edge in ("west.x", "south.y", "east.x", "north.y")))
 
 
 def _cell_links(cells: DataFrame, members: DataFrame, radius: float, side: float) -> DataFrame:
@@ -66,26 +67,25 @@ def _cell_links(cells: DataFrame, members: DataFrame, radius: float, side: float
         for own in _OUTPOSTS
         for other in _OUTPOSTS
     ]
-    boxes = [*CORNERS, *(f"other_{name}" for name in CORNERS)]
     pairs = materialize(
         distance_join(corners, corners, radius + 1.5 * side)
         .where("node < other_node")
-        .where(least_distance(Box.columns(), Box.columns("other_")) <= radius)
+        .where(least_distance(_extent(), _extent("other_")) <= radius)
         .withColumnsRenamed({"node": "a", "other_node": "b"})
-        .select("a", "b", "x", "y", *boxes, F.greatest(*proofs).alias("proven"))
+        .withColumn("proven", F.greatest(*proofs))
+        .select("a", "b", "x", "y", "proven")
     )
     doubtful = pairs.where("NOT proven")
 
-    def facing(own: str, opposite: Box) -> DataFrame:
-        both = pair_join(members.toDF("x", "y", own), doubtful.select("a", "b", *boxes), [own])
-        spot = Box(*Point.columns(), *Point.columns())
-        return materialize(both.where(least_distance(spot, opposite) <= radius).select("a", "b", "x", "y"))
+    def facing(own: str, opposite: str) -> DataFrame:
+        targets = doubtful.select("a", "b").join(cells.withColumnRenamed("node", opposite), opposite)
+        both = pair_join(members.toDF("x", "y", own), materialize(targets), [own])
+        in_reach = least_distance(Box.of(Point.columns()), _extent()) <= radius
+        return materialize(both.where(in_reach).select("a", "b", "x", "y"))
 
-    confirmed = pair_join(
-        facing("a", Box.columns("other_")),
-        facing("b", Box.columns()).toDF("a", "b", "other_x", "other_y"),
-        ["a", "b"],
-    ).where(within(Point.columns(), Point.columns("other_"), radius))
+    of_a, of_b = side_by_side(cells.sparkSession, lambda: facing("a", "b"), lambda: facing("b", "a"))
+    confirmed = pair_join(of_a, of_b.toDF("a", "b", "other_x", "other_y"), ["a", "b"])
+    confirmed = confirmed.where(within(Point.columns(), Point.columns("other_"), radius))
     settled = doubtful.join(confirmed.select("a", "b").distinct(), ["a", "b"])
     return pairs.where("proven").unionByName(settled).select("a", "b", "x", "y")
 

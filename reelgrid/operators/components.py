@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -10,25 +13,26 @@ from pyspark.sql import functions as F
 from reelgrid.operators.skew import lookup_join
 from reelgrid.runtime import materialize
 
-# Links between blocks are merged as one more block if there are at most this many.
-BLOCK_EDGES = 200_000
+# The most edges that a task merges in memory at one time.
+CHUNK_EDGES = 200_000
 
 
-def _merge_within(edges: DataFrame, block: Column) -> DataFrame:
-    """``node, root`` for each block a node has an edge in; the root is the least node it reaches."""
+def _merge_in_chunks(edges: DataFrame) -> DataFrame:
+    """``node, root`` for each chunk of edges a node is in; the root is the least node it reaches there."""
+    chunk_edges = CHUNK_EDGES
 
-    def merge(block_edges: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(block_edges[["a", "b"]].to_numpy().ravel(), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while np.ptp(root[ends], axis=1).any():
-            np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "root": nodes[root]})
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = (pair for batch in batches for pair in zip(batch["a"], batch["b"]))
+        while chunk := list(islice(pairs, chunk_edges)):
+            nodes, ends = np.unique(np.ravel(chunk), return_inverse=True)
+            ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+            while np.ptp(root[ends], axis=1).any():
+                np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
-    blocks = edges.select("a", "b", block.alias("block")).groupBy("block")
-    return blocks.applyInPandas(merge, "node bigint, root bigint")
+    return edges.select("a", "b").mapInPandas(merge, "node bigint, root bigint")
 
 
 def _contract_stars(edges: DataFrame) -> DataFrame:
@@ -56,10 +60,11 @@ def _contract_stars(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, block: Column) -> DataFrame:
     """``node, component`` for each end of the edges ``a, b``; a component is named by its least node.
 
-    ``block`` must put the edges into groups of bounded size, such as squares of a grid. Each group
-    is merged in one task, which leaves only the links between groups to be resolved.
+    ``block`` should be equal for nearby edges, as a square of a grid is. Tasks merge such edges in
+    chunks of bounded size, which leaves only the links between chunks to be resolved.
     """
-    local = materialize(_merge_within(edges, block))
+    nearby = edges.select("a", "b", block.alias("block")).repartition("block")
+    local = materialize(_merge_in_chunks(nearby.sortWithinPartitions("block")))
     roots = local.groupBy("node").agg(F.min("root").alias("root"))
     links = materialize(
         lookup_join(local.toDF("node", "a"), roots.toDF("node", "b"), ["node"])
@@ -67,7 +72,7 @@ def connected_components(edges: DataFrame, block: Column) -> DataFrame:
         .select("a", "b")
         .distinct()
     )
-    few = links.count() <= BLOCK_EDGES
-    merged = _merge_within(links, F.lit(0)) if few else _contract_stars(links)
+    fit_one_chunk = links.count() <= CHUNK_EDGES
+    merged = _merge_in_chunks(links.coalesce(1)) if fit_one_chunk else _contract_stars(links)
     labelled = lookup_join(roots, merged.toDF("root", "component"), ["root"], "left")
     return labelled.select("node", F.coalesce("component", "root").alias("component"))

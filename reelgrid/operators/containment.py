@@ -13,20 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.functions import geometry
-from reelgrid.functions.geometry import CORNERS, Box, Point, tile_of, tiles_between
+from reelgrid.functions.geometry import CORNERS, Box, Point, clamp, tile_of, tiles_between
 from reelgrid.operators.relational import stack
 from reelgrid.operators.skew import salted_join, shuffled_pair_join
 from reelgrid.runtime import broadcast_limit, materialize
 
-_TILE = ["_tile_size", "_tile_x", "_tile_y"]
+TILE = ["_tile_size", "_tile_x", "_tile_y"]
 # Tile sizes are powers of four, so dividing a coordinate by one is exact.
 _SMALLEST_TILE, _LARGEST_TILE = 4.0**-15, 4.0**511
 
 
 def _fitting_tile_size(box: Box) -> Column:
     half_side = F.greatest(box.xmax / 2 - box.xmin / 2, box.ymax / 2 - box.ymin / 2)
-    wanted = F.least(F.greatest(half_side, F.lit(_SMALLEST_TILE)), F.lit(_LARGEST_TILE))
-    return F.least(F.pow(4.0, F.ceil(F.log2(wanted) / 2)), F.lit(_LARGEST_TILE))
+    return F.pow(4.0, F.ceil(F.log2(F.greatest(half_side, F.lit(_SMALLEST_TILE))) / 2))
 
 
 def _over_tiles(rows: DataFrame, box: Box) -> DataFrame:
@@ -58,16 +57,21 @@ class BoxIndex:
     One pass measures each grid. The lightest grids are broadcast as far as the session's limit
     allows; these are typically the coarse ones, whose few tiles would draw all points to a few
     tasks. Only the remaining grids cost a shuffle, in which crowded tiles are split.
+
+    Boxes that are all alike can be given one ``tile_size`` of about half their side.
     """
 
-    def __init__(self, boxes: DataFrame):
-        self._boxes = boxes.withColumn("_tile_size", _fitting_tile_size(Box.columns()))
-        entries = _over_tiles(self._boxes, Box.columns())
-        grids = entries.groupBy("_tile_size").agg(F.sum(_row_bytes(entries))).collect()
+    def __init__(self, boxes: DataFrame, tile_size: float | None = None):
+        size = _fitting_tile_size(Box.columns()) if tile_size is None else F.lit(tile_size)
+        self._boxes = boxes.withColumn("_tile_size", clamp(size, _SMALLEST_TILE, _LARGEST_TILE))
+        entries = self.entries()
+        grids = entries.groupBy("_tile_size").agg(F.sum(_row_bytes(entries)), F.count("*")).collect()
+        self.entry_count = sum(count for _, _, count in grids)
+
         allowance = broadcast_limit(boxes.sparkSession)
         self._light: list[float] = [] if grids else [1.0]
         self._heavy: list[float] = []
-        for size, weight in sorted(grids, key=lambda grid: grid[1]):
+        for size, weight, _ in sorted(grids, key=lambda grid: grid[1]):
             allowance -= weight
             (self._light if allowance >= 0 else self._heavy).append(size)
         if self._heavy:
@@ -77,8 +81,14 @@ class BoxIndex:
     def needs_shuffle(self) -> bool:
         return bool(self._heavy)
 
-    def _entries(self, sizes: Sequence[float]) -> DataFrame:
-        return _over_tiles(self._boxes.where(F.col("_tile_size").isin(*sizes)), Box.columns())
+    def entries(self, sizes: Sequence[float] | None = None) -> DataFrame:
+        """Each box once per ``TILE`` it touches; only those of some grids if ``sizes`` is given."""
+        boxes = self._boxes if sizes is None else self._boxes.where(F.col("_tile_size").isin(*sizes))
+        return _over_tiles(boxes, Box.columns())
+
+    def probes(self, points: DataFrame) -> DataFrame:
+        """Each point once per grid, with the ``TILE`` in which it meets the entries."""
+        return _in_tiles(points, self._light + self._heavy, Point.columns())
 
     def _join(
         self, probes: DataFrame, tiled: Callable[[DataFrame, Sequence[float]], DataFrame]
@@ -86,17 +96,17 @@ class BoxIndex:
         parts = []
         if self._heavy:
             probes = materialize(probes)
-            entries = self._entries(self._heavy)
-            parts.append(shuffled_pair_join(tiled(probes, self._heavy), entries, _TILE))
+            entries = self.entries(self._heavy)
+            parts.append(shuffled_pair_join(tiled(probes, self._heavy), entries, TILE))
         if self._light:
-            entries = F.broadcast(self._entries(self._light))
-            parts.append(tiled(probes, self._light).join(entries, _TILE))
+            entries = F.broadcast(self.entries(self._light))
+            parts.append(tiled(probes, self._light).join(entries, TILE))
         return stack(parts)
 
     def candidates(self, points: DataFrame, point: Point | None = None) -> DataFrame:
         """The pairs of a point and a box that share a tile: all matches, and some near misses."""
         point = point or Point.columns()
-        return self._join(points, lambda rows, sizes: _in_tiles(rows, sizes, point)).drop(*_TILE)
+        return self._join(points, lambda rows, sizes: _in_tiles(rows, sizes, point)).drop(*TILE)
 
     def containing(self, points: DataFrame, point: Point | None = None) -> DataFrame:
         """Each point with each box that holds it. The two tables must share no column name."""
@@ -107,15 +117,15 @@ class BoxIndex:
         """The points that no box holds. Light grids go first, so fewer points reach a shuffle."""
         inside = geometry.contains(Box.columns(), Point.columns())
         for size in sorted(self._light, reverse=True):
-            entries = F.broadcast(self._entries([size]).withColumnsRenamed({k: f"{k}_" for k in _TILE}))
-            matches = [inside, *(F.col(key) == F.col(f"{key}_") for key in _TILE)]
+            entries = F.broadcast(self.entries([size]).withColumnsRenamed({k: f"{k}_" for k in TILE}))
+            matches = [inside, *(F.col(key) == F.col(f"{key}_") for key in TILE)]
             points = _in_tiles(points, [size], Point.columns()).join(entries, matches, "left_anti")
-        points = points.drop(*_TILE)
+        points = points.drop(*TILE)
         if not self._heavy:
             return points
         points = materialize(points)
         places = _in_tiles(points.select("x", "y").distinct(), self._heavy, Point.columns())
-        covered = shuffled_pair_join(places, self._entries(self._heavy), _TILE).where(inside)
+        covered = shuffled_pair_join(places, self.entries(self._heavy), TILE).where(inside)
         outside = salted_join(points, covered.select("x", "y").distinct(), ["x", "y"], "left_anti")
         return outside.select(*points.columns)
 
@@ -140,7 +150,7 @@ class BoxIndex:
             .where(geometry.intersect(box, other))
             .where(tile_of(common.xmin, size) == F.col("_tile_x"))
             .where(tile_of(common.ymin, size) == F.col("_tile_y"))
-            .drop(*_TILE, "other__tile_size")
+            .drop(*TILE, "other__tile_size")
         )
 
 

@@ -1,38 +1,126 @@
-"""How many points lie in each box, or near each place."""
+"""How many points lie in each box, or near each place, without listing the pairs of a crowd.
+
+Equal shapes and equal points are pooled first. Where a tile still holds both many shapes and many
+places, it is subdivided: a part that a shape covers adds its total at once, a part it misses is
+dropped, and only the parts on its outline are looked at more closely.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.functions import geometry
-from reelgrid.functions.geometry import CORNERS, Box
-from reelgrid.operators.containment import BoxIndex
-from reelgrid.operators.proximity import distance_join, distinct_places
-from reelgrid.operators.skew import lookup_join
+from reelgrid.functions.geometry import CORNERS, Box, Point
+from reelgrid.operators.containment import TILE, BoxIndex
+from reelgrid.operators.proximity import index_discs
+from reelgrid.operators.relational import stack
+from reelgrid.operators.skew import lookup_join, salted_join, shuffled_pair_join
+from reelgrid.runtime import materialize
 
+# A tile or part of one is subdivided if it has more than this many shapes and places.
+CROWD_SHAPES = 2048
+CROWD_PLACES = 64
 
-def count_in_boxes(boxes: DataFrame, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``boxes`` that hold a point, with their number of ``points`` per ``by`` group.
+_PART = [*TILE, "_path"]
+
+
+class _Shape(NamedTuple):
+    """The columns that identify a shape, and whether it holds all or possibly some of a box."""
+
+    columns: Sequence[str]
+    covers: Callable[[Box], Column]
+    touches: Callable[[Box], Column]
+
+    def holds_point(self) -> Column:
+        return self.covers(Box.of(Point.columns()))
+
+
+def _with_many_shapes(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_PART).count().where(F.col("count") > CROWD_SHAPES).select(*_PART)
+
+
+def _sixteenth() -> Column:
+    """The path of the piece that a point falls in when the box ``part_`` is cut 4 x 4."""
+    part = Box.columns("part_")
+    shares = [
+        F.try_divide(F.col("x") - part.xmin, part.xmax - part.xmin),
+        F.try_divide(F.col("y") - part.ymin, part.ymax - part.ymin),
+    ]
+    return F.concat("_path", *(F.least(F.floor(share * 4), F.lit(3)).cast("string") for share in shares))
 
-    Equal boxes are counted once. If points have to be shuffled, equal ones are pooled first.
-    """
-    index = BoxIndex(boxes.select(*CORNERS).distinct())
-    if index.needs_shuffle:
-        points = points.groupBy("x", "y", *by).agg(F.count("*").alias("points"))
+
+def _subdivided_matches(
+    entries: DataFrame, probes: DataFrame, shape: _Shape, by: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Tables of shapes with numbers of ``points``, in which every match is counted once."""
+    extent, piece = geometry.bounding_box("part_"), Box.columns("part_")
+    while True:
+        filled = probes.groupBy(*_PART).agg(F.count("*").alias("places"), *extent)
+        filled = filled.where(F.col("places") > CROWD_PLACES)
+        crowded = materialize(filled.join(_with_many_shapes(entries), _PART))
+        if crowded.isEmpty():
+            break
+        roomy = lookup_join(entries, crowded, _PART, "left_anti")
+        yield shuffled_pair_join(probes, roomy, _PART).where(shape.holds_point())
+
+        inside = lookup_join(probes, crowded, _PART)
+        inside = materialize(inside.select(*probes.columns, _sixteenth().alias("_piece")))
+        pieces = materialize(inside.groupBy(*_PART, "_piece").agg(*extent))
+        met = materialize(
+            lookup_join(entries, pieces, _PART)
+            .where(shape.touches(piece))
+            .withColumns({"_path": F.col("_piece"), "covered": shape.covers(piece)})
+            .select(*_PART, *shape.columns, "covered")
+        )
+        probes = inside.withColumn("_path", F.col("_piece")).drop("_piece")
+        totals = probes.groupBy(*_PART, *by).agg(F.sum("points").alias("points"))
+        yield lookup_join(met.where("covered"), totals, _PART)
+        entries = met.where("NOT covered")
+    yield shuffled_pair_join(probes, entries, _PART).where(shape.holds_point())
+
+
+def _count(index: BoxIndex, shape: _Shape, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    entries = index.entries().withColumn("_path", F.lit(""))
+    crowds = index.entry_count > CROWD_SHAPES and not _with_many_shapes(entries).isEmpty()
+    if crowds or index.needs_shuffle:
+        places = points.groupBy("x", "y", *by).agg(F.count("*").alias("points"))
+    else:
+        places = points.select("x", "y", *by, F.lit(1).alias("points"))
+    if crowds:
+        probes = materialize(index.probes(places).withColumn("_path", F.lit("")))
+        matches = _subdivided_matches(entries, probes, shape, by)
     else:
-        points = points.select("x", "y", *by, F.lit(1).alias("points"))
-    counts = index.containing(points).groupBy(*CORNERS, *by).agg(F.sum("points").alias("points"))
-    return boxes.join(counts, CORNERS)
+        matches = [index.candidates(places).where(shape.holds_point())]
+    group = [*shape.columns, *by]
+    counted = stack(table.select(*group, "points") for table in matches)
+    return counted.groupBy(*group).agg(F.sum("points").alias("points"))
+
+
+def count_in_boxes(boxes: DataFrame, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``boxes`` that hold a point, with their number of ``points`` per ``by`` group."""
+    shape = _Shape(
+        CORNERS,
+        covers=lambda part: geometry.encloses(Box.columns(), part),
+        touches=lambda part: geometry.intersect(Box.columns(), part),
+    )
+    counts = _count(BoxIndex(boxes.select(*CORNERS).distinct()), shape, points, by)
+    return salted_join(boxes, counts, CORNERS)
 
 
 def count_nearby(centres: DataFrame, points: DataFrame, limit: float) -> DataFrame:
     """The rows of ``centres`` that have a point within ``limit``, with the number of ``points``."""
-    pairs = distance_join(distinct_places(points), centres.select("x", "y").distinct(), limit)
-    counts = pairs.groupBy("other_x", "other_y").agg(F.sum("points")).toDF("x", "y", "points")
-    return lookup_join(centres, counts, ["x", "y"])
+    centre = Box.of(Point.columns("other_"))
+    shape = _Shape(
+        ["other_x", "other_y"],
+        covers=lambda part: geometry.greatest_distance(centre, part) <= limit,
+        touches=lambda part: geometry.least_distance(centre, part) <= limit,
+    )
+    counts = _count(index_discs(centres.select("x", "y").distinct(), limit), shape, points)
+    return salted_join(centres, counts.toDF("x", "y", "points"), ["x", "y"])
 
 
 def box_densities(boxes: DataFrame, points: DataFrame, key: str) -> DataFrame:

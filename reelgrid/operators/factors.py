@@ -84,7 +84,7 @@ def fit_factor_model(
             return materialize(solved.select(side, *unpacked))
 
         noise = {name: F.xxhash64("movieid", F.lit(name), F.lit(seed)) / 2.0**64 for name in factors}
-        with_movies = matrix.entries.withColumns({"bias": F.lit(0.0), **noise})
+        with_movies = matrix.entries_by("userid").withColumns({"bias": F.lit(0.0), **noise})
         for _ in range(iterations):
             users = fit("userid", with_movies)
             movies = fit("movieid", matrix.join(users, "userid"))

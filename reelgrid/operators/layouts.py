@@ -19,7 +19,8 @@ from reelgrid.functions.buckets import bucket_of, equal_width_bounds, require_co
 from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.ratings import MAX_RATING, MIN_RATING, on_scale
 from reelgrid.operators.relational import literal_table, stack
-from reelgrid.sources.dataset import Dataset, Delivery
+from reelgrid.runtime import side_by_side
+from reelgrid.sources.dataset import Change, Dataset, Delivery
 from reelgrid.sources.tables import LOAD_ORDER
 
 Settings = dict[str, Any]
@@ -70,14 +71,9 @@ class Layout(ABC):
 
     def create(self, rows: DataFrame, fragments: int, keep_base: bool = False) -> None:
         """Replace whatever is stored with ``rows`` in that many fragments."""
-        settings = self._empty(fragments)
+        settings = self._empty(fragments) | {"keep_base": keep_base}
         with self.dataset.change(fresh=True) as change:
-            if keep_base:
-                change.replace("base", rows)
-                rows = change.read("base")
-            routed, moved = self.route(rows, settings)
-            change.replace("fragments", routed, partition_by=["fragment"])
-            change.settings.update(settings | moved, keep_base=keep_base)
+            self._add(change, rows, settings)
 
     def create_if_absent(self, fragments: int) -> None:
         """Start an empty layout with a base table, unless a layout is stored already."""
@@ -96,12 +92,20 @@ class Layout(ABC):
             return
         settings = self.settings()
         accepted = rows.where(on_scale()).withColumn("ts", F.lit(None).cast("bigint"))
-        routed, moved = self.route(accepted, settings)
         with self.dataset.change(delivery) as change:
-            if settings["keep_base"]:
-                change.append("base", accepted)
+            self._add(change, accepted, settings)
+
+    def _add(self, change: Change, rows: DataFrame, settings: Settings) -> None:
+        def to_fragments() -> None:
+            routed, moved = self.route(rows, settings)
             change.append("fragments", routed, partition_by=["fragment"])
-            change.settings.update(moved)
+            change.settings.update(settings | moved)
+
+        def to_base() -> None:
+            if settings["keep_base"]:
+                change.append("base", rows)
+
+        side_by_side(self.dataset.spark, to_fragments, to_base)
 
     def base(self) -> DataFrame:
         return self.dataset.read("base")

@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.operators.skew import Salting, find_hot_keys, widen
+from reelgrid.operators.skew import Salting, find_hot_keys
 from reelgrid.runtime import broadcast_limit, materialize, shuffle_width
 
 
 class RatingMatrix:
     """Rows of ``userid, movieid`` and values, to which per-user or per-movie vectors are joined.
 
-    A vector that fits the broadcast limit is broadcast. For a larger one the entries are salted,
-    partitioned and sorted by that id once and cached, so each pass shuffles only the vector. The
-    cache can always be rebuilt from the stored entries. Use the matrix in a ``with`` block, and
-    materialize results before leaving it.
+    The entries are cached twice, partitioned by user and by movie, with hot ids salted. A vector
+    within the broadcast limit goes to the copy that is partitioned by the other id, where sums by
+    that id are nearly finished before the shuffle. A larger vector is shuffled to the copy of its own
+    id. Either way the entries stay put, and a lost cache block is rebuilt from the stored ones.
+
+    Use the matrix in a ``with`` block, and materialize results before leaving it.
     """
 
     def __init__(self, entries: DataFrame):
-        self.entries = materialize(widen(entries))
+        self.entries = materialize(entries)
         self._spark = entries.sparkSession
         ids = [F.approx_count_distinct(side).alias(side) for side in ("userid", "movieid")]
         self._id_counts = self.entries.agg(*ids).first()
@@ -32,11 +34,16 @@ class RatingMatrix:
         for entries, _ in self._arranged.values():
             entries.unpersist()
 
+    def entries_by(self, side: str) -> DataFrame:
+        """The entries, partitioned for summing by ``side``."""
+        return self._arrange(side)[0].select(*self.entries.columns)
+
     def join(self, vector: DataFrame, side: str) -> DataFrame:
         """The entries with the numeric columns of ``vector``, which has one row per ``side`` id."""
         vector_bytes = self._id_counts[side] * 8 * (len(vector.columns) + 1)
         if vector_bytes <= broadcast_limit(self._spark):
-            return self.entries.join(F.broadcast(vector), side)
+            other_side = "movieid" if side == "userid" else "userid"
+            return self.entries_by(other_side).join(F.broadcast(vector), side)
         entries, salting = self._arrange(side)
         if salting is None:
             return entries.join(vector.hint("merge"), side)

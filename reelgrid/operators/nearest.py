@@ -7,13 +7,11 @@ with that radius then finds the true neighbours, in dense towns and empty countr
 
 from __future__ import annotations
 
-import sys
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgrid.functions.buckets import require_count
-from reelgrid.functions.geometry import Box, Point, distance
+from reelgrid.functions.geometry import Point, clamp, corners_around, distance
 from reelgrid.operators.containment import BoxIndex
 from reelgrid.operators.ordering import top_per_group
 from reelgrid.operators.proximity import as_other
@@ -32,10 +30,6 @@ _BIT_SPREADS = (
 )
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def _along_curves(places: DataFrame) -> DataFrame:
     """Each place once per ``curve``, with its position ``z`` on it.
 
@@ -47,7 +41,7 @@ def _along_curves(places: DataFrame) -> DataFrame:
     rows = places.withColumn("curve", F.explode(F.sequence(F.lit(0), F.lit(_CURVES - 1))))
     for axis, (low, _) in zip(("x", "y"), spans):
         bits = F.col(f"{axis}_bits")
-        share = _clamp((F.col(axis) - low) / side + 0.25, 0.0, 1.0)
+        share = clamp((F.col(axis) - low) / side + 0.25, 0.0, 1.0)
         cell = F.floor((share + F.col("curve") / _CURVES) * _GRID)
         rows = rows.withColumn(f"{axis}_bits", cell)
         for shift, mask in _BIT_SPREADS:
@@ -87,11 +81,8 @@ def nearest_points(points: DataFrame, count: int = 5, key: str = "point_id") ->
         .groupBy("x", "y")
         .agg(F.collect_list(key).alias("ids"))
     )
-    largest = sys.float_info.max
-    reach = Box.around(Point.columns(), F.col("radius"))
-    searches = materialize(_search_radii(places, count)).withColumns(
-        {name: _clamp(edge, -largest, largest) for name, edge in reach._asdict().items()}
-    )
+    searches = materialize(_search_radii(places, count))
+    searches = searches.withColumns(corners_around(Point.columns(), F.col("radius")))
     found = (
         BoxIndex(searches)
         .containing(widen(as_other(places)), Point.columns("other_"))

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.functions import geometry
-from reelgrid.functions.geometry import Box, Point, tile_of, tiles_between
-from reelgrid.operators.skew import pair_join
-
-# Finer tiles would separate nothing more on a map, and their numbers could leave 64 bits.
-_SMALLEST_TILE = 1e-9
+from reelgrid.functions.geometry import CORNERS, Box, Point
+from reelgrid.operators.containment import BoxIndex
+from reelgrid.operators.skew import widen
 
 
 def within(a: Point, b: Point, limit: float) -> Column:
-    if math.isnan(limit):
-        raise ValueError("the distance limit must be a number")
     return geometry.distance(a, b) <= limit
 
 
@@ -37,21 +31,20 @@ def distance_query(points: DataFrame, centre: Point, limit: float) -> DataFrame:
     return nearby.where(within(Point.columns(), centre, limit))
 
 
+def index_discs(centres: DataFrame, limit: float) -> BoxIndex:
+    """The squares around the discs of radius ``limit``; the centres' columns get ``other_``.
+
+    Tiles are as wide as the limit, so each centre is filed under about nine of them.
+    """
+    limit = max(0.0, limit)
+    squares = as_other(centres).withColumns(geometry.corners_around(Point.columns("other_"), limit))
+    return BoxIndex(squares, tile_size=geometry.reach(limit))
+
+
 def distance_join(points: DataFrame, others: DataFrame, limit: float) -> DataFrame:
     """Every point with each of ``others`` at most ``limit`` away; their columns get ``other_``.
 
-    Tiles are as wide as the limit. Each of ``others`` is copied to the tiles it can reach, about
-    nine, and meets only the points that lie there. Pass the smaller table as ``others``.
+    Pass the smaller table as ``others``, which is the one that is copied to neighbouring tiles.
     """
     near = within(Point.columns(), Point.columns("other_"), limit)
-    limit = max(limit, 0.0)
-    size = max(geometry.reach(limit), _SMALLEST_TILE)
-    reach = Box.around(Point.columns("other_"), limit)
-    copies = (
-        as_other(others)
-        .withColumn("_tile_x", F.explode(tiles_between(reach.xmin, reach.xmax, size)))
-        .withColumn("_tile_y", F.explode(tiles_between(reach.ymin, reach.ymax, size)))
-    )
-    tiles = {"_tile_x": tile_of(F.col("x"), size), "_tile_y": tile_of(F.col("y"), size)}
-    pairs = pair_join(points.withColumns(tiles), copies, list(tiles), right_copies=9)
-    return pairs.where(near).drop(*tiles)
+    return index_discs(others, limit).candidates(widen(points)).where(near).drop(*CORNERS)

@@ -15,7 +15,7 @@ from reelgrid.operators.ordering import SortedRows, top_per_group
 from reelgrid.operators.ratings import MAX_RATING, MIN_RATING, comparable, movie_totals, usable
 from reelgrid.operators.recommend import THRESHOLD, Curve, curve_terms
 from reelgrid.operators.relational import stack
-from reelgrid.operators.skew import lookup_join
+from reelgrid.operators.skew import lookup_join, widen
 from reelgrid.runtime import materialize
 
 # A user's history is summed in sections of this many movies, so no task sorts more of it.
@@ -68,7 +68,8 @@ class _Shelf:
         the smallest ids of every such block are worked out once for all users.
         """
         level = F.explode(F.sequence(F.lit(0), F.lit(self.size.bit_length())))
-        members = self.slots.withColumn("level", level).withColumn("block", F.expr("slot >> level"))
+        members = widen(self.slots).withColumn("level", level)
+        members = members.withColumn("block", F.expr("slot >> level"))
         leaders = materialize(
             top_per_group(members, ["level", "block"], ["movieid"], count).drop("slot", "position")
         )
@@ -164,7 +165,8 @@ def _tied_with_last(stretches: DataFrame, leaders: DataFrame, shelf: _Shelf, cou
             "stop": F.least("stop", F.when(slope < 0, F.col("below"))),
         }
     )
-    return _with_prediction(shelf.smallest_ids(narrowed, count)).where("score >= cutoff")
+    tied = _with_prediction(shelf.smallest_ids(widen(materialize(narrowed)), count))
+    return top_per_group(tied.where("score = cutoff"), ["userid"], ["movieid"], count)
 
 
 def recommend_all_users(

@@ -109,8 +109,10 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """``lookup_join`` for a lookup table that is too large to broadcast."""
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup_join`` for a lookup table that is large, or whose size isn't known yet."""
     salting = find_hot_keys(facts, keys)
     if salting is None:
         return facts.join(lookup, list(keys), how)
@@ -118,14 +120,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return joined.drop(salting.salt)
 
 
-def pair_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_copies: int = 1
-) -> DataFrame:
-    """Inner join in which a key may be frequent on both sides.
-
-    ``right_copies`` bounds how many rows an ``explode`` made of each input row of ``right``.
-    """
-    if fits_broadcast(right, right_copies):
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which a key may be frequent on both sides; ``right`` is the smaller one."""
+    if fits_broadcast(right):
         return widen(left).join(F.broadcast(right), list(keys))
     return shuffled_pair_join(left, right, keys)
 

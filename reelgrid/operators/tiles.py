@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.functions.buckets import require_count
-from reelgrid.functions.geometry import Box, Point, tile_of
+from reelgrid.functions.geometry import Box, Point, clamp, tile_of
 from reelgrid.operators.containment import range_query
 from reelgrid.operators.proximity import distance_query
 from reelgrid.sources.dataset import Dataset
@@ -18,8 +18,7 @@ _LAST_TILE = 2**31 - 1
 
 def _tile_number(value: Column | float, width: float) -> Column:
     """A 32-bit tile number; the outermost tiles take everything beyond them."""
-    tile = tile_of(F.lit(value), width)
-    return F.least(F.greatest(tile, F.lit(-_LAST_TILE - 1)), F.lit(_LAST_TILE)).cast("int")
+    return clamp(tile_of(F.lit(value), width), -_LAST_TILE - 1, _LAST_TILE).cast("int")
 
 
 class TiledPoints:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelgrid.operators import relational
 from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.relational import distinct_keys
-from reelgrid.runtime import in_parallel, output_folder
+from reelgrid.runtime import output_folder, side_by_side
 from reelgrid.sources import records
 from reelgrid.sources.sinks import overwrite_table
 from reelgrid.sources.tables import LOAD_ORDER, read_table, read_tables
@@ -17,11 +17,11 @@ from reelgrid.sources.text import overwrite_dump
 def _dump_and_reconcile(rows: DataFrame, stored: DataFrame, keys: DataFrame, folder: str) -> None:
     """Write ``dump``, and to ``missing_keys`` those of ``keys`` that the stored table lacks."""
     missing = relational.missing_keys(keys, stored, keys.columns[0])
-    steps = [
+    side_by_side(
+        rows.sparkSession,
         lambda: overwrite_dump(rows, f"{folder}/dump"),
         lambda: overwrite_table(missing, f"{folder}/missing_keys"),
-    ]
-    in_parallel(rows.sparkSession, lambda step: step(), steps)
+    )
 
 
 def parallel_sort(

@@ -108,12 +108,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's broadcast limit.
 
-    The estimate does not see rows multiplied by an ``explode``; pass that factor as ``copies``.
+    The estimate does not see that an ``explode`` multiplies rows, so materialize those first.
     """
-    return estimated_bytes(rows) * copies <= broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def in_parallel(
@@ -126,3 +126,8 @@ def in_parallel(
             for item in items
         ]
         return [future.result() for future in pending]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``in_parallel`` for actions that differ from each other."""
+    return in_parallel(spark, lambda action: action(), actions)

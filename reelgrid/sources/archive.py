@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from reelgrid.runtime import scratch_folder
 from reelgrid.sources.tables import TRIP_FIELDS, read_table
-from reelgrid.sources.text import KEEP_SPACES
 
 
-def _without(breaks: str, name: str) -> Column:
-    """Line breaks inside a value become form feeds, which every field format treats alike."""
-    value = F.col(name)
-    for character in breaks:
-        value = F.replace(value, F.lit(character), F.lit("\f"))
-    return value.alias(name)
+def _trip_field(name: str) -> Column:
+    value = F.coalesce(name, F.lit(""))
+    in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.contains(";") | value.startswith('"'), in_quotes).otherwise(value)
+
+
+def _without(line_break: str, text: Column) -> Column:
+    """A line break inside a value becomes a form feed, which every field format treats alike."""
+    return F.replace(text, F.lit(line_break), F.lit("\f"))
 
 
 def restore_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Write ``trips`` or a table of lines to a scratch folder, one line per row, and return it."""
-    rows, folder = read_table(spark, data_dir, table), scratch_folder(spark)
+    line = F.col("line")
     if table == "trips":
-        fields = [_without("\r\n", name) for name in TRIP_FIELDS]
-        rows.select(fields).write.csv(folder, sep=";", **KEEP_SPACES)
-    else:
-        rows.select(_without("\n", "line")).write.text(folder, lineSep="\r\n")
+        line = _without("\r", F.concat_ws(";", *map(_trip_field, TRIP_FIELDS)))
+    folder = scratch_folder(spark)
+    read_table(spark, data_dir, table).select(_without("\n", line)).write.text(folder, lineSep="\r\n")
     return folder

@@ -14,7 +14,7 @@ NULL_MARK = r"\N"
 ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
-KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_lines(spark: SparkSession, path: str, number_as: str | None = None) -> DataFrame:
@@ -39,17 +39,17 @@ def read_lines(spark: SparkSession, path: str, number_as: str | None = None) ->
 
 def read_trip_records(spark: SparkSession, path: str) -> DataFrame:
     """``;``-delimited taxi records by field position; fields a short record lacks are null."""
-    return spark.read.csv(path, schema=TRIP_RECORD, sep=";", mode="PERMISSIVE")
+    return spark.read.csv(path, schema=TRIP_RECORD, sep=";", escape='"', mode="PERMISSIVE")
 
 
 def append_csv(rows: DataFrame, path: str) -> None:
     """Add rows to comma-separated output, keeping what is there."""
-    rows.write.csv(path, mode="append", **KEEP_SPACES)
+    rows.write.csv(path, mode="append", **_KEEP_SPACES)
 
 
 def overwrite_csv(rows: DataFrame, path: str) -> None:
     """Replace comma-separated output. Fields that hold a comma are quoted."""
-    rows.write.csv(path, mode="overwrite", **KEEP_SPACES)
+    rows.write.csv(path, mode="overwrite", **_KEEP_SPACES)
 
 
 def overwrite_report(rows: DataFrame, line: Column, path: str) -> None:

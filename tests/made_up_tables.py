@@ -181,7 +181,7 @@ def _maps(draw: random.Random) -> dict[str, list[tuple]]:
         return f"2011-{month:02d}-{day:02d} {draw.choice([0, 12, 15]):02d}:30:00"
 
     def record(when: str | None, where: str | None) -> tuple:
-        vendor = draw.choice([None, "", "V", 'semi;colon "and" quote\\', "two\nlines"])
+        vendor = draw.choice([None, "", "V", '"open', 'mid"dle', 'semi;colon "and" quote\\', "two\nlines"])
         return vendor, when, None, "1", "", where, stop(), draw.choice([None, "", "cash"]), "5"
 
     records = [record(time(), stop()) for _ in range(400)]

@@ -76,5 +76,4 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_the_broadcast_check_follows_the_sessions_limit(spark):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert runtime.fits_broadcast(spark.range(100))
-        assert not runtime.fits_broadcast(spark.range(100), copies=9)
         assert not runtime.fits_broadcast(spark.range(1000))

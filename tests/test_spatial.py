@@ -17,7 +17,7 @@ from reelgrid.operators.tiles import TiledPoints
 from reelgrid.plans.spatial.jobs import point_density_clusters
 from reelgrid.plans.statements import statement
 from tests.made_up_tables import write_tables
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, configured
 
 LARGEST = sys.float_info.max
 # Values on tile edges, around zero and at the limits of doubles.
@@ -113,6 +113,18 @@ def test_counts_nearby_equal_the_pairs(spark, points, either_size, limit):
     assert_rows(counts.select("point_id", "points"), expected.items())
 
 
+def test_counts_stay_exact_where_crowded_tiles_are_subdivided(spark, boxes, points, monkeypatch):
+    monkeypatch.setattr(counting, "CROWD_SHAPES", 3)
+    monkeypatch.setattr(counting, "CROWD_PLACES", 12)
+    table = _point_table(spark, points * 2).withColumn("parity", F.col("point_id") % 2)
+    in_boxes = counting.count_in_boxes(_box_table(spark, boxes), table, by=["parity"])
+    expected = Counter((box, point % 2) for box, point in _contained(boxes, points * 2))
+    assert_rows(in_boxes.select("box_id", "parity", "points"), [(*k, n) for k, n in expected.items()])
+    nearby = counting.count_nearby(_point_table(spark, points), table, 0.25)
+    expected = Counter(a[0] for a in points for b in points * 2 if _distance(a, b) <= 0.25)
+    assert_rows(nearby.select("point_id", "points"), expected.items())
+
+
 @pytest.mark.parametrize("size", [1, 4, 250])
 def test_nearest_points_at_any_distance(spark, points, size):
     points = points[:size] + [(1000 + i, 1.0, 3.0) for i in range(size // 10)]
@@ -135,13 +147,14 @@ def test_clusters_at_the_density_where_they_barely_connect(spark, tmp_path, side
     assert_matches_sql(result, statement("point_density_clusters"), data_dir)
 
 
-@pytest.mark.parametrize("block_edges", [0, 1000], ids=["by_stars", "as_one_block"])
-def test_long_chains_are_connected_across_blocks(spark, monkeypatch, block_edges):
-    monkeypatch.setattr(components, "BLOCK_EDGES", block_edges)
+@pytest.mark.parametrize("chunk_edges", [3, 1000], ids=["by_stars", "in_one_chunk"])
+def test_long_chains_are_connected_across_blocks(spark, monkeypatch, chunk_edges):
+    monkeypatch.setattr(components, "CHUNK_EDGES", chunk_edges)
     nodes = random.Random(4).sample(range(-(2**61), 2**61), 300)
     chains = [nodes[:200], nodes[200:299], nodes[299:] * 2]
     edges = spark.createDataFrame([pair for chain in chains for pair in zip(chain, chain[1:])], ["a", "b"])
-    labels = components.connected_components(edges, F.pmod("a", F.lit(7)))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labels = components.connected_components(edges, F.pmod("a", F.lit(7)))
     assert_rows(labels, {(node, min(chain)) for chain in chains for node in chain})
 
 
