@@ -55,6 +55,9 @@ class Layout(ABC):
         """The fragments that can hold a rating from ``low`` to ``high``."""
         return range(self.settings()["fragments"])
 
+    def is_stored(self) -> bool:
+        return bool(self.dataset.manifest().settings)
+
     def settings(self) -> Settings:
         settings = self.dataset.manifest().settings
         if settings.get("kind") != self.kind:
@@ -78,7 +81,7 @@ class Layout(ABC):
     def create_if_absent(self, fragments: int) -> None:
         """Start an empty layout with a base table, unless a layout is stored already."""
         settings = self._empty(fragments)
-        if not self.dataset.manifest().settings:
+        if not self.is_stored():
             with self.dataset.change() as change:
                 change.settings.update(settings, keep_base=True)
 

@@ -1,6 +1,7 @@
 """Jobs on the fragment layouts of the rating log.
 
-Under ``output_dir``, the layouts are stored in ``range`` and ``round_robin``.
+Under ``output_dir``, the layouts are stored in ``range`` and ``round_robin``. The two partition jobs
+replace a layout. All others work on the layouts they find there, and first store any that is absent.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from reelgrid.sources import records
 from reelgrid.sources.batches import rating_batches
 from reelgrid.sources.dataset import Dataset
 from reelgrid.sources.sinks import overwrite_table
-from reelgrid.sources.tables import read_table
+from reelgrid.sources.tables import LOAD_ORDER, read_table
 from reelgrid.sources.text import append_csv
 
 BULK_BATCH = 0
@@ -34,18 +35,19 @@ def _contents(layout: Layout, *more: str) -> DataFrame:
     return layout.fragments().select("seq", "fragment", "userid", "movieid", "rating", *more)
 
 
-def _store_both(spark: SparkSession, data_dir: str, fragments: int, folder: str) -> list[Layout]:
+def _both_layouts(spark: SparkSession, data_dir: str, fragments: int, folder: str) -> list[Layout]:
     require_count(fragments, "the number of fragments")
     layouts = [_open(kind, spark, folder) for kind in (RangeLayout, RoundRobinLayout)]
-    ratings = materialize(records.ratings(_log(spark, data_dir)))
-    in_parallel(spark, lambda layout: layout.create(ratings, fragments), layouts)
+    if absent := [layout for layout in layouts if not layout.is_stored()]:
+        ratings = materialize(records.ratings(_log(spark, data_dir)))
+        in_parallel(spark, lambda layout: layout.create(ratings, fragments), absent)
     return layouts
 
 
 def _insert_deliveries(layout: Layout, log: DataFrame, fragments: int) -> None:
     """Store the bulk batch unless it is there, then every later batch that isn't."""
     is_bulk = F.col("batch_no") == BULK_BATCH
-    if not layout.dataset.has_table("fragments"):
+    if not layout.is_stored():
         layout.create(records.ratings(log.where(is_bulk)), fragments, keep_base=True)
     for batch in rating_batches(log.where(~is_bulk)):
         layout.insert(batch.ratings, batch.delivery)
@@ -90,10 +92,10 @@ def round_robin_insert(
 def range_repartition(
     spark: SparkSession, data_dir: str, *, fragments: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """Change the fragment count of a stored range layout, first storing five if there is none."""
+    """Change the number of fragments of the range layout, which starts with five."""
     require_count(fragments, "the number of fragments")
     layout = _open(RangeLayout, spark, output_dir)
-    if not layout.dataset.has_table("fragments"):
+    if not layout.is_stored():
         layout.create(records.ratings(_log(spark, data_dir)), 5)
     layout.repartition(fragments)
     return _contents(layout, "ts")
@@ -108,9 +110,9 @@ def partition_range_query(
     fragments: int = 5,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store both layouts, find an interval of ratings in each, and append the matches to ``matches``."""
+    """Find an interval of ratings in both layouts, and append the rows to the CSV output ``matches``."""
     folder = output_folder(spark, output_dir)
-    layouts = _store_both(spark, data_dir, fragments, folder)
+    layouts = _both_layouts(spark, data_dir, fragments, folder)
     matches = stack(layout.lookup(low, high) for layout in layouts)
     append_csv(matches, f"{folder}/matches")
     return matches
@@ -124,7 +126,7 @@ def partition_point_query(
     fragments: int = 5,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store both layouts, find one rating value in each, and append the matches to ``matches``."""
+    """Find one rating value in both layouts, and append the rows to the CSV output ``matches``."""
     return partition_range_query(
         spark, data_dir, low=rating, high=rating, fragments=fragments, output_dir=output_dir
     )
@@ -133,17 +135,26 @@ def partition_point_query(
 def partition_summary(
     spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
 ) -> DataFrame:
-    """Store both layouts, and beside them a ``summary`` of each fragment's bounds and size."""
+    """Save beside the layouts a ``summary`` of each fragment's bounds and size."""
     folder = output_folder(spark, output_dir)
-    layouts = _store_both(spark, data_dir, fragments, folder)
+    layouts = _both_layouts(spark, data_dir, fragments, folder)
     return overwrite_table(stack(layout.summary() for layout in layouts), f"{folder}/summary")
 
 
 def reconstruct_partitions(
     spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
 ) -> DataFrame:
-    """Store both layouts, and rebuild the ratings from the fragments of each."""
+    """Rebuild the ratings from the fragments of each layout, repeats included."""
     return stack(
         layout.rebuild().select(F.lit(layout.kind).alias("layout"), "userid", "movieid", "rating")
-        for layout in _store_both(spark, data_dir, fragments, output_folder(spark, output_dir))
+        for layout in _both_layouts(spark, data_dir, fragments, output_folder(spark, output_dir))
     )
+
+
+def verify_layouts(
+    spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
+) -> DataFrame:
+    """Count the rows that each layout has lost, repeated or misplaced, against a fresh split of the log."""
+    layouts = _both_layouts(spark, data_dir, fragments, output_folder(spark, output_dir))
+    source = materialize(records.ratings(_log(spark, data_dir)).select(*LOAD_ORDER, "rating"))
+    return stack(in_parallel(spark, lambda layout: layout.audit(source, fragments), layouts))

@@ -89,7 +89,8 @@ def test_upserts_keep_the_latest_rating_after_every_batch(spark, dataset, monkey
         upsert.upsert_ratings(dataset, spark.createDataFrame(lines, schema))
         return upsert.current_ratings(dataset).read().select("movieid", "rating").collect()
 
-    assert_rows(merge((1, 1, 2.0, 5, None), (1, 1, 3.0, 5, None), (1, 2, 5.0, None, None)), [(1, 3.0), (2, 5.0)])
+    start = (1, 1, 2.0, 5, None), (1, 1, 3.0, 5, None), (1, 2, 5.0, None, None)
+    assert_rows(merge(*start), [(1, 3.0), (2, 5.0)])
     week = (1, 1, 1.0, 5, 7), (1, 2, 0.5, -9, 8), (1, 3, 4.0, 1, 9), (1, 3, 9.0, 2, 10)
     assert_rows(merge(*week), [(1, 1.0), (2, 0.5), (3, 4.0)])
     with stopping_before_publishing():

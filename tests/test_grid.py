@@ -36,7 +36,8 @@ def test_scores_of_inner_face_edge_and_corner_cells(spark, textbook):
     expected = []
     for cell, block, size in zip(cells, [10, 9, 9, 5], [27, 18, 12, 8]):
         weight = size if textbook else size - 1
-        score = (block - mean * weight) / (sd * math.sqrt((27 - weight) * weight / 26)) if weight < 27 else None
+        spread = sd * math.sqrt((27 - weight) * weight / 26)
+        score = (block - mean * weight) / spread if spread else None
         expected.append((*cell, block, size, size - 1, score))
     assert_rows(grid.getis_ord(_counts(spark, cells), TINY, textbook=textbook), expected)
 

@@ -76,9 +76,11 @@ def test_ingest_recognises_copies_across_restarts(spark, dataset, trip_pieces, o
 
 def test_hourly_counts_take_late_records_once(spark, dataset, trip_pieces, odd_dir):
     zones = records.boxes(read_table(spark, odd_dir, "zones"))
-    _feed_with_stops(
-        dataset, "trips", trip_pieces, lambda feed, target: trips.start_zone_hourly_counts(feed, zones, target)
-    )
+
+    def start(feed, target):
+        return trips.start_zone_hourly_counts(feed, zones, target)
+
+    _feed_with_stops(dataset, "trips", trip_pieces, start)
     assert_matches_sql(trips.zone_hours(dataset).read(), statement("stream_zone_hourly_counts"), odd_dir)
 
 
@@ -93,10 +95,16 @@ def test_an_alert_is_raised_withdrawn_and_raised_again(spark, dataset):
         return spark.createDataFrame([record] * size, SCHEMAS["trips"])
 
     west, east = "(-74.295,40.705)", "(-73.795,40.705)"
-    _feed_with_stops(dataset, "trips", [crowd(1, west), crowd(100, east), crowd(50, west)], trips.start_hot_cell_alerts)
+    crowds = [crowd(1, west), crowd(100, east), crowd(50, west)]
+    _feed_with_stops(dataset, "trips", crowds, trips.start_hot_cell_alerts)
     assert_rows(
         dataset.read("alerts").select("batch_no", "action", "x", "pickups"),
-        [(0, "raised", -7430, 1), (1, "withdrawn", -7430, 1), (1, "raised", -7380, 100), (2, "raised", -7430, 51)],
+        [
+            (0, "raised", -7430, 1),
+            (1, "withdrawn", -7430, 1),
+            (1, "raised", -7380, 100),
+            (2, "raised", -7430, 51),
+        ],
     )
     assert_rows(dataset.read("active").select("x"), [(-7430,), (-7380,)])
 
