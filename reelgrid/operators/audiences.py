@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelgrid.operators.ordering import top_per_group
 from reelgrid.operators.ratings import PAIR, comparable, merged_pairs, usable
 from reelgrid.operators.skew import lookup_join, pair_join
-from reelgrid.runtime import materialize, shuffle_width
+from reelgrid.runtime import materialize, width_for
 
 # A user's ratings travel in lists of about this many.
 LIST_LENGTH = 1024
@@ -16,15 +16,13 @@ LIST_LENGTH = 1024
 PIECE_RATERS = 20_000
 
 
-def _co_rating_sums(pairs: DataFrame, min_shared: int) -> DataFrame:
+def _co_rating_sums(pairs: DataFrame, min_shared: int, width: int) -> DataFrame:
     """``shared_raters`` and ``dot`` for the movie pairs with at least ``min_shared`` raters.
 
     This is the sparse product of the rating matrix with itself, row by row. Each task owns some
     movies and receives their raters' lists once, as arrays. Products are summed where they arise,
     and pairs with too few raters are dropped there, so neither is ever shuffled.
     """
-    spark = pairs.sparkSession
-    width = shuffle_width(spark)
     pairs = pairs.withColumns(
         {
             "list_no": F.pmod(F.xxhash64("movieid"), "lists"),
@@ -83,9 +81,8 @@ def co_rated_neighbours(
     )
     pieces = movies.select("movieid", F.ceil(F.col("raters") / PIECE_RATERS).alias("pieces"))
     linking = lookup_join(pairs.where(~F.col("userid").isin(set_aside)), pieces, ["movieid"])
-    sums = materialize(
-        _co_rating_sums(lookup_join(linking, activity, ["userid"]), min_shared - len(set_aside))
-    )
+    linking = lookup_join(linking, activity, ["userid"])
+    sums = materialize(_co_rating_sums(linking, min_shared - len(set_aside), width_for(pairs)))
 
     profiles = movies.select("movieid", "length", "aside")
     sums = lookup_join(sums, profiles, ["movieid"])
@@ -137,8 +134,7 @@ def similar_audiences(
     the defaults is below 0.2%.
     """
     # With a movie's raters side by side, its minima are nearly finished before they are shuffled.
-    width = shuffle_width(ratings.sparkSession)
-    by_movie = usable(ratings).select(*PAIR).repartitionByRange(width, "movieid", "userid")
+    by_movie = usable(ratings).select(*PAIR).repartitionByRange(width_for(ratings), "movieid", "userid")
     audiences = materialize(by_movie.distinct().sortWithinPartitions("movieid"))
     buckets = materialize(_band_buckets(audiences, bands, band_width, min_audience))
     left = buckets.toDF("left_movieid", "left_size", "bucket")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.operators.factors import FactorModel, onto_scale
 from reelgrid.operators.ordering import SortedRows, top_per_group
-from reelgrid.operators.skew import lookup_join
+from reelgrid.operators.skew import lookup_join, pair_join
 from reelgrid.runtime import materialize
 
 # One task multiplies a block of at most this many movies by a batch of about this many users.
@@ -43,19 +43,17 @@ def _score(visits: DataFrame, blocks: DataFrame, seen: DataFrame, count: int) ->
         )
         return best[np.isfinite(best["affinity"])]
 
-    demand = materialize(
-        visits.groupBy("block").agg(F.ceil(F.count("*") / BATCH_USERS).alias("batches"))
-    )
-    users = lookup_join(visits.join(seen, ["userid", "block"], "left"), demand, ["block"]).withColumns(
+    visits = materialize(visits)
+    demand = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / BATCH_USERS).alias("batches")))
+    users = lookup_join(visits, demand, ["block"]).join(seen, ["userid", "block"], "left")
+    users = users.withColumns(
         {
             "batch": F.pmod(F.xxhash64("userid"), "batches"),
             "seen": F.coalesce("seen", F.array().cast("array<bigint>")),
         }
     )
-    every_batch = F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
-    movies = blocks.join(demand, "block").select(
-        "block", every_batch.alias("batch"), "movieid", "bias", "vector"
-    )
+    batches = demand.select("block", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)).alias("batch"))
+    movies = pair_join(batches, blocks.select("block", "movieid", "bias", "vector"), ["block"])
     tasks = users.groupBy("block", "batch").cogroup(movies.groupBy("block", "batch"))
     return tasks.applyInPandas(best_in_block, "userid bigint, movieid bigint, affinity double")
 
@@ -115,7 +113,7 @@ def best_unseen_movies(
     first = materialize(_score(first_visits, blocks, seen, count))
     to_beat = F.when(F.count("*") == count, F.min("affinity")).alias("to_beat")
     searching = users.join(first.groupBy("userid").agg(to_beat), "userid", "left")
-    later = _score(materialize(_later_visits(searching, blocks, typical)), blocks, seen, count)
+    later = _score(_later_visits(searching, blocks, typical), blocks, seen, count)
 
     best = top_per_group(first.union(later), ["userid"], [F.desc("affinity"), "movieid"], count)
     score = model.overall + F.col("bias") + F.col("affinity")

@@ -110,6 +110,13 @@ class Layout(ABC):
 
         side_by_side(self.dataset.spark, to_fragments, to_base)
 
+    def compact(self) -> None:
+        """Rewrite the small files that many inserts leave behind. No row changes its fragment."""
+        with self.dataset.change() as change:
+            change.replace("fragments", self.fragments(), partition_by=["fragment"])
+            if self.settings()["keep_base"]:
+                change.replace("base", self.base())
+
     def base(self) -> DataFrame:
         return self.dataset.read("base")
 

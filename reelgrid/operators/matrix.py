@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.operators.skew import Salting, find_hot_keys
-from reelgrid.runtime import broadcast_limit, materialize, shuffle_width
+from reelgrid.runtime import broadcast_limit, materialize, width_for
 
 
 class RatingMatrix:
@@ -22,7 +22,6 @@ class RatingMatrix:
 
     def __init__(self, entries: DataFrame):
         self.entries = materialize(entries)
-        self._spark = entries.sparkSession
         ids = [F.approx_count_distinct(side).alias(side) for side in ("userid", "movieid")]
         self._id_counts = self.entries.agg(*ids).first()
         self._arranged: dict[str, tuple[DataFrame, Salting | None]] = {}
@@ -41,7 +40,7 @@ class RatingMatrix:
     def join(self, vector: DataFrame, side: str) -> DataFrame:
         """The entries with the numeric columns of ``vector``, which has one row per ``side`` id."""
         vector_bytes = self._id_counts[side] * 8 * (len(vector.columns) + 1)
-        if vector_bytes <= broadcast_limit(self._spark):
+        if vector_bytes <= broadcast_limit(vector.sparkSession):
             other_side = "movieid" if side == "userid" else "userid"
             return self.entries_by(other_side).join(F.broadcast(vector), side)
         entries, salting = self._arrange(side)
@@ -56,6 +55,6 @@ class RatingMatrix:
             entries, keys = self.entries, [side]
             if salting is not None:
                 entries, keys = salting.split(entries), [side, salting.salt]
-            entries = entries.repartition(shuffle_width(self._spark), *keys)
+            entries = entries.repartition(width_for(self.entries), *keys)
             self._arranged[side] = entries.sortWithinPartitions(*keys).persist(), salting
         return self._arranged[side]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from reelgrid.runtime import fits_broadcast, materialize, shuffle_width
+from reelgrid.runtime import fits_broadcast, materialize, shuffle_width, width_for
 
 SAMPLE_RATE = 0.01
 # No key is split into pieces of fewer rows than this.
@@ -43,7 +43,7 @@ def scatter(rows: DataFrame) -> Column:
 
 def widen(rows: DataFrame) -> DataFrame:
     """Spread a small input over all cores before a step that multiplies its rows."""
-    return rows.repartition(shuffle_width(rows.sparkSession)) if fits_broadcast(rows) else rows
+    return rows.repartition(width_for(rows)) if fits_broadcast(rows) else rows
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,7 @@
-"""Jobs on the taxi records. Repeated records each count, and no time zone applies."""
+"""Jobs on the taxi records. Repeated records each count, and no time zone applies.
+
+The jobs that read text files restore them from the data folder unless they are given paths.
+"""
 
 from __future__ import annotations
 
@@ -39,27 +42,35 @@ def _scores(spark: SparkSession, data_dir: str, cube: Cube) -> DataFrame:
 
 
 def hot_zones(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trips_path: str | None = None,
+    zones_path: str | None = None,
+    strict: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Count the pickups in each zone from text files, and write the zones in text order to a CSV."""
-    paths = [restore_files(spark, data_dir, name) for name in ("trips", "zones")]
+    trips_path = trips_path or restore_files(spark, data_dir, "trips")
+    zones_path = zones_path or restore_files(spark, data_dir, "zones")
     output = f"{output_folder(spark, output_dir)}/hot_zones"
-    return tasks.write_hot_zones(spark, output, *paths, strict=strict)
+    return tasks.write_hot_zones(spark, output, trips_path, zones_path, strict=strict)
 
 
 def hot_cells(
     spark: SparkSession,
     data_dir: str,
     *,
+    trips_path: str | None = None,
     cube: Cube = CITY_MONTH,
     count: int = 50,
     strict: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Find the hottest space-time cells from text files, and write them to a CSV, hottest first."""
-    trips = restore_files(spark, data_dir, "trips")
+    trips_path = trips_path or restore_files(spark, data_dir, "trips")
     output = f"{output_folder(spark, output_dir)}/hot_cells"
-    return tasks.write_hot_cells(spark, output, trips, cube=cube, count=count, strict=strict)
+    return tasks.write_hot_cells(spark, output, trips_path, cube=cube, count=count, strict=strict)
 
 
 def hotspot_task_run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

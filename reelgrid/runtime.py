@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgrid import files
 
+MIN_TASK_BYTES = 1 << 20
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -108,6 +110,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def width_for(rows: DataFrame) -> int:
+    """How many tasks to spread ``rows`` over: all cores, and up to a whole shuffle's if they are many."""
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(rows) // MIN_TASK_BYTES, shuffle_width(spark))
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's broadcast limit.
 

@@ -45,20 +45,31 @@ class Manifest:
     deliveries: dict[str, int] = field(default_factory=dict)
 
 
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class Dataset:
     """The named tables and settings stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._known_version = 0
 
     def manifest(self) -> Manifest:
         """The latest published manifest; an empty one if nothing is stored yet."""
-        names = files.list_names(self.spark, f"{self.path}/manifests")
-        if not names:
+        folder = f"{self.path}/manifests"
+        # A stream publishes thousands of versions, so they are listed once and then followed forward.
+        version = self._known_version
+        if not version and (names := files.list_names(self.spark, folder)):
+            version = int(names[-1].removesuffix(".json"))
+        while files.exists(self.spark, f"{folder}/{_file_name(version + 1)}"):
+            version += 1
+        if not version:
             return Manifest()
-        text = files.read_text(self.spark, f"{self.path}/manifests/{names[-1]}")
-        return Manifest(**json.loads(text))
+        self._known_version = version
+        return Manifest(**json.loads(files.read_text(self.spark, f"{folder}/{_file_name(version)}")))
 
     def has_table(self, table: str) -> bool:
         return table in self.manifest().schemas
@@ -91,7 +102,7 @@ class Dataset:
         if delivery is not None:
             draft.deliveries[delivery.name] = delivery.number
         yield Change(self, draft)
-        name = f"{draft.version:010d}.json"
+        name = _file_name(draft.version)
         files.publish_text(self.spark, f"{self.path}/manifests", name, json.dumps(asdict(draft)))
 
     def unused_folders(self) -> list[str]:

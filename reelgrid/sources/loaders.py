@@ -75,18 +75,14 @@ def load_trips(
 
     A record with a good point and a bad time is stored with a null time, and reported as well.
     """
-    parsed = records.parse_pickup_time(
-        records.parse_trip_point(read_trip_records(target.spark, path))
-    )
+    trips = read_trip_records(target.spark, path)
+    trips = trips.withColumn("line", F.array_join(F.array(*trips.columns), ";", ""))
+    parsed = records.parse_pickup_time(records.parse_trip_point(trips))
     accepted = F.lit(None).cast("string")
     outcomes = (
         F.when(~F.col("valid"), F.array(F.lit("bad_point")))
         .when(F.isnull("pickup_time"), F.array(accepted, F.lit("bad_time")))
         .otherwise(F.array(accepted))
     )
-    rows = parsed.select(
-        "*",
-        F.explode(outcomes).alias("reason"),
-        F.array_join(F.array("pickup_time_text", "pickup_point"), ";", "").alias("line"),
-    )
+    rows = parsed.withColumn("reason", F.explode(outcomes))
     return _store(target, table, rows, ["pickup_time", "x", "y"], strict)

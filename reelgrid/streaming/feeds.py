@@ -28,8 +28,9 @@ def read_feed(spark: SparkSession, inbox: str, table: str, **options) -> DataFra
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options)
-    return reader.parquet(inbox)
+    # By default, Spark ignores a file that is dated a week before the newest it has seen.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **options}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
 def consume(

@@ -73,5 +73,14 @@ def test_hot_cells_can_be_written_with_their_scores(spark, inputs, tmp_path):
 def test_a_job_runs_by_name_with_parameters(spark, odd_dir, tmp_path):
     main(["unrated_movies", odd_dir, "userid=404", "--save", str(tmp_path / "out"), "--format", "dump"])
     assert len(written_lines(tmp_path / "out")) == len(sql_rows("FROM movies", odd_dir))
+
+
+def test_a_cube_is_changed_with_json(spark, odd_dir, capsys):
+    main(["cell_moments", odd_dir, 'cube={"z": [1, 10]}'])
+    assert str(81 * 41 * 10) in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("setting", ["user=404", "strict", "strict=False"])
+def test_a_wrong_parameter_is_refused(odd_dir, setting):
     with pytest.raises(SystemExit):
-        main(["unrated_movies", odd_dir, "user=404"])
+        main(["load_points", odd_dir, setting])

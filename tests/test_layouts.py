@@ -102,6 +102,17 @@ def test_an_insert_lands_exactly_once_despite_a_stop_and_reruns(spark, dataset,
     assert earlier_files < set(layout.fragments().inputFiles())
 
 
+def test_compaction_keeps_rows_cycle_and_deliveries(spark, dataset):
+    layout = _stored(RoundRobinLayout, dataset, [1, 2], fragments=3)
+    layout.insert(_lines(spark, [3, 4], 10), Delivery("week 1"))
+    layout.compact()
+    assert [len(folders) for folders in dataset.manifest().folders.values()] == [1, 1]
+    layout.insert(_lines(spark, [3, 4], 10), Delivery("week 1"))
+    layout.insert(_lines(spark, [5], 20))
+    assert _placed(layout) == [0, 1, 2, 0, 1]
+    assert layout.base().count() == 5
+
+
 def test_a_lookup_opens_only_fragments_that_can_match(dataset):
     layout = _stored(RangeLayout, dataset)
     lookups = {(2, 2): 1, (1.5, 2): 3, (6, 7): 0, (-2, -1): 0, (3.9, 3.1): 0}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +124,14 @@ def test_a_backfill_can_be_run_again_and_carried_on_live(spark, odd_dir, tmp_pat
     finally:
         live.stop()
     assert layout.fragments().count() == history + 1
+
+
+def test_a_file_with_an_old_date_is_still_read(spark, dataset, tmp_path):
+    inbox, layout = tmp_path / "inbox", RangeLayout(dataset)
+    for seq, name in enumerate(["recent", "old"]):
+        line = spark.createDataFrame([(seq, 0, "1::2::3::4")], SCHEMAS["rating_log"])
+        feeds.deliver(line, str(inbox), name)
+        for file in inbox.glob("old/*"):
+            os.utime(file, (10**9, 10**9))
+        feeds.await_all(ratings.start_inserts(feeds.read_feed(spark, str(inbox), "rating_log"), layout))
+    assert layout.fragments().count() == 2

@@ -48,16 +48,13 @@ def test_loading_one_table_keeps_the_others(dataset, file_of):
 
 def test_trips_are_read_by_field_position(dataset, file_of):
     lines = [
-        "V;2011-01-02 15:00:00;;1;2;(1,2)",
-        "V;2011-02-31 15:00:00;;1;2;(3,4);(0,0);cash;5;one;too;many",
+        "V;2011-01-02 15:00:00;;1;2;(1,2);(0,0);cash;5;one;too;many",
+        "V;2011-02-31 15:00:00;;1;2;(3,4);(0,0);cash;5",
         "V;2011-01-02 15:00:00",
     ]
     stored = loaders.load_trips(file_of("\r\n".join(lines)), dataset)
     assert_rows(stored, [(datetime(2011, 1, 2, 15), 1.0, 2.0), (None, 3.0, 4.0)])
-    assert_rows(
-        dataset.read("pickups_rejects"),
-        [("2011-02-31 15:00:00;(3,4)", "bad_time"), ("2011-01-02 15:00:00;", "bad_point")],
-    )
+    assert_rows(dataset.read("pickups_rejects"), [(lines[1], "bad_time"), (lines[2] + ";" * 7, "bad_point")])
 
 
 def test_line_numbers_follow_the_files_however_they_are_split(spark, dataset, file_of, tmp_path):
