@@ -101,7 +101,19 @@ def co_rated_neighbours(
     return best.select("movieid", "position", "neighbour_id", "shared_raters", "cosine")
 
 
-def _band_buckets(audiences: DataFrame, bands: int, band_width: int, min_audience: int) -> DataFrame:
+def _twins(audiences: DataFrame, min_audience: int) -> DataFrame:
+    """Each movie with enough raters, and as its ``delegate`` the least movie with the very same ones."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "userid")) for half in ("low", "high")]
+    movies = materialize(
+        audiences.groupBy("movieid")
+        .agg(F.count("*").alias("audience"), F.array(halves).alias("fingerprint"))
+        .where(F.col("audience") >= min_audience)
+    )
+    delegates = movies.groupBy("audience", "fingerprint").agg(F.min("movieid").alias("delegate"))
+    return lookup_join(movies, delegates, ["audience", "fingerprint"]).select("movieid", "delegate")
+
+
+def _band_buckets(audiences: DataFrame, bands: int, band_width: int) -> DataFrame:
     """Each movie's MinHash bucket in every band, with its ``audience`` size.
 
     A band hashes each user once into one of ``band_width`` bins and keeps each bin's minimum (Li,
@@ -115,11 +127,26 @@ def _band_buckets(audiences: DataFrame, bands: int, band_width: int, min_audienc
     return (
         hashed.groupBy("movieid", "band")
         .agg(F.count("*").alias("audience"), F.xxhash64(*minima).alias("bucket"))
-        .where(F.col("audience") >= min_audience)
         .drop("band")
     )
 
 
+def _overlapping_pairs(audiences: DataFrame, buckets: DataFrame, min_jaccard: float) -> DataFrame:
+    """``a, b, jaccard`` for the movies that share a bucket and do overlap enough."""
+    smaller, larger = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    candidates = materialize(
+        pair_join(buckets.toDF("a", "a_size", "bucket"), buckets.toDF("b", "b_size", "bucket"), ["bucket"])
+        .where((F.col("a") < F.col("b")) & (smaller / larger >= min_jaccard))
+        .drop("bucket")
+        .distinct()
+    )
+    raters = pair_join(audiences.toDF("userid", "a"), candidates, ["a"])
+    in_both = raters.join(audiences.toDF("userid", "b"), ["userid", "b"], "left_semi")
+    jaccard = F.count("*") / (F.col("a_size") + F.col("b_size") - F.count("*"))
+    overlaps = in_both.groupBy(*candidates.columns).agg(jaccard.alias("jaccard"))
+    return overlaps.where(F.col("jaccard") >= min_jaccard).select("a", "b", "jaccard")
+
+
 def similar_audiences(
     ratings: DataFrame,
     min_jaccard: float = 0.5,
@@ -131,28 +158,21 @@ def similar_audiences(
 
     Pairs that share a MinHash bucket are checked exactly, so every reported pair is right. A pair
     with overlap ``j`` is missed with probability about ``(1 - j ** band_width) ** bands``, which at
-    the defaults is below 0.2%.
+    the defaults is below 0.2%. Movies with identical raters go through the search as one.
     """
     # With a movie's raters side by side, its minima are nearly finished before they are shuffled.
     by_movie = usable(ratings).select(*PAIR).repartitionByRange(width_for(ratings), "movieid", "userid")
     audiences = materialize(by_movie.distinct().sortWithinPartitions("movieid"))
-    buckets = materialize(_band_buckets(audiences, bands, band_width, min_audience))
-    left = buckets.toDF("left_movieid", "left_size", "bucket")
-    right = buckets.toDF("right_movieid", "right_size", "bucket")
-    smaller, larger = F.least("left_size", "right_size"), F.greatest("left_size", "right_size")
-    candidates = materialize(
-        pair_join(left, right, ["bucket"])
-        .where((F.col("left_movieid") < F.col("right_movieid")) & (smaller / larger >= min_jaccard))
-        .drop("bucket")
-        .distinct()
-    )
-
-    raters = pair_join(audiences.toDF("userid", "left_movieid"), candidates, ["left_movieid"])
-    in_both = raters.join(audiences.toDF("userid", "right_movieid"), ["userid", "right_movieid"], "semi")
-    jaccard = F.count("*") / (F.col("left_size") + F.col("right_size") - F.count("*"))
-    return (
-        in_both.groupBy(*candidates.columns)
-        .agg(jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
-        .select("left_movieid", "right_movieid", "jaccard")
+    twins = materialize(_twins(audiences, min_audience))
+    delegates = twins.where("movieid = delegate").select("movieid")
+    searched = lookup_join(audiences, delegates, ["movieid"], "left_semi")
+    buckets = materialize(_band_buckets(searched, bands, band_width))
+
+    with_itself = delegates.select("movieid", "movieid", F.lit(1.0))
+    pairs = materialize(_overlapping_pairs(audiences, buckets, min_jaccard).union(with_itself))
+    pairs = pair_join(pair_join(pairs, twins.toDF("one", "a"), ["a"]), twins.toDF("other", "b"), ["b"])
+    return pairs.where("a != b OR one < other").select(
+        F.least("one", "other").alias("left_movieid"),
+        F.greatest("one", "other").alias("right_movieid"),
+        "jaccard",
     )

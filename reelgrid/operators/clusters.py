@@ -12,9 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.functions.geometry import Box, Point, least_distance
+from reelgrid.functions.geometry import Box, Point, distance, least_distance
 from reelgrid.operators.components import connected_components
-from reelgrid.operators.proximity import distance_join, distinct_places, within
+from reelgrid.operators.proximity import distance_join, distinct_places
 from reelgrid.operators.skew import lookup_join, pair_join
 from reelgrid.runtime import materialize, side_by_side
 
@@ -22,7 +22,8 @@ from reelgrid.runtime import materialize, side_by_side
 BLOCK_CELLS = 64
 
 _CELL = ["cell_x", "cell_y"]
-_OUTPOSTS = ("west", "east", "south", "north")
+# The directions in which a cell's outermost points are kept: west, south, east, north, then diagonals.
+_DIRECTIONS = ((-1, 0), (0, -1), (1, 0), (0, 1), (-1, -1), (-1, 1), (1, -1), (1, 1))
 
 
 def _cell_edge(value: Column, side: float) -> Column:
@@ -44,15 +45,15 @@ def _core_places(places: DataFrame, radius: float, min_points: int) -> DataFrame
 
 
 def _core_cells(core: DataFrame) -> DataFrame:
-    """Per cell: its least core id as ``node``, and its outermost core point on each side."""
-    by_x, by_y = F.struct("x", "y"), F.struct("y", "x")
-    outermost = [F.min(by_x), F.max(by_x), F.min(by_y), F.max(by_y)]
-    outposts = [point.alias(name) for point, name in zip(outermost, _OUTPOSTS)]
-    return core.groupBy(*_CELL).agg(F.min("first_id").alias("node"), *outposts)
+    """Per cell: its least core id as ``node``, and its outermost core points as ``outposts``."""
+    x, y = Point.columns()
+    outposts = [F.max(F.struct((dx * x + dy * y).alias("reach"), x, y)) for dx, dy in _DIRECTIONS]
+    return core.groupBy(*_CELL).agg(F.min("first_id").alias("node"), F.array(outposts).alias("outposts"))
 
 
-def _extent(prefix: str = "") -> Box:
-    return Box(*(F.col(prefix + edge) for edge in ("west.x", "south.y", "east.x", "north.y")))
+def _extent(outposts: str = "outposts") -> Box:
+    west, south, east, north = (F.col(outposts)[i] for i in range(4))
+    return Box(west.x, south.y, east.x, north.y)
 
 
 def _cell_links(cells: DataFrame, members: DataFrame, radius: float, side: float) -> DataFrame:
@@ -62,18 +63,13 @@ def _cell_links(cells: DataFrame, members: DataFrame, radius: float, side: float
     for the rest are points compared, and only those within reach of the other cell's box.
     """
     corners = cells.withColumnsRenamed({"cell_x": "x", "cell_y": "y"})
-    proofs = [
-        within(Point.columns(f"{own}."), Point.columns(f"other_{other}."), radius)
-        for own in _OUTPOSTS
-        for other in _OUTPOSTS
-    ]
+    proven = F.exists("outposts", lambda a: F.exists("other_outposts", lambda b: distance(a, b) <= radius))
     pairs = materialize(
         distance_join(corners, corners, radius + 1.5 * side)
         .where("node < other_node")
-        .where(least_distance(_extent(), _extent("other_")) <= radius)
+        .where(least_distance(_extent(), _extent("other_outposts")) <= radius)
         .withColumnsRenamed({"node": "a", "other_node": "b"})
-        .withColumn("proven", F.greatest(*proofs))
-        .select("a", "b", "x", "y", "proven")
+        .select("a", "b", "x", "y", proven.alias("proven"))
     )
     doubtful = pairs.where("NOT proven")
 
@@ -85,7 +81,7 @@ def _cell_links(cells: DataFrame, members: DataFrame, radius: float, side: float
 
     of_a, of_b = side_by_side(cells.sparkSession, lambda: facing("a", "b"), lambda: facing("b", "a"))
     confirmed = pair_join(of_a, of_b.toDF("a", "b", "other_x", "other_y"), ["a", "b"])
-    confirmed = confirmed.where(within(Point.columns(), Point.columns("other_"), radius))
+    confirmed = confirmed.where(distance(Point.columns(), Point.columns("other_")) <= radius)
     settled = doubtful.join(confirmed.select("a", "b").distinct(), ["a", "b"])
     return pairs.where("proven").unionByName(settled).select("a", "b", "x", "y")
 
@@ -108,7 +104,7 @@ def density_clusters(
     )
     core = materialize(_core_places(places, radius, min_points))
     cells = materialize(_core_cells(core))
-    members = materialize(lookup_join(core, cells, _CELL).select("x", "y", "node"))
+    members = materialize(lookup_join(core, cells.drop("outposts"), _CELL).select("x", "y", "node"))
 
     block = F.xxhash64(*(_cell_edge(F.col(axis), side * BLOCK_CELLS) for axis in ("x", "y")))
     linked = materialize(connected_components(_cell_links(cells, members, radius, side), block))

@@ -1,7 +1,7 @@
 """The exact nearest neighbours of every point, however far away they are.
 
 Any ``k`` other places give an upper bound on the distance to the ``k``-th nearest, and the places
-next to a point along a few shifted Z-order curves give a tight one (Chan, 1998). One range join
+next to a point along a few shifted Z-order curves give a tight one (Chan, 1998). One distance join
 with that radius then finds the true neighbours, in dense towns and empty country alike.
 """
 
@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgrid.functions.buckets import require_count
-from reelgrid.functions.geometry import Point, clamp, corners_around, distance
-from reelgrid.operators.containment import BoxIndex
+from reelgrid.functions.geometry import Point, clamp, distance
 from reelgrid.operators.ordering import top_per_group
-from reelgrid.operators.proximity import as_other
-from reelgrid.operators.skew import lookup_join, widen
+from reelgrid.operators.proximity import distance_join
+from reelgrid.operators.skew import lookup_join
 from reelgrid.runtime import materialize
 
 _GRID = 1 << 30
@@ -81,14 +80,11 @@ def nearest_points(points: DataFrame, count: int = 5, key: str = "point_id") ->
         .groupBy("x", "y")
         .agg(F.collect_list(key).alias("ids"))
     )
-    searches = materialize(_search_radii(places, count))
-    searches = searches.withColumns(corners_around(Point.columns(), F.col("radius")))
-    found = (
-        BoxIndex(searches)
-        .containing(widen(as_other(places)), Point.columns("other_"))
-        .withColumn("distance", distance(Point.columns(), Point.columns("other_")))
-        .where("distance <= radius")
-        .select("x", "y", "distance", F.explode("other_ids").alias("neighbour_id"))
+    found = distance_join(places, materialize(_search_radii(places, count)), "radius").select(
+        F.col("other_x").alias("x"),
+        F.col("other_y").alias("y"),
+        distance(Point.columns(), Point.columns("other_")).alias("distance"),
+        F.explode("ids").alias("neighbour_id"),
     )
 
     # One more than needed is kept per place, because each of its points must skip itself.

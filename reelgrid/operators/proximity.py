@@ -1,4 +1,4 @@
-"""Points within a distance of a place, or of each other."""
+"""Points within a distance of a place, or of each other. The limit itself counts as within."""
 
 from __future__ import annotations
 
@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from reelgrid.functions import geometry
 from reelgrid.functions.geometry import CORNERS, Box, Point
-from reelgrid.operators.containment import BoxIndex
-from reelgrid.operators.skew import widen
-
-
-def within(a: Point, b: Point, limit: float) -> Column:
-    return geometry.distance(a, b) <= limit
+from reelgrid.operators.box_index import BoxIndex
+from reelgrid.operators.matching import Shape, match_counts, match_pairs
+from reelgrid.operators.skew import salted_join, widen
 
 
 def distinct_places(points: DataFrame, *more: Column) -> DataFrame:
@@ -20,31 +17,40 @@ def distinct_places(points: DataFrame, *more: Column) -> DataFrame:
     return points.groupBy("x", "y").agg(F.count("*").alias("points"), *more)
 
 
-def as_other(rows: DataFrame) -> DataFrame:
-    """The same rows with ``other_`` before every column name."""
-    return rows.toDF(*(f"other_{name}" for name in rows.columns))
-
-
 def distance_query(points: DataFrame, centre: Point, limit: float) -> DataFrame:
     """The points at most ``limit`` from ``centre``. The box around it lets a scan skip data."""
     nearby = points.where(geometry.contains(Box.around(centre, limit), Point.columns()))
-    return nearby.where(within(Point.columns(), centre, limit))
-
-
-def index_discs(centres: DataFrame, limit: float) -> BoxIndex:
-    """The squares around the discs of radius ``limit``; the centres' columns get ``other_``.
+    return nearby.where(geometry.distance(Point.columns(), centre) <= limit)
+
+
+def _discs(centres: DataFrame, limit: float | str) -> tuple[BoxIndex, Shape]:
+    """The discs around ``centres``, whose columns get ``other_``, filed by the squares around them."""
+    centre = Point.columns("other_")
+    if isinstance(limit, str):
+        radius = half_side = F.col(f"other_{limit}")
+        tile_size = None
+    else:
+        radius, half_side = limit, max(limit, 0.0)
+        tile_size = geometry.reach(half_side)
+    squares = centres.toDF(*(f"other_{name}" for name in centres.columns))
+    disc = Shape(
+        covers=lambda extent: geometry.greatest_distance(Box.of(centre), extent) <= radius,
+        touches=lambda extent: geometry.least_distance(Box.of(centre), extent) <= radius,
+    )
+    return BoxIndex(squares.withColumns(geometry.corners_around(centre, half_side)), tile_size), disc
+
+
+def distance_join(points: DataFrame, others: DataFrame, limit: float | str) -> DataFrame:
+    """Every point with each of ``others`` at most ``limit`` away; their columns get ``other_``.
 
-    Tiles are as wide as the limit, so each centre is filed under about nine of them.
+    ``limit`` is a number, or the name of a column of ``others`` that gives each its own. Pass the
+    smaller table as ``others``, which is the one that is copied to the tiles within its reach.
     """
-    limit = max(0.0, limit)
-    squares = as_other(centres).withColumns(geometry.corners_around(Point.columns("other_"), limit))
-    return BoxIndex(squares, tile_size=geometry.reach(limit))
+    return match_pairs(*_discs(others, limit), widen(points)).drop(*CORNERS)
 
 
-def distance_join(points: DataFrame, others: DataFrame, limit: float) -> DataFrame:
-    """Every point with each of ``others`` at most ``limit`` away; their columns get ``other_``.
-
-    Pass the smaller table as ``others``, which is the one that is copied to neighbouring tiles.
-    """
-    near = within(Point.columns(), Point.columns("other_"), limit)
-    return index_discs(others, limit).candidates(widen(points)).where(near).drop(*CORNERS)
+def count_nearby(centres: DataFrame, points: DataFrame, limit: float) -> DataFrame:
+    """The rows of ``centres`` that have a point within ``limit``, with the number of ``points``."""
+    discs = _discs(centres.select("x", "y").distinct(), limit)
+    counts = match_counts(*discs, points, ["other_x", "other_y"])
+    return salted_join(centres, counts.toDF("x", "y", "points"), ["x", "y"])

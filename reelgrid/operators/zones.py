@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.functions.geometry import CORNERS, Point
-from reelgrid.operators.containment import BoxIndex
-from reelgrid.operators.counting import count_in_boxes
+from reelgrid.functions.geometry import CORNERS
+from reelgrid.operators.box_index import BoxIndex
+from reelgrid.operators.containment import BOX, count_in_boxes
+from reelgrid.operators.matching import match_pairs
 from reelgrid.operators.ordering import SortedRows, top_per_group
 from reelgrid.runtime import materialize
 from reelgrid.sources import records
@@ -58,8 +59,8 @@ def zone_flows(zones: DataFrame, journeys: DataFrame) -> DataFrame:
     flows = journeys.select("from_x", "from_y", "to_x", "to_y")
     corners = {end: [f"{end}_{name}" for name in CORNERS] for end in ("from", "to")}
     for end, names in corners.items():
-        flows = index.containing(flows, Point.columns(f"{end}_"))
-        flows = flows.withColumnsRenamed(dict(zip(CORNERS, names))).drop(f"{end}_x", f"{end}_y")
+        flows = match_pairs(index, BOX, flows.withColumnsRenamed({f"{end}_x": "x", f"{end}_y": "y"}))
+        flows = flows.withColumnsRenamed(dict(zip(CORNERS, names))).drop("x", "y")
     flows = flows.groupBy(*flows.columns).agg(F.count("*").alias("trip_count"))
     for end, names in corners.items():
         flows = flows.join(zones.select("zone_id", *CORNERS).toDF(f"{end}_zone", *names), names)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelgrid.functions.geometry import Box, Point
 from reelgrid.functions.parsing import geometry_text
 from reelgrid.functions.sql_predicates import register_spatial_predicates
-from reelgrid.operators import clusters, containment, counting, nearest, proximity
+from reelgrid.operators import clusters, containment, nearest, proximity
+from reelgrid.operators.box_index import BoxIndex
 from reelgrid.operators.relational import stack
 from reelgrid.operators.tiles import TiledPoints
 from reelgrid.runtime import output_folder
@@ -96,7 +97,7 @@ def spatial_sql(
     """Register ``ST_Contains`` and ``ST_Within``, and answer three SQL queries on geometry text."""
     register_spatial_predicates(spark)
     points = read_table(spark, data_dir, "points").withColumn("point", geometry_text("line"))
-    zones = containment.BoxIndex(records.boxes(read_table(spark, data_dir, "zones")))
+    zones = BoxIndex(records.boxes(read_table(spark, data_dir, "zones")))
     return spark.sql(
         """
         SELECT 'rangequery' AS query_name, point_id, CAST(NULL AS BIGINT) AS zone_id
@@ -139,7 +140,7 @@ def tiled_point_lookup(
 
 def rectangle_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and density of points in every rectangle, empty ones too."""
-    return counting.box_densities(_rectangles(spark, data_dir), _points(spark, data_dir), "rect_id")
+    return containment.box_densities(_rectangles(spark, data_dir), _points(spark, data_dir), "rect_id")
 
 
 def rectangle_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def rectangle_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickups_near_points(spark: SparkSession, data_dir: str, *, distance: float = 0.002) -> DataFrame:
     """The number of taxi pickups within walking distance of each landmark that has any."""
     pickups = records.trip_points(read_table(spark, data_dir, "trips"))
-    counts = counting.count_nearby(_points(spark, data_dir), pickups, distance)
+    counts = proximity.count_nearby(_points(spark, data_dir), pickups, distance)
     return counts.select("point_id", F.col("points").alias("pickups"))
 
 

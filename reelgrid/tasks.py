@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrid.functions.geometry import CORNERS, Box, Point
-from reelgrid.operators import containment, counting, hotspots, proximity, zones
+from reelgrid.operators import containment, hotspots, proximity, zones
 from reelgrid.operators.grid import AXES, CITY_MONTH, Cube, cell_counts, getis_ord
 from reelgrid.runtime import in_parallel, materialize
 from reelgrid.sources import records
@@ -73,11 +73,11 @@ def _count_distance(spark: SparkSession, points: str, centre: Point, limit: floa
 
 def _count_range_join(spark: SparkSession, points: str, rectangles: str) -> DataFrame:
     boxes = records.boxes(read_lines(spark, rectangles)).select(*CORNERS)
-    return counting.count_in_boxes(boxes, _points(spark, points)).agg(F.zeroifnull(F.sum("points")))
+    return containment.count_in_boxes(boxes, _points(spark, points)).agg(F.zeroifnull(F.sum("points")))
 
 
 def _count_distance_join(spark: SparkSession, left: str, right: str, limit: float) -> DataFrame:
-    counts = counting.count_nearby(_points(spark, left), _points(spark, right), limit)
+    counts = proximity.count_nearby(_points(spark, left), _points(spark, right), limit)
     return counts.agg(F.zeroifnull(F.sum("points")))
 
 

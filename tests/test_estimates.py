@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from reelgrid.plans.reports.jobs import approx_genre_raters
 from reelgrid.plans.tables.jobs import approx_balanced_buckets
 from reelgrid.plans.taxi.jobs import approx_busiest_pickup_points, approx_hot_zones
 from reelgrid.sources import records
-from tests.support import rows, sql_rows
+from tests.support import assert_rows, rows, sql_rows
 
 
 def test_balanced_buckets_are_nearly_equal_and_counted_exactly(spark, data_dir):
@@ -126,3 +127,14 @@ def test_audiences_exactly_at_the_limit_are_found_beside_a_user_who_rated_everyt
     found = rows(audiences.similar_audiences(table))
     assert set(found) <= {(movie, movie + 1, 0.5) for movie in range(0, 200, 2)}
     assert len(found) >= 98
+
+
+def test_movies_with_the_same_raters_are_paired_with_each_other_and_their_neighbours(spark, either_size):
+    raters = {5: range(12), 1: range(12), 9: range(12), 3: range(2, 14), 7: range(2, 14), 2: range(9)}
+    ratings = [(user, movie, 3.0) for movie, users in raters.items() for user in users] * 2
+    table = spark.createDataFrame(ratings, "userid long, movieid long, rating double")
+    expected = [
+        (left, right, 1.0 if raters[left] == raters[right] else 10 / 14)
+        for left, right in combinations([1, 3, 5, 7, 9], 2)
+    ]
+    assert_rows(audiences.similar_audiences(table), expected)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.functions.geometry import Box, Point
 from reelgrid.functions.sql_predicates import register_spatial_predicates
-from reelgrid.operators import components, containment, counting, nearest, proximity
+from reelgrid.operators import box_index, components, containment, matching, nearest, proximity
 from reelgrid.operators.tiles import TiledPoints
 from reelgrid.plans.spatial.jobs import point_density_clusters
 from reelgrid.plans.statements import statement
@@ -71,12 +71,12 @@ def test_range_join_finds_each_pair_once(spark, boxes, points, either_size):
 
 def test_uncovered_points_are_in_no_box(spark, boxes, points, either_size):
     covered = {point for _, point in _contained(boxes[:20], points)}
-    outside = containment.BoxIndex(_box_table(spark, boxes[:20])).uncovered(_point_table(spark, points))
+    outside = box_index.BoxIndex(_box_table(spark, boxes[:20])).uncovered(_point_table(spark, points))
     assert_rows(outside, [point for point in points if point[0] not in covered])
 
 
 def test_grids_within_the_limit_are_broadcast_and_the_others_shuffled(spark, boxes, points, monkeypatch):
-    monkeypatch.setattr(containment, "broadcast_limit", lambda _: 5000)
+    monkeypatch.setattr(box_index, "broadcast_limit", lambda _: 5000)
     pairs = containment.range_join(_box_table(spark, boxes), _point_table(spark, points))
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
@@ -101,30 +101,39 @@ def test_distance_join_includes_the_limit(spark, points, either_size, limit):
 
 
 def test_counts_in_boxes_equal_the_pairs(spark, boxes, points, either_size):
-    counts = counting.count_in_boxes(_box_table(spark, boxes), _point_table(spark, points * 2))
+    counts = containment.count_in_boxes(_box_table(spark, boxes), _point_table(spark, points * 2))
     expected = Counter(box for box, _ in _contained(boxes, points * 2))
     assert_rows(counts.select("box_id", "points"), expected.items())
 
 
 @pytest.mark.parametrize("limit", [-1, 0, 0.25, 5])
 def test_counts_nearby_equal_the_pairs(spark, points, either_size, limit):
-    counts = counting.count_nearby(_point_table(spark, points[:80]), _point_table(spark, points * 2), limit)
+    counts = proximity.count_nearby(_point_table(spark, points[:80]), _point_table(spark, points * 2), limit)
     expected = Counter(a[0] for a in points[:80] for b in points * 2 if _distance(a, b) <= limit)
     assert_rows(counts.select("point_id", "points"), expected.items())
 
 
-def test_counts_stay_exact_where_crowded_tiles_are_subdivided(spark, boxes, points, monkeypatch):
-    monkeypatch.setattr(counting, "CROWD_SHAPES", 3)
-    monkeypatch.setattr(counting, "CROWD_PLACES", 12)
+def test_results_stay_exact_where_crowded_tiles_are_subdivided(spark, boxes, points, monkeypatch):
+    monkeypatch.setattr(matching, "CROWD_SHAPES", 3)
+    monkeypatch.setattr(matching, "CROWD_PLACES", 12)
     table = _point_table(spark, points * 2).withColumn("parity", F.col("point_id") % 2)
-    in_boxes = counting.count_in_boxes(_box_table(spark, boxes), table, by=["parity"])
+    pairs = containment.range_join(_box_table(spark, boxes), table)
+    assert_rows(pairs.select("box_id", "point_id"), _contained(boxes, points * 2))
+    in_boxes = containment.count_in_boxes(_box_table(spark, boxes), table, by=["parity"])
     expected = Counter((box, point % 2) for box, point in _contained(boxes, points * 2))
     assert_rows(in_boxes.select("box_id", "parity", "points"), [(*k, n) for k, n in expected.items()])
-    nearby = counting.count_nearby(_point_table(spark, points), table, 0.25)
+    nearby = proximity.count_nearby(_point_table(spark, points), table, 0.25)
     expected = Counter(a[0] for a in points for b in points * 2 if _distance(a, b) <= 0.25)
     assert_rows(nearby.select("point_id", "points"), expected.items())
 
 
+def test_two_floods_of_copies_that_just_miss_each_other_are_not_compared(spark):
+    # Comparing them would take 10**10 tests.
+    boxes = spark.range(100_000).withColumns(dict(zip(Box._fields, map(F.lit, (0.0, 0.0, 0.6, 0.6)))))
+    points = spark.range(100_000).selectExpr("if(id = 0, 0.6D, 0.61D) AS x", "0.5D AS y")
+    assert containment.range_join(boxes, points).count() == 100_000
+
+
 @pytest.mark.parametrize("size", [1, 4, 250])
 def test_nearest_points_at_any_distance(spark, points, size):
     points = points[:size] + [(1000 + i, 1.0, 3.0) for i in range(size // 10)]
