@@ -52,6 +52,21 @@ def _co_rating_sums(pairs: DataFrame, min_shared: int, width: int) -> DataFrame:
     return sums.where(F.col("shared_raters") >= min_shared)
 
 
+def _cosines(sums: DataFrame, movies: DataFrame, users_aside: int) -> DataFrame:
+    """Each pair in both orders, with the ratings that were set ``aside`` counted in."""
+    profiles = movies.select("movieid", "length", "aside")
+    sums = lookup_join(sums, profiles, ["movieid"])
+    sums = lookup_join(sums, profiles.toDF("neighbour_id", "other_length", "other_aside"), ["neighbour_id"])
+    extra = [F.col("aside")[i] * F.col("other_aside")[i] for i in range(users_aside)]
+    shared = sum((term.isNotNull().cast("int") for term in extra), F.col("shared_raters"))
+    cosine = sum(map(F.zeroifnull, extra), F.col("dot")) / (F.col("length") * F.col("other_length"))
+    both_ways = F.array(
+        F.struct("movieid", "neighbour_id"),
+        F.struct(F.col("neighbour_id").alias("movieid"), F.col("movieid").alias("neighbour_id")),
+    )
+    return sums.select(F.inline(both_ways), shared.alias("shared_raters"), cosine.alias("cosine"))
+
+
 def co_rated_neighbours(
     ratings: DataFrame, min_raters: int = 10, min_shared: int = 5, count: int = 10
 ) -> DataFrame:
@@ -84,19 +99,7 @@ def co_rated_neighbours(
     linking = lookup_join(linking, activity, ["userid"])
     sums = materialize(_co_rating_sums(linking, min_shared - len(set_aside), width_for(pairs)))
 
-    profiles = movies.select("movieid", "length", "aside")
-    sums = lookup_join(sums, profiles, ["movieid"])
-    sums = lookup_join(sums, profiles.toDF("neighbour_id", "other_length", "other_aside"), ["neighbour_id"])
-    extra = [F.col("aside")[i] * F.col("other_aside")[i] for i in range(len(set_aside))]
-    shared = sum((term.isNotNull().cast("int") for term in extra), F.col("shared_raters"))
-    cosine = sum(map(F.zeroifnull, extra), F.col("dot")) / (F.col("length") * F.col("other_length"))
-    both_ways = F.array(
-        F.struct("movieid", "neighbour_id"),
-        F.struct(F.col("neighbour_id").alias("movieid"), F.col("movieid").alias("neighbour_id")),
-    )
-    neighbours = sums.where(shared >= min_shared).select(
-        F.inline(both_ways), shared.alias("shared_raters"), cosine.alias("cosine")
-    )
+    neighbours = _cosines(sums, movies, len(set_aside)).where(F.col("shared_raters") >= min_shared)
     best = top_per_group(neighbours, ["movieid"], [comparable("cosine").desc(), "neighbour_id"], count)
     return best.select("movieid", "position", "neighbour_id", "shared_raters", "cosine")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.functions import geometry
-from reelgrid.functions.geometry import CORNERS, Box, Point, clamp, tile_of, tiles_between
+from reelgrid.functions.geometry import Box, Point, clamp, tile_of, tiles_between
 from reelgrid.operators.relational import stack
 from reelgrid.operators.skew import salted_join, shuffled_pair_join
 from reelgrid.runtime import broadcast_limit, materialize

@@ -20,7 +20,7 @@ from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.ratings import MAX_RATING, MIN_RATING, on_scale
 from reelgrid.operators.relational import literal_table, stack
 from reelgrid.runtime import side_by_side
-from reelgrid.sources.dataset import Change, Dataset, Delivery
+from reelgrid.sources.dataset import Change, Dataset, Delivery, Manifest
 from reelgrid.sources.tables import LOAD_ORDER
 
 Settings = dict[str, Any]
@@ -40,37 +40,38 @@ class Layout(ABC):
         self.dataset = dataset
 
     @abstractmethod
-    def initial_settings(self, fragments: int) -> Settings:
+    def _initial_settings(self, fragments: int) -> Settings:
         """The saved metadata of an empty layout, beyond its kind and fragment count."""
 
     @abstractmethod
-    def route(self, rows: DataFrame, settings: Settings) -> tuple[DataFrame, Settings]:
+    def _route(self, rows: DataFrame, settings: Settings) -> tuple[DataFrame, Settings]:
         """The rows to store, each with its ``fragment``, and the settings that change by it."""
 
     @abstractmethod
     def _describe(self, fragment: int, settings: Settings) -> tuple:
         """A fragment's ``min_rating, max_rating, next_insert``."""
 
-    def fragments_for(self, low: float, high: float) -> range:
+    def _fragments_for(self, low: float, high: float, settings: Settings) -> range:
         """The fragments that can hold a rating from ``low`` to ``high``."""
-        return range(self.settings()["fragments"])
+        return range(settings["fragments"])
 
     def is_stored(self) -> bool:
         return bool(self.dataset.manifest().settings)
 
-    def settings(self) -> Settings:
-        settings = self.dataset.manifest().settings
+    def settings(self, manifest: Manifest | None = None) -> Settings:
+        """The saved metadata: kind, number of ``fragments``, and ``bounds`` or ``next_insert``."""
+        settings = (manifest or self.dataset.manifest()).settings
         if settings.get("kind") != self.kind:
             raise LayoutError(f"{self.dataset.path} holds no {self.kind} layout")
         return settings
 
     def _empty(self, fragments: int) -> Settings:
         require_count(fragments, "the number of fragments")
-        return {"kind": self.kind, "fragments": fragments, **self.initial_settings(fragments)}
+        return {"kind": self.kind, "fragments": fragments, **self._initial_settings(fragments)}
 
     def plan(self, rows: DataFrame, fragments: int) -> DataFrame:
         """The rows that ``create`` would store, each with its ``fragment``."""
-        return self.route(rows, self._empty(fragments))[0]
+        return self._route(rows, self._empty(fragments))[0]
 
     def create(self, rows: DataFrame, fragments: int, keep_base: bool = False) -> None:
         """Replace whatever is stored with ``rows`` in that many fragments."""
@@ -98,9 +99,15 @@ class Layout(ABC):
         with self.dataset.change(delivery) as change:
             self._add(change, accepted, settings)
 
+    def insert_one(self, userid: int, movieid: int, rating: float) -> None:
+        """``insert`` for a single rating; any other columns of the stored rows are null."""
+        schema = "userid bigint, movieid bigint, rating double"
+        row = literal_table(self.dataset.spark, [(userid, movieid, rating)], schema)
+        self.insert(stack([self.rebuild().limit(0), row]))
+
     def _add(self, change: Change, rows: DataFrame, settings: Settings) -> None:
         def to_fragments() -> None:
-            routed, moved = self.route(rows, settings)
+            routed, moved = self._route(rows, settings)
             change.append("fragments", routed, partition_by=["fragment"])
             change.settings.update(settings | moved)
 
@@ -130,11 +137,12 @@ class Layout(ABC):
 
     def lookup(self, low: float, high: float) -> DataFrame:
         """The ratings from ``low`` to ``high``, both included, each with its fragment's name."""
-        wanted = self.fragments_for(low, high)
+        manifest = self.dataset.manifest()
+        wanted = self._fragments_for(low, high, self.settings(manifest))
         fragment = F.col("fragment")
         name = F.concat(F.lit(self.fragment_prefix), fragment.cast("string"))
         return (
-            self.fragments()
+            self.dataset.read("fragments", manifest)
             .where(fragment.between(wanted.start, wanted.stop - 1))
             .where(F.col("rating").between(low, high))
             .select(name.alias("partition_name"), "userid", "movieid", "rating")
@@ -206,19 +214,19 @@ class RangeLayout(Layout):
     kind = "range"
     fragment_prefix = "RangeRatingsPart"
 
-    def initial_settings(self, fragments: int) -> Settings:
+    def _initial_settings(self, fragments: int) -> Settings:
         bounds = equal_width_bounds(MIN_RATING, MAX_RATING, fragments)
         return {"bounds": [float(bound) for bound in bounds]}
 
-    def route(self, rows: DataFrame, settings: Settings) -> tuple[DataFrame, Settings]:
+    def _route(self, rows: DataFrame, settings: Settings) -> tuple[DataFrame, Settings]:
         fragment = bucket_of(F.col("rating"), settings["bounds"][1:-1])
         return rows.where(on_scale()).withColumn("fragment", fragment), {}
 
     def _describe(self, fragment: int, settings: Settings) -> tuple:
         return settings["bounds"][fragment], settings["bounds"][fragment + 1], None
 
-    def fragments_for(self, low: float, high: float) -> range:
-        lowest, *cuts, highest = self.settings()["bounds"]
+    def _fragments_for(self, low: float, high: float, settings: Settings) -> range:
+        lowest, *cuts, highest = settings["bounds"]
         if max(low, lowest) > min(high, highest):
             return range(0)
         return range(bisect_left(cuts, low), bisect_left(cuts, high) + 1)
@@ -227,7 +235,7 @@ class RangeLayout(Layout):
         """Rewrite the stored rows into another number of fragments, without a shuffle."""
         settings = self.settings() | self._empty(fragments)
         with self.dataset.change() as change:
-            routed, _ = self.route(self.rebuild(), settings)
+            routed, _ = self._route(self.rebuild(), settings)
             change.replace("fragments", routed, partition_by=["fragment"])
             change.settings.update(settings)
 
@@ -245,10 +253,10 @@ class RoundRobinLayout(Layout):
         super().__init__(dataset)
         self.order = order
 
-    def initial_settings(self, fragments: int) -> Settings:
+    def _initial_settings(self, fragments: int) -> Settings:
         return {"next_insert": 0}
 
-    def route(self, rows: DataFrame, settings: Settings) -> tuple[DataFrame, Settings]:
+    def _route(self, rows: DataFrame, settings: Settings) -> tuple[DataFrame, Settings]:
         start, fragments = settings["next_insert"], settings["fragments"]
         queue = SortedRows(rows.drop("ts"), *self.order)
         fragment = (F.col("_turn") % fragments).cast("int")

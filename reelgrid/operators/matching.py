@@ -7,7 +7,7 @@ closely. So the work follows the size of the result, and a count needn't visit i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,18 +37,6 @@ class Shape(NamedTuple):
         return self.covers(Box.of(Point.columns()))
 
 
-class _Meeting(NamedTuple):
-    """Points and shapes to be joined by piece; if ``covered``, all such pairs match."""
-
-    points: DataFrame
-    shapes: DataFrame
-    covered: bool
-
-    def pairs(self, shape: Shape) -> DataFrame:
-        pairs = shuffled_pair_join(self.points, self.shapes, _PIECE).drop(*_PIECE)
-        return pairs if self.covered else pairs.where(shape.holds_point())
-
-
 def _crowded_pieces(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """The pieces to subdivide, each with the box ``_extent_`` around its points."""
     many_shapes = shapes.groupBy(*_PIECE).count().where(F.col("count") > CROWD_SHAPES)
@@ -57,44 +45,47 @@ def _crowded_pieces(points: DataFrame, shapes: DataFrame) -> DataFrame:
 
 
 def _next_path(extent: Box) -> Column:
-    """The path of the piece that a point falls in when ``extent`` is cut 4 x 4."""
+    """The path of the piece that a point falls in when ``extent`` is cut 8 x 8."""
     shares = [
         F.try_divide(F.col("x") - extent.xmin, extent.xmax - extent.xmin),
         F.try_divide(F.col("y") - extent.ymin, extent.ymax - extent.ymin),
     ]
-    return F.concat("_path", *(F.least(F.floor(share * 4), F.lit(3)).cast("string") for share in shares))
-
+    return F.concat("_path", *(F.least(F.floor(share * 8), F.lit(7)).cast("string") for share in shares))
 
-def _subdivide(index: BoxIndex, shape: Shape, points: DataFrame) -> Iterator[_Meeting]:
-    """Meetings that between them hold every match once. Each pass zooms in on what is still crowded."""
-    extent = Box.columns("_extent_")
-    shapes = index.entries().withColumn("_path", F.lit(""))
-    points = materialize(index.probes(points).withColumn("_path", F.lit("")))
 
-    def one_level_down(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_path", F.col("_next")).drop("_next", "_covered")
+def _subdivide(index: BoxIndex, shape: Shape, points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Points and shapes filed under pieces, so that every match meets in exactly one piece.
 
+    Each pass zooms in on what is still crowded. A shape is marked where it has ``_covered`` its piece.
+    """
+    extent, whole_tile = Box.columns("_extent_"), F.lit("")
+    shapes = index.entries().withColumns({"_path": whole_tile, "_covered": F.lit(False)})
+    points = materialize(index.probes(points).withColumn("_path", whole_tile))
+    filed_points, filed_shapes = [points], []
     while not (crowded := materialize(_crowded_pieces(points, shapes))).isEmpty():
-        yield _Meeting(points, lookup_join(shapes, crowded, _PIECE, "left_anti"), covered=False)
         inside = lookup_join(points, crowded, _PIECE)
         inside = materialize(inside.select(*points.columns, _next_path(extent).alias("_next")))
         pieces = materialize(inside.groupBy(*_PIECE, "_next").agg(*bounding_box("_extent_")))
         touching = materialize(
             lookup_join(shapes, pieces, _PIECE)
             .where(shape.touches(extent))
-            .select(*shapes.columns, "_next", shape.covers(extent).alias("_covered"))
+            .withColumns({"_path": F.col("_next"), "_covered": shape.covers(extent)})
+            .select(*shapes.columns)
         )
-        points = one_level_down(inside)
-        yield _Meeting(points, one_level_down(touching.where("_covered")), covered=True)
-        shapes = one_level_down(touching.where("NOT _covered"))
-    yield _Meeting(points, shapes, covered=False)
+        filed_shapes += [lookup_join(shapes, crowded, _PIECE, "left_anti"), touching.where("_covered")]
+        shapes = touching.where("NOT _covered")
+        points = inside.withColumn("_path", F.col("_next")).drop("_next")
+        filed_points.append(points)
+    return stack(filed_points), stack([*filed_shapes, shapes])
 
 
 def match_pairs(index: BoxIndex, shape: Shape, points: DataFrame) -> DataFrame:
     """Each point with each shape that holds it. The two tables must share no column name."""
-    if index.most_per_tile <= CROWD_SHAPES:
-        return index.candidates(points).where(shape.holds_point())
-    return stack(meeting.pairs(shape) for meeting in _subdivide(index, shape, points))
+    if index.most_per_tile > CROWD_SHAPES:
+        candidates = shuffled_pair_join(*_subdivide(index, shape, points), _PIECE).drop(*_PIECE, "_covered")
+    else:
+        candidates = index.candidates(points)
+    return candidates.where(shape.holds_point())
 
 
 def match_counts(
@@ -108,14 +99,11 @@ def match_counts(
     def total(rows: DataFrame, *group: str) -> DataFrame:
         return rows.groupBy(*group, *by).agg(F.sum("points").alias("points"))
 
-    def counted(meeting: _Meeting) -> DataFrame:
-        if meeting.covered:
-            return lookup_join(meeting.shapes, total(meeting.points, *_PIECE), _PIECE)
-        return meeting.pairs(shape)
-
     points = points.select("x", "y", *by, F.lit(1).alias("points"))
-    if index.most_per_tile > CROWD_SHAPES:
-        return total(stack(map(counted, _subdivide(index, shape, total(points, "x", "y")))), *key)
-    if index.needs_shuffle:
-        points = total(points, "x", "y")
-    return total(match_pairs(index, shape, points), *key)
+    places = total(points, "x", "y")
+    if index.most_per_tile <= CROWD_SHAPES:
+        return total(match_pairs(index, shape, places if index.needs_shuffle else points), *key)
+    places, shapes = _subdivide(index, shape, places)
+    whole = lookup_join(shapes.where("_covered"), total(places, *_PIECE), _PIECE)
+    on_outline = shuffled_pair_join(places, shapes.where("NOT _covered"), _PIECE).where(shape.holds_point())
+    return total(stack([whole, on_outline]), *key)

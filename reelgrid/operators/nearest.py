@@ -15,7 +15,7 @@ from reelgrid.functions.geometry import Point, clamp, distance
 from reelgrid.operators.ordering import top_per_group
 from reelgrid.operators.proximity import distance_join
 from reelgrid.operators.skew import lookup_join
-from reelgrid.runtime import materialize
+from reelgrid.runtime import materialize, width_for
 
 _GRID = 1 << 30
 _CURVES = 3
@@ -52,11 +52,12 @@ def _along_curves(places: DataFrame) -> DataFrame:
 
 def _search_radii(places: DataFrame, count: int) -> DataFrame:
     """Per place, a ``radius`` within which at least ``count`` other points lie."""
-    full = (F.size("ids") > count).alias("full")
+    full, width = (F.size("ids") > count).alias("full"), width_for(places)
     sections = (
         _along_curves(places.select("x", "y", full))
-        .repartitionByRange("curve", "z", "x", "y")
+        .repartitionByRange(width, "curve", "z", "x", "y")
         .withColumn("section", F.spark_partition_id())
+        .repartitionById(width, "section")
     )
     along = Window.partitionBy("section", "curve").orderBy("z", "x", "y")
     gaps = [

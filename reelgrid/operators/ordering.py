@@ -69,7 +69,8 @@ class SortedRows:
             before = {block["_block"]: total for block, total in zip(blocks, carried)}
             added[f"{name}_so_far"] = F.sum(name).over(so_far) + _by_block(before, kind)
             added[f"{name}_total"] = F.lit(carried[-1]).cast(kind)
-        return self._rows.withColumns(added).drop("_block", "_id")
+        task_per_block = self._rows.repartitionById(blocks[-1]["_block"] + 1 if blocks else 1, "_block")
+        return task_per_block.withColumns(added).drop("_block", "_id")
 
 
 def top_per_group(

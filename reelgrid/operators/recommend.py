@@ -21,6 +21,8 @@ from reelgrid.runtime import materialize
 
 # A movie is recommended if its predicted rating is strictly above this.
 THRESHOLD = 3.9
+# The sums behind a curve: of a user's ratings their number and their stars, and both times the mean.
+TERMS = ("n", "r", "nm", "rm")
 
 
 def similarity(first_mean: Column, second_mean: Column) -> Column:
@@ -30,7 +32,7 @@ def similarity(first_mean: Column, second_mean: Column) -> Column:
 def curve_terms(count: Column, stars: Column, average: Column) -> dict[str, Column]:
     """What a movie of mean ``average`` adds to the sums of a user who gave it ``count`` ratings."""
     count, stars = count.cast("double"), stars.cast("double")
-    return {"n": count, "r": stars, "nm": count * average, "rm": stars * average}
+    return dict(zip(TERMS, (count, stars, count * average, stars * average)))
 
 
 class Curve(NamedTuple):
@@ -43,7 +45,7 @@ class Curve(NamedTuple):
 
     @classmethod
     def from_running_totals(cls) -> Curve:
-        """From the columns ``<term>_so_far`` and ``<term>_total`` of the ``curve_terms``."""
+        """From the columns ``<term>_so_far`` and ``<term>_total`` of the ``TERMS``."""
 
         def line(plain: str, scaled: str) -> tuple[Column, Column]:
             total = F.col(f"{plain}_total")

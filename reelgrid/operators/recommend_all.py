@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgrid.operators.ordering import SortedRows, top_per_group
-from reelgrid.operators.ratings import MAX_RATING, MIN_RATING, comparable, movie_totals, usable
-from reelgrid.operators.recommend import THRESHOLD, Curve, curve_terms
+from reelgrid.operators.ratings import MAX_RATING, MIN_RATING, PAIR, comparable, movie_totals, usable
+from reelgrid.operators.recommend import TERMS, THRESHOLD, Curve, curve_terms
 from reelgrid.operators.relational import stack
 from reelgrid.operators.skew import lookup_join, widen
 from reelgrid.runtime import materialize
@@ -85,53 +85,53 @@ def _with_prediction(rows: DataFrame) -> DataFrame:
     return rows.withColumn("score", comparable("prediction"))
 
 
-def _stretches(ratings: DataFrame, shelf: _Shelf) -> DataFrame:
-    """Each user's runs of unseen slots, ``start`` up to before ``stop``, with their curves."""
+def _histories(ratings: DataFrame, shelf: _Shelf) -> DataFrame:
+    """Each user's rated movies in shelf order, with the ``TERMS`` summed from the start of their section.
+
+    ``stop`` is the slot at the user's next rated movie, and null for the last one of a section.
+    """
+    pairs = usable(ratings).groupBy(*PAIR).agg(F.count("*").alias("count"), F.sum("rating").alias("stars"))
     terms = curve_terms(F.col("count"), F.col("stars"), F.col("average"))
-    history = (
-        usable(ratings)
-        .groupBy("userid", "movieid")
-        .agg(F.count("*").alias("count"), F.sum("rating").alias("stars"))
-    )
-    history = (
-        lookup_join(history, shelf.rated, ["movieid"])
-        .withColumns({**terms, "section": F.floor(F.col("rank") / SECTION_MOVIES)})
-        .select("userid", "section", "rank", "slots_before", "next_slot", *terms)
+    placed = lookup_join(pairs, shelf.rated, ["movieid"]).withColumns(
+        {**terms, "section": F.floor(F.col("rank") / SECTION_MOVIES)}
     )
     within = Window.partitionBy("userid", "section").orderBy("rank")
     so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    history = materialize(
-        history.select(
-            "userid",
-            "section",
-            "slots_before",
-            "next_slot",
-            F.lead("slots_before").over(within).alias("stop"),
-            F.first("slots_before").over(so_far).alias("section_start"),
-            *(F.sum(term).over(so_far).alias(term) for term in terms),
-        )
+    return placed.select(
+        "userid",
+        "section",
+        "next_slot",
+        F.lead("slots_before").over(within).alias("stop"),
+        F.first("slots_before").over(so_far).alias("section_start"),
+        *(F.sum(term).over(so_far).alias(term) for term in TERMS),
     )
 
-    # The last row of a section holds its sums; these few rows carry them on to the next sections.
+
+def _sections(histories: DataFrame, shelf: _Shelf) -> DataFrame:
+    """What each section needs from a user's other ones, worked out from the last row of each."""
     across = Window.partitionBy("userid").orderBy("section")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sections = materialize(
-        history.where(F.isnull("stop")).select(
-            "userid",
-            "section",
-            F.when(F.row_number().over(across) == 1, F.col("section_start")).alias("first_stop"),
-            F.lead("section_start", default=shelf.size).over(across).alias("later_stop"),
-            *(F.zeroifnull(F.sum(term).over(earlier)).alias(f"{term}_so_far") for term in terms),
-            *(F.sum(term).over(whole).alias(f"{term}_total") for term in terms),
-        )
+    return histories.where(F.isnull("stop")).select(
+        "userid",
+        "section",
+        F.when(F.row_number().over(across) == 1, F.col("section_start")).alias("first_stop"),
+        F.lead("section_start", default=shelf.size).over(across).alias("later_stop"),
+        *(F.zeroifnull(F.sum(term).over(earlier)).alias(f"{term}_so_far") for term in TERMS),
+        *(F.sum(term).over(whole).alias(f"{term}_total") for term in TERMS),
     )
+
+
+def _stretches(ratings: DataFrame, shelf: _Shelf) -> DataFrame:
+    """Each user's runs of unseen slots, ``start`` up to before ``stop``, with their curves."""
+    histories = materialize(_histories(ratings, shelf))
+    sections = materialize(_sections(histories, shelf))
     before_any = sections.withColumns({"start": F.lit(0), "stop": F.col("first_stop")})
-    after_each = lookup_join(history, sections, ["userid", "section"]).withColumns(
+    after_each = lookup_join(histories, sections, ["userid", "section"]).withColumns(
         {
             "start": F.col("next_slot"),
             "stop": F.coalesce("stop", "later_stop"),
-            **{f"{term}_so_far": F.col(f"{term}_so_far") + F.col(term) for term in terms},
+            **{f"{term}_so_far": F.col(f"{term}_so_far") + F.col(term) for term in TERMS},
         }
     )
 

@@ -14,7 +14,7 @@ from reelgrid.operators.layouts import Layout, RangeLayout, RoundRobinLayout
 from reelgrid.operators.relational import stack
 from reelgrid.runtime import in_parallel, materialize, output_folder
 from reelgrid.sources import records
-from reelgrid.sources.batches import rating_batches
+from reelgrid.sources.batches import batch_numbers, rating_batches
 from reelgrid.sources.dataset import Dataset
 from reelgrid.sources.sinks import overwrite_table
 from reelgrid.sources.tables import LOAD_ORDER, read_table
@@ -45,11 +45,14 @@ def _both_layouts(spark: SparkSession, data_dir: str, fragments: int, folder: st
 
 
 def _insert_deliveries(layout: Layout, log: DataFrame, fragments: int) -> None:
-    """Store the bulk batch unless it is there, then every later batch that isn't."""
-    is_bulk = F.col("batch_no") == BULK_BATCH
-    if not layout.is_stored():
-        layout.create(records.ratings(log.where(is_bulk)), fragments, keep_base=True)
-    for batch in rating_batches(log.where(~is_bulk)):
+    """Insert every batch that the layout doesn't hold yet; a new layout starts with the bulk batch."""
+    present = [BULK_BATCH]
+    if layout.is_stored():
+        present += batch_numbers(layout.fragments())
+    else:
+        bulk = records.ratings(log.where(F.col("batch_no") == BULK_BATCH))
+        layout.create(bulk, fragments, keep_base=True)
+    for batch in rating_batches(log.where(~F.col("batch_no").isin(present))):
         layout.insert(batch.ratings, batch.delivery)
 
 
@@ -154,7 +157,11 @@ def reconstruct_partitions(
 def verify_layouts(
     spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the rows that each layout has lost, repeated or misplaced, against a fresh split of the log."""
+    """Count the rows that each layout has lost, repeated or misplaced, against a fresh split of the log.
+
+    Inserts leave out ratings off the scale, which a fresh round-robin split keeps. For a layout that grew
+    by inserts, call ``Layout.audit`` with the rows it accepted.
+    """
     layouts = _both_layouts(spark, data_dir, fragments, output_folder(spark, output_dir))
     source = materialize(records.ratings(_log(spark, data_dir)).select(*LOAD_ORDER, "rating"))
     return stack(in_parallel(spark, lambda layout: layout.audit(source, fragments), layouts))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgrid import files
 
+# Beyond one task per core, ``width_for`` adds a task for every so many bytes.
 MIN_TASK_BYTES = 1 << 20
 
 Item = TypeVar("Item")
@@ -96,8 +97,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the work of one shuffle."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    return max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

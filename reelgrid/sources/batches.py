@@ -17,14 +17,18 @@ class RatingBatch(NamedTuple):
     ratings: DataFrame
 
 
+def batch_numbers(rows: DataFrame) -> list[int]:
+    """The batches that ``rows`` came in, ascending: one number per delivery."""
+    return sorted(number for (number,) in rows.select("batch_no").dropna().distinct().collect())
+
+
 def rating_batches(log: DataFrame) -> list[RatingBatch]:
     """The well-formed lines of each batch, in ascending ``batch_no``.
 
     The log is parsed once and filed by batch, so that no batch has to scan the others.
     """
     filed = materialize(records.ratings(log), partition_by=["batch_no"])
-    numbers = sorted(number for (number,) in filed.select("batch_no").distinct().collect())
     return [
         RatingBatch(Delivery(f"batch {number}"), filed.where(F.col("batch_no") == number))
-        for number in numbers
+        for number in batch_numbers(filed)
     ]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelgrid import files
 from reelgrid.operators.ordering import SortedRows
 from reelgrid.sources.tables import TRIP_RECORD
 
@@ -53,12 +54,15 @@ def overwrite_csv(rows: DataFrame, path: str) -> None:
 
 
 def overwrite_report(rows: DataFrame, line: Column, path: str) -> None:
-    """Replace a folder with one file that has a ``line`` per row, in order of ``position``.
+    """Replace a folder with one CSV file that has a ready-made ``line`` per row, in order of ``position``.
 
     One file means one task, so this is for finished reports; use a dump for tables.
     """
     lines = rows.select("position", line.alias("line")).repartition(1)
     lines.sortWithinPartitions("position").select("line").write.mode("overwrite").text(path)
+    # The CSV writer would quote the lines a second time, so they are written as text and given its suffix.
+    for name in files.list_names(rows.sparkSession, path):
+        files.publish(rows.sparkSession, f"{path}/{name}", f"{path}/{name.replace('.txt', '.csv')}")
 
 
 def _dump_field(value: Column, kind: T.DataType) -> Column:

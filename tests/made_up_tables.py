@@ -41,7 +41,7 @@ ODD_RATING_LINES = [
     "١::2::3::4",
     "9223372036854775808::2::3::4",
     "9" * 5000,
-    "﻿1::2::3::4",
+    "\ufeff1::2::3::4",
     "-9223372036854775808::+002::.5e0::-4",
     " 1\t::\x002\r:: 5. ::4\n\r",
     "1::2::-0::4",
@@ -82,8 +82,9 @@ ODD_BOXES = [
     "-3.4e38,-3.4e38,3.4e38,-3.3e38",
     " -74.1,40.6, -73.9,40.8 ,extra\tlabel",
     '-74.1,40.6,-73.9,40.8,"quoted" é 😀',
-    "-74.1,40.6,-73.9,40.8,￮",
+    "-74.1,40.6,-73.9,40.8,\uffee",
     "-74.1,40.6,-73.9,40.8\r",
+    "\x00-74.1,40.6,-73.9,40.8,back\\slash",
     "-74,40.7,-74,40.7",
 ]
 ODD_TRIP_POINTS = [

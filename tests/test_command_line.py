@@ -39,7 +39,7 @@ def test_tasks_overwrite_their_numbered_folders(spark, inputs, tmp_path):
     tasks.main([str(tmp_path / "out"), *(word for task in expected for word in task)])
     for number, lines in enumerate(expected.values()):
         assert written_lines(tmp_path / f"out{number}") == lines
-        assert len(list((tmp_path / f"out{number}").glob("part-*"))) == 1
+        assert len(list((tmp_path / f"out{number}").glob("part-*.csv"))) == 1
 
 
 @pytest.mark.parametrize(

@@ -67,6 +67,14 @@ def test_round_robin_deals_in_order_and_continues_the_cycle(spark, dataset):
     assert _placed(layout, 20) == [0, 1, 2, 3, 4, 0]
 
 
+@pytest.mark.parametrize(("kind", "fragment"), [(RangeLayout, 2), (RoundRobinLayout, 0)])
+def test_a_single_rating_can_be_inserted(dataset, kind, fragment):
+    layout = _stored(kind, dataset)
+    layout.insert_one(100, 2, 3)
+    assert_rows(layout.fragments().where("userid = 100").select("movieid", "fragment"), [(2, fragment)])
+    assert layout.base().count() == 21
+
+
 @pytest.mark.parametrize("fragments", [1, 3, 7, 49])
 def test_every_bound_belongs_to_the_fragment_below_it(spark, dataset, fragments):
     bounds = [5 * i / fragments for i in range(fragments + 1)]
@@ -168,8 +176,7 @@ def test_lookup_jobs_append_to_one_result(spark, odd_dir, tmp_path):
     assert sorted(written_lines(tmp_path / "matches")) == sorted(",".join(map(str, row)) for row in found)
 
 
-def test_rerunning_the_insert_job_adds_nothing(spark, odd_dir, tmp_path):
-    first = jobs.round_robin_insert(spark, odd_dir, output_dir=tmp_path)
-    assert set(jobs.round_robin_insert(spark, odd_dir, output_dir=tmp_path).inputFiles()) == set(
-        first.inputFiles()
-    )
+@pytest.mark.parametrize("earlier_job", [jobs.round_robin_insert, jobs.round_robin_partition])
+def test_the_insert_job_skips_batches_that_are_stored_already(spark, odd_dir, tmp_path, earlier_job):
+    stored = set(earlier_job(spark, odd_dir, output_dir=tmp_path).inputFiles())
+    assert set(jobs.round_robin_insert(spark, odd_dir, output_dir=tmp_path).inputFiles()) == stored

@@ -16,6 +16,7 @@ from reelgrid.operators import box_index, components, containment, matching, nea
 from reelgrid.operators.tiles import TiledPoints
 from reelgrid.plans.spatial.jobs import point_density_clusters
 from reelgrid.plans.statements import statement
+from reelgrid.runtime import side_by_side
 from tests.made_up_tables import write_tables
 from tests.support import assert_matches_sql, assert_rows, configured
 
@@ -117,12 +118,15 @@ def test_results_stay_exact_where_crowded_tiles_are_subdivided(spark, boxes, poi
     monkeypatch.setattr(matching, "CROWD_SHAPES", 3)
     monkeypatch.setattr(matching, "CROWD_PLACES", 12)
     table = _point_table(spark, points * 2).withColumn("parity", F.col("point_id") % 2)
-    pairs = containment.range_join(_box_table(spark, boxes), table)
+    pairs, in_boxes, nearby = side_by_side(
+        spark,
+        lambda: containment.range_join(_box_table(spark, boxes), table),
+        lambda: containment.count_in_boxes(_box_table(spark, boxes), table, by=["parity"]),
+        lambda: proximity.count_nearby(_point_table(spark, points), table, 0.25),
+    )
     assert_rows(pairs.select("box_id", "point_id"), _contained(boxes, points * 2))
-    in_boxes = containment.count_in_boxes(_box_table(spark, boxes), table, by=["parity"])
     expected = Counter((box, point % 2) for box, point in _contained(boxes, points * 2))
     assert_rows(in_boxes.select("box_id", "parity", "points"), [(*k, n) for k, n in expected.items()])
-    nearby = proximity.count_nearby(_point_table(spark, points), table, 0.25)
     expected = Counter(a[0] for a in points for b in points * 2 if _distance(a, b) <= 0.25)
     assert_rows(nearby.select("point_id", "points"), expected.items())
 
