@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from reelgrid.functions import geometry
 from reelgrid.functions.geometry import Box, Point, clamp, tile_of, tiles_between
 from reelgrid.operators.relational import stack
-from reelgrid.operators.skew import salted_join, shuffled_pair_join
-from reelgrid.runtime import broadcast_limit, materialize
+from reelgrid.operators.skew import salted_join, shuffled_pair_join, widen
+from reelgrid.runtime import broadcast_limit, estimated_bytes, in_parallel, materialize
 
 TILE = ["_tile_size", "_tile_x", "_tile_y"]
+# With more boxes than this in a tile, even a small table of points is worth spreading over all cores.
+BUSY_TILE = 256
 # From about a tenth of a millimetre on a map to the limit of doubles, so there are at most 527 grids.
 _SMALLEST_TILE, _LARGEST_TILE = 4.0**-15, 4.0**511
 
@@ -28,9 +30,9 @@ def _fitting_tile_size(box: Box) -> Column:
     return F.pow(4.0, F.ceil(F.log2(F.greatest(half_side, F.lit(_SMALLEST_TILE))) / 2))
 
 
-def _over_tiles(rows: DataFrame, box: Box) -> DataFrame:
+def _over_tiles(rows: DataFrame, prefix: str = "") -> DataFrame:
     """Each row once for every tile of size ``_tile_size`` that its box touches."""
-    size = F.col("_tile_size")
+    box, size = Box.columns(prefix), F.col("_tile_size")
     rows = rows.withColumn("_tile_x", F.explode(tiles_between(box.xmin, box.xmax, size)))
     return rows.withColumn("_tile_y", F.explode(tiles_between(box.ymin, box.ymax, size)))
 
@@ -42,21 +44,36 @@ def _in_tiles(points: DataFrame, sizes: Sequence[float]) -> DataFrame:
     return rows.withColumns({"_tile_x": tile_of(F.col("x"), size), "_tile_y": tile_of(F.col("y"), size)})
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """About what a row takes in memory: a word per column, and the length of longer values."""
-    size = F.lit(8 * (len(rows.columns) + 1))
-    for name, kind in rows.dtypes:
+def _entry_bytes(boxes: DataFrame) -> Column:
+    """About what a box takes in memory per tile: a word per column, and the length of longer values."""
+    size = F.lit(8 * (len(boxes.columns) + len(TILE)))
+    for name, kind in boxes.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):
             size += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
     return size
 
 
+def _census(boxes: DataFrame) -> DataFrame:
+    """Per grid, the bytes of its entries and about how many of them its busiest tile has.
+
+    All entries of a box are booked to its first tile, which saves making them.
+    """
+    box, size = Box.columns(), F.col("_tile_size")
+    across, down = tiles_between(box.xmin, box.xmax, size), tiles_between(box.ymin, box.ymax, size)
+    entries = F.size(across) * F.size(down)
+    tiles = boxes.groupBy(size, tile_of(box.xmin, size), tile_of(box.ymin, size)).agg(
+        F.sum(entries * _entry_bytes(boxes)).alias("bytes"), F.sum(entries).alias("entries")
+    )
+    return tiles.groupBy(size).agg(F.sum("bytes"), F.max("entries"))
+
+
 class BoxIndex:
     """Boxes with finite corners, filed under their tiles.
 
     One pass measures each grid. The lightest grids are broadcast as far as the session's limit
     allows; these are typically the coarse ones, whose few tiles would draw all points to a few
-    tasks. Only the remaining grids cost a shuffle, in which crowded tiles are split.
+    tasks. For the remaining grids the points are broadcast if they are few, and otherwise both sides
+    are shuffled, with hot tiles salted.
 
     Boxes that are all alike can be given one ``tile_size`` of about half their side.
     """
@@ -64,9 +81,7 @@ class BoxIndex:
     def __init__(self, boxes: DataFrame, tile_size: float | None = None):
         size = _fitting_tile_size(Box.columns()) if tile_size is None else F.lit(tile_size)
         self._boxes = boxes.withColumn("_tile_size", clamp(size, _SMALLEST_TILE, _LARGEST_TILE))
-        entries = self.entries()
-        tiles = entries.groupBy(*TILE).agg(F.sum(_row_bytes(entries)).alias("bytes"), F.count("*").alias("n"))
-        grids = tiles.groupBy("_tile_size").agg(F.sum("bytes"), F.max("n")).collect()
+        grids = _census(self._boxes).collect()
         self.most_per_tile = max((most for _, _, most in grids), default=0)
 
         allowance = broadcast_limit(boxes.sparkSession)
@@ -75,32 +90,37 @@ class BoxIndex:
         for size, weight, _ in sorted(grids, key=lambda grid: grid[1]):
             allowance -= weight
             (self._light if allowance >= 0 else self._heavy).append(size)
-        if self._heavy:
-            self._boxes = materialize(self._boxes)
 
     @property
-    def needs_shuffle(self) -> bool:
-        return bool(self._heavy)
+    def is_broadcast(self) -> bool:
+        return not self._heavy
+
+    def entries(self) -> DataFrame:
+        """Each box once per ``TILE`` it touches."""
+        return _over_tiles(self._boxes)
 
-    def entries(self, sizes: Sequence[float] | None = None) -> DataFrame:
-        """Each box once per ``TILE`` it touches; only those of some grids if ``sizes`` is given."""
-        boxes = self._boxes if sizes is None else self._boxes.where(F.col("_tile_size").isin(*sizes))
-        return _over_tiles(boxes, Box.columns())
+    def _in_grids(self, sizes: Sequence[float]) -> DataFrame:
+        return self._boxes.where(F.col("_tile_size").isin(*sizes))
 
     def probes(self, points: DataFrame) -> DataFrame:
         """Each point once per grid, with the ``TILE`` in which it meets the entries."""
         return _in_tiles(points, self._light + self._heavy)
 
     def _join(
-        self, probes: DataFrame, tiled: Callable[[DataFrame, Sequence[float]], DataFrame]
+        self, probes: DataFrame, tiled: Callable[[DataFrame, Sequence[float]], DataFrame], tiles_each: int = 1
     ) -> DataFrame:
+        """Joins the entries to ``probes``, which ``tiled`` puts in up to ``tiles_each`` tiles per grid."""
         parts = []
         if self._heavy:
-            probes = materialize(probes)
-            entries = self.entries(self._heavy)
-            parts.append(shuffled_pair_join(tiled(probes, self._heavy), entries, TILE))
+            boxes, copies = self._in_grids(self._heavy), tiles_each * len(self._heavy)
+            if estimated_bytes(probes) * copies <= broadcast_limit(probes.sparkSession):
+                parts.append(_over_tiles(widen(boxes)).join(F.broadcast(tiled(probes, self._heavy)), TILE))
+            else:
+                probes, boxes = in_parallel(probes.sparkSession, materialize, [probes, boxes])
+                parts.append(shuffled_pair_join(tiled(probes, self._heavy), _over_tiles(boxes), TILE))
         if self._light:
-            entries = F.broadcast(self.entries(self._light))
+            entries = F.broadcast(_over_tiles(self._in_grids(self._light)))
+            probes = widen(probes) if self.most_per_tile > BUSY_TILE else probes
             parts.append(tiled(probes, self._light).join(entries, TILE))
         return stack(parts)
 
@@ -112,15 +132,15 @@ class BoxIndex:
         """The points that no box holds. Light grids go first, so fewer points reach a shuffle."""
         inside = geometry.contains(Box.columns(), Point.columns())
         for size in sorted(self._light, reverse=True):
-            entries = F.broadcast(self.entries([size]).withColumnsRenamed({k: f"{k}_" for k in TILE}))
+            entries = _over_tiles(self._in_grids([size])).withColumnsRenamed({k: f"{k}_" for k in TILE})
             matches = [inside, *(F.col(key) == F.col(f"{key}_") for key in TILE)]
-            points = _in_tiles(points, [size]).join(entries, matches, "left_anti")
+            points = _in_tiles(points, [size]).join(F.broadcast(entries), matches, "left_anti")
         points = points.drop(*TILE)
         if not self._heavy:
             return points
         points = materialize(points)
         places = _in_tiles(points.select("x", "y").distinct(), self._heavy)
-        covered = shuffled_pair_join(places, self.entries(self._heavy), TILE).where(inside)
+        covered = shuffled_pair_join(places, _over_tiles(self._in_grids(self._heavy)), TILE).where(inside)
         outside = salted_join(points, covered.select("x", "y").distinct(), ["x", "y"], "left_anti")
         return outside.select(*points.columns)
 
@@ -135,12 +155,12 @@ class BoxIndex:
 
         def in_coarser_grids(rows: DataFrame, sizes: Sequence[float]) -> DataFrame:
             rows = rows.withColumn("_tile_size", F.explode(F.lit(list(sizes))))
-            return _over_tiles(rows.where(size >= other_size), other)
+            return _over_tiles(rows.where(size >= other_size), "other_")
 
         others = self._boxes.toDF(*(f"other_{name}" for name in self._boxes.columns))
         common = geometry.intersection(box, other)
         return (
-            self._join(others, in_coarser_grids)
+            self._join(others, in_coarser_grids, tiles_each=9)
             .where((other_size < size) | (F.col(f"other_{key}") < F.col(key)))
             .where(geometry.intersect(box, other))
             .where(tile_of(common.xmin, size) == F.col("_tile_x"))

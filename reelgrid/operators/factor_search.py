@@ -33,14 +33,12 @@ def _score(visits: DataFrame, blocks: DataFrame, seen: DataFrame, count: int) ->
         scores = np.stack(users["vector"]) @ np.stack(movies["vector"]).T + movies["bias"].to_numpy()
         for row, rated in enumerate(users["seen"]):
             scores[row, np.searchsorted(ids, rated)] = -np.inf
-        columns = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        best = pd.DataFrame(
-            {
-                "userid": users["userid"].to_numpy().repeat(columns.shape[1]),
-                "movieid": ids[columns].ravel(),
-                "affinity": np.take_along_axis(scores, columns, axis=1).ravel(),
-            }
-        )
+        rows, winners = np.arange(len(users)), []
+        for _ in range(count):
+            top = scores.argmax(axis=1)
+            winners.append(users[["userid"]].assign(movieid=ids[top], affinity=scores[rows, top]))
+            scores[rows, top] = -np.inf
+        best = pd.concat(winners)
         return best[np.isfinite(best["affinity"])]
 
     visits = materialize(visits)

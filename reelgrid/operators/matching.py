@@ -102,7 +102,7 @@ def match_counts(
     points = points.select("x", "y", *by, F.lit(1).alias("points"))
     places = total(points, "x", "y")
     if index.most_per_tile <= CROWD_SHAPES:
-        return total(match_pairs(index, shape, places if index.needs_shuffle else points), *key)
+        return total(match_pairs(index, shape, points if index.is_broadcast else places), *key)
     places, shapes = _subdivide(index, shape, places)
     whole = lookup_join(shapes.where("_covered"), total(places, *_PIECE), _PIECE)
     on_outline = shuffled_pair_join(places, shapes.where("NOT _covered"), _PIECE).where(shape.holds_point())

@@ -9,7 +9,7 @@ from reelgrid.functions import geometry
 from reelgrid.functions.geometry import CORNERS, Box, Point
 from reelgrid.operators.box_index import BoxIndex
 from reelgrid.operators.matching import Shape, match_counts, match_pairs
-from reelgrid.operators.skew import salted_join, widen
+from reelgrid.operators.skew import salted_join
 
 
 def distinct_places(points: DataFrame, *more: Column) -> DataFrame:
@@ -46,7 +46,7 @@ def distance_join(points: DataFrame, others: DataFrame, limit: float | str) -> D
     ``limit`` is a number, or the name of a column of ``others`` that gives each its own. Pass the
     smaller table as ``others``, which is the one that is copied to the tiles within its reach.
     """
-    return match_pairs(*_discs(others, limit), widen(points)).drop(*CORNERS)
+    return match_pairs(*_discs(others, limit), points).drop(*CORNERS)
 
 
 def count_nearby(centres: DataFrame, points: DataFrame, limit: float) -> DataFrame:

@@ -18,7 +18,7 @@ from reelgrid.plans.spatial.jobs import point_density_clusters
 from reelgrid.plans.statements import statement
 from reelgrid.runtime import side_by_side
 from tests.made_up_tables import write_tables
-from tests.support import assert_matches_sql, assert_rows, configured
+from tests.support import assert_matches_sql, assert_rows, configured, executed_plan
 
 LARGEST = sys.float_info.max
 # Values on tile edges, around zero and at the limits of doubles.
@@ -79,11 +79,19 @@ def test_uncovered_points_are_in_no_box(spark, boxes, points, either_size):
 def test_grids_within_the_limit_are_broadcast_and_the_others_shuffled(spark, boxes, points, monkeypatch):
     monkeypatch.setattr(box_index, "broadcast_limit", lambda _: 5000)
     pairs = containment.range_join(_box_table(spark, boxes), _point_table(spark, points))
-    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    plan = executed_plan(pairs)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
     assert_rows(pairs.select("box_id", "point_id"), _contained(boxes, points))
 
 
+def test_a_few_points_are_broadcast_to_many_boxes(spark, boxes, monkeypatch):
+    monkeypatch.setattr(box_index, "broadcast_limit", lambda _: 5000)
+    few = spark.range(3).selectExpr("id AS point_id", "id / 4 AS x", "0D AS y")
+    pairs = containment.range_join(_box_table(spark, boxes), few).select("box_id", "point_id")
+    assert "SortMergeJoin" not in executed_plan(pairs)
+    assert_rows(pairs, _contained(boxes, few.collect()))
+
+
 def test_overlap_join_finds_each_pair_once(spark, boxes, either_size):
     touching = [
         (a[0], b[0])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.operators.layouts import RangeLayout, RoundRobinLayout
 from reelgrid.plans.statements import statement
-from reelgrid.plans.streams.jobs import stream_range_insert
+from reelgrid.plans.streams.jobs import stream_hot_cell_alerts, stream_range_insert
 from reelgrid.sources import records
 from reelgrid.sources.dataset import Dataset
 from reelgrid.sources.tables import SCHEMAS, read_table
@@ -17,6 +17,7 @@ from reelgrid.streaming import feeds, ratings, trips
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    data_folder,
     sql_rows,
     stopping_after_publishing,
     stopping_before_publishing,
@@ -111,6 +112,18 @@ def test_an_alert_is_raised_withdrawn_and_raised_again(spark, dataset):
     assert_rows(dataset.read("active").select("x"), [(-7430,), (-7380,)])
 
 
+def test_the_alerts_left_open_are_the_hot_cells_of_all_trips(spark):
+    data_dir, still_open = data_folder("sf0.001"), set()
+    alerts = sorted(stream_hot_cell_alerts(spark, data_dir, deliveries=3).collect())
+    for alert in alerts:
+        cell = (alert.x, alert.y, alert.z)
+        assert (cell in still_open) == (alert.action == "withdrawn")
+        still_open ^= {cell}
+    assert len(alerts) > len(still_open)
+    hot = sql_rows("-- uses: significant_cells\nSELECT x, y, z FROM significant_cells", data_dir)
+    assert still_open == set(hot)
+
+
 def test_a_backfill_can_be_run_again_and_carried_on_live(spark, odd_dir, tmp_path):
     history = stream_range_insert(spark, odd_dir, output_dir=tmp_path).count()
     assert stream_range_insert(spark, odd_dir, output_dir=tmp_path).count() == history
