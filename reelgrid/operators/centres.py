@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.functions.buckets import require_count
@@ -30,12 +30,13 @@ def _summary(places: DataFrame, count: int) -> np.ndarray:
     return np.array(sorted(rows))
 
 
-def _centroid() -> list:
+def _centroid() -> list[Column]:
     return [(F.sum(F.col(axis) * F.col("points")) / F.sum("points")).alias(axis) for axis in "xy"]
 
 
 def _starting_centres(summary: np.ndarray, count: int, seed: int, attempts: int = 4) -> np.ndarray:
     """The best of a few greedy k-means++ starts, each settled on the summary."""
+    # A place is one complex number, so that ``abs`` of a difference is a distance.
     spots, weights = summary[:, 0] + 1j * summary[:, 1], summary[:, 2]
     random = np.random.default_rng(seed)
 

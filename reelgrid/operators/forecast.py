@@ -28,6 +28,7 @@ def _without_crowds(history: DataFrame, days: int) -> DataFrame:
 
 
 def _occurrences(weekday: Column, days: int) -> Column:
+    """How often a weekday, counted from the first training day, occurs in the training period."""
     return F.ceil((days - weekday) / WEEK)
 
 
@@ -44,8 +45,10 @@ def _city_pattern(history: DataFrame, days: int) -> tuple[list[float], float]:
         variance += sum((day - middle) ** 2 for day in dates)
     # Counts vary by chance, so the slope is shrunk by the part of it that chance would explain.
     mean = total / days
-    evidence = max(0.0, 1 - mean * variance / covariance**2) if covariance else 0.0
-    return shares, evidence * covariance / (variance * mean) if evidence else 0.0
+    by_chance = mean * variance
+    if covariance**2 <= by_chance:
+        return shares, 0.0
+    return shares, (1 - by_chance / covariance**2) * covariance / variance / mean
 
 
 def forecast_demand(

@@ -25,6 +25,7 @@ def frequent_places(points: DataFrame, min_share: float = 0.0001) -> DataFrame:
     counters = math.ceil(2 / min_share)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A place is one complex number, which NumPy can sort and compare as a single value.
         places, counts, seen = np.empty(0, complex), np.empty(0, int), 0
         for batch in batches:
             seen += len(batch)

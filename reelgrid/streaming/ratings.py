@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,19 +28,23 @@ def start_inserts(
     return consume(records.ratings(lines), layout.dataset, layout.insert, trigger)
 
 
-def _movie_totals(target: Dataset) -> KeyedTable:
-    return KeyedTable(target, "movie_totals", ["movieid"], add_up("raters", "stars"))
+def _movie_averages(target: Dataset) -> KeyedTable:
+    def pool(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        totals = add_up("raters", "stars")(rows, key)
+        return totals.withColumn("average", mean(F.col("stars"), F.col("raters")))
+
+    return KeyedTable(target, "movie_averages", ["movieid"], pool)
 
 
 def start_movie_averages(
     lines: DataFrame, target: Dataset, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Keep each user's current ratings, and per movie their number and sum.
+    """Keep each user's current ratings, and per movie their number, sum and mean.
 
     A batch takes the ratings it replaces out of the totals and puts the new ones in, so the stored
     ratings are never aggregated again. Sums are decimals, which don't drift however often they change.
     """
-    ratings, totals = current_ratings(target), _movie_totals(target)
+    ratings, totals = current_ratings(target), _movie_averages(target)
 
     def contribution(rows: DataFrame, sign: int) -> DataFrame:
         stars = (F.col("rating") * sign).cast("decimal(38,18)")
@@ -58,5 +64,4 @@ def start_movie_averages(
 
 def read_movie_averages(target: Dataset) -> DataFrame:
     """``movieid, raters, average`` as of the last batch."""
-    average = mean(F.col("stars"), F.col("raters"))
-    return _movie_totals(target).read().select("movieid", "raters", average.alias("average"))
+    return _movie_averages(target).read().drop("stars")
