@@ -12,16 +12,23 @@ from reelgrid.runtime import materialize, width_for
 
 # A user's ratings travel in lists of about this many.
 LIST_LENGTH = 1024
-# The raters of a movie are spread over tasks in pieces of about this many.
+# The raters of a movie are never split into pieces of fewer than this many.
 PIECE_RATERS = 20_000
 
 
+def _pieces(movies: DataFrame, width: int) -> DataFrame:
+    """Over how many tasks each movie is spread, so that no piece exceeds an eighth of a task's share."""
+    piece = F.greatest(movies.agg(F.sum("raters")).scalar() / (8 * width), F.lit(PIECE_RATERS))
+    return movies.select("movieid", F.ceil(F.col("raters") / piece).alias("pieces"))
+
+
 def _co_rating_sums(pairs: DataFrame, min_shared: int, width: int) -> DataFrame:
     """``shared_raters`` and ``dot`` for the movie pairs with at least ``min_shared`` raters.
 
     This is the sparse product of the rating matrix with itself, row by row. Each task owns some
     movies and receives their raters' lists once, as arrays. Products are summed where they arise,
-    and pairs with too few raters are dropped there, so neither is ever shuffled.
+    and pairs with too few raters are dropped there, so neither is ever shuffled. Only a movie that
+    is spread over several ``pieces`` passes on all of its partial sums.
     """
     pairs = pairs.withColumns(
         {
@@ -94,10 +101,10 @@ def co_rated_neighbours(
         )
         .where((F.col("raters") >= min_raters) & (F.col("length") > 0))
     )
-    pieces = movies.select("movieid", F.ceil(F.col("raters") / PIECE_RATERS).alias("pieces"))
-    linking = lookup_join(pairs.where(~F.col("userid").isin(set_aside)), pieces, ["movieid"])
+    width = width_for(pairs)
+    linking = lookup_join(pairs.where(~F.col("userid").isin(set_aside)), _pieces(movies, width), ["movieid"])
     linking = lookup_join(linking, activity, ["userid"])
-    sums = materialize(_co_rating_sums(linking, min_shared - len(set_aside), width_for(pairs)))
+    sums = materialize(_co_rating_sums(linking, min_shared - len(set_aside), width))
 
     neighbours = _cosines(sums, movies, len(set_aside)).where(F.col("shared_raters") >= min_shared)
     best = top_per_group(neighbours, ["movieid"], [comparable("cosine").desc(), "neighbour_id"], count)
