@@ -7,8 +7,6 @@ from reelgrid.sources.dataset import Dataset
 from tests.made_up_tables import odd_tables, write_tables
 from tests.support import data_folder, large_table_paths
 
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +20,7 @@ def spark(tmp_path_factory):
         # The tests run thousands of tiny plans, for which these three save more than they cost.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.buffer.pageSize", "1m")
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
         # A zone with daylight saving shows up any step that wrongly applies one to local times.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
