@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,9 +14,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgrid import files
+from reelgrid.bucketing import MAX_BUCKETS, Buckets
 
 # Beyond one task per core, ``width_for`` adds a task for every so many bytes.
 MIN_TASK_BYTES = 1 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,20 +26,25 @@ Result = TypeVar("Result")
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors can reach, named by ``spark.checkpoint.dir``.
+def _warehouse_folder(spark: SparkSession) -> str:
+    """A new folder in the session's warehouse that lasts as long as the application."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = f"{warehouse}/reelgrid-{uuid.uuid4().hex}"
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
-    """
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder all executors can reach: ``spark.checkpoint.dir``, or else one in the warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reelgrid-")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(configured or _warehouse_folder(spark))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def _new_folder(spark: SparkSession, label: str) -> str:
@@ -75,6 +82,26 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, for bulky rows that later joins and groupings on ``key`` must not move."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    buckets = Buckets(min(shuffle_width(spark), MAX_BUCKETS), (key,))
+    buckets.write(rows, folder)
+    return buckets.read(spark, folder, rows.schema)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action in the block as it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the scratch folders made inside the block, so that a long-lived stream leaves none."""
