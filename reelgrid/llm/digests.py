@@ -1,0 +1,36 @@
+"""Checksums of token ids, by which two encodings of a corpus can be compared."""
+
+from __future__ import annotations
+
+import hashlib
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reelgrid.llm.arrays import text_bytes
+
+
+def _sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        numerals = pa.array([f"{number}," for number in range((pc.max(batch.flatten()).as_py() or 0) + 1)])
+        texts = (text_bytes(numerals.take(ids.values))[0][:-1] for ids in batch)
+        yield pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string())
+
+
+def _crc32(batch: pa.Array) -> pa.Array:
+    return pa.array([zlib.crc32(np.asarray(ids.values).astype("<u4")) for ids in batch], pa.int64())
+
+
+def ids_sha256(ids: Column | str) -> Column:
+    """The SHA-256, in hexadecimal, of the ids as decimal numbers joined by commas."""
+    return F.arrow_udf(_sha256, "string")(ids)
+
+
+def ids_crc32(ids: Column | str) -> Column:
+    """The unsigned CRC-32 of the ids as little-endian 32-bit integers."""
+    return F.arrow_udf(_crc32, "bigint")(ids)
