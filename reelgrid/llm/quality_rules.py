@@ -33,10 +33,11 @@ class Rules:
     min_left_percent: int = 30
 
 
-def _line_hash(line: Column) -> Column:
-    """Equal for lines that differ only in case, in spacing and in their numbers."""
-    spaced = F.trim(F.regexp_replace(F.lower(line), WORD_GAP, " "))
-    return F.xxhash64(F.regexp_replace(spaced, "[0-9]+", "0"))
+def _line_summary(spaced: Column) -> Column:
+    """The ``words`` of a singly spaced line, and as ``line`` a hash that ignores its case and numbers."""
+    words = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
+    normalised = F.regexp_replace(F.lower(spaced), "[0-9]+", "0")
+    return F.struct(F.xxhash64(normalised).alias("line"), words.alias("words"))
 
 
 def _identity(rules: Rules) -> list[Column]:
@@ -50,9 +51,9 @@ def _removals(docs: DataFrame, rules: Rules) -> DataFrame:
     numbered = docs.select(*_identity(rules), whole_text()).select(
         "host", "content", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
-    words = F.size(F.array_remove(F.split(line, WORD_GAP), ""))
-    lines = numbered.where(has_word(line)).withColumns({"line": _line_hash(line), "words": words})
-    lines = materialize(lines)
+    spaced = F.array(F.trim(F.regexp_replace(line, WORD_GAP, " ")))
+    summary = F.inline(F.transform(spaced, _line_summary))
+    lines = materialize(numbered.where(has_word(line)).select("host", "content", "number", summary))
     holders = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
     common = materialize(holders.where(F.col("documents") > rules.max_documents).drop("documents"))
     removed = lookup_join(lines, common, ["host", "line"], "left_semi").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelgrid.llm.columns import WORD_GAP, let
+from reelgrid.llm.columns import let
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
@@ -14,8 +14,8 @@ _WHITE_SPACE = " \t\n\v\f\r"
 
 def _windows(words: Column) -> Column:
     """A 64-bit hash of every run of ``WINDOW_WORDS`` words; there must be at least one."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, WINDOW_WORDS)))
+    shifted = [F.slice(words, first + 1, F.size(words) - WINDOW_WORDS + 1) for first in range(WINDOW_WORDS)]
+    return F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window))
 
 
 def _repeated_starts(windows: Column) -> Column:
@@ -69,4 +69,5 @@ def text_statistics(text: Column) -> Column:
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in fields.items()))
 
-    return let(F.array_remove(F.split(text, WORD_GAP), ""), counts)
+    # Splitting at a plain space needs no regular expression, which makes it much the faster.
+    return let(F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), ""), counts)
