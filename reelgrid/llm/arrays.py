@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 # A row counts as this many bytes besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 256
+_SPLIT_BYTES = 2 << 20
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -50,8 +51,13 @@ def texts_of(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = N
     return pa.Array.from_buffers(kind or pa.string(), len(offsets) - 1, buffers)
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in blocks that end with the row at which ``column`` reaches ``size`` bytes."""
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and would keep its largest size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _regrouped(batches: Iterable[pa.RecordBatch], size: int, column: str) -> Iterator[pa.RecordBatch]:
     pending, room = [], size
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES)
@@ -68,10 +74,22 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
         yield block
 
 
+def in_blocks(
+    batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in blocks that end with the row at which ``column`` reaches ``size`` bytes."""
+    for block in _regrouped(batches, size, column):
+        release_memory()
+        yield block
+
+
+def text_blocks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (block["text"] for block in _regrouped([pa.record_batch({"text": texts})], size, "text"))
+
+
 def map_blocks(texts: pa.Array, size: int, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """``compute(texts)``, worked out a block at a time to bound its memory."""
-    blocks = in_blocks([pa.record_batch({"text": texts})], size)
-    return pa.concat_arrays([compute(block["text"]) for block in blocks])
+    return pa.concat_arrays([compute(block) for block in text_blocks(texts, size)])
 
 
 @dataclass(frozen=True)
@@ -87,6 +105,15 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
+    @classmethod
+    def split(cls, texts: pa.Array, splitter: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]) -> Words:
+        """``splitter`` gives the arguments of ``of``; it gets a few texts at a time to bound its memory."""
+        parts = [splitter(block) for block in text_blocks(texts, _SPLIT_BYTES)]
+        encoded = pa.chunked_array([words for words, _ in parts]).dictionary_encode()
+        distinct = encoded.chunks[-1].dictionary if encoded.num_chunks else parts[0][0]
+        slots = pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32()).to_numpy()
+        return cls(distinct, slots, offsets_of(np.concatenate([np.diff(offsets) for _, offsets in parts])))
+
     def joined(self, per_word: pa.ListArray) -> pa.ListArray:
         """Each text as the concatenated lists of its words, given one list per distinct word."""
         placed = per_word.take(self.slots)
@@ -104,7 +131,7 @@ def word_lists(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def split_words(texts: pa.Array) -> Words:
-    return Words.of(*word_lists(texts))
+    return Words.split(texts, word_lists)
 
 
 class WordTable:

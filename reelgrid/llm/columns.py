@@ -1,14 +1,27 @@
-"""Column expressions that the text operators share."""
+"""Column expressions that the text operators share, and how their columns reach Python."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What separates words: spaces, tabs and the ASCII line breaks.
 WORD_GAP = r"[\x20\x09-\x0D]+"
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after lowering the session's limit on the bytes of an Arrow batch if it is higher.
+
+    The JVM and Python each hold several copies of a batch outside the heap. With whole texts as rows,
+    Spark's default limit would cost every task some hundred megabytes.
+    """
+    spark = rows.sparkSession
+    if spark._jconf.arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+    return rows
 
 
 def whole_text() -> Column:

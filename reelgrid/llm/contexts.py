@@ -10,11 +10,10 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelgrid.llm.arrays import Words, split_words
+from reelgrid.llm.arrays import Words, word_lists
 
 # No word is empty, so the end token equals none.
 END = ""
@@ -25,7 +24,7 @@ Context = tuple[str, ...]
 
 def tokenize(texts: pa.Array) -> Words:
     """The words with A to Z in lower case, then ``END``, which is the last distinct token."""
-    words = split_words(pc.ascii_lower(texts))
+    words = Words.split(texts, lambda block: word_lists(pc.ascii_lower(block)))
     return Words(
         pa.concat_arrays([words.distinct, pa.array([END])]),
         np.insert(words.slots, words.offsets[1:], len(words.distinct)),
@@ -33,21 +32,29 @@ def tokenize(texts: pa.Array) -> Words:
     )
 
 
+def _number_pairs(first: np.ndarray, second: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's number among the distinct ones, and those as ``first * width + second``."""
+    keys = first * np.int64(width)
+    keys += second
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+
+
 def frequent_contexts(tokens: Words, max_depth: int, min_count: float) -> Iterator[tuple[Context, int]]:
     """The contexts that precede at least ``min_count`` tokens, the empty one first, with their counts."""
     width = len(tokens.distinct)
-    positions, shorter = np.arange(len(tokens.slots)), np.zeros(len(tokens.slots), np.int64)
+    positions, shorter = np.arange(len(tokens.slots), dtype=np.int32), np.zeros_like(tokens.slots)
     known: dict[int, Context] = {0: ()}
     yield (), len(positions)
     for depth in range(1, max_depth + 1):
         earliest = tokens.slots[positions - depth]
-        numbers, keys = pd.factorize(shorter * width + earliest)
+        numbers, keys = _number_pairs(shorter, earliest, width)
         counts = np.bincount(numbers)
         frequent = np.flatnonzero(counts >= min_count)
         words = tokens.distinct.take(keys[frequent] % width).to_pylist()
         known = {n: (word, *known[keys[n] // width]) for n, word in zip(frequent.tolist(), words)}
         yield from zip(known.values(), counts[frequent].tolist())
-        extends = (counts[numbers] >= min_count) & (earliest != width - 1)
+        extends = (counts >= min_count)[numbers] & (earliest != width - 1)
         positions, shorter = positions[extends], numbers[extends]
 
 
@@ -72,7 +79,8 @@ class ContextTree:
         letters = {word: i for i, word in enumerate(sorted({context[0] for context in nodes if context}))}
         self._words, self._width = pa.array(list(letters), pa.string()), len(letters) + 1
         edges = {nodes[c[1:]] * self._width + letters[c[0]]: node for c, node in nodes.items() if c}
-        self._edges, self._children = pd.Index(edges, dtype=np.int64), np.array([*edges.values()], np.int32)
+        self._edges = pa.array(list(edges), pa.int64())
+        self._children = pa.array(list(edges.values()), pa.int32())
 
     def events(self, tokens: Words) -> Iterator[Events]:
         """Follows the text in front of every position down from the root, one depth at a time."""
@@ -82,9 +90,10 @@ class ContextTree:
         yield Events(np.full(width, ROOT), np.arange(width), positions, tokens.slots)
         nodes, depth = np.full(len(positions), ROOT, np.int32), 1
         while True:
-            edges = self._edges.get_indexer(nodes * np.int64(self._width) + letters[tokens.slots[positions - depth]])
-            positions, nodes, depth = positions[edges >= 0], self._children[edges[edges >= 0]], depth + 1
+            steps, edges = _number_pairs(nodes, letters[tokens.slots[positions - depth]], self._width)
+            nodes = self._children.take(pc.index_in(edges, self._edges)).fill_null(ROOT).to_numpy()[steps]
+            positions, nodes, depth = positions[nodes != ROOT], nodes[nodes != ROOT], depth + 1
             if not len(positions):
                 return
-            numbers, keys = pd.factorize(nodes * np.int64(width) + tokens.slots[positions])
+            numbers, keys = _number_pairs(nodes, tokens.slots[positions], width)
             yield Events(keys // width, keys % width, positions, numbers)

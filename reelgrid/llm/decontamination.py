@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.functions.names import free_name
 from reelgrid.llm.arrays import ROW_BYTES, map_blocks
-from reelgrid.llm.columns import whole_text
+from reelgrid.llm.columns import in_small_batches, whole_text
 from reelgrid.llm.edit_search import ItemIndex, Search
 from reelgrid.runtime import materialize
 
@@ -67,7 +67,7 @@ def find_leaks(
     for items in _benchmark_blocks(benchmark):
         leaks = _leaks_of(docs.sparkSession, items, search or Search())
         if found is None:
-            found = docs.withColumn(name, leaks)
+            found = in_small_batches(docs).withColumn(name, leaks)
         else:
             # Storing the rows between blocks keeps a single index in a task's memory at a time.
             found = materialize(found).withColumn(name, F.concat(name, leaks))

@@ -105,11 +105,11 @@ def wavelet_token_shards(
     """Write the documents' token ids as wavelet-matrix shards; gives each one's place and checksum in them."""
     docs, folder = read_table(spark, data_dir, "documents"), output_folder(spark, output_dir)
     shards = token_shards.write_token_shards(docs, folder, tokenizer_path or tokenizer_file(WORD_TOKENIZER), END_ID)
-    return shards.documents().select(
+    return shards.documents(packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digests.ids_crc32("ids").alias("ids_crc32"),
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.llm.arrays import in_blocks, lists_of, offsets_of
-from reelgrid.llm.columns import document_id, whole_text
+from reelgrid.llm.arrays import in_blocks, lists_of, offsets_of, release_memory
+from reelgrid.llm.columns import document_id, in_small_batches, whole_text
 from reelgrid.runtime import materialize_bucketed
 
 # Larger blocks repeat fewer keys, and need several times their size in a Python worker.
@@ -59,7 +59,7 @@ class StoredBlocks:
                 head = {"block": pa.array([number], pa.int64()), "doc_ids": one_list(block["doc_id"])}
                 yield pa.record_batch(head | index(block["text"]))
 
-        texts = docs.select(document_id(), whole_text())
+        texts = in_small_batches(docs).select(document_id(), whole_text())
         blocks = texts.mapInArrow(rows, f"block bigint, doc_ids array<bigint>, {columns}")
         self._blocks = materialize_bucketed(blocks, "block")
 
@@ -76,6 +76,7 @@ class StoredBlocks:
         """
 
         def documents(stored: pa.Table, answered: pa.Table) -> pa.Table:
+            release_memory()
             block = {name: stored[name][0] for name in stored.column_names}
             return pa.table({"doc_id": block["doc_ids"].values} | finish(block, answered.sort_by("shard")))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelgrid.llm.arrays import WordTable, in_blocks, run_sums
-from reelgrid.llm.columns import document_id, whole_text
+from reelgrid.llm.columns import document_id, in_small_batches, whole_text
 from reelgrid.llm.piece_model import PieceModel
 
 BLOCK_BYTES = 8 << 20
@@ -94,4 +94,5 @@ def count_pieces(docs: DataFrame, model_path: str) -> DataFrame:
             counts = table.lookup(chunks.distinct).to_numpy()[chunks.slots]
             yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": run_sums(counts, chunks.offsets)})
 
-    return docs.select(document_id(), whole_text()).mapInArrow(count, "doc_id bigint, n_tokens bigint")
+    texts = in_small_batches(docs).select(document_id(), whole_text())
+    return texts.mapInArrow(count, "doc_id bigint, n_tokens bigint")

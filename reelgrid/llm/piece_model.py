@@ -51,8 +51,10 @@ class PieceModel:
 
     def chunks(self, texts: pa.Array, whole: bool) -> Words:
         """The normalised texts, cut in front of every run of markers unless they must stay ``whole``."""
-        normalise = self.processor.normalize
-        data, offsets = text_bytes(pa.array((normalise(text.as_py()) for text in texts), pa.string(), size=len(texts)))
+        return Words.split(texts, lambda block: self._cut(block, whole))
+
+    def _cut(self, texts: pa.Array, whole: bool) -> tuple[pa.Array, np.ndarray]:
+        data, offsets = text_bytes(pa.array(map(self.processor.normalize, texts.to_pylist()), pa.string()))
         begins = np.zeros(len(data) + 1, bool)
         if not whole:
             first, second, third = MARKER.encode()
@@ -61,7 +63,7 @@ class PieceModel:
             begins[markers[np.diff(markers, prepend=-4) != 3]] = True
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
-        return Words.of(texts_of(data, cuts), np.searchsorted(cuts, offsets))
+        return texts_of(data, cuts), np.searchsorted(cuts, offsets)
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
         """The piece ids of each chunk."""
@@ -69,3 +71,8 @@ class PieceModel:
         return pa.concat_arrays(
             [pa.array(self._segmenter.encode(group, num_threads=1), pa.list_(pa.int32())) for group in groups]
         )
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; null counts as none."""
+        texts = (self.processor.decode(row.values.to_numpy()) if row.is_valid else "" for row in ids)
+        return pa.array(texts, pa.string())

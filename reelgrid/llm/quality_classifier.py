@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from reelgrid.llm.arrays import lists_of, map_blocks
-from reelgrid.llm.columns import whole_text
+from reelgrid.llm.columns import in_small_batches, whole_text
 from reelgrid.llm.text_features import FEATURES, text_features
 from reelgrid.runtime import materialize
 
@@ -42,7 +42,7 @@ def fit(
     """
     usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").distinct()
     chosen = _sample(materialize(usable.join(docs.select("doc_id").distinct(), "doc_id")), max_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = F.arrow_udf(_feature_lists, "array<float>")(whole_text()).alias("features")
     examples = texts.select("doc_id", "label", features).distinct()
     table = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_rows).toArrow()
@@ -61,9 +61,9 @@ def quality(model: AdditiveModel) -> Column:
 
 def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Every row, repeated or not, with its ``quality`` as the column ``score``, which is added or replaced."""
-    return docs.withColumn("score", quality(model))
+    return in_small_batches(docs).withColumn("score", quality(model))
 
 
 def keep_good(docs: DataFrame, model: AdditiveModel, threshold: float) -> DataFrame:
     """The unchanged rows that score ``threshold`` or more. Nothing is shuffled."""
-    return docs.where(quality(model) >= threshold)
+    return in_small_batches(docs).where(quality(model) >= threshold)

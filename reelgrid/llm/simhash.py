@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.llm.arrays import lists_of, map_blocks, offsets_of, ranges, word_lists
-from reelgrid.llm.columns import document_id, whole_text
+from reelgrid.llm.columns import document_id, in_small_batches, whole_text
 from reelgrid.llm.hamming import near_groups
 from reelgrid.operators.skew import lookup_join
 from reelgrid.runtime import materialize, releasing_shuffles
@@ -64,7 +64,8 @@ def _grouped(docs: DataFrame, identity: Column, shingle_words: int, max_distance
     Equal fingerprints are merged before anything else, so a text costs the same with any number of copies.
     """
     with releasing_shuffles(docs.sparkSession):
-        rows = materialize(docs.select(identity.alias("identity"), fingerprint(shingle_words).alias("fingerprint")))
+        rows = in_small_batches(docs).select(identity, fingerprint(shingle_words))
+        rows = materialize(rows.toDF("identity", "fingerprint"))
         distinct = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("least")))
         near = materialize(near_groups(distinct.select("fingerprint"), max_distance))
         members = distinct.join(near, "fingerprint", "left")

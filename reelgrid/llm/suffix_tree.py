@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.llm import parcels
 from reelgrid.llm.arrays import in_blocks, lists_of, offsets_of, run_sums
-from reelgrid.llm.columns import whole_text
+from reelgrid.llm.columns import in_small_batches, whole_text
 from reelgrid.llm.contexts import ROOT, ContextTree, frequent_contexts, tokenize
 from reelgrid.llm.parcels import StoredBlocks, one_list, pack, parcel_bounds, unpack
 from reelgrid.runtime import materialize, releasing_shuffles, shuffle_width
@@ -127,7 +127,7 @@ def fit(
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"min_share must be above 0 and at most 1, got {min_share}")
-    texts = docs.select(whole_text())
+    texts = in_small_batches(docs).select(whole_text())
     with releasing_shuffles(docs.sparkSession):
         candidates = _candidate_tree(texts, max_depth, min_share, min_count).nodes
         counts = _next_token_counts(texts, ContextTree(candidates))

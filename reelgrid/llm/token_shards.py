@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrid import files
-from reelgrid.llm.arrays import in_blocks, lists_of, offsets_of
-from reelgrid.llm.columns import document_id, whole_text
+from reelgrid.llm.arrays import in_blocks, lists_of, offsets_of, texts_of
+from reelgrid.llm.columns import document_id, in_small_batches, whole_text
 from reelgrid.llm.parcels import one_list
 from reelgrid.llm.token_ids import BlockEncoder
 from reelgrid.llm.wavelet import WaveletMatrix
@@ -67,8 +67,9 @@ class Shard:
         self.alphabet = batch["alphabet"][row].values.to_numpy()
         self.matrix = WaveletMatrix(batch["planes"][row].as_py(), int(self.offsets[-1]))
 
-    def documents(self) -> Iterator[list]:
-        ids = lists_of(self.alphabet[self.matrix.to_array()], self.offsets)
+    def documents(self, packed: bool) -> Iterator[list]:
+        ids = self.alphabet.astype("<i4")[self.matrix.to_array()]
+        ids = texts_of(ids, 4 * self.offsets, pa.binary()) if packed else lists_of(ids, self.offsets)
         yield [self.doc_ids, self.start + self.offsets[:-1], ids]
 
     def counts(self, token_ids: Sequence[int]) -> Iterator[list]:
@@ -98,7 +99,7 @@ class TokenShards:
         run_starts = json.loads(files.read_text(spark, f"{folder}/{_MANIFEST}"))["run_starts"]
         run_start = F.from_json(F.lit(json.dumps(run_starts)), "array<bigint>")[F.col("run")]
         stored = spark.read.schema(_SHARD_COLUMNS).parquet(f"{folder}/shards")
-        self._shards = stored.withColumn("start", run_start + F.col("start_in_run"))
+        self._shards = in_small_batches(stored).withColumn("start", run_start + F.col("start_in_run"))
         self.size = run_starts[-1]
 
     def _ask(self, answer: Callable[[Shard], Iterable[list]], columns: str, wanted: Column | None = None) -> DataFrame:
@@ -111,9 +112,13 @@ class TokenShards:
 
         return (self._shards if wanted is None else self._shards.where(wanted)).mapInArrow(answers, columns)
 
-    def documents(self) -> DataFrame:
-        """``doc_id, start, ids``: each document's first position and its ids, the end id included."""
-        return self._ask(Shard.documents, "doc_id bigint, start bigint, ids array<int>")
+    def documents(self, packed: bool = False) -> DataFrame:
+        """``doc_id, start, ids``: each document's first position and its ids, the end id included.
+
+        The ids are an array, or if ``packed`` the bytes of little-endian 32-bit integers.
+        """
+        columns = f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}"
+        return self._ask(lambda shard: shard.documents(packed), columns)
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """``token_id, count`` for those of the ids that occur; takes one rank per id and shard."""
@@ -151,7 +156,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id
 
     runs = max(min(estimated_bytes(docs) // RUN_BYTES, shuffle_width(spark)), spark.sparkContext.defaultParallelism)
     order = [F.col("doc_id").asc_nulls_last(), F.col("tie")]
-    texts = docs.select(document_id(), whole_text()).withColumn("tie", F.xxhash64("text"))
+    texts = in_small_batches(docs).select(document_id(), whole_text()).withColumn("tie", F.xxhash64("text"))
     ordered = texts.repartitionByRange(runs, *order).sortWithinPartitions(*order)
     writer = ordered.mapInArrow(shards, _SHARD_COLUMNS).write.option("maxRecordsPerFile", 1)
     with releasing_shuffles(spark):
