@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from reelgrid.llm import (
     chat,
     decontamination,
-    digests,
     piece_counts,
     piece_encoding,
     quality_classifier,
@@ -64,12 +63,11 @@ def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = MIN
 
 def piece_round_trip(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Encode each document with SentencePiece and decode it again; gives digests of the ids and the text."""
-    model_path = model_path or tokenizer_file(PIECE_MODEL)
-    encoded = piece_encoding.encode(read_table(spark, data_dir, "documents"), model_path)
-    return piece_encoding.decode(encoded, model_path).select(
+    docs = read_table(spark, data_dir, "documents")
+    return piece_encoding.encode(docs, model_path or tokenizer_file(PIECE_MODEL), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        digests.ids_sha256("ids").alias("ids_sha256"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

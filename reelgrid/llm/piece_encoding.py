@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.llm import parcels
 from reelgrid.llm.arrays import Words, in_blocks, lists_of, offsets_of, text_bytes, texts_of
+from reelgrid.llm.columns import in_small_batches
 from reelgrid.llm.parcels import StoredBlocks, one_list, pack, parcel_bounds, unpack
 from reelgrid.llm.piece_model import PieceModel
 from reelgrid.runtime import shuffle_width
@@ -27,6 +28,10 @@ from reelgrid.runtime import shuffle_width
 _SEPARATOR = b"\xff"
 
 
+def _commonest_first(magnitudes: np.ndarray) -> np.ndarray:
+    return np.argsort(-magnitudes, kind="stable").astype(np.int32)
+
+
 def _index_block(words: Words, shards: int) -> dict[str, pa.Array]:
     chunks = words.distinct.cast(pa.binary())
     homes = np.fromiter(map(xxhash.xxh32_intdigest, chunks.to_pylist()), np.int64, len(chunks)) % shards
@@ -36,10 +41,14 @@ def _index_block(words: Words, shards: int) -> dict[str, pa.Array]:
     ).to_numpy()
     present, bounds = parcel_bounds(homes[order])
     packed = pc.binary_join(lists_of(chunks.take(order), bounds), _SEPARATOR)
+    # Common chunks get small slots, which compress well. Rough counts are enough to restore that order.
+    magnitudes = np.log2(np.bincount(words.slots)[order]).astype(np.int32)
+    slots = np.empty(len(chunks), np.int32)
+    slots[order[_commonest_first(magnitudes)]] = np.arange(len(chunks))
     return {
         "sizes": pack(np.diff(words.offsets)),
-        "slots": pack(words.slots),
-        "places": pack(np.argsort(order)),
+        "slots": pack(slots[words.slots]),
+        "magnitudes": pack(magnitudes),
         "parcels": one_list(pa.StructArray.from_arrays([present, packed], ["shard", "chunks"])),
     }
 
@@ -60,13 +69,15 @@ def _join_by_position(block: dict[str, pa.Scalar], answers: pa.Table, id_type: n
     closed = np.frombuffer(text_bytes(answers["ids"].combine_chunks())[0], id_type)
     ends = np.flatnonzero(closed == np.iinfo(id_type).max)
     table = lists_of(np.delete(closed, ends).astype(np.int32), offsets_of(np.diff(ends, prepend=-1) - 1))
-    placed = table.take(unpack(block["places"])[unpack(block["slots"])])
+    placed = table.take(_commonest_first(unpack(block["magnitudes"]))[unpack(block["slots"])])
     return lists_of(placed.values, placed.offsets.to_numpy()[offsets_of(unpack(block["sizes"]))])
 
 
-def encode(docs: DataFrame, model_path: str) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, *, with_decoded: bool = False) -> DataFrame:
     """``doc_id, ids``: the ids that the SentencePiece library gives, without begin and end ids.
 
+    ``with_decoded`` adds what ``decode`` would, in the same tasks and so without more Python workers.
+
     Every row is encoded whole, repeated rows and null ids included; other columns are ignored. A null
     or empty text has no ids, and an empty table gives an empty result. If the model's pieces can cross
     words, each text is a single chunk. A shard that outgrows a block is segmented a block at a time.
@@ -82,15 +93,17 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
         for asked in in_blocks(batches, shard_bytes, "chunks"):
             yield _answer_parcels(asked, local, id_type)
 
+    def finish(block: dict[str, pa.Scalar], found: pa.Table) -> dict[str, pa.Array]:
+        ids = _join_by_position(block, found, id_type)
+        return {"ids": ids} | ({"decoded": PieceModel(content.value).decode(ids)} if with_decoded else {})
+
     blocks = StoredBlocks(
         docs,
         lambda texts: _index_block(PieceModel(content.value).chunks(texts, whole), shards),
-        "sizes binary, slots binary, places binary, parcels array<struct<shard: int, chunks: binary>>",
+        "sizes binary, slots binary, magnitudes binary, parcels array<struct<shard: int, chunks: binary>>",
     )
     answers = blocks.parcels().groupBy("shard").applyInArrow(segment, "block bigint, shard int, ids binary")
-    return blocks.assemble(
-        answers, lambda block, found: {"ids": _join_by_position(block, found, id_type)}, "ids array<int>"
-    )
+    return blocks.assemble(answers, finish, "ids array<int>" + (", decoded string" if with_decoded else ""))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -98,9 +111,6 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     content = encoded.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = PieceModel(content.value).processor
-        for batch in batches:
-            decoded = (processor.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch)
-            yield pa.array(decoded, pa.string(), size=len(batch))
+        yield from map(PieceModel(content.value).decode, batches)
 
-    return encoded.withColumn("decoded", F.arrow_udf(texts, "string")("ids"))
+    return in_small_batches(encoded).withColumn("decoded", F.arrow_udf(texts, "string")("ids"))
