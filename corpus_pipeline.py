@@ -37,8 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids`` of every row, and ``decoded_sha256`` of the text that the ids give back."""
-    model_path = settings.tokenizer_file(settings.PIECE_MODEL)
-    decoded = piece_encoding.decode(piece_encoding.encode(docs, model_path), model_path)
+    decoded = piece_encoding.encode(docs, settings.tokenizer_file(settings.PIECE_MODEL), with_decoded=True)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return decoded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
