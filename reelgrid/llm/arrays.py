@@ -108,7 +108,7 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array, splitter: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]) -> Words:
         """``splitter`` gives the arguments of ``of``; it gets a few texts at a time to bound its memory."""
-        parts = [splitter(block) for block in text_blocks(texts, _SPLIT_BYTES)]
+        parts = [splitter(block) for block in text_blocks(texts, _SPLIT_BYTES)] or [splitter(texts)]
         encoded = pa.chunked_array([words for words, _ in parts]).dictionary_encode()
         distinct = encoded.chunks[-1].dictionary if encoded.num_chunks else parts[0][0]
         slots = pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32()).to_numpy()
