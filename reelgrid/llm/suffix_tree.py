@@ -85,8 +85,8 @@ def _next_token_counts(texts: DataFrame, tree: ContextTree) -> DataFrame:
         for block in in_blocks(batches, size):
             tokens = tokenize(block["text"])
             for events in tree.events(tokens):
-                columns = [events.nodes.astype(np.int32), tokens.distinct.take(events.slots), np.bincount(events.numbers)]
-                yield pa.record_batch(columns, ["node", "token", "count"])
+                nodes, words = events.nodes.astype(np.int32), tokens.distinct.take(events.slots)
+                yield pa.record_batch({"node": nodes, "token": words, "count": np.bincount(events.numbers)})
 
     by_block = texts.mapInArrow(count, "node int, token string, count bigint")
     return materialize(by_block.groupBy("node", "token").agg(F.sum("count").alias("count")))

@@ -117,8 +117,9 @@ def _judged_shapes(urls: DataFrame, settings: Templates) -> DataFrame:
 
     templates = _totals(shapes, ["host", "template"])
     hosts = _totals(shapes, ["host"]).select("host", smoothed(overall or 0.0).alias("prior"))
-    purities = lookup_join(templates, hosts, ["host"]).select("host", "template", smoothed(F.col("prior")).alias("purity"))
-    return materialize(lookup_join(shapes.drop(*_COUNTS), materialize(purities), ["host", "template"]))
+    purity = smoothed(F.col("prior")).alias("purity")
+    purities = materialize(lookup_join(templates, hosts, ["host"]).select("host", "template", purity))
+    return materialize(lookup_join(shapes.drop(*_COUNTS), purities, ["host", "template"]))
 
 
 def filter_urls(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def test_the_longest_rule_decides(spark):
 
 def test_similar_branches_merge_and_impure_templates_are_blocked(spark, either_size):
     def site(path: str, pages: int, bad_every: int | None, host: str = "shop") -> list[tuple]:
-        urls = [f"http://{host}{path.format(i, 'abcdefghijklmnopqrstuvwxyz'[i % 26] * (i // 26 + 1))}" for i in range(pages)]
+        urls = [f"http://{host}{path.format(i, ascii_lowercase[i % 26])}" for i in range(pages)]
         return [(url, bad_every and i % bad_every == 0) for i, url in enumerate(urls)]
 
     urls = site("/news/{}", 60, 10) + site("/blog/{}", 60, 12) + site("/help/{}", 60, 15)
