@@ -6,8 +6,9 @@ call; it is external, so dropping it leaves the files, and a DataFrame made from
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
 @dataclass(frozen=True)
 class Buckets:
     count: int
-    key: tuple[str, ...]
+    key: Sequence[str]
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Each task writes a file for every bucket of which it holds rows; nothing is shuffled."""
@@ -38,9 +39,11 @@ class Buckets:
             writer = rows.write.bucketBy(self.count, *self.key).sortBy(*self.key)
             writer.saveAsTable(name, format="parquet", path=folder, compression="zstd")
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """Folders with the same parent as one table, so that a task reads the same bucket of each."""
         key = ", ".join("`" + name.replace("`", "``") + "`" for name in self.key)
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        pattern = f"{posixpath.dirname(folders[0])}/{{{','.join(map(posixpath.basename, folders))}}}"
+        location = pattern.replace("\\", "\\\\").replace("'", "\\'")
         with _passing_table(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "

@@ -1,15 +1,16 @@
 """Ratings stored in fragments, either by ranges of the rating or dealt out in turn.
 
-A layout is a dataset with a table ``fragments``, partitioned by the column ``fragment``, and
-optionally the undivided ``base`` table. Every task writes its own rows into the fragments, so a
-fragment that takes a third of all rows is still written and read by the whole cluster.
+A layout is a dataset with the undivided ``base`` table and a table ``fragments``, partitioned by the
+column ``fragment``. In both, ``change_no`` says which change of the dataset added a row. Every task
+writes its own rows into the fragments, so a fragment that takes a third of all rows is still written
+and read by the whole cluster.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from reelgrid.functions.buckets import bucket_of, equal_width_bounds, require_co
 from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.ratings import MAX_RATING, MIN_RATING, on_scale
 from reelgrid.operators.relational import literal_table, stack
-from reelgrid.runtime import side_by_side
+from reelgrid.runtime import scratch_scope, side_by_side
 from reelgrid.sources.dataset import Change, Dataset, Delivery, Manifest
 from reelgrid.sources.tables import LOAD_ORDER
 
@@ -30,6 +31,16 @@ class LayoutError(ValueError):
     """What is stored doesn't agree with the layout's saved settings."""
 
 
+def _stamped(rows: DataFrame, change: Change) -> DataFrame:
+    return rows.withColumn("change_no", F.lit(change.number).cast("bigint"))
+
+
+def load_base(dataset: Dataset, rows: DataFrame) -> None:
+    """Replace whatever is stored with an undivided base table, which ``Layout.split_base`` can split."""
+    with dataset.change(fresh=True) as change:
+        change.replace("base", _stamped(rows, change))
+
+
 class Layout(ABC):
     """What both layouts share. They differ in how a row finds its fragment."""
 
@@ -73,18 +84,33 @@ class Layout(ABC):
         """The rows that ``create`` would store, each with its ``fragment``."""
         return self._route(rows, self._empty(fragments))[0]
 
-    def create(self, rows: DataFrame, fragments: int, keep_base: bool = False) -> None:
-        """Replace whatever is stored with ``rows`` in that many fragments."""
-        settings = self._empty(fragments) | {"keep_base": keep_base}
+    def create(self, rows: DataFrame, fragments: int) -> None:
+        """Replace whatever is stored with ``rows``, as the base table and in that many fragments."""
+        settings = self._empty(fragments)
         with self.dataset.change(fresh=True) as change:
-            self._add(change, rows, settings)
+            self._add(change, change.replace, rows, settings)
 
     def create_if_absent(self, fragments: int) -> None:
-        """Start an empty layout with a base table, unless a layout is stored already."""
+        """Start an empty layout, unless one is stored already."""
         settings = self._empty(fragments)
         if not self.is_stored():
             with self.dataset.change() as change:
-                change.settings.update(settings, keep_base=True)
+                change.settings.update(settings)
+
+    def split_base(self, fragments: int) -> None:
+        """Replace the fragments, of whatever kind, with a new split of the base table, which stays."""
+        settings = self._empty(fragments)
+        with self.dataset.change() as change:
+            routed, moved = self._route(self.base(), settings)
+            change.replace("fragments", routed, partition_by=["fragment"])
+            change.settings.clear()
+            change.settings.update(settings | moved)
+
+    def load_more(self, rows: DataFrame) -> None:
+        """Append rows as ``create`` takes them: with their ``ts``, and whatever their rating."""
+        settings = self.settings()
+        with self.dataset.change() as change:
+            self._add(change, change.append, rows, settings)
 
     def insert(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Append new ratings to the base table and the fragments together, with a null ``ts``.
@@ -97,7 +123,7 @@ class Layout(ABC):
         settings = self.settings()
         accepted = rows.where(on_scale()).withColumn("ts", F.lit(None).cast("bigint"))
         with self.dataset.change(delivery) as change:
-            self._add(change, accepted, settings)
+            self._add(change, change.append, accepted, settings)
 
     def insert_one(self, userid: int, movieid: int, rating: float) -> None:
         """``insert`` for a single rating; any other columns of the stored rows are null."""
@@ -105,24 +131,22 @@ class Layout(ABC):
         row = literal_table(self.dataset.spark, [(userid, movieid, rating)], schema)
         self.insert(stack([self.rebuild().limit(0), row]))
 
-    def _add(self, change: Change, rows: DataFrame, settings: Settings) -> None:
+    def _add(self, change: Change, write: Callable[..., None], rows: DataFrame, settings: Settings) -> None:
+        rows = _stamped(rows, change)
+
         def to_fragments() -> None:
             routed, moved = self._route(rows, settings)
-            change.append("fragments", routed, partition_by=["fragment"])
+            write("fragments", routed, partition_by=["fragment"])
             change.settings.update(settings | moved)
 
-        def to_base() -> None:
-            if settings["keep_base"]:
-                change.append("base", rows)
-
-        side_by_side(self.dataset.spark, to_fragments, to_base)
+        with scratch_scope(self.dataset.spark):
+            side_by_side(self.dataset.spark, to_fragments, lambda: write("base", rows))
 
     def compact(self) -> None:
-        """Rewrite the small files that many inserts leave behind. No row changes its fragment."""
+        """Rewrite each table into one folder. No row changes its fragment."""
         with self.dataset.change() as change:
             change.replace("fragments", self.fragments(), partition_by=["fragment"])
-            if self.settings()["keep_base"]:
-                change.replace("base", self.base())
+            change.replace("base", self.base())
 
     def base(self) -> DataFrame:
         return self.dataset.read("base")
@@ -166,15 +190,22 @@ class Layout(ABC):
             .select("layout", "fragment", "min_rating", "max_rating", "row_count", "next_insert")
         )
 
-    def check_fragment_count(self, expected: int) -> None:
-        """Raise unless the metadata has the expected count and covers every stored fragment."""
+    def require_saved_count(self, expected: int) -> None:
         saved = self.settings()["fragments"]
         if saved != expected:
             raise LayoutError(f"expected {expected} fragments, but the metadata says {saved}")
-        if not self.fragments().where(~F.col("fragment").between(0, saved - 1)).isEmpty():
-            raise LayoutError(f"rows are stored outside the {saved} fragments of the metadata")
 
-    def audit(self, source: DataFrame, fragments: int, row_id: str = "seq") -> DataFrame:
+    def check_fragment_count(self, expected: int) -> None:
+        """Raise unless the metadata has the expected count and covers every stored fragment."""
+        self.require_saved_count(expected)
+        if not self.fragments().where(~F.col("fragment").between(0, expected - 1)).isEmpty():
+            raise LayoutError(f"rows are stored outside the {expected} fragments of the metadata")
+
+    def verify(self) -> DataFrame:
+        """The ``audit`` against the base table, which knows every row that was loaded or inserted."""
+        return self.audit(self.base(), self.settings()["fragments"], ["change_no", "seq"])
+
+    def audit(self, source: DataFrame, fragments: int, row_id: Sequence[str] = ("seq",)) -> DataFrame:
         """Per fragment, how the stored rows differ from a fresh layout of ``source``.
 
         A row is missing if it is nowhere, a duplicate if it repeats within a fragment, and
@@ -182,10 +213,10 @@ class Layout(ABC):
         """
         self.check_fragment_count(fragments)
         sightings = stack(
-            rows.select(row_id, "fragment", F.lit(wanted).alias("wanted"))
+            rows.select(*row_id, "fragment", F.lit(wanted).alias("wanted"))
             for rows, wanted in ((self.plan(source, fragments), True), (self.fragments(), False))
         )
-        places = sightings.groupBy(row_id, "fragment").agg(
+        places = sightings.groupBy(*row_id, "fragment").agg(
             F.count_if("wanted").alias("expected"), F.count_if(~F.col("wanted")).alias("stored")
         )
         expected, stored = F.col("expected"), F.col("stored")
@@ -197,7 +228,7 @@ class Layout(ABC):
         )
         lost = (
             places.where((expected == 0) | (stored == 0))
-            .groupBy(row_id)
+            .groupBy(*row_id)
             .agg(F.sum(stored).alias("stored"), F.max("fragment").alias("fragment"))
             .where(stored == 0)
             .groupBy("fragment")
@@ -243,7 +274,7 @@ class RangeLayout(Layout):
 class RoundRobinLayout(Layout):
     """Row ``k`` goes to fragment ``k mod n``, without its ``ts``.
 
-    Rows are counted in the ``order`` of columns that together must be unique.
+    Rows are counted change by change, and then in the ``order`` of columns that together are unique.
     """
 
     kind = "round_robin"
@@ -258,10 +289,22 @@ class RoundRobinLayout(Layout):
 
     def _route(self, rows: DataFrame, settings: Settings) -> tuple[DataFrame, Settings]:
         start, fragments = settings["next_insert"], settings["fragments"]
-        queue = SortedRows(rows.drop("ts"), *self.order)
+        by_change = ["change_no"] if "change_no" in rows.columns else []
+        queue = SortedRows(rows.drop("ts"), *by_change, *self.order)
         fragment = (F.col("_turn") % fragments).cast("int")
         dealt = queue.numbered("_turn", start).withColumn("fragment", fragment).drop("_turn")
         return dealt, {"next_insert": (start + queue.count()) % fragments}
 
     def _describe(self, fragment: int, settings: Settings) -> tuple:
         return None, None, settings["next_insert"]
+
+
+LAYOUTS = {layout.kind: layout for layout in (RangeLayout, RoundRobinLayout)}
+
+
+def stored_layout(dataset: Dataset) -> Layout:
+    """The layout of whichever kind ``dataset`` holds."""
+    kind = dataset.manifest().settings.get("kind")
+    if kind not in LAYOUTS:
+        raise LayoutError(f"{dataset.path} holds no fragments; partition it first")
+    return LAYOUTS[kind](dataset)

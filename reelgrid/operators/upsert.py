@@ -7,15 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.bucketing import MAX_BUCKETS, Buckets
 from reelgrid.operators.ratings import PAIR, usable
-from reelgrid.runtime import estimated_bytes, materialize, scratch_scope
-from reelgrid.sources.dataset import Change, Dataset, Delivery
+from reelgrid.runtime import shuffle_width
+from reelgrid.sources.dataset import Change, Dataset
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-# The whole table is rewritten once the changed rows take up this share of it.
-REWRITE_SHARE = 0.25
-
 
 def keep_greatest(*columns: str) -> Combine:
     """Of the rows of a key, the greatest by these columns wins; null is least."""
@@ -39,19 +37,19 @@ def add_up(*columns: str) -> Combine:
 class KeyedTable:
     """A table of a dataset in which ``combine`` reduces the rows of each key to one.
 
-    Rewriting a huge table for every small batch would dwarf the batch, so changed rows are kept in
-    a side table that overrides the main one until they are worth a rewrite.
+    Rewriting a huge table for every small batch would dwarf the batch. So a batch is reduced and stored
+    beside the earlier ones, in the same buckets by key, and the few rows of a key are combined when they
+    are read or their folders are merged. Reading needs no shuffle, and a merge doesn't read the table.
     """
 
     def __init__(self, dataset: Dataset, name: str, key: Sequence[str], combine: Combine):
         self.dataset = dataset
         self.key = list(key)
-        self._main = name
-        self._changed = f"{name}_changed"
+        self._name = name
         self._combine = combine
 
     def exists(self) -> bool:
-        return self.dataset.has_table(self._main)
+        return self.dataset.has_table(self._name)
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         """One row per key of ``rows``, by the table's own rule."""
@@ -59,34 +57,13 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key is among ``keys``."""
-        manifest = self.dataset.manifest()
-        parts = [self.dataset.read(name, manifest) for name in (self._main, self._changed)]
-        if keys is not None:
-            parts = [part.join(keys.select(*self.key), self.key, "left_semi") for part in parts]
-        main, changed = parts
-        if not manifest.folders[self._changed]:
-            return main
-        return main.join(changed, self.key, "left_anti").unionByName(changed)
+        rows = self.dataset.read(self._name)
+        return self.reduce(rows if keys is None else rows.join(keys.select(*self.key), self.key, "left_semi"))
 
     def merge(self, change: Change, updates: DataFrame) -> None:
         """Combine ``updates`` with the stored rows as part of ``change``."""
-        if not self.exists():
-            self._rewrite(change, updates)
-            return
-        updates = materialize(self.reduce(updates))
-        main, changed = (self.dataset.read(name) for name in (self._main, self._changed))
-        pending = estimated_bytes(changed) + estimated_bytes(updates)
-        if pending > REWRITE_SHARE * estimated_bytes(main):
-            self._rewrite(change, self.read().unionByName(updates))
-        else:
-            merged = self.reduce(self.read(updates).unionByName(updates))
-            untouched = changed.join(updates.select(*self.key), self.key, "left_anti")
-            change.replace(self._changed, untouched.unionByName(merged))
-
-    def _rewrite(self, change: Change, rows: DataFrame) -> None:
-        rows = self.reduce(rows)
-        change.replace(self._main, rows)
-        change.clear(self._changed, like=rows)
+        buckets = Buckets(min(shuffle_width(self.dataset.spark), MAX_BUCKETS), self.key)
+        change.append_bucketed(self._name, self.reduce(updates), buckets, self.reduce)
 
 
 def current_ratings(dataset: Dataset) -> KeyedTable:
@@ -94,16 +71,14 @@ def current_ratings(dataset: Dataset) -> KeyedTable:
     return KeyedTable(dataset, "ratings", PAIR, keep_greatest("ts", "seq", "rating"))
 
 
-def upsert_ratings(dataset: Dataset, ratings: DataFrame, delivery: Delivery | None = None) -> None:
+def upsert_ratings(dataset: Dataset, ratings: DataFrame) -> None:
     """Merge usable ratings into ``current_ratings``; batches may come in any order, and twice.
 
     Rows without an arrival number ``seq`` lose to numbered ones of the same ``ts``.
     """
-    if delivery is not None and dataset.has_applied(delivery):
-        return
     seq = F.col("seq") if "seq" in ratings.columns else F.lit(None)
     updates = usable(ratings).select(
         *PAIR, "ts", seq.cast("bigint").alias("seq"), F.col("rating").cast("double")
     )
-    with scratch_scope(dataset.spark), dataset.change(delivery) as change:
+    with dataset.change() as change:
         current_ratings(dataset).merge(change, updates)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelgrid.operators import integrity, upsert
 from reelgrid.runtime import output_folder
-from reelgrid.sources.batches import rating_batches
+from reelgrid.sources import records
+from reelgrid.sources.batches import changed_batches
 from reelgrid.sources.dataset import Dataset
 from reelgrid.sources.tables import read_table
 
@@ -72,10 +73,10 @@ def cascade_delete(
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge the rating log, batch by batch, into a stored table of each user's latest ratings."""
+    """Merge the log's new and changed batches into a stored table of each user's latest ratings."""
     target = Dataset(spark, output_folder(spark, output_dir))
     if not upsert.current_ratings(target).exists():
         upsert.upsert_ratings(target, read_table(spark, data_dir, "ratings"))
-    for batch in rating_batches(read_table(spark, data_dir, "rating_log")):
-        upsert.upsert_ratings(target, batch.ratings, batch.delivery)
+    with changed_batches(read_table(spark, data_dir, "rating_log"), target) as lines:
+        upsert.upsert_ratings(target, records.ratings(lines))
     return upsert.current_ratings(target).read().select("userid", "movieid", "rating", "ts")

@@ -2,6 +2,9 @@
 
 Under ``output_dir``, the layouts are stored in ``range`` and ``round_robin``. The two partition jobs
 replace a layout. All others work on the layouts they find there, and first store any that is absent.
+They take a stored layout's number of ``fragments`` as it is, and refuse to be given another.
+
+With ``path``, the partition and insert jobs take a ``::``-delimited rating file in place of the log.
 """
 
 from __future__ import annotations
@@ -11,16 +14,19 @@ from pyspark.sql import functions as F
 
 from reelgrid.functions.buckets import require_count
 from reelgrid.operators.layouts import Layout, RangeLayout, RoundRobinLayout
+from reelgrid.operators.ratings import on_scale
 from reelgrid.operators.relational import stack
 from reelgrid.runtime import in_parallel, materialize, output_folder
 from reelgrid.sources import records
-from reelgrid.sources.batches import batch_numbers, rating_batches
+from reelgrid.sources.batches import changed_batches
 from reelgrid.sources.dataset import Dataset
+from reelgrid.sources.loaders import RatingFile
 from reelgrid.sources.sinks import overwrite_table
 from reelgrid.sources.tables import LOAD_ORDER, read_table
 from reelgrid.sources.text import append_csv
 
 BULK_BATCH = 0
+FRAGMENTS = 5
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,60 +41,120 @@ def _contents(layout: Layout, *more: str) -> DataFrame:
     return layout.fragments().select("seq", "fragment", "userid", "movieid", "rating", *more)
 
 
-def _both_layouts(spark: SparkSession, data_dir: str, fragments: int, folder: str) -> list[Layout]:
+def _count_for(layout: Layout, fragments: int | None) -> int:
+    """The number of fragments to start ``layout`` with; a stored one must have any number given."""
+    if fragments is None:
+        return FRAGMENTS
     require_count(fragments, "the number of fragments")
+    if layout.is_stored():
+        layout.require_saved_count(fragments)
+    return fragments
+
+
+def _both_layouts(spark: SparkSession, data_dir: str, fragments: int | None, folder: str) -> list[Layout]:
     layouts = [_open(kind, spark, folder) for kind in (RangeLayout, RoundRobinLayout)]
+    counts = {layout: _count_for(layout, fragments) for layout in layouts}
     if absent := [layout for layout in layouts if not layout.is_stored()]:
         ratings = materialize(records.ratings(_log(spark, data_dir)))
-        in_parallel(spark, lambda layout: layout.create(ratings, fragments), absent)
+        in_parallel(spark, lambda layout: layout.create(ratings, counts[layout]), absent)
     return layouts
 
 
-def _insert_deliveries(layout: Layout, log: DataFrame, fragments: int) -> None:
-    """Insert every batch that the layout doesn't hold yet; a new layout starts with the bulk batch."""
-    present = [BULK_BATCH]
-    if layout.is_stored():
-        present += batch_numbers(layout.fragments())
+def _partition(layout: Layout, data_dir: str, path: str | None, fragments: int) -> None:
+    require_count(fragments, "the number of fragments")
+    if path is None:
+        layout.create(records.ratings(_log(layout.dataset.spark, data_dir)), fragments)
     else:
-        bulk = records.ratings(log.where(F.col("batch_no") == BULK_BATCH))
-        layout.create(bulk, fragments, keep_base=True)
-    for batch in rating_batches(log.where(~F.col("batch_no").isin(present))):
-        layout.insert(batch.ratings, batch.delivery)
+        file = RatingFile(layout.dataset.spark, path)
+        layout.create(file.ratings, fragments)
+        file.report_rejects(layout.dataset)
+
+
+def _insert_log(layout: Layout, log: DataFrame, fragments: int) -> None:
+    """Load the bulk batch and insert the others, as far as the base table lacks their lines.
+
+    All pending batches are numbered in one pass, in load order, and published together.
+    """
+    in_bulk = F.col("batch_no") == BULK_BATCH
+    with changed_batches(log, layout.dataset) as lines:
+        if not layout.dataset.has_table("base"):
+            layout.create(records.ratings(lines.where(in_bulk)), fragments)
+            layout.insert(records.ratings(lines.where(~in_bulk)))
+            return
+        first, last = lines.agg(F.min("batch_no"), F.max("batch_no")).first()
+        stored = layout.base().where(F.col("batch_no").between(first, last))
+        new = materialize(records.ratings(lines).join(stored, list(LOAD_ORDER), "left_anti"))
+        if not (bulk := new.where(in_bulk)).isEmpty():
+            layout.load_more(bulk)
+        if not (later := new.where(~in_bulk & on_scale())).isEmpty():
+            layout.insert(later)
+
+
+def _insert(layout: Layout, data_dir: str, path: str | None, fragments: int | None) -> None:
+    spark, count = layout.dataset.spark, _count_for(layout, fragments)
+    if path is None:
+        _insert_log(layout, _log(spark, data_dir), count)
+        return
+    file = RatingFile(spark, path)
+    if not layout.dataset.has_applied(delivery := file.delivery()):
+        layout.create_if_absent(count)
+        layout.insert(file.ratings, delivery)
+        file.report_rejects(layout.dataset)
 
 
 def range_partition(
-    spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fragments: int = FRAGMENTS,
+    path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the rating log in fragments that each hold an equal range of the rating."""
+    """Store the ratings as a base table and in fragments that each hold an equal range of the rating."""
     layout = _open(RangeLayout, spark, output_dir)
-    layout.create(records.ratings(_log(spark, data_dir)), fragments)
+    _partition(layout, data_dir, path, fragments)
     return _contents(layout, "ts")
 
 
 def round_robin_partition(
-    spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fragments: int = FRAGMENTS,
+    path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Deal the rating log, in load order, into stored fragments of equal size."""
+    """Store the ratings as a base table and deal them, in load order, into fragments of equal size."""
     layout = _open(RoundRobinLayout, spark, output_dir)
-    layout.create(records.ratings(_log(spark, data_dir)), fragments)
+    _partition(layout, data_dir, path, fragments)
     return _contents(layout)
 
 
 def range_insert(
-    spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fragments: int | None = None,
+    path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Add each delivery of the log to a base table and its range fragments; reruns add only new ones."""
+    """Add deliveries of ratings to a base table and its range fragments; reruns add only new lines."""
     layout = _open(RangeLayout, spark, output_dir)
-    _insert_deliveries(layout, _log(spark, data_dir), fragments)
+    _insert(layout, data_dir, path, fragments)
     return _contents(layout, "ts")
 
 
 def round_robin_insert(
-    spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fragments: int | None = None,
+    path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Add each delivery of the log to a base table and its round-robin fragments, keeping the cycle."""
+    """Add deliveries of ratings to a base table and its round-robin fragments, keeping the cycle."""
     layout = _open(RoundRobinLayout, spark, output_dir)
-    _insert_deliveries(layout, _log(spark, data_dir), fragments)
+    _insert(layout, data_dir, path, fragments)
     return _contents(layout)
 
 
@@ -99,7 +165,7 @@ def range_repartition(
     require_count(fragments, "the number of fragments")
     layout = _open(RangeLayout, spark, output_dir)
     if not layout.is_stored():
-        layout.create(records.ratings(_log(spark, data_dir)), 5)
+        layout.create(records.ratings(_log(spark, data_dir)), FRAGMENTS)
     layout.repartition(fragments)
     return _contents(layout, "ts")
 
@@ -110,7 +176,7 @@ def partition_range_query(
     *,
     low: float = 1.5,
     high: float = 3.5,
-    fragments: int = 5,
+    fragments: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Find an interval of ratings in both layouts, and append the rows to the CSV output ``matches``."""
@@ -126,7 +192,7 @@ def partition_point_query(
     data_dir: str,
     *,
     rating: float = 0.5,
-    fragments: int = 5,
+    fragments: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Find one rating value in both layouts, and append the rows to the CSV output ``matches``."""
@@ -136,7 +202,7 @@ def partition_point_query(
 
 
 def partition_summary(
-    spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, fragments: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Save beside the layouts a ``summary`` of each fragment's bounds and size."""
     folder = output_folder(spark, output_dir)
@@ -145,7 +211,7 @@ def partition_summary(
 
 
 def reconstruct_partitions(
-    spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, fragments: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the ratings from the fragments of each layout, repeats included."""
     return stack(
@@ -155,13 +221,8 @@ def reconstruct_partitions(
 
 
 def verify_layouts(
-    spark: SparkSession, data_dir: str, *, fragments: int = 5, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, fragments: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the rows that each layout has lost, repeated or misplaced, against a fresh split of the log.
-
-    Inserts leave out ratings off the scale, which a fresh round-robin split keeps. For a layout that grew
-    by inserts, call ``Layout.audit`` with the rows it accepted.
-    """
+    """Count the rows that each layout's fragments have lost, repeated or misplaced, against its base."""
     layouts = _both_layouts(spark, data_dir, fragments, output_folder(spark, output_dir))
-    source = materialize(records.ratings(_log(spark, data_dir)).select(*LOAD_ORDER, "rating"))
-    return stack(in_parallel(spark, lambda layout: layout.audit(source, fragments), layouts))
+    return stack(in_parallel(spark, lambda layout: layout.verify(), layouts))

@@ -7,7 +7,7 @@ result. Afterwards the same streaming job can be left running on that inbox and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,22 +21,22 @@ from reelgrid.streaming import feeds, ratings, trips
 
 DELIVERIES = 2
 
-# The column that tells in which order the rows of a table arrived.
-_ARRIVAL = {"rating_log": "batch_no", "trips": "trip_id"}
+# The columns that tell in which order the rows of a table arrived, and which row is which.
+_ARRIVAL = {"rating_log": ("batch_no", "seq"), "trips": ("trip_id", "trip_id")}
 
 
 def _backfill(
     spark: SparkSession,
     data_dir: str,
     table: str,
-    start: Callable[[DataFrame, Dataset], StreamingQuery | Sequence[StreamingQuery]],
+    start: Callable[[DataFrame, Dataset], StreamingQuery],
     deliveries: int,
     output_dir: str | None,
 ) -> Dataset:
     folder = output_folder(spark, output_dir)
     inbox, target = f"{folder}/inbox", Dataset(spark, f"{folder}/result")
-    for _ in feeds.replay(read_table(spark, data_dir, table), _ARRIVAL[table], inbox, deliveries):
-        feeds.await_all(start(feeds.read_feed(spark, inbox, table), target))
+    for _ in feeds.replay(read_table(spark, data_dir, table), *_ARRIVAL[table], inbox, deliveries):
+        feeds.await_end(start(feeds.read_feed(spark, inbox, table), target))
     return target
 
 

@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
@@ -18,7 +18,6 @@ from reelgrid.bucketing import MAX_BUCKETS, Buckets
 
 # Beyond one task per core, ``width_for`` adds a task for every so many bytes.
 MIN_TASK_BYTES = 1 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -56,19 +55,22 @@ def output_folder(spark: SparkSession, given: str | None) -> str:
     return _new_folder(spark, "output") if given is None else str(given)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A path for intermediate files, inside a new shared folder that this call makes.
-
-    The folder lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
-    """
-    folder = _new_folder(spark, "scratch")
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
+def _drop_with_scope(spark: SparkSession, folder: str) -> None:
+    """Keep a folder just made until the enclosing ``scratch_scope`` ends, or else the application."""
     scope = _scoped_folders.get()
     if scope is None:
+        system, location = files.locate(spark, folder)
         system.deleteOnExit(location)
     else:
         scope.append(folder)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A path for intermediate files, inside a new shared folder that goes with its ``scratch_scope``."""
+    folder = _new_folder(spark, "scratch")
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    _drop_with_scope(spark, folder)
     return f"{folder}/data"
 
 
@@ -88,23 +90,29 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     folder = scratch_folder(spark)
     buckets = Buckets(min(shuffle_width(spark), MAX_BUCKETS), (key,))
     buckets.write(rows, folder)
-    return buckets.read(spark, folder, rows.schema)
+    return buckets.read(spark, [folder], rows.schema)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each action in the block as it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        # If it was set already, perhaps by another thread's block, it isn't this block's to put back.
+        if before != value:
+            spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each action in the block as it ends, not at some later collection."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop the scratch folders made inside the block, so that a long-lived stream leaves none."""
+    """Drop the scratch tables and checkpoints made in the block, so that a long stream leaves none."""
     made: list[str] = []
     token = _scoped_folders.set(made)
     try:
@@ -119,7 +127,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows whose partitions and order must stay exactly as they are."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    fixed = rows.checkpoint()
+    _drop_with_scope(rows.sparkSession, fixed._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return fixed
 
 
 def shuffle_width(spark: SparkSession) -> int:

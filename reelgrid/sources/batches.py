@@ -1,34 +1,35 @@
-"""The rating log, split into the batches in which it was delivered."""
+"""Tells a job which batches of the rating log have lines that it may not have applied yet."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.operators.skew import lookup_join
 from reelgrid.runtime import materialize
-from reelgrid.sources import records
-from reelgrid.sources.dataset import Delivery
+from reelgrid.sources.dataset import Dataset
 
+_APPLIED = "applied_batches"
 
-class RatingBatch(NamedTuple):
-    delivery: Delivery
-    ratings: DataFrame
 
+@contextmanager
+def changed_batches(log: DataFrame, target: Dataset) -> Iterator[DataFrame]:
+    """All lines of the batches that are new to ``target``, or that have changed since it took them.
 
-def batch_numbers(rows: DataFrame) -> list[int]:
-    """The batches that ``rows`` came in, ascending: one number per delivery."""
-    return sorted(number for (number,) in rows.select("batch_no").dropna().distinct().collect())
-
-
-def rating_batches(log: DataFrame) -> list[RatingBatch]:
-    """The well-formed lines of each batch, in ascending ``batch_no``.
-
-    The log is parsed once and filed by batch, so that no batch has to scan the others.
+    Each batch's line count and digest are saved once the block has succeeded. A batch that has grown
+    comes again whole, as does one whose run was stopped, so applying a line twice must be harmless.
     """
-    filed = materialize(records.ratings(log), partition_by=["batch_no"])
-    return [
-        RatingBatch(Delivery(f"batch {number}"), filed.where(F.col("batch_no") == number))
-        for number in batch_numbers(filed)
-    ]
+    digests = log.groupBy("batch_no").agg(
+        F.count("*").alias("lines"), F.bit_xor(F.xxhash64("seq")).alias("digest")
+    )
+    if target.has_table(_APPLIED):
+        changed = materialize(digests.subtract(target.read(_APPLIED)).select("batch_no"))
+        first, last = changed.agg(F.min("batch_no"), F.max("batch_no")).first()
+        yield lookup_join(log.where(F.col("batch_no").between(first, last)), changed, ["batch_no"], "left_semi")
+    else:
+        yield log
+    with target.change() as change:
+        change.replace(_APPLIED, digests)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelgrid import files
+from reelgrid.bucketing import Buckets
+
+# So many folders of one generation are merged into one of the next, as a counter carries a digit.
+MERGED_FOLDERS = 8
 
 
 class Delivery(NamedTuple):
@@ -43,6 +47,8 @@ class Manifest:
     folders: dict[str, list[str]] = field(default_factory=dict)
     settings: dict[str, Any] = field(default_factory=dict)
     deliveries: dict[str, int] = field(default_factory=dict)
+    appends: dict[str, int] = field(default_factory=dict)
+    buckets: dict[str, dict] = field(default_factory=dict)
 
 
 def _file_name(version: int) -> str:
@@ -83,8 +89,14 @@ class Dataset:
         manifest = manifest or self.manifest()
         if table not in manifest.schemas:
             raise FileNotFoundError(f"no table {table!r} is stored in {self.path}")
+        return self.read_folders(table, manifest, manifest.folders[table])
+
+    def read_folders(self, table: str, manifest: Manifest, names: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
         schema = StructType.fromJson(manifest.schemas[table])
-        folders = [f"{self.path}/{folder}" for folder in manifest.folders[table]]
+        folders = [f"{self.path}/{name}" for name in names]
+        if table in manifest.buckets:
+            return Buckets(**manifest.buckets[table]).read(self.spark, folders, schema)
         reader = self.spark.read.schema(schema)
         if folders:
             reader = reader.option("basePath", folders[0].rpartition("/segment=")[0])
@@ -126,6 +138,7 @@ class Change:
     def __init__(self, dataset: Dataset, draft: Manifest):
         self._dataset = dataset
         self._draft = draft
+        self.number = draft.version
         self.settings = draft.settings
 
     def read(self, table: str) -> DataFrame:
@@ -133,19 +146,41 @@ class Change:
         return self._dataset.read(table, self._draft)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._declare(table, rows, [self._write(table, rows, partition_by)])
+        self._start(table, rows, [self._write(table, rows, partition_by)])
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows, in the table's columns and types, without touching the stored ones."""
-        if table in self._draft.schemas:
-            schema = StructType.fromJson(self._draft.schemas[table])
-            rows = rows.select([F.col(column.name).cast(column.dataType) for column in schema])
-        stored = self._draft.folders.get(table, [])
-        self._declare(table, rows, [*stored, self._write(table, rows, partition_by)])
+        """Add rows, in the table's columns and types; the stored rows stay as they are."""
+        kept, rows = self._with_due_folders(table, rows)
+        self._declare(table, rows, [*kept, self._write(table, rows, partition_by)])
 
-    def clear(self, table: str, like: DataFrame) -> None:
-        """Leave ``table`` without rows, with the columns of ``like``."""
-        self._declare(table, like, [])
+    def append_bucketed(
+        self, table: str, rows: DataFrame, buckets: Buckets, pool: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """``append`` for a table that keeps the ``buckets`` it began with. ``pool`` merges a key's rows."""
+        buckets = Buckets(**self._draft.buckets.setdefault(table, asdict(buckets)))
+        kept, rows = self._with_due_folders(table, rows)
+        folder = self._new_folder(table)
+        pooled = pool(rows.repartition(buckets.count, *buckets.key)).to(rows.schema.toNullable())
+        buckets.write(pooled, f"{self._dataset.path}/{folder}")
+        self._declare(table, rows, [*kept, folder])
+
+    def _with_due_folders(self, table: str, rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """The folders that stay, and ``rows`` together with those of the folders due for merging.
+
+        After n appends a table has a number of folders, and a row has been rewritten a number of
+        times, that both grow with the logarithm of n.
+        """
+        count = self._draft.appends[table] = self._draft.appends.get(table, 0) + 1
+        if table not in self._draft.schemas:
+            return [], rows
+        schema = StructType.fromJson(self._draft.schemas[table])
+        rows = rows.select([F.col(column.name).cast(column.dataType) for column in schema])
+        folders, due = self._draft.folders[table], 0
+        while count % MERGED_FOLDERS == 0:
+            count, due = count // MERGED_FOLDERS, due + MERGED_FOLDERS - 1
+        if not due:
+            return folders, rows
+        return folders[:-due], self._dataset.read_folders(table, self._draft, folders[-due:]).union(rows)
 
     def load(
         self, table: str, rows: DataFrame, columns: Sequence[str], evidence: Sequence[str]
@@ -163,13 +198,21 @@ class Change:
             (table, columns, "accepted=true"),
             (f"{table}_rejects", [*evidence, "reason"], "accepted=false"),
         ):
-            self._declare(name, rows.select(*kept), [f"{segment}/{part}"] if part in written else [])
+            self._start(name, rows.select(*kept), [f"{segment}/{part}"] if part in written else [])
+
+    def _new_folder(self, table: str) -> str:
+        return f"tables/{table}/segment=v{self._draft.version}-{uuid.uuid4().hex}"
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        segment = f"tables/{table}/segment=v{self._draft.version}-{uuid.uuid4().hex}"
+        segment = self._new_folder(table)
         rows.write.partitionBy(*partition_by).parquet(f"{self._dataset.path}/{segment}")
         return segment
 
+    def _start(self, table: str, rows: DataFrame, folders: list[str]) -> None:
+        self._draft.appends.pop(table, None)
+        self._draft.buckets.pop(table, None)
+        self._declare(table, rows, folders)
+
     def _declare(self, table: str, rows: DataFrame, folders: list[str]) -> None:
         self._draft.schemas[table] = rows.schema.jsonValue()
         self._draft.folders[table] = folders

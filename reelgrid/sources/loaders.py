@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrid.functions.geometry import CORNERS
+from reelgrid.runtime import materialize
 from reelgrid.sources import records
-from reelgrid.sources.dataset import Dataset
+from reelgrid.sources.dataset import Dataset, Delivery
 from reelgrid.sources.text import read_lines, read_trip_records
 
 
@@ -52,6 +53,29 @@ def load_ratings(
     return _store(target, table, _with_reason(records.parse_ratings(lines)), columns, strict)
 
 
+class RatingFile:
+    """A rating file, or a folder of them, parsed once into rows like those of the log.
+
+    ``seq`` is the line number, and ``batch_no`` is null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        lines = read_lines(spark, path, number_as="seq").withColumn("batch_no", F.lit(None).cast("int"))
+        self._path, self._parsed = path, materialize(records.parse_ratings(lines))
+        self.ratings = self._parsed.where("valid").drop("valid", "line")
+
+    def delivery(self) -> Delivery:
+        """Names this path with this content, so that only the very same file counts as a repeat."""
+        digest = self._parsed.agg(F.bit_xor(F.xxhash64("seq", "line"))).first()[0]
+        return Delivery(f"{self._path} {digest}")
+
+    def report_rejects(self, target: Dataset) -> None:
+        """Append the malformed lines to the table ``rejects``."""
+        malformed = self._parsed.where("NOT valid").select(F.lit(self._path).alias("path"), "seq", "line")
+        with target.change() as change:
+            change.append("rejects", malformed)
+
+
 def load_points(
     path: str, target: Dataset, table: str = "points", *, strict: bool = False
 ) -> DataFrame:

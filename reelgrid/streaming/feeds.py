@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelgrid import files
 from reelgrid.functions.buckets import bucket_of, equal_width_bounds, require_count
-from reelgrid.runtime import scratch_scope
+from reelgrid.runtime import materialize, scratch_scope
 from reelgrid.sources.dataset import Dataset, Delivery
 from reelgrid.sources.tables import SCHEMAS
 
@@ -27,6 +27,8 @@ def read_feed(spark: SparkSession, inbox: str, table: str, **options) -> DataFra
     """The Parquet files that arrive anywhere under ``inbox``, with the schema of a raw table.
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a micro-batch.
+    Spark remembers the name of every file younger than ``maxFileAge``. Lower that for a busy feed whose
+    files never arrive with old dates.
     """
     # By default, Spark ignores a file that is dated a week before the newest it has seen.
     options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **options}
@@ -65,31 +67,37 @@ def consume(
     )
 
 
-def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries to end; if one fails, stop the others."""
-    queries = started if isinstance(started, Sequence) else [started]
+def await_end(query: StreamingQuery) -> None:
+    """Wait for a query to end, and stop it if the wait is broken off."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
-def replay(history: DataFrame, arrival: str, inbox: str, deliveries: int) -> Iterator[str]:
+def replay(history: DataFrame, arrival: str, row_id: str, inbox: str, deliveries: int) -> Iterator[str]:
     """Put an archived table into a stream's inbox piece by piece, yielding each piece's folder.
 
     The pieces are at most ``deliveries`` consecutive ranges of the column ``arrival``. Let the stream
-    catch up after each, so that it sees them in order. A piece that is there already is left alone,
-    which lets a stopped replay be run again.
+    catch up after each, so that it sees them in order. A replay that was stopped, or whose history has
+    grown, can be run again: it yields its last piece once more, and then delivers the rows whose
+    ``row_id`` is in no piece yet.
     """
     require_count(deliveries, "the number of deliveries")
+    spark = history.sparkSession
+    earlier = [f"{inbox}/{name}" for name in files.list_names(spark, inbox) if name.startswith("history-")]
+    if earlier:
+        yield earlier[-1]
+        delivered = spark.read.schema(history.schema).parquet(*earlier)
+        history = materialize(history.join(delivered, row_id, "left_anti"))
     first, last = history.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None and earlier:
+        return
     bounds = [] if first is None else equal_width_bounds(first, last, deliveries)
     cuts = sorted({math.floor(bound) for bound in bounds[1:-1]})
     for number in range(len(cuts) + 1):
         piece = history.where(bucket_of(F.col(arrival), cuts) == number)
-        yield deliver(piece, inbox, f"history-{number:05d}")
+        yield deliver(piece, inbox, f"history-{len(earlier) + number:05d}")
 
 
 def deliver(rows: DataFrame, inbox: str, name: str) -> str:

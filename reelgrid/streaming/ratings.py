@@ -42,7 +42,7 @@ def start_movie_averages(
     """Keep each user's current ratings, and per movie their number, sum and mean.
 
     A batch takes the ratings it replaces out of the totals and puts the new ones in, so the stored
-    ratings are never aggregated again. Sums are decimals, which don't drift however often they change.
+    ratings are read once per batch and never shuffled. Sums are decimals, which don't drift.
     """
     ratings, totals = current_ratings(target), _movie_averages(target)
 

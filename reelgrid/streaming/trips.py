@@ -10,33 +10,35 @@ from reelgrid.operators.grid import AXES, CITY_MONTH, Cube, cell_counts, getis_o
 from reelgrid.operators.hotspots import SIGNIFICANT, hottest_cells
 from reelgrid.operators.upsert import KeyedTable, add_up
 from reelgrid.operators.zones import hourly_counts
-from reelgrid.runtime import materialize
+from reelgrid.runtime import materialize, session_setting
 from reelgrid.sources import records
 from reelgrid.sources.dataset import Dataset, Delivery
 from reelgrid.sources.tables import TRIP_FIELDS
 from reelgrid.streaming.feeds import CATCH_UP, Trigger, consume
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def start_ingest(
-    trips: DataFrame, target: Dataset, trigger: Trigger = CATCH_UP
-) -> list[StreamingQuery]:
-    """Append each trip once to the table ``pickups``, and malformed records to ``<target>/rejects``.
+
+def start_ingest(trips: DataFrame, target: Dataset, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+    """Append each trip once to the table ``pickups``, and malformed records to ``rejects``.
 
     Records equal in all nine fields are one trip. A copy may come at any time, so the state holds a
-    digest of every trip; use the RocksDB state store for a large feed. The state is kept by an
+    digest of every trip; it lives in RocksDB, on disk and off the heap. The state is kept by an
     aggregation and not by ``dropDuplicates``, so a flood of copies collapses before the shuffle.
+    Malformed records pass through it one by one, which spares a second read of the feed.
     """
     parsed = records.parse_pickup_time(records.parse_trip_point(trips)).withColumnsRenamed(
         {"pickup_time": "time", "pickup_time_text": "pickup_time"}
     )
     reason = F.when(~F.col("valid"), "bad_point").when(F.isnull("time"), "bad_time")
     digest = F.unhex(F.sha2(F.to_json(F.array(*TRIP_FIELDS)), 256))
+    reject = F.when(reason.isNotNull(), F.struct(*trips.columns, reason.alias("reason")))
 
     # In a stream, the current time is the micro-batch's, and a repeated batch gets the same one.
     sightings = (
-        parsed.where(reason.isNull())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(digest.alias("digest"))
+        parsed.withColumn("batch_time", F.current_timestamp())
+        .groupBy(digest.alias("digest"), reject.alias("reject"))
         .agg(
             F.min("time").alias("pickup_time"),
             F.min("x").alias("x"),
@@ -46,16 +48,13 @@ def start_ingest(
     )
 
     def append_new(batch: DataFrame, delivery: Delivery) -> None:
+        new = materialize(batch.where("is_new").select("pickup_time", "x", "y", "reject"))
         with target.change(delivery) as change:
-            change.append("pickups", batch.where("is_new").select("pickup_time", "x", "y"))
-
-    rejects = parsed.where(reason.isNotNull()).select(*trips.columns, reason.alias("reason"))
-    return [
-        consume(sightings, target, append_new, trigger, "update"),
-        rejects.writeStream.trigger(**trigger).start(
-            f"{target.path}/rejects", "parquet", checkpointLocation=f"{target.path}/rejects_stream"
-        ),
-    ]
+            change.append("pickups", new.where(F.isnull("reject")).drop("reject"))
+            change.append("rejects", new.where(F.isnotnull("reject")).select("reject.*"))
+
+    with session_setting(target.spark, _STATE_STORE, _ROCKSDB):
+        return consume(sightings, target, append_new, trigger, "update")
 
 
 def zone_hours(target: Dataset) -> KeyedTable:

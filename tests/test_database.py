@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from reelgrid.plans.database import jobs
 from reelgrid.plans.reports.jobs import movie_report_tables, save_result
 from reelgrid.plans.statements import statement
 from reelgrid.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, sql_rows, stopping_before_publishing
+from tests.made_up_tables import write_tables
+from tests.support import assert_matches_sql, assert_rows, executed_plan, sql_rows, stopping_before_publishing
 
 
 def _stored(dataset, rules=MOVIE_RULES):
@@ -80,9 +83,9 @@ def test_saved_reports_can_be_read_by_name(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.table("movie_stats"), statement("movie_stats"), odd_dir)
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["rewriting", "side_table"])
-def test_upserts_keep_the_latest_rating_after_every_batch(spark, dataset, monkeypatch, rewrite_share):
-    monkeypatch.setattr(upsert, "REWRITE_SHARE", rewrite_share)
+@pytest.mark.parametrize("merged_folders", [2, 8], ids=["merging", "side_by_side"])
+def test_upserts_keep_the_latest_rating_after_every_batch(spark, dataset, monkeypatch, merged_folders):
+    monkeypatch.setattr("reelgrid.sources.dataset.MERGED_FOLDERS", merged_folders)
 
     def merge(*lines) -> list:
         schema = "userid long, movieid long, rating double, ts long, seq long"
@@ -97,3 +100,27 @@ def test_upserts_keep_the_latest_rating_after_every_batch(spark, dataset, monkey
         merge((1, 1, 0.0, 99, 99))
     assert_rows(merge((1, 1, 5.0, 4, 11), (1, 3, 2.0, 1, 12)), [(1, 1.0), (2, 0.5), (3, 2.0)])
     assert_rows(merge(*week), [(1, 1.0), (2, 0.5), (3, 2.0)])
+
+
+def test_the_upsert_takes_lines_that_join_a_merged_batch(spark, tmp_path):
+    lines = [(1, 8, "1::1::2::5"), (2, 8, "1::2::3::5"), (3, 8, "1::1::4::6")]
+    for size, expected in ((1, [(1, 2.0)]), (3, [(1, 4.0), (2, 3.0)]), (3, [(1, 4.0), (2, 3.0)])):
+        data_dir = write_tables(tmp_path, {"rating_log": lines[:size]})
+        stored = jobs.ratings_upsert(spark, data_dir, output_dir=tmp_path / "out")
+        assert_rows(stored.select("movieid", "rating"), expected)
+
+
+def test_stored_ratings_are_not_read_by_a_merge_and_never_shuffled(spark, dataset, as_if_large):
+    def batch(rating: int):
+        return spark.range(50).selectExpr("id AS userid", "1L AS movieid", f"{rating}L AS ts", "ts AS rating")
+
+    with patch.object(dataset, "read_folders", side_effect=AssertionError("the table was read")):
+        for rating in (1, 3, 2):
+            upsert.upsert_ratings(dataset, batch(rating))
+    table = upsert.current_ratings(dataset)
+    assert "Exchange" not in executed_plan(table.read())
+    found = table.read(spark.range(5).selectExpr("id * 2 AS userid", "id % 2 AS movieid"))
+    plan = executed_plan(found).partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "FileScan" not in plan.partition("Exchange")[2]
+    assert plan.count("FileScan") == 1
+    assert_rows(found.select("userid", "rating"), [(2, 3.0), (6, 3.0)])

@@ -68,12 +68,22 @@ def test_a_scope_drops_only_its_own_scratch_tables(spark):
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
+    settings = {"spark.sql.warehouse.dir": "file:/on/one/machine"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        runtime.shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
 
 
 def test_the_broadcast_check_follows_the_sessions_limit(spark):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert runtime.fits_broadcast(spark.range(100))
         assert not runtime.fits_broadcast(spark.range(1000))
+
+
+def test_appended_folders_are_merged_like_the_digits_of_a_counter(spark, dataset, monkeypatch):
+    monkeypatch.setattr("reelgrid.sources.dataset.MERGED_FOLDERS", 2)
+    for number in range(1, 9):
+        with dataset.change() as change:
+            change.append("a", spark.sql(f"SELECT {number} AS id, {number % 2} AS part"), ["part"])
+        assert len(dataset.manifest().folders["a"]) == number.bit_count()
+    assert_rows(dataset.read("a"), [(number, number % 2) for number in range(1, 9)])

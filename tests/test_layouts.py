@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelgrid.operators import layouts
 from reelgrid.operators.layouts import LayoutError, RangeLayout, RoundRobinLayout
 from reelgrid.plans.fragments import jobs
-from reelgrid.sources.dataset import Delivery
-from tests.support import assert_rows, stopping_before_publishing, written_lines
+from reelgrid.plans.statements import statement
+from reelgrid.sources.dataset import Dataset, Delivery
+from tests.made_up_tables import odd_tables, write_tables
+from tests.support import assert_matches_sql, assert_rows, stopping_before_publishing, written_lines
 
 # Twenty ratings that touch every half step and every fragment bound.
 RATINGS = [5, 4.5, 4, 3.5, 3, 2.5, 2, 1.5, 1, 0.5, 0, 3.5, 5, 4, 5, 2.5, 5, 3.5, 5, 1.5]
@@ -30,7 +34,7 @@ def _lines(spark, ratings, first_seq: int = 0):
 
 def _stored(kind, dataset, ratings=RATINGS, fragments: int = 5):
     layout = kind(dataset)
-    layout.create(_lines(dataset.spark, ratings), fragments, keep_base=True)
+    layout.create(_lines(dataset.spark, ratings), fragments)
     return layout
 
 
@@ -180,3 +184,54 @@ def test_lookup_jobs_append_to_one_result(spark, odd_dir, tmp_path):
 def test_the_insert_job_skips_batches_that_are_stored_already(spark, odd_dir, tmp_path, earlier_job):
     stored = set(earlier_job(spark, odd_dir, output_dir=tmp_path).inputFiles())
     assert set(jobs.round_robin_insert(spark, odd_dir, output_dir=tmp_path).inputFiles()) == stored
+
+
+def _faults(report) -> list[int]:
+    return [sum(counts) for counts in zip(*(row[-3:] for row in report.collect()))]
+
+
+@pytest.mark.parametrize("job", [jobs.range_insert, jobs.round_robin_insert])
+@pytest.mark.parametrize("cut_short", ["bulk", "last"])
+def test_lines_that_join_a_stored_batch_are_added(spark, odd_dir, tmp_path, job, cut_short):
+    log = sorted(odd_tables()["rating_log"], key=lambda line: (line[1] != 0, line[1], line[0]))
+    batch = [line for line in log if line[1] == (0 if cut_short == "bulk" else log[-1][1])]
+    partial = write_tables(tmp_path, {"rating_log": log[: log.index(batch[len(batch) // 2])]})
+    before = job(spark, partial, output_dir=tmp_path / "store").count()
+    result = job(spark, odd_dir, output_dir=tmp_path / "store")
+    assert result.count() > before
+    assert_matches_sql(result, statement(job.__name__), odd_dir)
+    if job is jobs.round_robin_insert:
+        assert _faults(jobs.verify_layouts(spark, odd_dir, output_dir=tmp_path / "store")) == [0, 0, 0]
+
+
+def test_files_go_through_partition_insert_and_audit_in_one_folder(spark, tmp_path):
+    bulk, week, store = tmp_path / "bulk.txt", tmp_path / "week.txt", tmp_path / "store"
+    bulk.write_text("".join(f"1::{i}::{rating}::99\n" for i, rating in enumerate([*RATINGS, 7])))
+    week.write_text("100::1::9::5\n100::2::3::5\nheader\n100::3::0::5\n")
+    steps = {
+        RangeLayout: (jobs.range_partition, jobs.range_insert, [(2, 2), (3, 0)]),
+        RoundRobinLayout: (jobs.round_robin_partition, jobs.round_robin_insert, [(2, 1), (3, 2)]),
+    }
+    for kind, (partition, insert, places) in steps.items():
+        partition(spark, "unused", path=str(bulk), output_dir=store)
+        for _ in range(2):
+            result = insert(spark, "unused", path=str(week), output_dir=store)
+        layout = kind(Dataset(spark, f"{store}/{kind.kind}"))
+        assert_rows(result.where("userid = 100").select("movieid", "fragment"), places)
+        assert_rows(layout.base().where("userid = 100").select("movieid", "ts"), [(2, None), (3, None)])
+        assert_rows(layout.dataset.read("rejects"), [(str(week), 3, "header")])
+    assert _faults(jobs.verify_layouts(spark, "unused", output_dir=store)) == [0, 0, 0]
+
+    stored = layout.fragments()
+    with layout.dataset.change() as change:
+        damaged = stored.where("userid = 1").union(stored.where("rating = 7"))
+        change.replace("fragments", damaged, partition_by=["fragment"])
+    assert _faults(jobs.verify_layouts(spark, "unused", output_dir=store)) == [2, 1, 0]
+    with pytest.raises(LayoutError, match="metadata says 5"):
+        jobs.partition_summary(spark, "unused", fragments=3, output_dir=store)
+
+
+def test_one_numbering_pass_serves_all_deliveries(spark, odd_dir, tmp_path):
+    with patch.object(layouts, "SortedRows", wraps=layouts.SortedRows) as numbering:
+        jobs.round_robin_insert(spark, odd_dir, output_dir=tmp_path)
+    assert numbering.call_count == len(["bulk", "deliveries"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from reelgrid.operators.layouts import RangeLayout, RoundRobinLayout
 from reelgrid.plans.statements import statement
 from reelgrid.plans.streams.jobs import stream_hot_cell_alerts, stream_range_insert
+from reelgrid.runtime import shared_folder
 from reelgrid.sources import records
 from reelgrid.sources.dataset import Dataset
 from reelgrid.sources.tables import SCHEMAS, read_table
 from reelgrid.streaming import feeds, ratings, trips
+from tests.made_up_tables import write_tables
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -29,7 +32,7 @@ def _feed_with_stops(dataset: Dataset, table: str, pieces: list, start) -> None:
     inbox = f"{dataset.path}-inbox"
 
     def run() -> None:
-        feeds.await_all(start(feeds.read_feed(dataset.spark, inbox, table), dataset))
+        feeds.await_end(start(feeds.read_feed(dataset.spark, inbox, table), dataset))
 
     for number, stop in enumerate([None, stopping_before_publishing, stopping_after_publishing]):
         feeds.deliver(pieces[number], inbox, f"piece-{number}")
@@ -67,14 +70,15 @@ def test_movie_averages_follow_changed_and_late_ratings(dataset, log, odd_dir):
     assert_matches_sql(ratings.read_movie_averages(dataset), statement("stream_movie_averages"), odd_dir)
 
 
-def test_ingest_recognises_copies_across_restarts(spark, dataset, trip_pieces, odd_dir):
+def test_ingest_recognises_copies_across_restarts(dataset, trip_pieces, odd_dir):
     _feed_with_stops(dataset, "trips", trip_pieces, trips.start_ingest)
     assert_matches_sql(dataset.read("pickups"), statement("stream_trip_ingest"), odd_dir)
     malformed = """-- uses: valid_pickups
         SELECT trip_id, if(x IS NULL, 'bad_point', 'bad_time')
         FROM trips LEFT JOIN valid_pickups p USING (trip_id) WHERE p.pickup_time IS NULL"""
-    rejects = spark.read.parquet(f"{dataset.path}/rejects").select("trip_id", "reason")
+    rejects = dataset.read("rejects").select("trip_id", "reason")
     assert_rows(rejects, sql_rows(malformed, odd_dir))
+    assert "RocksDB" in Path(dataset.path, "stream/offsets/0").read_text()
 
 
 def test_hourly_counts_take_late_records_once(spark, dataset, trip_pieces, odd_dir):
@@ -146,5 +150,30 @@ def test_a_file_with_an_old_date_is_still_read(spark, dataset, tmp_path):
         feeds.deliver(line, str(inbox), name)
         for file in inbox.glob("old/*"):
             os.utime(file, (10**9, 10**9))
-        feeds.await_all(ratings.start_inserts(feeds.read_feed(spark, str(inbox), "rating_log"), layout))
+        feeds.await_end(ratings.start_inserts(feeds.read_feed(spark, str(inbox), "rating_log"), layout))
     assert layout.fragments().count() == 2
+
+
+def test_a_backfill_delivers_what_history_has_gained(spark, tmp_path):
+    lines = [(5, 3, "1::1::1::1"), (9, 3, "1::2::2::1"), (2, 1, "1::3::3::1"), (7, 8, "1::4::4::1")]
+    for size in (1, 2, 4):
+        data_dir = write_tables(tmp_path, {"rating_log": lines[:size]})
+        stored = stream_range_insert(spark, data_dir, output_dir=tmp_path / "out")
+        assert_rows(stored.select("seq"), [line[:1] for line in lines[:size]])
+
+
+def test_twenty_deliveries_leave_no_scratch_data_and_few_folders(spark, dataset, tmp_path):
+    def scratch_files() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/*"))
+
+    inbox, layout = tmp_path / "inbox", RoundRobinLayout(dataset)
+    for seq in range(20):
+        (inbox / str(seq)).mkdir(parents=True)
+        write_tables(inbox / str(seq), {"rating_log": [(seq, seq, "1::2::3::4")]})
+    before = scratch_files()
+    feed = feeds.read_feed(spark, str(inbox), "rating_log", maxFilesPerTrigger=1, pathGlobFilter="rating_log*")
+    feeds.await_end(ratings.start_inserts(feed, layout))
+    assert scratch_files() <= before
+    assert dataset.manifest().deliveries == {"stream": 19}
+    assert [len(folders) for folders in dataset.manifest().folders.values()] == [6, 6]
+    assert_rows(layout.verify().drop("layout"), [(fragment, 4, 4, 0, 0, 0) for fragment in range(5)])
