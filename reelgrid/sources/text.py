@@ -8,13 +8,14 @@ from pyspark.sql import types as T
 
 from reelgrid import files
 from reelgrid.operators.ordering import SortedRows
-from reelgrid.sources.tables import TRIP_RECORD
+from reelgrid.sources.tables import TRIP_FIELDS
 
 # The escapes of a tab-delimited dump, as in PostgreSQL's text format. A backslash is doubled.
 NULL_MARK = r"\N"
 ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
+_QUOTED = '"(?:[^"]++|"")*+"'
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -38,9 +39,27 @@ def read_lines(spark: SparkSession, path: str, number_as: str | None = None) ->
     return in_order.numbered(number_as).select(number_as, "line")
 
 
+def _trip_fields(line: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+
+    by_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_QUOTED}|[^;]*+);"))
+    quotes_hold = line.contains('"') & (F.size(by_quotes) >= len(TRIP_FIELDS))
+    return F.when(quotes_hold, F.transform(by_quotes, unquoted)).otherwise(F.split(line, ";"))
+
+
 def read_trip_records(spark: SparkSession, path: str) -> DataFrame:
-    """``;``-delimited taxi records by field position; fields a short record lacks are null."""
-    return spark.read.csv(path, schema=TRIP_RECORD, sep=";", escape='"', mode="PERMISSIVE")
+    """``;``-delimited taxi records by field position; empty fields and those a record lacks are null.
+
+    A field in double quotes may hold ``;`` if that leaves the record all its fields. Any other quote is
+    an ordinary character, so a stray one never swallows the fields after it. Blank lines are skipped.
+    """
+    lines = read_lines(spark, path).where(F.trim("line") != "")
+    split = lines.select(F.explode(F.array(_trip_fields(F.col("line")))).alias("fields"))
+    return split.select(
+        [F.nullif(F.get("fields", i), F.lit("")).alias(name) for i, name in enumerate(TRIP_FIELDS)]
+    )
 
 
 def append_csv(rows: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ The four queries write their name and their result count; the two analyses write
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +33,14 @@ from reelgrid.sources.text import overwrite_report, read_lines, read_trip_record
 def write_hot_zones(
     spark: SparkSession, output: str, trips_path: str, zones_path: str, *, strict: bool = False
 ) -> DataFrame:
-    """Write one CSV file of quoted zone text and pickup count, and return the report."""
+    """Write one CSV file of quoted zone text and pickup count, and return the report.
+
+    In the file, a backslash precedes every double quote and backslash of the text.
+    """
     pickups = records.trip_points(read_trip_records(spark, trips_path), strict=strict)
     report = zones.hot_zones(records.boxes(read_lines(spark, zones_path), strict), pickups)
-    overwrite_report(report, F.format_string('"%s",%d', "rectangle", "noofpoints"), output)
+    escaped = F.regexp_replace("rectangle", r'["\\]', r"\\$0")
+    overwrite_report(report, F.format_string('"%s",%d', escaped, "noofpoints"), output)
     return report
 
 
@@ -105,14 +109,18 @@ class Task(NamedTuple):
     output: str
 
 
+def split_at_tasks(words: Sequence[str], names: Collection[str]) -> list[tuple[str, list[str]]]:
+    """Each of the ``names`` among ``words``, in any case, with the words up to the next one."""
+    starts = [i for i, word in enumerate(words) if word.lower() in names]
+    if words and 0 not in starts:
+        raise ValueError(f"unknown task {words[0]!r}; the tasks are {', '.join(names)}")
+    return [(words[i], list(words[i + 1 : stop])) for i, stop in zip(starts, [*starts[1:], len(words)])]
+
+
 def parse_tasks(output: str, words: Sequence[str]) -> list[Task]:
     """Split task names and parameters into tasks; raises ``ValueError`` if any of them is wrong."""
-    starts = [i for i, word in enumerate(words) if word.lower() in _KINDS]
-    if words and 0 not in starts:
-        raise ValueError(f"unknown task {words[0]!r}; the tasks are {', '.join(_KINDS)}")
     tasks = []
-    for number, (start, stop) in enumerate(zip(starts, [*starts[1:], len(words)])):
-        name, *given = words[start:stop]
+    for number, (name, given) in enumerate(split_at_tasks(words, _KINDS)):
         parsers = _KINDS[name.lower()].parsers
         if len(given) != len(parsers):
             raise ValueError(

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from reelgrid import tasks
+from reelgrid import fragment_tasks, tasks
 from reelgrid.__main__ import main
-from tests.support import sql_rows, written_lines
+from tests.support import assert_rows, sql_rows, written_lines
 
 
 @pytest.fixture
@@ -15,7 +15,7 @@ def inputs(tmp_path):
     contents = {
         "points": "0,0\n3,4\tlabel\n3,4\nnowhere\n",
         "zones": "-74.1,40.6,-73.9,40.8\r\n" * 2 + "-73.9,40.6,-74.0,40.8\r\n3,4,0,0\r\n1,2\r\n",
-        "trips": "V;2011-01-05 15:00:00;;;;(-73.995,40.755)\n" * 3
+        "trips": '"V;2011-01-05 15:00:00;;;;(-73.995,40.755)\n' * 3
         + "V;2011-01-20 12:30:00;;;;(-74.055,40.655)\nV;never;;;;(9,9)\n",
     }
     for name, content in contents.items():
@@ -84,3 +84,40 @@ def test_a_cube_is_changed_with_json(spark, odd_dir, capsys):
 def test_a_wrong_parameter_is_refused(odd_dir, setting):
     with pytest.raises(SystemExit):
         main(["load_points", odd_dir, setting])
+
+
+def test_quotes_and_backslashes_in_a_zone_text_are_escaped(spark, inputs, tmp_path):
+    (tmp_path / "zone").write_text(' -75,40,-73,41,"a\\b" ')
+    tasks.write_hot_zones(spark, str(tmp_path / "out"), inputs[2], str(tmp_path / "zone"))
+    assert written_lines(tmp_path / "out") == [r'" -75,40,-73,41,\"a\\b\" ",4']
+
+
+def test_fragment_tasks_carry_on_from_what_is_stored(dataset, tmp_path):
+    def run(*words) -> list:
+        fragment_tasks.main([dataset.path, *map(str, words)])
+        return dataset.read("fragments").select("movieid", "fragment").collect()
+
+    bulk, week = tmp_path / "bulk", tmp_path / "week"
+    bulk.write_text("1::1::5::9\n1::2::7::9\n")
+    week.write_text("1::3::6::9\n1::4::0::9\n")
+    fragment_tasks.main([dataset.path, "LOAD", str(bulk)])
+    in_ranges = run("partition", "range", 5, "insert", 1, 5, 3, "insert", week, "insert", 1, 5, 3, "audit")
+    assert_rows(in_ranges, [(1, 4), (5, 2), (4, 0), (5, 2)])
+    dealt = run("partition", "round_robin", 3, "insert", 1, 6, 3, "audit")
+    assert_rows(dealt, [(1, 0), (2, 1), (5, 2), (4, 0), (5, 1), (6, 2)])
+    assert dataset.read("base").count() == 6
+
+    with dataset.change() as change:
+        change.replace("fragments", dataset.read("fragments").where("movieid < 6"), ["fragment"])
+    with pytest.raises(SystemExit, match="don't agree"):
+        run("audit")
+    assert_rows(run("partition", "round_robin", 2, week), [(3, 0), (4, 1)])
+
+
+@pytest.mark.parametrize(
+    "words", ["drop", "load", "load a partition hash 5", "load a partition range 0", "insert 1 2", "audit now"]
+)
+def test_a_wrong_list_of_fragment_tasks_is_refused_before_anything_runs(dataset, tmp_path, words):
+    with pytest.raises(ValueError):
+        fragment_tasks.run_tasks(dataset, words.split())
+    assert not list(tmp_path.iterdir())

@@ -57,6 +57,14 @@ def test_trips_are_read_by_field_position(dataset, file_of):
     assert_rows(dataset.read("pickups_rejects"), [(lines[1], "bad_time"), (lines[2] + ";" * 7, "bad_point")])
 
 
+def test_quotes_in_other_fields_lose_no_trip(dataset, file_of):
+    quoted = [('"CMT', "cash"), ('"CMT', 'cash"'), ('C"MT', '"cash'), ('"', '"'), ('"a;b ""c"""', '"d;"')]
+    lines = [f"{vendor};2011-01-02 15:00:00;;1;2;(1,2);(0,0);{payment};5" for vendor, payment in quoted]
+    lines.append('V;"2011-01-02 15:00:00";;1;2;"(1,2)";(0,0);cash;5')
+    stored = loaders.load_trips(file_of("\n".join(lines)), dataset, strict=True)
+    assert_rows(stored, [(datetime(2011, 1, 2, 15), 1.0, 2.0)] * len(lines))
+
+
 def test_line_numbers_follow_the_files_however_they_are_split(spark, dataset, file_of, tmp_path):
     file_of("".join(f"1::{i}::3::0\n" for i in range(1, 101)), "log/a.txt")
     file_of("".join(f"1::{i}::3::0\n" for i in range(101, 1001)), "log/b.txt")
