@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 from decimal import Decimal
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelgrid.functions.buckets import bucket_of, equal_width_bounds, require_count
+from reelgrid.functions.names import free_name
 from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.skew import lookup_join, pair_join, quoted
 from reelgrid.runtime import estimated_bytes
@@ -29,12 +31,31 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Da
     return spark.range(0, 1, 1, 1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
 
 
-def sort_table(rows: DataFrame, column: str, position: str = "position") -> DataFrame:
-    """All rows in ascending order of ``column``, nulls last, each with its place from 1."""
+def _numbered_names(prefix: str, rows: DataFrame) -> list[str]:
+    """Working names for the columns of ``rows``, so that no name of theirs can clash with an operator's."""
+    return [f"{prefix}_{number}" for number in range(len(rows.columns))]
+
+
+def _spelling(rows: DataFrame, column: str) -> str:
+    """The name of a column as the table spells it."""
+    found = [name for name in rows.columns if name.lower() == column.lower()]
+    if not found:
+        raise ValueError(f"no column {column!r} among {rows.columns}")
+    return column if column in found else found[0]
+
+
+def sort_table(rows: DataFrame, column: str, position: str | None = None) -> DataFrame:
+    """All rows in ascending order of ``column``, nulls last, after a column with their place from 1.
+
+    Unless it is given a name, that column is ``position``, or ``position_2`` and so on if that is taken.
+    """
+    position = position or free_name("position", rows.columns)
     if position.lower() in map(str.lower, rows.columns):
         raise ValueError(f"the table has a column {position!r}; choose another name for the place")
-    numbered = SortedRows(rows, quoted(column).asc_nulls_last()).numbered(position)
-    return numbered.select(position, *map(quoted, rows.columns))
+    fields = _numbered_names("field", rows)
+    key = F.col(fields[rows.columns.index(_spelling(rows, column))])
+    numbered = SortedRows(rows.toDF(*fields), key.asc_nulls_last()).numbered("place")
+    return numbered.select("place", *fields).toDF(position, *rows.columns)
 
 
 def join_tables(
@@ -51,12 +72,14 @@ def join_tables(
             taken.add(name.lower())
         right_names.append(name)
 
-    def keyed(rows: DataFrame, column: str, names: list[str]) -> DataFrame:
-        return rows.select("*", quoted(column)).toDF(*names, "_key").where(F.isnotnull("_key"))
+    def keyed(rows: DataFrame, column: str, fields: list[str]) -> DataFrame:
+        return rows.select("*", quoted(column)).toDF(*fields, "key").where(F.isnotnull("key"))
 
-    sides = [keyed(left, left_column, left.columns), keyed(right, right_column, right_names)]
+    left_fields, right_fields = _numbered_names("left", left), _numbered_names("right", right)
+    sides = [keyed(left, left_column, left_fields), keyed(right, right_column, right_fields)]
     smaller, larger = sorted(sides, key=estimated_bytes)
-    return pair_join(larger, smaller, ["_key"]).select(*map(quoted, left.columns + right_names))
+    joined = pair_join(larger, smaller, ["key"])
+    return joined.select(*left_fields, *right_fields).toDF(*left.columns, *right_names)
 
 
 def distinct_keys(rows: DataFrame, column: str) -> DataFrame:
@@ -64,10 +87,53 @@ def distinct_keys(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(quoted(column)).where(quoted(column).isNotNull()).distinct()
 
 
+def _unmatched(expected: DataFrame, actual: DataFrame, key: Column) -> DataFrame:
+    fields = _numbered_names("field", expected)
+    keyed = expected.select("*", key).toDF(*fields, "key")
+    absent = lookup_join(keyed, actual.select(key.alias("key")).distinct(), ["key"], "left_anti")
+    return absent.select(*fields).toDF(*expected.columns)
+
+
 def missing_keys(expected: DataFrame, actual: DataFrame, key: str) -> DataFrame:
     """The expected rows whose key occurs in no actual row. A null key matches nothing."""
-    absent = lookup_join(expected, distinct_keys(actual, key), [key], "left_anti")
-    return absent.select(*map(quoted, expected.columns))
+    return _unmatched(expected, actual, quoted(key))
+
+
+def rows_of_absent_keys(expected: DataFrame, actual: DataFrame, key: str) -> DataFrame:
+    """Like ``missing_keys``, but null is a key like any other."""
+    return _unmatched(expected, actual, F.struct(quoted(key).alias("value")))
+
+
+def _comparable(value: Column, kind: T.DataType) -> Column:
+    """``value`` in a form that can be a grouping key; a variant, alone or nested, counts as its text."""
+    return value.cast("string") if "variant" in re.split(r"[<>,:]", kind.simpleString()) else value
+
+
+def reconcile(given: DataFrame, produced: DataFrame, key: str) -> DataFrame:
+    """``key, input_rows, output_rows, missing_rows, surplus_rows`` for each key whose rows differ.
+
+    Whole rows are compared on the columns of ``given``; null equals null, and equal rows pair off one
+    to one. Rows are counted before they are shuffled, and by all their columns, so a hot key is spread.
+    """
+    fields = _numbered_names("field", given)
+    key_field = fields[given.columns.index(_spelling(given, key))]
+    values = [_comparable(quoted(column.name), column.dataType) for column in given.schema]
+    sides = stack(
+        rows.select(*values, F.lit(is_input)).toDF(*fields, "is_input")
+        for rows, is_input in ((given, True), (produced, False))
+    )
+    copies = sides.groupBy(*fields).agg(
+        F.count_if("is_input").alias("given"), F.count_if(~F.col("is_input")).alias("produced")
+    )
+    lost = F.col("given") - F.col("produced")
+    counts = {
+        "input_rows": F.sum("given"),
+        "output_rows": F.sum("produced"),
+        "missing_rows": F.sum(F.greatest(lost, F.lit(0))),
+        "surplus_rows": F.sum(F.greatest(-lost, F.lit(0))),
+    }
+    keys = copies.groupBy(key_field).agg(*(total.alias(name) for name, total in counts.items()))
+    return keys.where("missing_rows + surplus_rows > 0").toDF(free_name(key, counts), *counts)
 
 
 def _floor_to_type(bound: Fraction, kind: T.DataType):
@@ -106,19 +172,45 @@ def equal_width_buckets(
     return buckets.join(loads, "bucket", "left").fillna(0, ["left_rows", "right_rows"])
 
 
+def _exact_cuts(keys: DataFrame, rough: list[float], shares: list[float], accuracy: int) -> list:
+    """Places each cut among the keys that round to it, by their distances from the least of them."""
+    key, value = F.col("key"), F.col("key").cast("double")
+    groups = [
+        F.struct(F.count_if(value < cut), F.count_if(value == cut), F.min(F.when(value == cut, key)))
+        for cut in rough
+    ]
+    total, *groups = keys.agg(F.count("*"), *groups).first()
+    distances = [
+        F.percentile_approx(
+            F.when(value == cut, key - least), min(max((share * total - below) / tied, 0.0), 1.0), accuracy
+        )
+        for cut, share, (below, tied, least) in zip(rough, shares, groups)
+    ]
+    return [
+        _floor_to_type(Fraction(least) + Fraction(distance), keys.schema["key"].dataType)
+        for (_, _, least), distance in zip(groups, keys.agg(*distances).first())
+    ]
+
+
 def balanced_buckets(
     rows: DataFrame, column: str, count: int = 5, rank_error: float = 0.001
 ) -> DataFrame:
     """Bounds that split a numeric key into nearly equal loads, with each bucket's exact size.
 
     A mergeable quantile summary places each bound within ``rank_error`` of its ideal rank. A second
-    pass counts the rows and moves the bound onto the largest key of its bucket.
+    pass counts the rows and moves the bound onto the largest key of its bucket. The summary works in
+    doubles, so bounds among keys with more digits than those take two more passes.
     """
     require_count(count, "the number of buckets")
     keys = rows.select(quoted(column).alias("key")).dropna()
     value = F.col("key").cast("double")
     shares = [(i + 1) / count for i in range(count)]
-    cuts = keys.agg(F.percentile_approx(value, shares, math.ceil(1 / rank_error))).first()[0] or []
+    accuracy = math.ceil(1 / rank_error)
+    cuts = keys.agg(F.percentile_approx(value, shares, accuracy)).first()[0] or []
+    kind = keys.schema["key"].dataType
+    units = 10**kind.scale if isinstance(kind, T.DecimalType) else isinstance(kind, T.IntegralType)
+    if any(abs(cut) * units >= 2**52 for cut in cuts):
+        value, cuts = F.col("key"), _exact_cuts(keys, cuts, shares, accuracy)
     loads = keys.groupBy(bucket_of(value, cuts[:-1]).alias("bucket")).agg(F.max("key"), F.count("*"))
     filled = {bucket: (largest, size) for bucket, largest, size in loads.collect()}
     buckets, bound = [], None

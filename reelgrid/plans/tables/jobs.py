@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgrid.operators import relational
@@ -14,14 +16,17 @@ from reelgrid.sources.tables import LOAD_ORDER, read_table, read_tables
 from reelgrid.sources.text import overwrite_dump
 
 
-def _dump_and_reconcile(rows: DataFrame, stored: DataFrame, keys: DataFrame, folder: str) -> None:
-    """Write ``dump``, and to ``missing_keys`` those of ``keys`` that the stored table lacks."""
-    missing = relational.missing_keys(keys, stored, keys.columns[0])
-    side_by_side(
-        rows.sparkSession,
-        lambda: overwrite_dump(rows, f"{folder}/dump"),
-        lambda: overwrite_table(missing, f"{folder}/missing_keys"),
-    )
+def _dump_and_report(rows: DataFrame, folder: str, **reports: DataFrame) -> None:
+    """Write ``rows`` as the text ``dump``, and each report as a table of its name."""
+    saves = [partial(overwrite_table, report, f"{folder}/{name}") for name, report in reports.items()]
+    side_by_side(rows.sparkSession, lambda: overwrite_dump(rows, f"{folder}/dump"), *saves)
+
+
+def _sort_reports(rows: DataFrame, stored: DataFrame, key: str) -> dict[str, DataFrame]:
+    return {
+        "reconciliation": relational.reconcile(rows, stored, key),
+        "missing_keys": relational.rows_of_absent_keys(rows, stored, key),
+    }
 
 
 def parallel_sort(
@@ -30,16 +35,21 @@ def parallel_sort(
     *,
     table: str = "ratings",
     column: str = "rating",
+    check_key: str | None = None,
+    position: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Sort a table on one column into a stored ``table`` and an ordered text ``dump``.
 
-    Keys of the input that the output lacks are reported in ``missing_keys``.
+    ``position`` names the column with each row's place; by default a free name is chosen. The stored
+    table is then checked on ``check_key``, by default the sort column: ``reconciliation`` has the keys
+    that lost or gained rows, and ``missing_keys`` the input rows whose key the output lacks.
     """
     folder, rows = output_folder(spark, output_dir), read_table(spark, data_dir, table)
-    in_order = relational.sort_table(rows, column)
+    in_order = relational.sort_table(rows, column, position)
     stored = overwrite_table(in_order, f"{folder}/table")
-    _dump_and_reconcile(in_order.drop("position"), stored, distinct_keys(rows, column), folder)
+    reports = _sort_reports(rows, stored, check_key or column)
+    _dump_and_report(in_order.drop(in_order.columns[0]), folder, **reports)
     return stored
 
 
@@ -61,7 +71,7 @@ def parallel_join(
     joined = relational.join_tables(*sides, left_column, right_column)
     stored = overwrite_table(joined, f"{folder}/table")
     shared = distinct_keys(sides[0], left_column).intersect(distinct_keys(sides[1], right_column))
-    _dump_and_reconcile(stored, stored, shared, folder)
+    _dump_and_report(stored, folder, missing_keys=relational.missing_keys(shared, stored, left_column))
     return stored
 
 

@@ -13,6 +13,7 @@ from reelgrid.plans.statements import statement
 from reelgrid.plans.tables.jobs import parallel_join, parallel_sort
 from reelgrid.sources.tables import read_table
 from reelgrid.sources.text import NULL_MARK, read_dump
+from tests.made_up_tables import write_tables
 from tests.support import assert_matches_sql, assert_rows, configured, executed_plan, written_lines
 
 
@@ -71,6 +72,48 @@ def test_sort_takes_any_schema(spark):
         relational.sort_table(table, "a.b", position="M")
 
 
+def test_a_sorts_output_can_be_sorted_again(spark, tmp_path):
+    columns = ["position", "_tie", "_block", "_id"]
+    spark.createDataFrame([(1, 9, 0, 0), (2, 8, 0, 0)], columns).write.parquet(f"{tmp_path}/sorted.parquet")
+    result = parallel_sort(spark, str(tmp_path), table="sorted", column="_tie", output_dir=tmp_path / "out")
+    assert result.columns == ["position_2", *columns]
+    assert_rows(result, [(1, 2, 8, 0, 0), (2, 1, 9, 0, 0)])
+    assert written_lines(tmp_path / "out/dump") == ["2\t8\t0\t0", "1\t9\t0\t0"]
+
+
+def test_the_sort_job_reports_rows_that_its_output_lacks(spark, tmp_path, monkeypatch):
+    def sort_and_lose(rows, *arguments):
+        return sort(rows.where("userid > 2"), *arguments)
+
+    sort = relational.sort_table
+    monkeypatch.setattr(relational, "sort_table", sort_and_lose)
+    stars = Decimal(3)
+    data_dir = write_tables(tmp_path, {"ratings": [(1, 7, stars, 0), (2, 8, stars, 0), (3, 8, stars, 0)]})
+    parallel_sort(spark, data_dir, check_key="movieid", output_dir=tmp_path / "out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/missing_keys"), [(1, 7, stars, 0)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/reconciliation"), [(7, 1, 0, 1, 0), (8, 2, 1, 1, 0)])
+
+
+def test_reconciling_pairs_off_whole_rows_of_any_schema(spark):
+    def table(*rows):
+        typed = spark.createDataFrame(rows, "`a.b` string, is_input map<int,int>")
+        return typed.withColumn("v", F.parse_json(F.lit("[1]")))
+
+    given = table(("same", {1: 2}), ("changed", {1: 2}), (None, None), (None, None), ("lost", {}))
+    produced = table(("same", {1: 2}), ("changed", {1: 3}), (None, None), ("new", {}))
+    expected = [("changed", 1, 1, 1, 1), (None, 2, 1, 1, 0), ("lost", 1, 0, 1, 0), ("new", 0, 1, 0, 1)]
+    assert_rows(relational.reconcile(given, produced, "a.b"), expected)
+    assert [row[0] for row in relational.rows_of_absent_keys(given, produced, "a.b").collect()] == ["lost"]
+
+
+def test_join_takes_columns_named_like_its_own(spark, either_size):
+    names = ["_key", "key", "_left_salt", "_right_salt", "_across", "left_0"]
+    table = spark.createDataFrame([(1, 2, 3, 4, 5, 6)] * 5, names)
+    joined = relational.join_tables(table, table, "_left_salt", "_left_salt")
+    assert joined.columns == names + [f"{name}_right" for name in names]
+    assert_rows(joined, [(1, 2, 3, 4, 5, 6) * 2] * 25)
+
+
 def test_join_dump_keeps_nulls_tabs_and_line_breaks(spark, odd_dir, tmp_path):
     result = parallel_join(spark, odd_dir, output_dir=tmp_path)
     assert_rows(read_dump(spark, str(tmp_path / "dump"), result.schema), result)
