@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from reelgrid.operators.box_index import BoxIndex
 from reelgrid.operators.containment import BOX, count_in_boxes
 from reelgrid.operators.matching import match_pairs
 from reelgrid.operators.ordering import SortedRows, top_per_group
-from reelgrid.runtime import materialize
-from reelgrid.sources import records
 
 
 def hot_zones(zones: DataFrame, pickups: DataFrame) -> DataFrame:
@@ -67,26 +63,7 @@ def zone_flows(zones: DataFrame, journeys: DataFrame) -> DataFrame:
     return flows.select("from_zone", "to_zone", "trip_count")
 
 
-def estimate_zone_pickups(
-    zones: DataFrame,
-    trips: DataFrame,
-    relative_error: float = 0.1,
-    absolute_error: float = 0.001,
-    seed: int = 0,
-) -> DataFrame:
-    """Every zone's estimated ``pickups``, from a uniform sample of all raw trip records.
-
-    An estimate is off by at most ``relative_error`` of the zone's count plus ``absolute_error`` of
-    all pickups, except with a chance below one in a million per zone (Bernstein's inequality). The
-    sample's size follows from the errors alone, and only sampled records are parsed and joined.
-    """
-    needed = math.ceil(8 / (relative_error * absolute_error))
-    rate = min(1.0, 1.1 * needed / max(trips.count(), 1))
-    while True:
-        sample = materialize(records.trip_points(trips.sample(rate, seed)).select("x", "y"))
-        if rate == 1.0 or (size := sample.count()) >= needed:
-            break
-        rate = min(1.0, rate * 1.1 * needed / max(size, 1))
-    estimate = F.round(F.zeroifnull("pickups") / rate).cast("bigint")
-    every_zone = zones.select("zone_id").join(_zone_counts(zones, sample), "zone_id", "left")
-    return every_zone.select("zone_id", estimate.alias("pickups"))
+def zone_pickups(zones: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Every zone's ``pickups``, 0 for an empty one, from one pass in which each task counts its own."""
+    every_zone = zones.select("zone_id").join(_zone_counts(zones, pickups), "zone_id", "left")
+    return every_zone.fillna(0, ["pickups"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrid import tasks
-from reelgrid.operators import centres, forecast, frequent, grid, hotspots, tiles, zones
+from reelgrid.operators import centres, forecast, frequent, grid, hotspots, tiles, trends, zones
 from reelgrid.operators.grid import AXES, CITY_MONTH, STREET_YEAR, Cube
 from reelgrid.operators.hotspots import SIGNIFICANT
 from reelgrid.operators.relational import stack
@@ -182,12 +182,9 @@ def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_flows(_zones(spark, data_dir), journeys)
 
 
-def approx_hot_zones(
-    spark: SparkSession, data_dir: str, *, relative_error: float = 0.1, absolute_error: float = 0.001
-) -> DataFrame:
-    """A quick estimate of every zone's pickups, within a stated error."""
-    trips = read_table(spark, data_dir, "trips")
-    return zones.estimate_zone_pickups(_zones(spark, data_dir), trips, relative_error, absolute_error)
+def approx_hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's pickups from one quick pass. All trips count, so the error is 0 at any size."""
+    return zones.zone_pickups(_zones(spark, data_dir), _pickups(spark, data_dir))
 
 
 def approx_busiest_pickup_points(
@@ -227,3 +224,16 @@ def cell_demand_forecast(
     """Each map cell's daily pickups after a training period, as forecast and as they turned out."""
     period = map(date.fromisoformat, (first_day, last_day))
     return forecast.forecast_demand(_timed_pickups(spark, data_dir), *period, horizon, cube)
+
+
+def cell_demand_trends(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: str = "2011-01-01",
+    last_day: str = "2011-03-31",
+    cube: Cube = CITY_MONTH,
+) -> DataFrame:
+    """Whether each place's demand rises or falls over the weeks, apart from its weekly rhythm."""
+    period = map(date.fromisoformat, (first_day, last_day))
+    return trends.demand_trends(_timed_pickups(spark, data_dir), *period, cube)

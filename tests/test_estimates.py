@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelgrid.operators import audiences, frequent, relational, zones
@@ -35,6 +36,19 @@ def test_balanced_bounds_are_real_keys_beyond_the_precision_of_doubles(spark):
     assert len(bounds) == 4 and bounds <= {row.key for row in keys.collect()}
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        f"id + {2**62}",
+        f"if(id < 130, id - {2**63 - 1}, id + {2**63 - 600})",
+        "cast(id / 1000000BD + 12345678901234567890BD AS decimal(30,6))",
+    ],
+)
+def test_consecutive_keys_that_doubles_cannot_tell_apart_are_balanced(spark, key):
+    buckets = relational.balanced_buckets(spark.range(500).selectExpr(f"{key} AS key"), "key", 5)
+    assert all(abs(row.row_count - 100) <= 2 for row in buckets.collect())
+
+
 def test_genre_audiences_are_within_five_percent(spark, data_dir):
     exact = sql_rows(
         """-- uses: genre_links, usable_ratings
@@ -65,14 +79,14 @@ def test_zone_estimates_cover_every_zone(spark, data_dir):
     _assert_zone_estimates(dict(approx_hot_zones(spark, data_dir).collect()), dict(exact), total)
 
 
-def test_zone_sample_grows_when_most_records_are_malformed(spark):
+def test_every_pickup_counts_in_its_zones_at_any_size(spark):
     # Made up: three records in four are corrupted, and the others lie evenly along a line.
     point = F.when(F.col("id") % 4 == 0, F.format_string("(%d,0)", "id")).otherwise("corrupt")
     trips = spark.range(800_000).select(point.alias("pickup_point"))
     ends = [-1, 39, 3_999, 79_999, 799_999]
     lines = spark.createDataFrame([(end, f"-5,0,{end},0") for end in ends], "zone_id long, line string")
-    estimates = zones.estimate_zone_pickups(records.boxes(lines), trips)
-    _assert_zone_estimates(dict(estimates.collect()), {end: (end + 1) // 4 for end in ends}, 200_000)
+    counts = zones.zone_pickups(records.boxes(lines), records.trip_points(trips))
+    assert_rows(counts, [(end, (end + 1) // 4) for end in ends])
 
 
 def _assert_frequent(reported: list, exact: list, share: float) -> None:
