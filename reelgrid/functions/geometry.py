@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 Coordinate = Column | float
 
+# From about a tenth of a millimetre on a map to the limit of doubles, so there are at most 527 sizes.
+SMALLEST_TILE, LARGEST_TILE = 4.0**-15, 4.0**511
+
 
 def _numbers(text: str, count: int) -> list[float]:
     numbers = [float(piece) for piece in text.split(",")[:count]]
@@ -145,6 +148,12 @@ def bounding_box(prefix: str = "") -> list[Column]:
     return [extreme.alias(prefix + name) for extreme, name in zip(extremes, CORNERS)]
 
 
+def tile_size_for(low: Column, high: Column) -> Column:
+    """The least power of four with which the closed interval touches at most three tiles."""
+    half = F.greatest(high / 2 - low / 2, F.lit(SMALLEST_TILE))
+    return F.least(F.pow(4.0, F.ceil(F.log2(half) / 2)), F.lit(LARGEST_TILE))
+
+
 def tile_of(value: Column, size: Coordinate) -> Column:
     """The number of the tile that holds ``value``; far-off values share the outermost tiles."""
     return F.floor(value / size)

@@ -1,11 +1,39 @@
-"""Spatial predicates on raw geometry text, for use in SQL statements."""
+"""Spatial predicates on raw geometry text, and the tile functions that make SQL joins on them scale.
+
+A join whose only condition is a predicate compares all pairs. Join on tiles as well, and Spark plans an
+equi-join in which every match is found exactly once; ``RANGE_JOIN`` and ``DISTANCE_JOIN`` show how.
+"""
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import SparkSession
 
+from reelgrid.functions.geometry import LARGEST_TILE, SMALLEST_TILE
 from reelgrid.functions.parsing import coordinates_pattern
 
+# The rows of {boxes}, which has a column "rectangle", with those of {points}, which has "point".
+RANGE_JOIN = """
+    WITH b AS (SELECT *, ST_Tiles(rectangle) AS tiles FROM {boxes}),
+         sized AS (SELECT *, (SELECT collect_set(tiles[0].size) FROM b) AS sizes FROM {points}),
+         p AS (SELECT * EXCEPT (sizes), ST_PointTiles(point, sizes) AS tiles FROM sized)
+    SELECT * EXCEPT (tile)
+    FROM (SELECT * EXCEPT (tiles), explode(tiles) AS tile FROM b)
+    JOIN (SELECT * EXCEPT (tiles), explode(tiles) AS tile FROM p) USING (tile)
+    WHERE ST_Contains(rectangle, point)
+"""
+# The rows of {points} with those of {others}, which has a column "other", within :distance.
+DISTANCE_JOIN = """
+    WITH p AS (SELECT *, ST_NearTiles(point, :distance) AS tiles FROM {points})
+    SELECT * EXCEPT (tile)
+    FROM (SELECT * EXCEPT (tiles), explode(tiles) AS tile FROM p)
+    JOIN (SELECT *, ST_HomeTile(other, :distance) AS tile FROM {others}) USING (tile)
+    WHERE ST_Within(point, other, :distance)
+"""
+_TILE = "STRUCT<size: DOUBLE, x: BIGINT, y: BIGINT>"
+_LARGEST = f"{sys.float_info.max!r}D"
+
 
 def _coordinate(text: str, index: int) -> str:
     piece = f"substring_index(substring_index({text}, ',', {index + 1}), ',', -1)"
@@ -17,16 +45,63 @@ def _is_valid(text: str, count: int) -> str:
     return " AND ".join([f"{text} RLIKE r'{coordinates_pattern(count)}'", *finite])
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for a ``value`` that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _with_numbers(text: str, count: int, body: str) -> str:
+    """``body`` with the text's coordinates as the array ``c``; null for malformed text."""
+    numbers = ", ".join(_coordinate(text, i) for i in range(count))
+    return f"CASE WHEN {_is_valid(text, count)} THEN {_let('c', f'array({numbers})', body)} END"
+
+
+def _tiles_over(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+    """The tiles of size ``s`` that a box touches."""
+    across, down = (f"sequence(floor({a} / s), floor({b} / s))" for a, b in ((xmin, xmax), (ymin, ymax)))
+    return f"flatten(transform({across}, i -> transform({down}, j -> struct(s, i, j))))"
+
+
+def _tile_functions() -> dict[str, str]:
+    """The body of each function, by its signature."""
+    home = "struct(s, floor(c[0] / s), floor(c[1] / s))"
+    half_side = f"greatest(abs(c[0] / 2 - c[2] / 2), abs(c[1] / 2 - c[3] / 2), {SMALLEST_TILE!r}D)"
+    box_size = f"least(pow(4D, ceil(log2({half_side}) / 2)), {LARGEST_TILE!r}D)"
+    box = [f"{end}(c[{axis}], c[{axis + 2}])" for end in ("least", "greatest") for axis in (0, 1)]
+    # The distance, widened by what rounding and underflow can take off a computed one. A distance so
+    # large that sums with it could overflow reaches everywhere.
+    reach, endless = "(greatest(distance, 0D) * (1 + 1e-12) + 1e-150)", "distance > 1e150"
+    near_size = f"if({endless}, {LARGEST_TILE!r}D, greatest({reach}, {SMALLEST_TILE!r}D))"
+    near = [f"if({endless}, {sign}{_LARGEST}, c[{axis}] {sign} {reach})" for sign in "-+" for axis in (0, 1)]
+    return {
+        f"ST_Tiles(rectangle STRING) RETURNS ARRAY<{_TILE}>": _with_numbers(
+            "rectangle", 4, _let("s", box_size, _tiles_over(*box))
+        ),
+        f"ST_PointTiles(point STRING, sizes ARRAY<DOUBLE>) RETURNS ARRAY<{_TILE}>": _with_numbers(
+            "point", 2, f"transform(sizes, s -> {home})"
+        ),
+        f"ST_NearTiles(point STRING, distance DOUBLE) RETURNS ARRAY<{_TILE}>": _with_numbers(
+            "point", 2, _let("s", near_size, _tiles_over(*near))
+        ),
+        f"ST_HomeTile(point STRING, distance DOUBLE) RETURNS {_TILE}": _with_numbers(
+            "point", 2, _let("s", near_size, home)
+        ),
+    }
+
+
 def register_spatial_predicates(spark: SparkSession) -> None:
-    """Make two predicates available to every SQL statement of the session.
+    """Make two predicates and four tile functions available to every SQL statement of the session.
 
     ``ST_Contains(rectangle, point)`` is true if the point lies inside or on the rectangle, and
     ``ST_Within(point, other, distance)`` if the points are at most that far apart. Both are false
     for null or malformed text. They are SQL functions, which Spark inlines into the statement.
 
-    Spark runs a join whose only condition is such a predicate as a nested loop. Filter the result
-    of ``BoxIndex.candidates`` with it instead.
+    ``ST_Tiles(rectangle)`` gives a rectangle's few tiles, of a size that suits it, and
+    ``ST_PointTiles(point, sizes)`` a point's tile of each size. ``ST_NearTiles(point, distance)`` holds
+    the ``ST_HomeTile(other, distance)`` of every point within the distance. Bad text has no tiles.
     """
+    for signature, body in _tile_functions().items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
     x, y = (_coordinate("point", i) for i in range(2))
     x1, y1, x2, y2 = (_coordinate("rectangle", i) for i in range(4))
     dx, dy = (f"({_coordinate('point', i)} - {_coordinate('other', i)})" for i in range(2))

@@ -7,13 +7,13 @@ lies in exactly one tile of each grid, so every pair is found once and nothing n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.functions import geometry
-from reelgrid.functions.geometry import Box, Point, clamp, tile_of, tiles_between
+from reelgrid.functions.geometry import Box, Point, clamp, tile_of, tile_size_for, tiles_between
 from reelgrid.operators.relational import stack
 from reelgrid.operators.skew import salted_join, shuffled_pair_join, widen
 from reelgrid.runtime import broadcast_limit, estimated_bytes, in_parallel, materialize
@@ -21,18 +21,15 @@ from reelgrid.runtime import broadcast_limit, estimated_bytes, in_parallel, mate
 TILE = ["_tile_size", "_tile_x", "_tile_y"]
 # With more boxes than this in a tile, even a small table of points is worth spreading over all cores.
 BUSY_TILE = 256
-# From about a tenth of a millimetre on a map to the limit of doubles, so there are at most 527 grids.
-_SMALLEST_TILE, _LARGEST_TILE = 4.0**-15, 4.0**511
 
 
 def _fitting_tile_size(box: Box) -> Column:
-    half_side = F.greatest(box.xmax / 2 - box.xmin / 2, box.ymax / 2 - box.ymin / 2)
-    return F.pow(4.0, F.ceil(F.log2(F.greatest(half_side, F.lit(_SMALLEST_TILE))) / 2))
+    return F.greatest(tile_size_for(box.xmin, box.xmax), tile_size_for(box.ymin, box.ymax))
 
 
-def _over_tiles(rows: DataFrame, prefix: str = "") -> DataFrame:
+def _over_tiles(rows: DataFrame) -> DataFrame:
     """Each row once for every tile of size ``_tile_size`` that its box touches."""
-    box, size = Box.columns(prefix), F.col("_tile_size")
+    box, size = Box.columns(), F.col("_tile_size")
     rows = rows.withColumn("_tile_x", F.explode(tiles_between(box.xmin, box.xmax, size)))
     return rows.withColumn("_tile_y", F.explode(tiles_between(box.ymin, box.ymax, size)))
 
@@ -79,8 +76,11 @@ class BoxIndex:
     """
 
     def __init__(self, boxes: DataFrame, tile_size: float | None = None):
-        size = _fitting_tile_size(Box.columns()) if tile_size is None else F.lit(tile_size)
-        self._boxes = boxes.withColumn("_tile_size", clamp(size, _SMALLEST_TILE, _LARGEST_TILE))
+        if tile_size is None:
+            size = _fitting_tile_size(Box.columns())
+        else:
+            size = clamp(F.lit(tile_size), geometry.SMALLEST_TILE, geometry.LARGEST_TILE)
+        self._boxes = boxes.withColumn("_tile_size", size)
         grids = _census(self._boxes).collect()
         self.most_per_tile = max((most for _, _, most in grids), default=0)
 
@@ -106,27 +106,22 @@ class BoxIndex:
         """Each point once per grid, with the ``TILE`` in which it meets the entries."""
         return _in_tiles(points, self._light + self._heavy)
 
-    def _join(
-        self, probes: DataFrame, tiled: Callable[[DataFrame, Sequence[float]], DataFrame], tiles_each: int = 1
-    ) -> DataFrame:
-        """Joins the entries to ``probes``, which ``tiled`` puts in up to ``tiles_each`` tiles per grid."""
+    def candidates(self, points: DataFrame) -> DataFrame:
+        """The pairs of a point and a box that share a tile: all matches, and some near misses."""
         parts = []
         if self._heavy:
-            boxes, copies = self._in_grids(self._heavy), tiles_each * len(self._heavy)
-            if estimated_bytes(probes) * copies <= broadcast_limit(probes.sparkSession):
-                parts.append(_over_tiles(widen(boxes)).join(F.broadcast(tiled(probes, self._heavy)), TILE))
+            boxes = self._in_grids(self._heavy)
+            if estimated_bytes(points) * len(self._heavy) <= broadcast_limit(points.sparkSession):
+                probes = F.broadcast(_in_tiles(points, self._heavy))
+                parts.append(_over_tiles(widen(boxes)).join(probes, TILE))
             else:
-                probes, boxes = in_parallel(probes.sparkSession, materialize, [probes, boxes])
-                parts.append(shuffled_pair_join(tiled(probes, self._heavy), _over_tiles(boxes), TILE))
+                points, boxes = in_parallel(points.sparkSession, materialize, [points, boxes])
+                parts.append(shuffled_pair_join(_in_tiles(points, self._heavy), _over_tiles(boxes), TILE))
         if self._light:
             entries = F.broadcast(_over_tiles(self._in_grids(self._light)))
-            probes = widen(probes) if self.most_per_tile > BUSY_TILE else probes
-            parts.append(tiled(probes, self._light).join(entries, TILE))
-        return stack(parts)
-
-    def candidates(self, points: DataFrame) -> DataFrame:
-        """The pairs of a point and a box that share a tile: all matches, and some near misses."""
-        return self._join(points, _in_tiles).drop(*TILE)
+            points = widen(points) if self.most_per_tile > BUSY_TILE else points
+            parts.append(_in_tiles(points, self._light).join(entries, TILE))
+        return stack(parts).drop(*TILE)
 
     def uncovered(self, points: DataFrame) -> DataFrame:
         """The points that no box holds. Light grids go first, so fewer points reach a shuffle."""
@@ -143,27 +138,3 @@ class BoxIndex:
         covered = shuffled_pair_join(places, _over_tiles(self._in_grids(self._heavy)), TILE).where(inside)
         outside = salted_join(points, covered.select("x", "y").distinct(), ["x", "y"], "left_anti")
         return outside.select(*points.columns)
-
-    def overlapping_pairs(self, key: str) -> DataFrame:
-        """Each pair of different boxes that touch, once; one box's columns start with ``other_``.
-
-        The smaller box looks for the larger in the larger's grid. Of the tiles they share, only the
-        one with the lower left corner of their intersection reports them.
-        """
-        box, other = Box.columns(), Box.columns("other_")
-        size, other_size = F.col("_tile_size"), F.col("other__tile_size")
-
-        def in_coarser_grids(rows: DataFrame, sizes: Sequence[float]) -> DataFrame:
-            rows = rows.withColumn("_tile_size", F.explode(F.lit(list(sizes))))
-            return _over_tiles(rows.where(size >= other_size), "other_")
-
-        others = self._boxes.toDF(*(f"other_{name}" for name in self._boxes.columns))
-        common = geometry.intersection(box, other)
-        return (
-            self._join(others, in_coarser_grids, tiles_each=9)
-            .where((other_size < size) | (F.col(f"other_{key}") < F.col(key)))
-            .where(geometry.intersect(box, other))
-            .where(tile_of(common.xmin, size) == F.col("_tile_x"))
-            .where(tile_of(common.ymin, size) == F.col("_tile_y"))
-            .drop(*TILE, "other__tile_size")
-        )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,10 +20,18 @@ def _merge_in_chunks(edges: DataFrame) -> DataFrame:
     """``node, root`` for each chunk of edges a node is in; the root is the least node it reaches there."""
     chunk_edges = CHUNK_EDGES
 
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        held = np.empty((0, 2), np.int64)
+        for batch in batches:
+            held = np.concatenate([held, batch.to_numpy(np.int64)])
+            while len(held) >= chunk_edges:
+                yield held[:chunk_edges]
+                held = held[chunk_edges:]
+        yield held
+
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = (pair for batch in batches for pair in zip(batch["a"], batch["b"]))
-        while chunk := list(islice(pairs, chunk_edges)):
-            nodes, ends = np.unique(np.ravel(chunk), return_inverse=True)
+        for chunk in chunks(batches):
+            nodes, ends = np.unique(chunk.ravel(), return_inverse=True)
             ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
             while np.ptp(root[ends], axis=1).any():
                 np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))

@@ -11,6 +11,7 @@ from reelgrid.functions import geometry
 from reelgrid.functions.geometry import CORNERS, Box, Point
 from reelgrid.operators.box_index import BoxIndex
 from reelgrid.operators.matching import Shape, match_counts, match_pairs
+from reelgrid.operators.overlaps import overlapping_pairs
 from reelgrid.operators.skew import salted_join
 
 BOX = Shape(
@@ -48,7 +49,7 @@ def box_densities(boxes: DataFrame, points: DataFrame, key: str) -> DataFrame:
 def overlap_join(boxes: DataFrame, key: str) -> DataFrame:
     """``left_id, right_id, overlap_area`` for boxes that share a point; ``key`` must be unique."""
     common = geometry.intersection(Box.columns(), Box.columns("other_"))
-    pairs = BoxIndex(boxes.select(key, *CORNERS)).overlapping_pairs(key)
+    pairs = overlapping_pairs(boxes.select(key, *CORNERS), key)
     return pairs.select(
         F.least(key, f"other_{key}").alias("left_id"),
         F.greatest(key, f"other_{key}").alias("right_id"),

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from reelgrid.functions.geometry import Box, Point
 from reelgrid.functions.parsing import geometry_text
-from reelgrid.functions.sql_predicates import register_spatial_predicates
+from reelgrid.functions.sql_predicates import RANGE_JOIN, register_spatial_predicates
 from reelgrid.operators import clusters, containment, nearest, proximity
-from reelgrid.operators.box_index import BoxIndex
 from reelgrid.operators.relational import stack
 from reelgrid.operators.tiles import TiledPoints
 from reelgrid.runtime import output_folder
@@ -96,8 +95,8 @@ def spatial_sql(
 ) -> DataFrame:
     """Register ``ST_Contains`` and ``ST_Within``, and answer three SQL queries on geometry text."""
     register_spatial_predicates(spark)
-    points = read_table(spark, data_dir, "points").withColumn("point", geometry_text("line"))
-    zones = BoxIndex(records.boxes(read_table(spark, data_dir, "zones")))
+    points = read_table(spark, data_dir, "points").select("point_id", geometry_text("line").alias("point"))
+    zones = read_table(spark, data_dir, "zones").select("zone_id", geometry_text("line").alias("rectangle"))
     return spark.sql(
         """
         SELECT 'rangequery' AS query_name, point_id, CAST(NULL AS BIGINT) AS zone_id
@@ -106,12 +105,11 @@ def spatial_sql(
         SELECT 'distancequery', point_id, NULL
         FROM {points} WHERE ST_Within(point, :centre, :distance)
         UNION ALL
-        SELECT 'rangejoinquery', point_id, zone_id
-        FROM {same_tile} WHERE ST_Contains(rectangle, point)
+        SELECT 'rangejoinquery', point_id, zone_id FROM {pairs}
         """,
         args={"rectangle": rectangle, "centre": centre, "distance": float(distance)},
         points=points,
-        same_tile=zones.candidates(records.points(points)),
+        pairs=spark.sql(RANGE_JOIN, boxes=zones, points=points),
     )
 
 

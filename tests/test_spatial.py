@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import sys
 from collections import Counter
 
@@ -11,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelgrid.functions.geometry import Box, Point
-from reelgrid.functions.sql_predicates import register_spatial_predicates
-from reelgrid.operators import box_index, components, containment, matching, nearest, proximity
+from reelgrid.functions.sql_predicates import DISTANCE_JOIN, RANGE_JOIN, register_spatial_predicates
+from reelgrid.operators import box_index, components, containment, matching, nearest, overlaps, proximity
 from reelgrid.operators.tiles import TiledPoints
 from reelgrid.plans.spatial.jobs import point_density_clusters
 from reelgrid.plans.statements import statement
@@ -102,6 +103,12 @@ def test_overlap_join_finds_each_pair_once(spark, boxes, either_size):
     assert_rows(containment.overlap_join(_box_table(spark, boxes), "box_id").drop("overlap_area"), touching)
 
 
+@pytest.mark.parametrize("order", [Box._fields, ("ymin", "xmin", "ymax", "xmax")], ids=["lying", "standing"])
+def test_disjoint_strips_make_few_candidates(spark, order):
+    strips = spark.range(200_000).selectExpr("id", "0D", "id / 2e5", "1D", "(id + 0.5D) / 2e5").toDF("id", *order)
+    assert overlaps.candidates(strips).count() < 10 * 200_000
+
+
 @pytest.mark.parametrize("limit", [-1, 0, 0.25, 5, math.inf])
 def test_distance_join_includes_the_limit(spark, points, either_size, limit):
     pairs = proximity.distance_join(_point_table(spark, points), _point_table(spark, points[:80]), limit)
@@ -210,6 +217,28 @@ def test_sql_predicates_are_false_for_bad_text(spark):
     assert dict(zip(cases, spark.sql(f"SELECT {', '.join(cases)}").first())) == cases
 
 
+def _texts(spark, shapes, *columns: str):
+    rows = [(number, ",".join(map(repr, coordinates))) for number, *coordinates in shapes]
+    return spark.createDataFrame([*rows, (-1, None), (-2, "nowhere")], columns)
+
+
+def test_a_range_join_in_plain_sql_is_an_equi_join(spark, boxes, points):
+    register_spatial_predicates(spark)
+    tables = {"boxes": _texts(spark, boxes, "a", "rectangle"), "points": _texts(spark, points, "b", "point")}
+    pairs = spark.sql(RANGE_JOIN, **tables).select("a", "b")
+    assert not re.search("NestedLoop|Cartesian", executed_plan(pairs))
+    assert_rows(pairs, _contained(boxes, points))
+
+
+@pytest.mark.parametrize("limit", [-1.0, 0.0, 0.25, 1e200, math.inf])
+def test_a_distance_join_in_plain_sql_is_an_equi_join(spark, points, limit):
+    register_spatial_predicates(spark)
+    tables = {"points": _texts(spark, points[:80], "a", "point"), "others": _texts(spark, points, "b", "other")}
+    pairs = spark.sql(DISTANCE_JOIN, args={"distance": limit}, **tables).select("a", "b")
+    assert not re.search("NestedLoop|Cartesian", executed_plan(pairs))
+    assert_rows(pairs, [(a[0], b[0]) for a in points[:80] for b in points if _distance(a, b) <= limit])
+
+
 @pytest.mark.parametrize("text", ["1,2,3", "1,2,3,nan", "a,b,c,d"])
 def test_a_malformed_query_rectangle_is_refused(text):
     with pytest.raises(ValueError):
