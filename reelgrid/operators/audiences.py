@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.operators.dense_neighbours import best_in_tiles
 from reelgrid.operators.ordering import top_per_group
 from reelgrid.operators.ratings import PAIR, comparable, merged_pairs, usable
 from reelgrid.operators.skew import lookup_join, pair_join
@@ -14,6 +15,8 @@ from reelgrid.runtime import materialize, width_for
 LIST_LENGTH = 1024
 # The raters of a movie are never split into pieces of fewer than this many.
 PIECE_RATERS = 20_000
+# A user with several lists is heavy from this share of the movies on; dense products are then cheaper.
+HEAVY_SHARE = 0.1
 
 
 def _pieces(movies: DataFrame, width: int) -> DataFrame:
@@ -74,39 +77,56 @@ def _cosines(sums: DataFrame, movies: DataFrame, users_aside: int) -> DataFrame:
     return sums.select(F.inline(both_ways), shared.alias("shared_raters"), cosine.alias("cosine"))
 
 
+def _sums_of(pairs: DataFrame, movies: DataFrame, activity: DataFrame, min_shared: int) -> DataFrame:
+    """``_co_rating_sums`` among ``movies``, over the users in ``activity``."""
+    width = width_for(pairs)
+    linking = lookup_join(lookup_join(pairs, _pieces(movies, width), ["movieid"]), activity, ["userid"])
+    return _co_rating_sums(linking, min_shared, width)
+
+
+def _sparse_neighbours(pairs: DataFrame, movies: DataFrame, activity: DataFrame, min_shared: int) -> DataFrame:
+    """Up to ``min_shared - 1`` users can't make two movies neighbours on their own.
+
+    So the busiest are left out while pairs are found, and their ratings added to the pairs that remain.
+    """
+    busiest = activity.where("lists > 1").orderBy(F.desc("movies"), "userid")
+    set_aside = [row.userid for row in busiest.take(max(min_shared - 1, 0))]
+    is_aside = F.col("userid").isin(set_aside)
+    sums = materialize(_sums_of(pairs, movies, activity.where(~is_aside), min_shared - len(set_aside)))
+    stars = [F.max(F.when(F.col("userid") == user, F.col("rating"))) for user in set_aside]
+    aside = pairs.where(is_aside).groupBy("movieid").agg(F.array(*stars).cast("array<double>").alias("aside"))
+    profiles = materialize(movies.join(aside, "movieid", "left"))
+    return _cosines(sums, profiles, len(set_aside)).where(F.col("shared_raters") >= min_shared)
+
+
 def co_rated_neighbours(
     ratings: DataFrame, min_raters: int = 10, min_shared: int = 5, count: int = 10
 ) -> DataFrame:
     """Each frequently rated movie's most similar ones, by the cosine of their rating vectors.
 
-    A user who rated everything would link every movie to every other. Up to ``min_shared - 1`` such
-    users can't make two movies neighbours on their own, so they are left out while pairs are found,
-    and their ratings are added to the pairs that remain. The result is exact.
+    A user who rated everything would link every movie to every other. While too few users are that
+    heavy to make neighbours on their own, only pairs that other users link are looked at. With more, their
+    ratings are multiplied as dense blocks. Every rater counts either way, and the result is the same.
     """
     pairs = materialize(merged_pairs(ratings).drop("ts"))
-    activity = materialize(
-        pairs.groupBy("userid").agg(F.ceil(F.count("*") / LIST_LENGTH).alias("lists"))
-    )
-    busiest = activity.where("lists > 1").orderBy(F.desc("lists"), "userid")
-    set_aside = [row.userid for row in busiest.take(max(min_shared - 1, 0))]
-
-    rating = F.col("rating")
-    aside = [F.max(F.when(F.col("userid") == user, rating)) for user in set_aside]
     movies = materialize(
         pairs.groupBy("movieid")
-        .agg(
-            F.count("*").alias("raters"),
-            F.sqrt(F.sum(rating * rating)).alias("length"),
-            F.array(*aside).cast("array<double>").alias("aside"),
-        )
+        .agg(F.count("*").alias("raters"), F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
         .where((F.col("raters") >= min_raters) & (F.col("length") > 0))
     )
-    width = width_for(pairs)
-    linking = lookup_join(pairs.where(~F.col("userid").isin(set_aside)), _pieces(movies, width), ["movieid"])
-    linking = lookup_join(linking, activity, ["userid"])
-    sums = materialize(_co_rating_sums(linking, min_shared - len(set_aside), width))
-
-    neighbours = _cosines(sums, movies, len(set_aside)).where(F.col("shared_raters") >= min_shared)
+    activity = materialize(
+        pairs.groupBy("userid").agg(F.count("*").alias("movies"), F.ceil(F.count("*") / LIST_LENGTH).alias("lists"))
+    )
+    is_heavy = (F.col("lists") > 1) & (F.col("movies") >= HEAVY_SHARE * movies.count())
+    heavy = activity.where(is_heavy).select("userid")
+    if (heavy_users := heavy.count()) < max(min_shared, 1):
+        neighbours = _sparse_neighbours(pairs, movies, activity, min_shared)
+    else:
+        by_heavy = lookup_join(pairs, materialize(heavy), ["userid"], "left_semi")
+        vectors = by_heavy.groupBy("movieid").agg(F.collect_list(F.struct("userid", "rating")).alias("dense"))
+        profiles = materialize(movies.join(vectors, "movieid", "left").drop("raters"))
+        light = _sums_of(pairs, movies, activity.where(~is_heavy), 1)
+        neighbours = best_in_tiles(profiles, light, heavy_users, max(min_shared, 1), count)
     best = top_per_group(neighbours, ["movieid"], [comparable("cosine").desc(), "neighbour_id"], count)
     return best.select("movieid", "position", "neighbour_id", "shared_raters", "cosine")
 

@@ -159,7 +159,8 @@ def shuffled_pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
 def product(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every left row with every right row, for reports whose answer is that very matrix.
 
-    The matrix is built in blocks of bounded size, so no task holds either side whole.
+    A ``right`` side of a single block is sent to the left rows where they are. Otherwise the matrix is
+    built in blocks of bounded size, so no task holds either side whole.
     """
 
     def blocks(rows: DataFrame) -> int:
@@ -170,7 +171,11 @@ def product(left: DataFrame, right: DataFrame) -> DataFrame:
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         return rows.repartition(width, "_across", "_down")
 
-    across, down = blocks(left), blocks(right)
+    down = blocks(right)
+    if down == 1:
+        block = right.agg(F.collect_list(F.struct("*"))).scalar()
+        return left.withColumn("_block", block).select(*map(quoted, left.columns), F.inline("_block"))
+    across = blocks(left)
     width = min(across * down, shuffle_width(left.sparkSession))
     left = placed(left, "_across", across, "_down", down)
     right = placed(right, "_down", down, "_across", across)

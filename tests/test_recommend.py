@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
-from reelgrid.operators import audiences, recommend, recommend_all, walk
+from reelgrid.operators import audiences, dense_neighbours, recommend, recommend_all, walk
 from reelgrid.plans.recommendations import jobs
 from reelgrid.plans.statements import statement
 from tests.made_up_tables import write_tables
@@ -74,13 +75,33 @@ def test_predictions_that_differ_only_beyond_nine_decimals_tie(spark, direction)
     assert [row.movieid for row in sorted(result.where("userid = 1").collect())] == expected
 
 
-def test_neighbours_stay_exact_when_lists_and_movies_are_split(spark, odd_dir, monkeypatch, either_size):
+@pytest.mark.parametrize("heavy_share", [0.5, 100], ids=["dense", "sparse"])
+def test_neighbours_stay_exact_when_all_is_split(spark, odd_dir, monkeypatch, either_size, heavy_share):
+    monkeypatch.setattr(audiences, "HEAVY_SHARE", heavy_share)
     monkeypatch.setattr(audiences, "LIST_LENGTH", 6)
     monkeypatch.setattr(audiences, "PIECE_RATERS", 14)
     result = jobs.co_rated_movie_neighbours(spark, odd_dir)
     assert_matches_sql(result, statement("co_rated_movie_neighbours"), odd_dir)
 
 
+@pytest.mark.parametrize("heavy_users", [5, 50])
+def test_users_who_rate_everything_make_no_table_of_all_pairs(spark, tmp_path, monkeypatch, heavy_users):
+    monkeypatch.setattr(audiences, "LIST_LENGTH", 50)
+    monkeypatch.setattr(dense_neighbours, "BLOCK_MOVIES", 150)
+    draw, movies = random.Random(heavy_users), range(400)
+    ratings = [(-user, movie) for user in range(1, heavy_users + 1) for movie in movies]
+    ratings += [(user, movie) for user in range(900) for movie in draw.sample(movies, 3)]
+    data_dir = write_tables(tmp_path, {"ratings": [(*pair, Decimal(draw.choice([0, 5]))) for pair in ratings]})
+    with (
+        patch.object(audiences, "best_in_tiles", wraps=audiences.best_in_tiles) as scoring,
+        patch.object(audiences, "top_per_group", wraps=audiences.top_per_group) as ranking,
+    ):
+        result = jobs.co_rated_movie_neighbours(spark, data_dir)
+    assert_matches_sql(result, statement("co_rated_movie_neighbours"), data_dir)
+    assert scoring.call_args.args[1].count() <= 900 * 3
+    assert ranking.call_args.args[0].count() <= len(movies) * 3 * 10
+
+
 @pytest.mark.parametrize(("steps", "share"), [(3, 1.0), (4, 0.15)])
 def test_the_walk_reaches_a_friends_favourite_in_three_steps(spark, steps, share):
     ratings = _ratings(spark, [(1, 1, 5.0), (2, 1, 4.0), (2, 2, 4.0), (2, 3, 3.9), (3, 4, 5.0)])

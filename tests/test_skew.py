@@ -54,3 +54,9 @@ def test_product_is_complete_and_needs_no_nested_loop(spark, monkeypatch):
     pairs = skew.product(spark.range(19).toDF("a"), spark.range(10).toDF("b"))
     assert_rows(pairs, [(a, b) for a in range(19) for b in range(10)])
     assert "SortMergeJoin" in executed_plan(pairs)
+
+
+def test_a_short_side_meets_the_other_where_it_is(spark):
+    pairs = skew.product(spark.range(0, 12, 1, 3).toDF("a"), spark.range(2).toDF("b"))
+    placed = pairs.withColumn("task", F.spark_partition_id())
+    assert_rows(placed, [(a, b, a // 4) for a in range(12) for b in range(2)])
