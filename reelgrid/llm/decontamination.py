@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.functions.names import free_name
 from reelgrid.llm.arrays import ROW_BYTES, map_blocks
-from reelgrid.llm.columns import in_small_batches, whole_text
+from reelgrid.llm.columns import WORD_GAP, in_small_batches, whole_text
 from reelgrid.llm.edit_search import ItemIndex, Search
 from reelgrid.runtime import materialize
 
@@ -53,6 +53,15 @@ def _leaks_of(spark: SparkSession, items: pa.Table, search: Search) -> Column:
     return F.arrow_udf(leaks, _LEAKS)(whole_text())
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+    """The items and, under the same ids, each of their lines of ``min_words`` words or more.
+
+    Searching for these also finds what is left of an item after some of its lines were removed.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda line: F.size(F.split(F.trim(line), WORD_GAP)) >= min_words)
+    return benchmark.select("item_id", F.explode(F.array_prepend(lines, F.col("text"))).alias("text"))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, search: Search | None = None, name: str = "leaks"
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelgrid.llm.columns import WORD_GAP, let, whole_text
 from reelgrid.llm.text_statistics import has_word, text_statistics
 from reelgrid.operators.skew import lookup_join
-from reelgrid.runtime import materialize, releasing_shuffles
+from reelgrid.runtime import in_parallel, materialize, releasing_shuffles
 
 
 @dataclass(frozen=True)
@@ -22,14 +22,16 @@ class Rules:
     """The limits; ``host`` names the column that says where a document is from.
 
     A text fails outright with fewer than ``min_words`` words or more than ``max_repeat_percent`` of them
-    in repeated passages. A line is removed if more than ``max_documents`` distinct texts of its host have
-    it. A text is depleted if that leaves under ``min_words`` words or under ``min_left_percent`` of them.
+    in repeated passages. A line is removed if more than ``max_documents`` of its host's distinct texts have
+    it, and more than ``max_share`` of them; so a passage that is only quoted now and then stays, however
+    large the host. A text is depleted if under ``min_words`` or ``min_left_percent`` of its words are left.
     """
 
     host: str = "source"
     min_words: int = 10
     max_repeat_percent: int = 20
     max_documents: int = 10
+    max_share: float = 0.001
     min_left_percent: int = 30
 
 
@@ -45,6 +47,14 @@ def _identity(rules: Rules) -> list[Column]:
     return [F.xxhash64(rules.host).alias("host"), F.xxhash64("text").alias("content")]
 
 
+def _common_lines(lines: DataFrame, rules: Rules) -> DataFrame:
+    holders = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
+    hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("texts"))
+    tables = [holders.where(F.col("documents") > rules.max_documents), hosts]
+    compared = lookup_join(*in_parallel(lines.sparkSession, materialize, tables), ["host"])
+    return materialize(compared.where(F.col("documents") > rules.max_share * F.col("texts")).select("host", "line"))
+
+
 def _removals(docs: DataFrame, rules: Rules) -> DataFrame:
     """For each distinct document that loses lines: their numbers as ``removed``, and ``removed_words``."""
     line = F.col("line")
@@ -54,9 +64,7 @@ def _removals(docs: DataFrame, rules: Rules) -> DataFrame:
     spaced = F.array(F.trim(F.regexp_replace(line, WORD_GAP, " ")))
     summary = F.inline(F.transform(spaced, _line_summary))
     lines = materialize(numbered.where(has_word(line)).select("host", "content", "number", summary))
-    holders = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
-    common = materialize(holders.where(F.col("documents") > rules.max_documents).drop("documents"))
-    removed = lookup_join(lines, common, ["host", "line"], "left_semi").distinct()
+    removed = lookup_join(lines, _common_lines(lines, rules), ["host", "line"], "left_semi").distinct()
     return materialize(
         removed.groupBy("host", "content").agg(
             F.collect_list("number").alias("removed"), F.sum("words").alias("removed_words")

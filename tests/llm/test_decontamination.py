@@ -82,6 +82,15 @@ def test_odd_documents_meet_odd_items(spark, monkeypatch, benchmark_bytes):
     assert_rows(decontamination.decontaminate(docs, benchmark), documents(spark, odd_rows()))
 
 
+def test_long_lines_find_an_item_that_has_lost_its_other_lines(spark):
+    lines = [prose(1, 10), prose(2, 9), prose(3, 30)]
+    benchmark = _benchmark(spark, [(7, "\n".join(lines)), (8, None)])
+    docs = documents(spark, [(i, f"{prose(9, 20)} {line}") for i, line in enumerate(lines)])
+    assert decontamination.decontaminate(docs, benchmark).count() == 3
+    kept = decontamination.decontaminate(docs, decontamination.with_long_lines(benchmark))
+    assert_rows(kept.select("doc_id"), [(1,)])
+
+
 def test_either_table_may_be_empty(spark):
     some = [(1, prose(1, 20))]
     assert decontamination.decontaminate(documents(spark, some), _benchmark(spark, [])).count() == 1

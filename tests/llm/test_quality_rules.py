@@ -60,6 +60,12 @@ def test_lines_above_the_limit_go_and_depleted_documents_with_them(spark, either
     assert_rows(cleaned, documents(spark, left).withColumn("n_chars", F.length("text")))
 
 
+def test_a_line_must_also_exceed_its_share_of_the_host(spark):
+    rows = [(i, f"{prose(i, 12)}\n{'quote' if i < 4 else 'menu' if i < 9 else ''}") for i in range(16)]
+    judged = judge(documents(spark, rows), Rules(max_documents=2, max_share=0.25))
+    assert_rows(judged.where("n_removed_lines > 0").select("doc_id"), [(i,) for i in range(4, 9)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge(documents(spark, [])).collect() == []
 
