@@ -31,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that hold no benchmark item. Null and empty texts hold none."""
-    return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    """The rows that hold neither a benchmark item nor a long line of one. Null and empty texts hold none."""
+    return decontamination.decontaminate(docs, decontamination.with_long_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
