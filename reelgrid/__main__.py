@@ -1,74 +1,15 @@
-"""Command line: run one job on a folder of raw tables."""
+"""``python -m reelgrid``: run one rating or map job on a folder of raw tables."""
 
 from __future__ import annotations
 
-import argparse
-import dataclasses
-import inspect
-import json
-from collections.abc import Callable, Sequence
-from typing import Any
-
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
 
+from reelgrid.command_line import run_command
 from reelgrid.plans.catalog import all_jobs
-from reelgrid.sources.sinks import overwrite_table
-from reelgrid.sources.text import overwrite_csv, overwrite_dump
-
-_WRITERS = {"parquet": overwrite_table, "csv": overwrite_csv, "dump": overwrite_dump}
-
-
-def _value(text: str, default: Any) -> Any:
-    """A parameter's value: text as it is, changes to a cube as a JSON object, all else as JSON."""
-    if isinstance(default, str):
-        return text
-    if dataclasses.is_dataclass(default):
-        return dataclasses.replace(default, **json.loads(text))
-    try:
-        return json.loads(text)
-    except json.JSONDecodeError:
-        if default is None:
-            return text
-        raise ValueError(f"expected a JSON value like {json.dumps(default)}, got {text!r}") from None
-
-
-def _parameters(job: Callable, settings: Sequence[str]) -> dict[str, Any]:
-    defaults, parameters = job.__kwdefaults__ or {}, {}
-    for setting in settings:
-        name, separator, text = setting.partition("=")
-        if not separator or name not in defaults:
-            raise ValueError(f"expected name=value with a name from {list(defaults)}, got {setting!r}")
-        parameters[name] = _value(text, defaults[name])
-    return parameters
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
-    parser = argparse.ArgumentParser(
-        prog="python -m reelgrid",
-        description="Run one job on a folder of raw tables.",
-        epilog="jobs:\n" + "\n".join(summaries),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
-    parser.add_argument("data_dir", help="the folder that holds <table>.parquet")
-    parser.add_argument("parameters", nargs="*", metavar="name=value", help="the job's keyword arguments")
-    parser.add_argument("--save", metavar="PATH", help="replace PATH with the result, not show it")
-    parser.add_argument("--format", choices=_WRITERS, default="parquet", help="how to save it")
-    options = parser.parse_args(arguments)
-
-    job = jobs[options.job]
-    try:
-        parameters = _parameters(job, options.parameters)
-    except ValueError as error:
-        parser.error(str(error))
-    spark = SparkSession.builder.appName(f"reelgrid {options.job}").getOrCreate()
-    result = job(spark, options.data_dir, **parameters)
-    if options.save:
-        _WRITERS[options.format](result, options.save)
-    else:
-        result.show(truncate=60)
+    run_command("python -m reelgrid", all_jobs(), arguments)
 
 
 if __name__ == "__main__":

@@ -6,21 +6,26 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from reelgrid import plans
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every ``jobs`` module."""
+    """The jobs of every ``jobs`` module under ``plans``."""
     jobs = {}
     for package in pkgutil.iter_modules(plans.__path__):
         if package.ispkg:
-            module = import_module(f"{plans.__name__}.{package.name}.jobs")
-            jobs |= {
-                name: function
-                for name, function in inspect.getmembers(module, inspect.isfunction)
-                if function.__module__ == module.__name__ and not name.startswith("_")
-            }
+            jobs |= jobs_of(import_module(f"{plans.__name__}.{package.name}.jobs"))
     return jobs

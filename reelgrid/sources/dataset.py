@@ -6,6 +6,7 @@ folders in use, so a run that stops midway leaves the previous state readable::
     <path>/manifests/0000000002.json
     <path>/tables/fragments/segment=v2-<id>/fragment=3/part-....parquet
 
+The folders of many appends are merged from time to time, which keeps the manifest short.
 A dataset has one writer at a time. Nothing is deleted, because earlier readers may still be at
 work; ``unused_folders`` tells a retention job what can go.
 """
