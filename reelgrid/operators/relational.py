@@ -17,7 +17,7 @@ from reelgrid.functions.buckets import bucket_of, equal_width_bounds, require_co
 from reelgrid.functions.names import free_name
 from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.skew import lookup_join, pair_join, quoted
-from reelgrid.runtime import estimated_bytes
+from reelgrid.runtime import estimated_bytes, materialize
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -104,25 +104,38 @@ def rows_of_absent_keys(expected: DataFrame, actual: DataFrame, key: str) -> Dat
     return _unmatched(expected, actual, F.struct(quoted(key).alias("value")))
 
 
-def _comparable(value: Column, kind: T.DataType) -> Column:
-    """``value`` in a form that can be a grouping key; a variant, alone or nested, counts as its text."""
-    return value.cast("string") if "variant" in re.split(r"[<>,:]", kind.simpleString()) else value
+def _as_text_if(kinds: set[str], column: T.StructField) -> Column:
+    """The column, cast to text if it is, or holds, one of the named kinds of value."""
+    nested = set(re.split(r"[<>,:]", column.dataType.simpleString()))
+    return quoted(column.name).cast("string") if kinds & nested else quoted(column.name)
+
+
+def _keys_that_differ(sides: DataFrame, fields: list[str]) -> DataFrame:
+    """The keys whose rows' 64-bit hashes don't add up alike on both sides."""
+    # The hash skips nulls and refuses maps, so nulls are marked and nested values are hashed as text.
+    values = [_as_text_if({"array", "map", "struct"}, sides.schema[name]) for name in fields]
+    digest = F.xxhash64(*values, *map(F.isnull, fields))
+    sign = F.when(F.col("is_input"), 1).otherwise(-1)
+    parts = [F.lit(1), *(F.shiftrightunsigned(digest, shift).bitwiseAND(2**22 - 1) for shift in (0, 22, 44))]
+    balance = sides.groupBy("key").agg(F.greatest(*(F.abs(F.sum(sign * part)) for part in parts)).alias("gap"))
+    return balance.where("gap > 0").select("key")
 
 
 def reconcile(given: DataFrame, produced: DataFrame, key: str) -> DataFrame:
     """``key, input_rows, output_rows, missing_rows, surplus_rows`` for each key whose rows differ.
 
     Whole rows are compared on the columns of ``given``; null equals null, and equal rows pair off one
-    to one. Rows are counted before they are shuffled, and by all their columns, so a hot key is spread.
+    to one. A checksum per key comes first, so only the rows of keys that differ are ever shuffled.
     """
     fields = _numbered_names("field", given)
     key_field = fields[given.columns.index(_spelling(given, key))]
-    values = [_comparable(quoted(column.name), column.dataType) for column in given.schema]
+    values = [_as_text_if({"variant"}, column) for column in given.schema]
     sides = stack(
         rows.select(*values, F.lit(is_input)).toDF(*fields, "is_input")
         for rows, is_input in ((given, True), (produced, False))
-    )
-    copies = sides.groupBy(*fields).agg(
+    ).withColumn("key", F.struct(key_field))
+    suspect = lookup_join(sides, materialize(_keys_that_differ(sides, fields)), ["key"], "left_semi")
+    copies = suspect.groupBy(*fields).agg(
         F.count_if("is_input").alias("given"), F.count_if(~F.col("is_input")).alias("produced")
     )
     lost = F.col("given") - F.col("produced")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgrid.operators import relational
@@ -16,19 +14,6 @@ from reelgrid.sources.tables import LOAD_ORDER, read_table, read_tables
 from reelgrid.sources.text import overwrite_dump
 
 
-def _dump_and_report(rows: DataFrame, folder: str, **reports: DataFrame) -> None:
-    """Write ``rows`` as the text ``dump``, and each report as a table of its name."""
-    saves = [partial(overwrite_table, report, f"{folder}/{name}") for name, report in reports.items()]
-    side_by_side(rows.sparkSession, lambda: overwrite_dump(rows, f"{folder}/dump"), *saves)
-
-
-def _sort_reports(rows: DataFrame, stored: DataFrame, key: str) -> dict[str, DataFrame]:
-    return {
-        "reconciliation": relational.reconcile(rows, stored, key),
-        "missing_keys": relational.rows_of_absent_keys(rows, stored, key),
-    }
-
-
 def parallel_sort(
     spark: SparkSession,
     data_dir: str,
@@ -48,8 +33,13 @@ def parallel_sort(
     folder, rows = output_folder(spark, output_dir), read_table(spark, data_dir, table)
     in_order = relational.sort_table(rows, column, position)
     stored = overwrite_table(in_order, f"{folder}/table")
-    reports = _sort_reports(rows, stored, check_key or column)
-    _dump_and_report(in_order.drop(in_order.columns[0]), folder, **reports)
+    key = check_key or column
+    side_by_side(
+        spark,
+        lambda: overwrite_dump(in_order.drop(in_order.columns[0]), f"{folder}/dump"),
+        lambda: overwrite_table(relational.reconcile(rows, stored, key), f"{folder}/reconciliation"),
+        lambda: overwrite_table(relational.rows_of_absent_keys(rows, stored, key), f"{folder}/missing_keys"),
+    )
     return stored
 
 
@@ -71,7 +61,11 @@ def parallel_join(
     joined = relational.join_tables(*sides, left_column, right_column)
     stored = overwrite_table(joined, f"{folder}/table")
     shared = distinct_keys(sides[0], left_column).intersect(distinct_keys(sides[1], right_column))
-    _dump_and_report(stored, folder, missing_keys=relational.missing_keys(shared, stored, left_column))
+    side_by_side(
+        spark,
+        lambda: overwrite_dump(stored, f"{folder}/dump"),
+        lambda: overwrite_table(relational.missing_keys(shared, stored, left_column), f"{folder}/missing_keys"),
+    )
     return stored
 
 
