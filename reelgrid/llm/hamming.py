@@ -7,6 +7,10 @@ their bit distance is verified.
 A list for a single byte would hold a 256th of everything. So a list is the intersection of the lists of
 w positions, with w chosen to keep lists short. Of the first d + w positions at most d differ, so indexing
 every choice of w among those loses no pair.
+
+A cloud of near copies crowds some lists all the same. Those are cut into parts, and comparing within parts
+already connects nearly all of a cloud. A second round then compares only the strays, which are outside
+their list's main group, with the whole list. No task passes on more than one link per member.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.operators.components import connected_components
@@ -26,8 +30,11 @@ from reelgrid.runtime import materialize, shuffle_width
 BYTES = 8
 # Lists take in more positions until random fingerprints fill them to no more than this.
 TYPICAL_LIST = 4
-# A longer list, as near copies make it, is cut into parts of this size; each task compares two parts.
+# A longer list is cut into parts of about this size. A tile is one or two parts, and fits any task.
 PART_SIZE = 512
+# The sizes of lists are estimated from one fingerprint in this many.
+SIZE_SAMPLING = 16
+_LIST = ["positions", "bytes"]
 
 
 def _position_sets(fingerprints: int, max_distance: int) -> list[tuple[int, ...]]:
@@ -37,23 +44,42 @@ def _position_sets(fingerprints: int, max_distance: int) -> list[tuple[int, ...]
     return list(combinations(range(max_distance + width), width))
 
 
-def _tiles(fingerprints: DataFrame, position_sets: list[tuple[int, ...]]) -> DataFrame:
-    """``positions, bytes, tile, fingerprint``; two members of a list share at least one of its tiles."""
+def _postings(rows: DataFrame, position_sets: list[tuple[int, ...]]) -> DataFrame:
+    """Each ``fingerprint`` and its ``group``, once for every list that it is in."""
     masks = [bytes(255 * (i in positions) for i in range(BYTES)) for positions in position_sets]
     keys = [F.col("fingerprint").bitwiseAND(int.from_bytes(mask, "little", signed=True)) for mask in masks]
-    postings = fingerprints.select(F.posexplode(F.array(*keys)).alias("positions", "bytes"), "fingerprint")
-    sizes = postings.groupBy("positions", "bytes").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
-    sized = lookup_join(postings, materialize(sizes.where("parts > 1")), ["positions", "bytes"], "left")
-    parts = F.coalesce("parts", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
-    met = sized.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    tile = F.least(own, other) * parts + F.greatest(own, other)
-    return met.select("positions", "bytes", tile.alias("tile"), "fingerprint")
+    return rows.select(F.posexplode(F.array(*keys)).alias(*_LIST), "fingerprint", "group")
+
+
+def _part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("fingerprint", "positions"), parts)
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """The members of crowded lists in tiles, so that each stray shares a ``tile`` with every other member."""
+    lists = (
+        members.groupBy(*_LIST, "group")
+        .count()
+        .groupBy(*_LIST)
+        .agg(
+            F.max_by("group", F.struct("count", "group")).alias("main"),
+            F.ceil(F.max("count") / PART_SIZE).alias("main_parts"),
+            F.ceil((F.sum("count") - F.max("count")) / PART_SIZE).alias("stray_parts"),
+        )
+    )
+    in_main, strays = F.col("group") == F.col("main"), F.col("stray_parts")
+    parts, other = strays + F.col("main_parts"), F.col("other")
+    own = F.when(in_main, strays + _part(F.col("main_parts"))).otherwise(_part(strays))
+    return (
+        lookup_join(members, materialize(lists.where(strays > 0)), _LIST)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_main, strays).otherwise(parts) - 1)))
+        .withColumn("tile", F.least(own, other) * parts + F.greatest(own, other))
+    )
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Sorted postings as matrices that end where a tile does."""
-    held = np.empty((0, 4), np.int64)
+    """Sorted rows of ``positions, bytes, tile, fingerprint, group`` as matrices that end where a tile does."""
+    held = np.empty((0, 5), np.int64)
     for batch in batches:
         held = np.concatenate([held, np.stack([column.to_numpy() for column in batch.columns], axis=1)])
         finished = np.argmax((held[:, :3] == held[-1, :3]).all(axis=1))
@@ -63,10 +89,10 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _spanning_links(postings: np.ndarray, first_list: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """At most one link per fingerprint, which together connect all the near pairs of these tiles."""
+    """At most one link per group, which together connect all the near pairs of these tiles."""
     values = np.ascontiguousarray(postings[:, 3])
     tiles = np.cumsum(np.diff(postings[:, :3], axis=0, prepend=0).any(axis=1))
-    distinct, nodes = np.unique(values, return_inverse=True)
+    distinct, nodes = np.unique(postings[:, 4], return_inverse=True)
     roots, left, gap = np.arange(len(distinct)), np.arange(len(values)), 1
     while True:
         left = left[left + gap < len(values)]
@@ -89,14 +115,8 @@ def _spanning_links(postings: np.ndarray, first_list: np.ndarray, max_distance:
     return pa.record_batch({"a": distinct[roots[linked]], "b": distinct[linked]})
 
 
-def near_groups(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """``fingerprint, group`` for those of the distinct ``fingerprint`` values that are near another.
-
-    A group is all that can be reached by steps of at most ``max_distance`` bits, named by a member.
-    """
-    if not 0 <= max_distance < BYTES:
-        raise ValueError(f"max_distance must be from 0 to {BYTES - 1}, got {max_distance}")
-    position_sets = _position_sets(fingerprints.count(), max_distance)
+def _merge_groups(rows: DataFrame, tiles: DataFrame, position_sets: list[tuple], max_distance: int) -> DataFrame:
+    """``rows`` with one ``group`` for all those groups that near pairs in the tiles connect."""
     needed = np.array([sum(1 << i for i in positions) for positions in position_sets])
     first_list = np.argmax(np.arange(256)[:, None] & needed == needed, axis=1)
 
@@ -104,7 +124,32 @@ def near_groups(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         for postings in _whole_tiles(batches):
             yield _spanning_links(postings, first_list, max_distance)
 
-    tile = ["positions", "bytes", "tile"]
-    tiles = _tiles(fingerprints, position_sets).repartition(shuffle_width(fingerprints.sparkSession), *tile)
-    links = tiles.sortWithinPartitions(*tile).mapInArrow(link, "a bigint, b bigint")
-    return connected_components(links, F.col("a")).toDF("fingerprint", "group")
+    tile = [*_LIST, "tile"]
+    gathered = tiles.repartition(shuffle_width(rows.sparkSession), *tile).sortWithinPartitions(*tile)
+    links = gathered.select(*tile, "fingerprint", "group").mapInArrow(link, "a bigint, b bigint")
+    merged = materialize(connected_components(links, F.col("a")).toDF("group", "merged"))
+    renamed = lookup_join(rows, merged, ["group"], "left").withColumn("group", F.coalesce("merged", "group"))
+    return materialize(renamed.select(*rows.columns))
+
+
+def near_groups(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Adds a ``group`` to rows whose ``fingerprint`` values are distinct.
+
+    A group is all that can be reached by steps of at most ``max_distance`` bits, named by a member.
+    """
+    if not 0 <= max_distance < BYTES:
+        raise ValueError(f"max_distance must be from 0 to {BYTES - 1}, got {max_distance}")
+    position_sets = _position_sets(fingerprints.count(), max_distance)
+    apart = fingerprints.withColumn("group", F.col("fingerprint"))
+    postings = _postings(apart, position_sets)
+    # Sizes only decide how a list is cut, never which pairs are found, so a sample of it tells enough.
+    sampled = postings.where(F.pmod(F.xxhash64("fingerprint"), F.lit(SIZE_SAMPLING)) == 0)
+    sizes = sampled.groupBy(*_LIST).agg(F.ceil(F.count("*") * SIZE_SAMPLING / PART_SIZE).alias("parts"))
+    crowded = materialize(sizes.where("parts > 1"))
+
+    parts = lookup_join(postings, crowded, _LIST, "left").withColumn("tile", _part(F.coalesce("parts", F.lit(1))))
+    grouped = _merge_groups(apart, parts, position_sets, max_distance)
+    if crowded.isEmpty():
+        return grouped
+    members = lookup_join(_postings(grouped, position_sets), crowded, _LIST, "left_semi")
+    return _merge_groups(grouped, _stray_tiles(materialize(members)), position_sets, max_distance)

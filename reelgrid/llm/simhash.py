@@ -67,9 +67,7 @@ def _grouped(docs: DataFrame, identity: Column, shingle_words: int, max_distance
         rows = in_small_batches(docs).select(identity, fingerprint(shingle_words))
         rows = materialize(rows.toDF("identity", "fingerprint"))
         distinct = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("least")))
-        near = materialize(near_groups(distinct.select("fingerprint"), max_distance))
-        members = distinct.join(near, "fingerprint", "left")
-        members = materialize(members.withColumn("group", F.coalesce("group", "fingerprint")))
+        members = near_groups(distinct, max_distance)
         firsts = members.groupBy("group").agg(F.min("least").alias("first"))
         return rows, materialize(lookup_join(members, firsts, ["group"]).select("fingerprint", "first"))
 

@@ -54,8 +54,7 @@ def test_groups_are_those_of_all_pairs_for_any_index(spark, monkeypatch, distanc
     found = {}
     for value, group in hamming.near_groups(table, distance).collect():
         found.setdefault(group, set()).add(value % 2**64)
-    expected = {group for group in _groups(values, distance).values() if len(group) > 1}
-    assert set(map(frozenset, found.values())) == expected
+    assert set(map(frozenset, found.values())) == set(_groups(values, distance).values())
 
 
 def _with_near_copies() -> list[tuple]:
