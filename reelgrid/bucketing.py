@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark's default limit on the buckets of a table.
@@ -50,3 +51,9 @@ class Buckets:
                 f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.count} BUCKETS LOCATION '{location}'"
             )
             return spark.table(name)
+
+    def touched_by(self, table: DataFrame, keys: DataFrame) -> DataFrame:
+        """What ``read`` gave, without the files of buckets that none of ``keys`` falls in."""
+        typed = [keys[name].cast(table.schema[name].dataType) for name in self.key]
+        touched = [bucket for (bucket,) in keys.select(F.pmod(F.hash(*typed), F.lit(self.count))).distinct().collect()]
+        return table.where(F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int").isin(touched))

@@ -181,6 +181,7 @@ def cascade_delete(
     ``target`` itself. Returns per table its size before and after.
     """
     kept, deleted_keys = {}, {}
+    all_parents = {parent for rule in rules.values() for parent in rule.parents.values()}
     for wave in _parents_first(rules):
         for name in wave:
             condition = F.coalesce(chosen.get(name, F.lit(False)), F.lit(False))
@@ -188,7 +189,8 @@ def cascade_delete(
             deleted = [tables[name].where(condition)] if name in chosen else []
             for column, parent in rules[name].parents.items():
                 if parent in deleted_keys:
-                    deleted.append(rows.join(deleted_keys[parent], column, "left_semi"))
+                    if name in all_parents:
+                        deleted.append(lookup_join(rows, deleted_keys[parent], [column], "left_semi"))
                     rows = lookup_join(rows, deleted_keys[parent], [column], "left_anti")
             kept[name] = rows.select(*tables[name].columns)
             if deleted:

@@ -56,9 +56,13 @@ class KeyedTable:
         return self._combine(rows, self.key)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key is among ``keys``."""
-        rows = self.dataset.read(self._name)
-        return self.reduce(rows if keys is None else rows.join(keys.select(*self.key), self.key, "left_semi"))
+        """The current rows: all of them, or those of ``keys``, for which only their buckets are read."""
+        manifest = self.dataset.manifest()
+        rows = self.dataset.read(self._name, manifest)
+        if keys is not None:
+            nearby = Buckets(**manifest.buckets[self._name]).touched_by(rows, keys)
+            rows = nearby.join(keys.select(*self.key), self.key, "left_semi")
+        return self.reduce(rows)
 
     def merge(self, change: Change, updates: DataFrame) -> None:
         """Combine ``updates`` with the stored rows as part of ``change``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -124,3 +125,9 @@ def test_stored_ratings_are_not_read_by_a_merge_and_never_shuffled(spark, datase
     assert plan.count("Exchange") == 1 and "FileScan" not in plan.partition("Exchange")[2]
     assert plan.count("FileScan") == 1
     assert_rows(found.select("userid", "rating"), [(2, 3.0), (6, 3.0)])
+
+    wanted = dataset.read("ratings").where("userid = 2").select("_metadata.file_name").collect()
+    for file in Path(dataset.path).rglob("*.parquet"):
+        if (file.name,) not in wanted:
+            file.write_bytes(b"corrupted on purpose")
+    assert table.read(spark.sql("SELECT 2 AS userid, 1 AS movieid")).first().rating == 3
