@@ -63,6 +63,9 @@ class StoredBlocks:
         blocks = texts.mapInArrow(rows, f"block bigint, doc_ids array<bigint>, {columns}")
         self._blocks = materialize_bucketed(blocks, "block")
 
+    def total(self, column: str) -> int:
+        return self._blocks.agg(F.sum(column)).first()[0] or 0
+
     def parcels(self) -> DataFrame:
         """One row per parcel: ``block`` and the parcel's fields."""
         return self._blocks.select("block", F.inline("parcels"))

@@ -32,7 +32,7 @@ from reelgrid.llm.contexts import ROOT, ContextTree, frequent_contexts, tokenize
 from reelgrid.llm.parcels import StoredBlocks, one_list, pack, parcel_bounds, unpack
 from reelgrid.runtime import materialize, releasing_shuffles, shuffle_width
 
-# Scoring looks counts up in as many shards as a shuffle has tasks, or more if they would exceed this.
+# About the most stored counts, and the most lookups of them, that a task holds while scoring.
 SHARD_ROWS = 2_000_000
 # The seed of Spark's ``xxhash64``.
 _HASH_SEED = 42
@@ -170,6 +170,7 @@ def _index_block(texts: pa.Array, tree: ContextTree, shards: int) -> dict[str, p
         "nodes": pack(np.concatenate(nodes)),
         "shorter": pack(np.concatenate(shorter)),
         "homes": pack(keys % shards),
+        "lookups": pa.array([len(keys)]),
         "parcels": one_list(pa.StructArray.from_arrays([present, lists_of(keys[order], bounds)], ["shard", "keys"])),
     }
 
@@ -217,12 +218,16 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     blocks = StoredBlocks(
         docs,
         lambda texts: _index_block(texts, tree, shards),
-        "sizes binary, deepest binary, depths binary, nodes binary, shorter binary, homes binary, "
+        "sizes binary, deepest binary, depths binary, nodes binary, shorter binary, homes binary, lookups bigint, "
         "parcels array<struct<shard: int, keys: array<bigint>>>",
     )
     key = F.xxhash64("token").bitwiseXOR(F.col("node"))
     stored = model.counts.select(F.pmod(key, F.lit(shards)).cast("int").alias("shard"), key.alias("key"), "count")
-    by_shard = blocks.parcels().groupBy("shard").cogroup(stored.groupBy("shard"))
+    # If a shard would get too many lookups, the blocks share them out among several copies of it.
+    copies = blocks.total("lookups") // (shards * SHARD_ROWS) + 1
+    asked = blocks.parcels().withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+    stored = stored.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    by_shard = asked.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy"))
     return blocks.assemble(
         by_shard.applyInArrow(_answer_parcels, "block bigint, shard int, counts array<bigint>"),
         lambda block, answers: _score_block(block, answers, totals, distinct),

@@ -66,7 +66,8 @@ def _phrases(seed: int) -> str:
     return " ".join(random.Random(seed).choices(["a b c", "D b e", "x", "y", "z"], k=30))
 
 
-def test_contexts_and_scores_are_those_of_plain_counting(spark, small_blocks):
+def test_contexts_and_scores_are_those_of_plain_counting(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "SHARD_ROWS", 500)
     training = [(seed, _phrases(seed % 50)) for seed in range(60)] + [(None, None), (None, "one Two")]
     plain = PlainTree(text for _, text in training)
     model = suffix_tree.fit(documents(spark, training), **SETTINGS)
