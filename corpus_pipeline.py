@@ -1,7 +1,9 @@
 """From raw documents to the token ids of a clean training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of raw tables, and works on all
-that the stage before it kept. All but the last return the columns of ``docs``.
+that the stage before it kept. All but the last return the columns of ``docs``, whatever extra ones it has.
+Texts are processed whole however long they are, a null id or source is allowed, and an empty table stays
+empty. Repeated rows are judged alike by every stage but the one that removes copies.
 """
 
 from __future__ import annotations
