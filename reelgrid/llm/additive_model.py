@@ -17,8 +17,8 @@ _LEAF_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class Boosting:
-    rounds: int = 60
-    pair_rounds: int = 30
+    cycles: int = 60
+    pair_cycles: int = 30
     learning_rate: float = 0.1
     bins: int = 64
     pair_bins: int = 16
@@ -120,10 +120,10 @@ def _slopes(labels: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.nd
     return labels - predicted, predicted * (1 - predicted)
 
 
-def _boost(terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, rounds: int, rate: float):
+def _boost(terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int, rate: float):
     """Updates the terms' tables and ``log_odds`` in place."""
     placed = [(term, term.cells(rows)) for term in terms]
-    for _ in range(rounds):
+    for _ in range(cycles):
         for term, cells in placed:
             histogram = term.histogram(cells, _slopes(labels, log_odds))
             steps = rate * (_line_tree(histogram) if len(term.features) == 1 else _grid_tree(histogram)[1])
@@ -142,11 +142,11 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, settings: Boosting)
     log_odds, features = np.full(len(labels), intercept), range(rows.shape[1])
     fine, coarse = ([_edges(column, bins) for column in rows.T] for bins in (settings.bins, settings.pair_bins))
     singles = [Term.blank((feature,), fine) for feature in features]
-    _boost(singles, rows, labels, log_odds, settings.rounds, settings.learning_rate)
+    _boost(singles, rows, labels, log_odds, settings.cycles, settings.learning_rate)
 
     left_over = _slopes(labels, log_odds)
     pairs = [Term.blank(pair, coarse) for pair in combinations(features, 2)]
     pairs.sort(key=lambda term: -_grid_tree(term.histogram(term.cells(rows), left_over))[0])
     pairs = pairs[: settings.pairs]
-    _boost(pairs, rows, labels, log_odds, settings.pair_rounds, settings.learning_rate)
+    _boost(pairs, rows, labels, log_odds, settings.pair_cycles, settings.learning_rate)
     return AdditiveModel(intercept, (*singles, *pairs))

@@ -20,9 +20,9 @@ from reelgrid.llm.columns import WORD_GAP, in_small_batches, whole_text
 from reelgrid.llm.edit_search import ItemIndex, Search
 from reelgrid.runtime import materialize
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # About the most benchmark text that is indexed and broadcast at one time.
-BENCHMARK_BYTES = 32 << 20
+BENCHMARK_BYTES = 16 << 20
 _LEAKS = "array<struct<edits: int, item_id: bigint>>"
 
 

@@ -23,7 +23,8 @@ from reelgrid.llm.arrays import Words, ranges, split_words, text_bytes, texts_of
 PADDING, UNKNOWN = 0, 1
 # Items share a window size if they are at most this many times as long as it.
 _SIZE_RATIO = 1.2
-_TRIALS = 400
+# Recall is measured on so many copies, each met by the windows that begin within the margin of it.
+_TRIALS, _TRIAL_MARGIN = 1000, 2
 _MAX_REPETITIONS = 2000
 _SYMBOLS_AT_ONCE = 1 << 18
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * 32), np.uint8)
@@ -101,32 +102,53 @@ class WindowIndex:
 
     def __init__(self, members: dict[int, np.ndarray], codes: np.ndarray, search: Search):
         items = list(members.values())
-        self.size, self._edits = min(map(len, items)), search.edits(max(map(len, items)))
-        self._codes, self._foreign = codes, np.ones(len(codes), bool)
-        self._foreign[np.concatenate(items)] = False
+        self.size, self._edits, self._codes = min(map(len, items)), search.edits(max(map(len, items))), codes
+        self._foreign_pairs = np.ones(1 << (8 * sum(map(len, items))).bit_length(), bool)
+        for item in items:
+            self._foreign_pairs[self._pair_hashes(item)] = False
+        heads = self._windows(np.concatenate([item[: self.size] for item in items]), np.arange(len(items)) * self.size)
+        self.tables = []
+        for walk, keys in self._enough_walks(items, heads, search):
+            order = np.argsort(keys)
+            self.tables.append((walk, keys[order], np.array(list(members), np.int32)[order]))
+
+    def _enough_walks(
+        self, items: list[np.ndarray], heads: np.ndarray, search: Search
+    ) -> Iterator[tuple[Walk, np.ndarray]]:
+        """New walks with the items' keys, until together they find enough of some damaged copies."""
         random = np.random.default_rng([search.seed, self.size])
-        own = self._windows(np.concatenate([item[: self.size] for item in items]), np.arange(len(items)) * self.size)
         tested = random.integers(len(items), size=_TRIALS)
-        copies = np.concatenate([self._damaged(items[i], search.edits(len(items[i])), random) for i in tested])
-        # A copy is met by several windows: they begin up to two words before or after it.
-        trials = self._windows(copies, ranges(np.arange(_TRIALS) * (self.size + 4), np.full(_TRIALS, 5)))
-
-        self.tables, found = [], np.zeros(_TRIALS, bool)
-        while found.mean() < search.target_recall:
-            if len(self.tables) == _MAX_REPETITIONS:
-                raise ValueError(f"items of {self.size} words can't be found with the recall of {search}")
+        copies = np.stack([self._damaged(items[i], search.edits(len(items[i])), random) for i in tested])
+        trials, shifts = np.divmod(self._possible_starts(copies.ravel()), copies.shape[1])
+        trials, shifts = (values[shifts <= 2 * _TRIAL_MARGIN] for values in (trials, shifts))
+        windows, found = self._windows(copies.ravel(), trials * copies.shape[1] + shifts), np.zeros(_TRIALS, bool)
+        for _ in range(_MAX_REPETITIONS):
             walk = Walk(self.size, search.sampled_steps, random)
-            keys = walk.keys(own)
-            found |= (walk.keys(trials).reshape(_TRIALS, -1) == keys[tested, None]).any(axis=1)
-            order = np.argsort(keys)
-            self.tables.append((walk, keys[order], np.array(list(members), np.int32)[order]))
+            keys = walk.keys(heads)
+            yield walk, keys
+            found[trials[walk.keys(windows) == keys[tested[trials]]]] = True
+            if found.mean() >= search.target_recall:
+                return
+        raise ValueError(f"items of {self.size} words can't be found with the recall of {search}")
 
     def _damaged(self, item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+        """The head of an edited copy, with a margin of other words on both sides."""
         words = item.tolist()
         for removed, added in np.array([(1, 0), (0, 1), (1, 1)])[random.integers(3, size=edits)]:
             place = random.integers(len(words))
             words[place : place + removed] = [UNKNOWN] * added
-        return np.array(([UNKNOWN] * 2 + words + [UNKNOWN] * (edits + 2))[: self.size + 4])
+        padded = [UNKNOWN] * _TRIAL_MARGIN + words + [UNKNOWN] * (edits + _TRIAL_MARGIN)
+        return np.array(padded[: self.size + 2 * _TRIAL_MARGIN])
+
+    def _pair_hashes(self, symbols: np.ndarray) -> np.ndarray:
+        codes = self._codes[symbols]
+        return (codes[:-1] ^ (codes[1:] >> 1)) & (len(self._foreign_pairs) - 1)
+
+    def _possible_starts(self, symbols: np.ndarray) -> np.ndarray:
+        """Where a match could begin: each edit makes at most two word pairs that no member has."""
+        foreign = np.zeros(len(symbols), np.int32)
+        np.cumsum(self._foreign_pairs[self._pair_hashes(symbols)], out=foreign[1:])
+        return np.flatnonzero(foreign[self.size - 1 :] - foreign[: len(symbols) - self.size + 1] <= 2 * self._edits)
 
     def _windows(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         windows = np.zeros((len(starts), self.size + 1), np.uint32)
@@ -134,14 +156,9 @@ class WindowIndex:
         return windows
 
     def candidates(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """Sorted, distinct rows of an item and the start of a window that has one of its keys.
-
-        Each word that none of the members has costs an edit, so a window with too many is not embedded.
-        """
+        """Sorted, distinct rows of an item and the start of a window that has one of its keys."""
         symbols = np.concatenate([symbols, np.full(self.size, UNKNOWN, symbols.dtype)])
-        foreign = np.zeros(len(symbols) + 1, np.int32)
-        np.cumsum(self._foreign[symbols], out=foreign[1:])
-        possible = np.flatnonzero(foreign[self.size :] - foreign[: -self.size] <= self._edits)
+        possible = self._possible_starts(symbols)
         at_once = max(_SYMBOLS_AT_ONCE // self.size, 1)
         for first in range(0, len(possible), at_once):
             starts = possible[first : first + at_once]

@@ -9,7 +9,7 @@ w positions, with w chosen to keep lists short. Of the first d + w positions at
 every choice of w among those loses no pair.
 
 A cloud of near copies crowds some lists all the same. Those are cut into parts, and comparing within parts
-already connects nearly all of a cloud. A second round then compares only the strays, which are outside
+already connects nearly all of a cloud. A second pass then compares only the strays, which are outside
 their list's main group, with the whole list. No task passes on more than one link per member.
 """
 
