@@ -75,14 +75,15 @@ def _removals(docs: DataFrame, rules: Rules) -> DataFrame:
 def _judged(docs: DataFrame, carried: Column, rules: Rules) -> DataFrame:
     with releasing_shuffles(docs.sparkSession):
         removals = _removals(docs, rules)
-    # As a generator the statistics are computed once, even if a later filter reads several of them.
-    counted = docs.select(carried, *_identity(rules), F.inline(F.transform(F.array(whole_text()), text_statistics)))
-    judged = lookup_join(counted, removals, ["host", "content"], "left")
+    counted = docs.select(carried, *_identity(rules), let(whole_text(), text_statistics).alias("counts"))
+    # Spark pushes no filter through a generator, so the counts are computed once whatever reads them. It
+    # comes after the join, whose search for hot keys would otherwise have to compute them too.
+    judged = lookup_join(counted, removals, ["host", "content"], "left").select("*", F.inline(F.array("counts")))
     words = F.col("n_words")
     left = words - F.coalesce("removed_words", F.lit(0))
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     depleted = (left < rules.min_words) | (100 * left < rules.min_left_percent * words)
-    return judged.drop("host", "content").withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
+    return judged.drop("host", "content", "counts").withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
 
 
 def judge(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
