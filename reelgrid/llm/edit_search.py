@@ -147,7 +147,8 @@ class WindowIndex:
     def _possible_starts(self, symbols: np.ndarray) -> np.ndarray:
         """Where a match could begin: each edit makes at most two word pairs that no member has."""
         foreign = np.zeros(len(symbols), np.int32)
-        np.cumsum(self._foreign_pairs[self._pair_hashes(symbols)], out=foreign[1:])
+        unknown = np.minimum(symbols[:-1], symbols[1:]) == UNKNOWN
+        np.cumsum(self._foreign_pairs[self._pair_hashes(symbols)] | unknown, out=foreign[1:])
         return np.flatnonzero(foreign[self.size - 1 :] - foreign[: len(symbols) - self.size + 1] <= 2 * self._edits)
 
     def _windows(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
