@@ -31,6 +31,8 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Buckets:
+    """``count`` buckets by the hash of the columns ``key``."""
+
     count: int
     key: Sequence[str]
 

@@ -133,3 +133,11 @@ def stopping_after_publishing() -> Iterator[None]:
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
+
+
+def lose_the_executor(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as happens when an executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)

@@ -11,7 +11,7 @@ from reelgrid.operators.matrix import RatingMatrix
 from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.skew import pair_join
 from reelgrid.plans.catalog import all_jobs
-from tests.support import assert_rows, data_folder, executed_plan
+from tests.support import assert_rows, data_folder, executed_plan, lose_the_executor
 
 
 def _final_plan(spark, job: str) -> str:
@@ -49,18 +49,10 @@ def test_scans_read_only_what_is_needed(spark):
     assert "EqualTo(userid,7)" in spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
 
 
-def _lose_the_executor(spark) -> None:
-    """Forget all shuffle output and cached blocks, as happens when an executor dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(spark._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(cached, True)
-
-
 def test_numbers_given_to_tied_rows_outlast_an_executor(spark):
     numbered = SortedRows(spark.range(2000).repartition(7), F.col("id") % 3).numbered("n")
     before = numbered.collect()
-    _lose_the_executor(spark)
+    lose_the_executor(spark)
     assert numbered.collect() == before
 
 
@@ -68,7 +60,7 @@ def test_a_salted_join_outlasts_an_executor(spark, as_if_large):
     left, right = (spark.range(60).selectExpr("id % 2 AS key", f"id AS {name}") for name in "ab")
     joined = pair_join(left.repartition(5), right, ["key"])
     joined.collect()
-    _lose_the_executor(spark)
+    lose_the_executor(spark)
     assert_rows(joined, left.join(right, "key"))
 
 
@@ -77,5 +69,5 @@ def test_the_rating_matrix_outlasts_an_executor_and_leaves_no_cache(spark, eithe
     with RatingMatrix(spark.range(100).selectExpr("id % 5 AS userid", "id AS movieid")) as matrix:
         for _ in range(2):
             assert matrix.join(weights, "userid").agg(F.sum("weight")).first()[0] == 200
-            _lose_the_executor(spark)
+            lose_the_executor(spark)
     assert not spark._jsc.getPersistentRDDs()
