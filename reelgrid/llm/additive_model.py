@@ -6,7 +6,8 @@ bins of each chosen pair. Boosting visits the tables in turn and adds a small tr
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from itertools import combinations
 
 import numpy as np
@@ -17,6 +18,8 @@ _LEAF_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class Boosting:
+    """How often each table is visited, about how many bins a feature gets, and how many ``pairs`` are kept."""
+
     cycles: int = 60
     pair_cycles: int = 30
     learning_rate: float = 0.1
@@ -57,7 +60,19 @@ class AdditiveModel:
     intercept: float
     terms: tuple[Term, ...]
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> AdditiveModel:
+        def term(features: list, edges: list, table: list) -> Term:
+            return Term(tuple(features), tuple(map(np.array, edges)), np.array(table))
+
+        saved = json.loads(text)
+        return cls(saved["intercept"], tuple(term(**fields) for fields in saved["terms"]))
+
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each row of features."""
         log_odds = np.full(len(rows), self.intercept)
         for term in self.terms:
             log_odds += term.table.ravel()[term.cells(rows)]
@@ -120,7 +135,9 @@ def _slopes(labels: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.nd
     return labels - predicted, predicted * (1 - predicted)
 
 
-def _boost(terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int, rate: float):
+def _boost(
+    terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int, rate: float
+) -> None:
     """Updates the terms' tables and ``log_odds`` in place."""
     placed = [(term, term.cells(rows)) for term in terms]
     for _ in range(cycles):

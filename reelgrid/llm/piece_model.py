@@ -19,6 +19,8 @@ _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 class PieceModel:
+    """Made from the bytes of a model file, which is only parsed when it is needed."""
+
     def __init__(self, content: bytes):
         self._content = content
 

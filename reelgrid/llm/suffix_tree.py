@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgrid import files
 from reelgrid.llm import parcels
 from reelgrid.llm.arrays import in_blocks, lists_of, offsets_of, run_sums
 from reelgrid.llm.columns import in_small_batches, whole_text
@@ -51,6 +52,18 @@ class SuffixTreeModel:
     def train_tokens(self) -> int:
         return int(self.totals[ROOT])
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder; a fitted one only lasts as long as the application."""
+        self.counts.write.parquet(f"{folder}/counts")
+        tree = {"nodes": [*self.tree.nodes.items()], "totals": self.totals.tolist(), "distinct": self.distinct.tolist()}
+        files.publish_text(self.counts.sparkSession, folder, "tree.json", json.dumps(tree))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SuffixTreeModel:
+        saved = json.loads(files.read_text(spark, f"{folder}/tree.json"))
+        tree = ContextTree({tuple(context): node for context, node in saved["nodes"]})
+        return cls(tree, np.array(saved["totals"]), np.array(saved["distinct"]), spark.read.parquet(f"{folder}/counts"))
+
 
 def _of_node(values: np.ndarray, node: Column) -> Column:
     return F.from_json(F.lit(json.dumps(values.tolist())), "array<bigint>")[node.cast("int")]

@@ -74,6 +74,8 @@ class BitPlane:
 
 
 class WaveletMatrix:
+    """Each query takes one rank or select per plane, and works on whole arrays of arguments."""
+
     def __init__(self, planes: Sequence[bytes], size: int):
         self.planes, self.size = [BitPlane(packed, size) for packed in planes], size
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from reelgrid.llm import jobs, quality_classifier
-from reelgrid.llm.additive_model import Boosting, fit_additive_model
+from reelgrid.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from reelgrid.llm.text_features import FEATURES, text_features
 from tests.llm.support import ODD_TEXTS, documents, given_rows, odd_rows, prose
 from tests.support import assert_rows, data_folder
@@ -33,6 +33,8 @@ def test_a_pair_term_learns_what_single_features_cannot():
 
     with_pair = fit_additive_model(rows[:4000], labels[:4000], Boosting(pairs=1))
     assert with_pair.terms[-1].features == (1, 3) and accuracy(with_pair) > 0.95
+    restored = AdditiveModel.from_json(with_pair.to_json())
+    assert np.array_equal(restored.probabilities(rows), with_pair.probabilities(rows))
     assert accuracy(fit_additive_model(rows[:4000], labels[:4000], Boosting(pairs=0))) < 0.6
 
 

@@ -66,7 +66,7 @@ def _phrases(seed: int) -> str:
     return " ".join(random.Random(seed).choices(["a b c", "D b e", "x", "y", "z"], k=30))
 
 
-def test_contexts_and_scores_are_those_of_plain_counting(spark, small_blocks, monkeypatch):
+def test_contexts_and_scores_are_those_of_plain_counting(spark, small_blocks, monkeypatch, tmp_path):
     monkeypatch.setattr(suffix_tree, "SHARD_ROWS", 500)
     training = [(seed, _phrases(seed % 50)) for seed in range(60)] + [(None, None), (None, "one Two")]
     plain = PlainTree(text for _, text in training)
@@ -76,6 +76,8 @@ def test_contexts_and_scores_are_those_of_plain_counting(spark, small_blocks, mo
     for context in plain.retained:
         assert sum(plain.probability(token, context) for token in [*plain.after[()], "unseen"]) == pytest.approx(1)
 
+    model.save(str(tmp_path))
+    model = suffix_tree.SuffixTreeModel.load(spark, str(tmp_path))
     rows = odd_rows([_phrases(100), _phrases(101)])
     assert_rows(suffix_tree.score(documents(spark, rows), model), [(i, *plain.score(text)) for i, text in rows])
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 from reelgrid.llm import jobs, token_shards
 from reelgrid.llm.arrays import WordTable
 from reelgrid.llm.settings import END_ID, WORD_TOKENIZER, tokenizer_file
+from reelgrid.llm.token_ids import BlockEncoder
 from reelgrid.llm.token_shards import TokenShards, write_token_shards
 from reelgrid.llm.wavelet import WaveletMatrix
 from tests.llm.support import documents, given_rows, odd_rows, prose
@@ -52,6 +55,19 @@ def test_a_word_table_computes_only_new_words_until_it_is_full():
     assert asked == [["a", "bb"], [], ["ccc"], ["a"]]
 
 
+def test_words_of_any_letters_and_marks_get_the_ids_of_the_library():
+    draw, characters = random.Random(0), [chr(point) for point in range(0x560)]
+    letters = [character for character in characters if character.isalpha()]
+
+    def word() -> str:
+        ending = draw.choices(draw.choice([characters, "-.,;:!?)#'s<"]), k=draw.randint(0, 2))
+        return "".join(draw.choices(letters, k=draw.randint(1, 4)) + ending)
+
+    texts = [" ".join(word() for _ in range(20)) for _ in range(500)]
+    encoder = BlockEncoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8"))
+    assert encoder.encode(pa.array(texts)).to_pylist() == [ids[:-1] for _, ids in _encoded(enumerate(texts))]
+
+
 @pytest.mark.parametrize("tokenizer", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_shards_are_read_counted_and_searched(spark, tmp_path, monkeypatch, tokenizer):
     monkeypatch.setattr(token_shards, "SHARD_BYTES", 1000)
