@@ -155,8 +155,10 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id
             yield row
 
     runs = max(min(estimated_bytes(docs) // RUN_BYTES, shuffle_width(spark)), spark.sparkContext.defaultParallelism)
-    order = [F.col("doc_id").asc_nulls_last(), F.col("tie")]
-    texts = in_small_batches(docs).select(document_id(), whole_text()).withColumn("tie", F.xxhash64("text"))
+    # Exact copies of a row are interchangeable, so their origin may spread them over several runs.
+    ties = {"content": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = [F.col("doc_id").asc_nulls_last(), *ties]
+    texts = in_small_batches(docs).select(document_id(), whole_text()).withColumns(ties)
     ordered = texts.repartitionByRange(runs, *order).sortWithinPartitions(*order)
     writer = ordered.mapInArrow(shards, _SHARD_COLUMNS).write.option("maxRecordsPerFile", 1)
     with releasing_shuffles(spark):
