@@ -91,7 +91,8 @@ def keep_one_per_group(docs: DataFrame, *, shingle_words: int = 4, max_distance:
     A null id counts as the largest. Of rows with equal ids, a hash of the text decides, and of rows that
     are equal in that too, any one stays.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), document_id(), F.xxhash64("text").alias("content"))
-    winners = _grouped(docs, identity, shingle_words, max_distance)[1].select(F.col("first").alias("identity"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["identity"]).join(winners.distinct(), "identity", "left_semi").select("row.*")
+    key = {"unnamed": F.isnull("doc_id"), "number": F.zeroifnull(document_id()), "content": F.xxhash64("text")}
+    identity = [value.alias(name) for name, value in key.items()]
+    _, firsts = _grouped(docs, F.struct(*identity), shingle_words, max_distance)
+    rows = docs.select(*identity, F.struct("*").alias("row")).dropDuplicates(list(key))
+    return rows.join(firsts.select("first.*").distinct(), list(key)).select("row.*")

@@ -10,7 +10,7 @@ import xxhash
 
 from reelgrid.llm import hamming, jobs, simhash
 from tests.llm.support import documents, given_rows, lower_words, odd_rows, prose
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, data_folder, executed_plan
 
 
 def _fingerprint(text: str | None, size: int = 4) -> int:
@@ -68,11 +68,13 @@ def test_odd_rows_get_their_fingerprints_and_components(spark, either_size):
     assert_rows([(i, value % 2**64, least) for i, value, least in found], _components(rows, 3))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, as_if_large):
     rows = _with_near_copies() + [(None, "no id")]
     firsts = {row for row, (i, _, least) in zip(rows, _components(rows)) if i == least}
     assert {12, 15} <= dict(firsts).keys() and not {1, 2, 13, 14} & dict(firsts).keys()
-    assert_rows(simhash.keep_one_per_group(documents(spark, rows)), documents(spark, list(firsts)))
+    kept = simhash.keep_one_per_group(documents(spark, rows))
+    assert_rows(kept, documents(spark, list(firsts)))
+    assert executed_plan(kept).partition("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 2
 
 
 def test_an_empty_table_has_no_components(spark):
