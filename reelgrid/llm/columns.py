@@ -36,3 +36,14 @@ def document_id() -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def sorted_contains(ascending: Column, value: Column) -> Column:
+    """``array_contains`` by binary search; false if either is null."""
+
+    def advance(place: Column, power: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further) <= value, further).otherwise(place)
+
+    powers = F.sequence(F.log2(F.size(ascending)).cast("int"), F.lit(0))
+    return F.coalesce(F.get(ascending, F.aggregate(powers, F.lit(0), advance)) == value, F.lit(False))

@@ -1,7 +1,9 @@
 """Removes the lines that many documents of a host share, and rejects documents with little else.
 
-Only built-in functions are used. Lines are counted as 64-bit hashes, and every grouping has the line or
-the document in its key, so neither a large host nor a common line gathers in one task.
+Only built-in functions are used. Lines are counted as 64-bit hashes, with partial counts in every task,
+so neither a large host nor a common line gathers in one. Each document then gets its host's common lines
+as one sorted array. However large the host, it has at most ``1 / max_share`` times the lines of an average
+text. So the documents stay where they are unless there are too many hosts to broadcast.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.llm.columns import WORD_GAP, let, whole_text
+from reelgrid.llm.columns import let, sorted_contains, whole_text
 from reelgrid.llm.text_statistics import has_word, text_statistics
 from reelgrid.operators.skew import lookup_join
 from reelgrid.runtime import in_parallel, materialize, releasing_shuffles
@@ -24,7 +26,8 @@ class Rules:
     A text fails outright with fewer than ``min_words`` words or more than ``max_repeat_percent`` of them
     in repeated passages. A line is removed if more than ``max_documents`` of its host's distinct texts have
     it, and more than ``max_share`` of them; so a passage that is only quoted now and then stays, however
-    large the host. A text is depleted if under ``min_words`` or ``min_left_percent`` of its words are left.
+    large the host. A text that loses lines is depleted if under ``min_left_chars`` or ``min_left_percent``
+    of its characters are left, not counting white space and digits.
     """
 
     host: str = "source"
@@ -32,58 +35,72 @@ class Rules:
     max_repeat_percent: int = 20
     max_documents: int = 10
     max_share: float = 0.001
+    min_left_chars: int = 40
     min_left_percent: int = 30
 
+    def __post_init__(self):
+        if not self.max_share > 0:
+            raise ValueError(f"max_share must be above 0, got {self.max_share}")
 
-def _line_summary(spaced: Column) -> Column:
-    """The ``words`` of a singly spaced line, and as ``line`` a hash that ignores its case and numbers."""
-    words = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
-    normalised = F.regexp_replace(F.lower(spaced), "[0-9]+", "0")
-    return F.struct(F.xxhash64(normalised).alias("line"), words.alias("words"))
 
+def _line_summaries() -> Column:
+    """The ``hash`` and ``chars`` of each line in lower case without white space and digits; null if blank."""
 
-def _identity(rules: Rules) -> list[Column]:
-    """What makes a document distinct: copies of a text on one host are one document."""
-    return [F.xxhash64(rules.host).alias("host"), F.xxhash64("text").alias("content")]
+    def summary(normalised: Column) -> Column:
+        return F.struct(F.xxhash64(normalised).alias("hash"), F.length(normalised).alias("chars"))
 
+    def of_line(line: Column) -> Column:
+        bare = F.regexp_replace(F.replace(line, F.lit(" ")), r"[\x09-\x0D0-9]+", "")
+        return F.when(has_word(line), let(F.lower(bare), summary))
 
-def _common_lines(lines: DataFrame, rules: Rules) -> DataFrame:
+    return F.transform(F.split(whole_text(), "\n"), of_line)
+
+
+def _host(rules: Rules) -> Column:
+    return F.xxhash64(rules.host).alias("host")
+
+
+def _common_lines(docs: DataFrame, rules: Rules) -> DataFrame:
+    """``host, common``: the sorted hashes of the lines to remove. Copies of a text count as one document."""
+    line = F.explode(F.array_distinct(F.array_compact(_line_summaries()["hash"]))).alias("line")
+    texts = docs.select(_host(rules), F.xxhash64("text").alias("content"), "text")
+    lines = materialize(texts.select("host", "content", line))
     holders = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
     hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("texts"))
     tables = [holders.where(F.col("documents") > rules.max_documents), hosts]
-    compared = lookup_join(*in_parallel(lines.sparkSession, materialize, tables), ["host"])
-    return materialize(compared.where(F.col("documents") > rules.max_share * F.col("texts")).select("host", "line"))
-
-
-def _removals(docs: DataFrame, rules: Rules) -> DataFrame:
-    """For each distinct document that loses lines: their numbers as ``removed``, and ``removed_words``."""
-    line = F.col("line")
-    numbered = docs.select(*_identity(rules), whole_text()).select(
-        "host", "content", F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
-    spaced = F.array(F.trim(F.regexp_replace(line, WORD_GAP, " ")))
-    summary = F.inline(F.transform(spaced, _line_summary))
-    lines = materialize(numbered.where(has_word(line)).select("host", "content", "number", summary))
-    removed = lookup_join(lines, _common_lines(lines, rules), ["host", "line"], "left_semi").distinct()
-    return materialize(
-        removed.groupBy("host", "content").agg(
-            F.collect_list("number").alias("removed"), F.sum("words").alias("removed_words")
-        )
-    )
+    compared = lookup_join(*in_parallel(docs.sparkSession, materialize, tables), ["host"])
+    common = compared.where(F.col("documents") > rules.max_share * F.col("texts"))
+    return materialize(common.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("common")))
+
+
+def _chars(lines: Column) -> Column:
+    return F.aggregate(F.array_compact(lines["chars"]), F.lit(0).cast("bigint"), lambda total, chars: total + chars)
 
 
 def _judged(docs: DataFrame, carried: Column, rules: Rules) -> DataFrame:
+    """``carried``, the columns of ``judge``, and as ``goes`` whether each line is removed."""
     with releasing_shuffles(docs.sparkSession):
-        removals = _removals(docs, rules)
-    counted = docs.select(carried, *_identity(rules), let(whole_text(), text_statistics).alias("counts"))
-    # Spark pushes no filter through a generator, so the counts are computed once whatever reads them. It
-    # comes after the join, whose search for hot keys would otherwise have to compute them too.
-    judged = lookup_join(counted, removals, ["host", "content"], "left").select("*", F.inline(F.array("counts")))
-    words = F.col("n_words")
-    left = words - F.coalesce("removed_words", F.lit(0))
+        common = _common_lines(docs, rules)
+    counts = let(whole_text(), text_statistics).alias("counts")
+    summarised = docs.select(carried, _host(rules), counts, _line_summaries().alias("lines"))
+    joined = lookup_join(summarised, common, ["host"], "left")
+    lines, goes = F.col("lines"), F.col("goes")
+    marks = F.transform(lines, lambda line: sorted_contains(F.col("common"), line["hash"]))
+    # Spark pushes no filter through a generator, so these are computed once whatever reads them. It comes
+    # after the join, whose search for hot hosts would otherwise have to compute them too.
+    marked = joined.select("*", F.inline(F.array(F.col("counts").withField("goes", marks))))
+
+    removed, words = F.filter(lines, lambda _, number: goes[number]), F.col("n_words")
+    left = _chars(lines) - _chars(removed)
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    depleted = (left < rules.min_words) | (100 * left < rules.min_left_percent * words)
-    return judged.drop("host", "content", "counts").withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
+    too_little = (left < rules.min_left_chars) | (100 * left < rules.min_left_percent * _chars(lines))
+    verdicts = {
+        "base_failed": failed,
+        "kept": ~failed & ~(F.array_contains(goes, True) & too_little),
+        "n_removed_lines": F.size(removed).cast("bigint"),
+        "n_removed_chars": _chars(removed),
+    }
+    return marked.withColumns(verdicts).drop("host", "counts", "lines", "common")
 
 
 def judge(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
@@ -94,10 +111,7 @@ def judge(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
     each other; removing them is the task of deduplication. A count that equals a limit is within it. Other
     columns are ignored, and an empty table gives an empty result. No text is shuffled.
     """
-    judged = _judged(docs, F.col("doc_id"), rules or Rules())
-    sizes = {"n_removed_lines": F.array_size("removed"), "n_removed_words": F.col("removed_words")}
-    counts = {name: F.coalesce(size.cast("bigint"), F.lit(0)) for name, size in sizes.items()}
-    return judged.withColumns(counts).drop("removed", "removed_words")
+    return _judged(docs, F.col("doc_id"), rules or Rules()).drop("goes")
 
 
 def clean(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
@@ -105,11 +119,7 @@ def clean(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
 
     ``n_chars``, if there is such a column, follows a changed text. All other columns stay as they are.
     """
-    row, removed = F.col("row"), F.col("removed")
-
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    row, goes = F.col("row"), F.col("goes")
 
     def rewritten(text: Column) -> Column:
         changed = row.withField("text", text)
@@ -118,5 +128,6 @@ def clean(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
         return changed
 
     kept = _judged(docs, F.struct("*").alias("row"), rules or Rules()).where("kept")
-    shortened = let(let(F.split(row["text"], "\n"), remaining), rewritten)
-    return kept.select(F.inline(F.array(F.when(removed.isNull(), row).otherwise(shortened))))
+    remaining = F.array_join(F.filter(F.split(row["text"], "\n"), lambda _, number: ~goes[number]), "\n")
+    cleaned = F.when(F.array_contains(goes, True), let(remaining, rewritten)).otherwise(row)
+    return kept.select(F.inline(F.array(cleaned)))

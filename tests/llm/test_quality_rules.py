@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from reelgrid.llm import jobs
+from reelgrid.llm.columns import sorted_contains
 from reelgrid.llm.quality_rules import Rules, clean, judge
 from reelgrid.llm.statements import TEXT_STATISTICS
 from tests.llm.support import assert_agrees_with_sql, documents, odd_rows, prose, words_of
@@ -29,7 +30,7 @@ def test_statistics_of_odd_and_repetitive_texts(spark):
     texts = ["".join(draw.choices(["a ", "b ", "ab ", "a", "<#>\n", "\n", "\r\n"], k=size)) for size in range(150)]
     at_the_limit = f"a b c d e {prose(1, 40)} a b c d e"
     rows = odd_rows([*texts, at_the_limit, at_the_limit[2:], "a a a a a", "a a a a a a"])
-    judged = judge(documents(spark, rows), Rules(max_documents=1000)).drop("n_removed_lines", "n_removed_words")
+    judged = judge(documents(spark, rows), Rules(max_documents=1000)).drop("n_removed_lines", "n_removed_chars")
     assert_rows(judged, [(i, *_statistics(text)) for i, text in rows])
 
 
@@ -48,11 +49,13 @@ def test_lines_above_the_limit_go_and_depleted_documents_with_them(spark, either
         (10, None, None),
     ]
     docs, rules = documents(spark, rows).withColumn("n_chars", F.length("text")), Rules(max_documents=2)
+    short, long = len("pageofthissite"), len(notice.replace(" ", ""))
     untouched = [(i, True, 0, 0) for i in (4, 4, 5, None, 6)]
     assert_rows(
-        judge(docs, rules).select("doc_id", "kept", "n_removed_lines", "n_removed_words"),
-        [(1, True, 3, 70), (2, False, 2, 65), (3, False, 2, 65), *untouched, (10, False, 0, 0)]
-        + [(i, True, 1, 1) for i in (7, 8, 9, 9)],
+        judge(docs, rules).select("doc_id", "kept", "n_removed_lines", "n_removed_chars"),
+        [(1, True, 3, 2 * short + long), *untouched, (10, False, 0, 0)]
+        + [(i, False, 2, short + long) for i in (2, 3)]
+        + [(i, True, 1, 4) for i in (7, 8, 9, 9)],
     )
     left = [(1, f"{prose(1, 40)}\n", "a"), *rows[3:8], *[(i, body[i], None) for i in (7, 8, 9, 9)]]
     cleaned = clean(docs, rules)
@@ -64,6 +67,14 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     rows = [(i, f"{prose(i, 12)}\n{'quote' if i < 4 else 'menu' if i < 9 else ''}") for i in range(16)]
     judged = judge(documents(spark, rows), Rules(max_documents=2, max_share=0.25))
     assert_rows(judged.where("n_removed_lines > 0").select("doc_id"), [(i,) for i in range(4, 9)])
+    assert "Exchange hashpartitioning" not in executed_plan(clean(documents(spark, rows), Rules(max_documents=2)))
+
+
+def test_the_binary_search_finds_exactly_the_members(spark):
+    cases = [(list(range(0, 2 * size, 2)), value) for size in range(10) for value in (None, *range(-1, 20))]
+    table = spark.createDataFrame([*cases, (None, 0)], "members array<long>, value long")
+    found = table.select("*", sorted_contains(F.col("members"), F.col("value")))
+    assert_rows(found, [(*case, case[1] in case[0]) for case in cases] + [(None, 0, False)])
 
 
 def test_an_empty_table_stays_empty(spark):
