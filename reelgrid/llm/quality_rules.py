@@ -104,7 +104,7 @@ def _judged(docs: DataFrame, carried: Column, rules: Rules) -> DataFrame:
 
 
 def judge(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """``doc_id``, the ``text_statistics``, ``base_failed, kept, n_removed_lines, n_removed_words``.
+    """``doc_id``, the ``text_statistics``, ``base_failed, kept, n_removed_lines, n_removed_chars``.
 
     Every row is judged on its whole text, repeated rows and null ids included. A null text has no words
     and fails. Null is a host like any other. Exact copies count as one document, so that they don't strip

@@ -1,9 +1,10 @@
 """Judges urls by listed rules, and all others by the path template they fall under on their host.
 
 A host's paths form a tree, which is generalised from the root down. Numbers and long hexadecimal ids
-become placeholders. A branch keeps its name if it is the only one, or if it is common and its share of
-junk differs significantly from its siblings'. All others merge into ``*``, and their subtrees with them.
-A template is blocked if its smoothed share of junk is high. Only built-in functions are used.
+become placeholders. Rare branches, and those whose share of junk is like their siblings', merge into ``*``.
+Branches that stand out on the same side, but not from each other, merge into ``{worse}`` or ``{better}``.
+The rest keep their names. The subtrees of merged branches are pooled. A template is blocked if its smoothed
+share of junk is high. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -79,24 +80,30 @@ def _totals(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFrame
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(prefix + name) for name in _COUNTS))
 
 
-def _stands_out(settings: Templates) -> Column:
-    """Whether a branch's share of junk differs from that of its siblings together."""
-    own, junk, everyone, all_junk = map(F.col, ("labelled", "junk", "parent_labelled", "parent_junk"))
-    gap = F.try_divide(junk, own) - F.try_divide(all_junk - junk, everyone - own)
+def _among_peers(branches: DataFrame, peers: Sequence[str], settings: Templates) -> DataFrame:
+    """Adds whether each branch is ``alone`` among its peers, ``worse`` than the others, and ``differs`` from them."""
+    own, junk, everyone, all_junk = map(F.col, ("labelled", "junk", "all_labelled", "all_junk"))
+    gap = F.zeroifnull(F.try_divide(junk, own) - F.try_divide(all_junk - junk, everyone - own))
     pooled = F.try_divide(all_junk, everyone)
     variance = pooled * (1 - pooled) * F.try_divide(everyone, own.cast("double") * (everyone - own))
-    return (gap != 0) & (gap * gap >= settings.min_z**2 * variance)
+    findings = {
+        "alone": F.col("pages") == F.col("all_pages"),
+        "worse": gap > 0,
+        "differs": (gap != 0) & (gap * gap >= settings.min_z**2 * variance),
+    }
+    compared = lookup_join(branches, _totals(branches, peers, "all_"), peers).withColumns(findings)
+    return compared.drop(*(f"all_{name}" for name in _COUNTS))
 
 
 def _descend(shapes: DataFrame, depth: int, settings: Templates) -> DataFrame:
-    """Extends the ``template`` of every shape that reaches ``depth`` by a name or by ``*``."""
-    node, segment = ["host", "template"], F.col("segment")
+    """Extends the ``template`` of every shape that reaches ``depth`` by the name of its branch."""
+    node, segment, stays_apart = ["host", "template"], F.col("segment"), F.col("alone") | F.col("differs")
     shapes = shapes.withColumn("segment", F.get(F.split("shape", "/"), depth))
     branches = materialize(_totals(shapes.where(segment.isNotNull()), [*node, "segment"]))
-    compared = lookup_join(branches, _totals(branches, node, "parent_"), node)
-    only_child = F.col("pages") == F.col("parent_pages")
-    named = compared.where((F.col("pages") >= settings.min_pages) & (only_child | _stands_out(settings)))
-    named = materialize(named.select(*node, "segment", segment.alias("name")))
+    unusual = _among_peers(branches, node, settings).where((F.col("pages") >= settings.min_pages) & stays_apart)
+    unusual = materialize(unusual.withColumn("side", F.when(F.col("worse"), "{worse}").otherwise("{better}")))
+    name = F.when(stays_apart, segment).otherwise(F.col("side")).alias("name")
+    named = materialize(_among_peers(unusual, [*node, "side"], settings).select(*node, "segment", name))
     step = F.when(segment.isNotNull(), F.coalesce("name", F.lit("*")))
     extended = lookup_join(shapes, named, [*node, "segment"], "left")
     return materialize(extended.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "name"))

@@ -63,6 +63,15 @@ def test_similar_branches_merge_and_impure_templates_are_blocked(spark, either_s
     assert result.where("host = 'tiny'").first().purity == pytest.approx((1 + 4 * of_host) / 5)
 
 
+def test_branches_that_stand_out_alike_merge_with_each_other(spark):
+    junk = {"pills": 30, "bets": 29, "forum": 15, "docs": 0, "news": 1}
+    urls = [(f"http://site/{section}/{i}", i < bad) for section, bad in junk.items() for i in range(30)]
+    assert_rows(
+        _filtered(spark, urls).groupBy("template", "verdict").count(),
+        [("/{worse}/{n}", "block", 60), ("/*/{n}", "allow", 30), ("/{better}/{n}", "allow", 60)],
+    )
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert _filtered(spark, [], URL_RULES).collect() == []
 
