@@ -36,16 +36,19 @@ class Search:
 
     Walks are added until they find ``target_recall`` of test copies that have that many random edits. An
     exact copy is always found. Items of fewer than ``min_words`` words are too common to prove a leak.
+    One of more than ``max_words`` is cut into equal passages, and a match of any of them counts for it.
     """
 
     max_edit_share: float = 0.15
     target_recall: float = 0.97
     sampled_steps: int = 4
     min_words: int = 5
+    max_words: int = 100
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 <= self.max_edit_share < 0.5 and 0 < self.target_recall < 1 and self.min_words > 0):
+        shares_fit = 0 <= self.max_edit_share < 0.5 and 0 < self.target_recall < 1
+        if not (shares_fit and 0 < 2 * self.min_words <= self.max_words):
             raise ValueError(f"unusable search settings: {self}")
 
     def edits(self, words: int) -> int:
@@ -173,16 +176,26 @@ class WindowIndex:
             yield np.stack(np.divmod(np.unique(np.concatenate(pairs)), 1 << 32), axis=1)
 
 
+def _passages(offsets: np.ndarray, max_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The item that each passage is from, and the passages' offsets; a short item is one passage."""
+    lengths = np.diff(offsets)
+    parts = -(-lengths // max_words)
+    owners = np.repeat(np.arange(len(lengths)), parts)
+    starts = offsets[owners] + ranges(np.zeros_like(parts), parts) * lengths[owners] // parts[owners]
+    return owners, np.append(starts, offsets[-1])
+
+
 class ItemIndex:
     """Everything a task needs to search texts for the given items, which are numbered from 0."""
 
     def __init__(self, texts: pa.Array, search: Search):
         words = plain_words(texts)
         self._search, self._vocabulary = search, pc.unique(words.distinct)
-        self._symbols, self._offsets = self._to_symbols(words), words.offsets
+        self._symbols = self._to_symbols(words)
+        self._owners, self._offsets = _passages(words.offsets, search.max_words)
         codes = np.random.default_rng(search.seed).integers(1, 1 << 32, len(self._vocabulary) + 2, dtype=np.uint32)
         codes[PADDING] = 0
-        lengths, size = np.diff(words.offsets), search.min_words
+        lengths, size = np.diff(self._offsets), search.min_words
         self.windows = []
         while (lengths >= size).any():
             shortest = lengths[lengths >= size].min()
@@ -211,8 +224,8 @@ class ItemIndex:
         symbols, found = self._to_symbols(words), [{} for _ in range(len(texts))]
         for pairs in (pairs for index in self.windows for pairs in index.candidates(symbols)):
             for item, text, start, stop in self._stretches(pairs, words.offsets):
-                wanted = self._item(item).tolist()
+                wanted, owner = self._item(item).tolist(), int(self._owners[item])
                 distance = infix_distance(wanted, symbols[start:stop].tolist())
-                if distance <= found[text].get(item, self._search.edits(len(wanted))):
-                    found[text][item] = distance
+                if distance <= self._search.edits(len(wanted)):
+                    found[text][owner] = min(distance, found[text].get(owner, distance))
         return found

@@ -63,6 +63,13 @@ def test_an_item_split_between_two_documents_is_in_neither():
     assert index.matches(texts) == [{}, {}, {}, {0: 0}, {}, {}]
 
 
+def test_a_very_long_item_is_found_by_any_of_its_passages():
+    words = LONG_TEXT.split()
+    index = ItemIndex(pa.array(["", LONG_TEXT, prose(1, 101)]), Search())
+    texts = pa.array([" ".join(words[-100:]), " ".join(words[30_030:30_230]), " ".join(words[:60]), prose(1, 101)])
+    assert index.matches(texts) == [{1: 0}, {1: 0}, {}, {2: 0}]
+
+
 @pytest.mark.parametrize("benchmark_bytes", [1000, 10**6], ids=["in_blocks", "at_once"])
 def test_odd_documents_meet_odd_items(spark, monkeypatch, benchmark_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", benchmark_bytes)
