@@ -14,6 +14,12 @@ from reelgrid.sources.tables import LOAD_ORDER, read_table, read_tables
 from reelgrid.sources.text import overwrite_dump
 
 
+def _report_differences(rows: DataFrame, stored: DataFrame, key: str, folder: str) -> None:
+    differing = overwrite_table(relational.reconcile(rows, stored, key), f"{folder}/reconciliation")
+    absent = rows.limit(0) if differing.isEmpty() else relational.rows_of_absent_keys(rows, stored, key)
+    overwrite_table(absent, f"{folder}/missing_keys")
+
+
 def parallel_sort(
     spark: SparkSession,
     data_dir: str,
@@ -33,12 +39,10 @@ def parallel_sort(
     folder, rows = output_folder(spark, output_dir), read_table(spark, data_dir, table)
     in_order = relational.sort_table(rows, column, position)
     stored = overwrite_table(in_order, f"{folder}/table")
-    key = check_key or column
     side_by_side(
         spark,
         lambda: overwrite_dump(in_order.drop(in_order.columns[0]), f"{folder}/dump"),
-        lambda: overwrite_table(relational.reconcile(rows, stored, key), f"{folder}/reconciliation"),
-        lambda: overwrite_table(relational.rows_of_absent_keys(rows, stored, key), f"{folder}/missing_keys"),
+        lambda: _report_differences(rows, stored, check_key or column, folder),
     )
     return stored
 
