@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
+import re
+from functools import lru_cache
+
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from reelgrid.llm.arrays import WordTable, lists_of, offsets_of, split_words
+from reelgrid.llm.arrays import WordTable, split_words
 
 _IDS = pa.list_(pa.int32())
-# Words go to the library in lines of this many, which costs far less than a call for each.
-_LINE_WORDS = 256
-# A rare word that follows every word of such a line, to show where its ids end.
-_FENCE = "^"
+# Latin, Greek and Cyrillic end here. Unicode composes none of their letters with the letter before it.
+_LAST_PLAIN_LETTER = 0x52F
+# Made up to show whether a tokenizer gives the same ids word by word as for a whole text.
+_PROBE = " Ünïcode's WORDS,\tdon't  mind\r\nspacing...\v1984 (or) Слова!?\f é MiXed#$ \n"
 
 
 class BlockEncoder:
@@ -26,27 +28,37 @@ class BlockEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._fence, spaced = self._encode([_FENCE, f" {_FENCE} \t\n\v\f\r{_FENCE}\n"])
-        marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        by_word = marks_ends and len(self._fence) == 1 and spaced == 2 * self._fence
-        self._table = WordTable(self._encode_words) if by_word else None
+        self._model, self._table = self._tokenizer.model, None
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if getattr(self._model, "end_of_word_suffix", None) and all(re.fullmatch(r"<\S+>", token) for token in added):
+            self._spellings = self._plain_letters()
+            self._plain_word = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([-.,;:!?)#*$%&]*)")
+            self._marks = lru_cache(1 << 12)(self._encode)
+            if [i for word in _PROBE.split() for i in self._encode_word(word)] == self._encode(_PROBE):
+                self._table = WordTable(lambda words: pa.array(map(self._encode_word, words.to_pylist()), _IDS))
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_line(self, words: list[str]) -> pa.ListArray:
-        ids = np.array(self._encode([f" {_FENCE} ".join([*words, ""])])[0], np.int32)
-        fences = np.flatnonzero(ids == self._fence[0])
-        if len(fences) != len(words):
-            return pa.array(self._encode(words), _IDS)
-        return lists_of(np.delete(ids, fences), offsets_of(np.diff(fences, prepend=-1) - 1))
+    def _plain_letters(self) -> dict[int, str]:
+        """How the tokenizer's normaliser and pre-tokenizer spell each letter that doesn't split a word."""
+        normaliser, splitter, spellings = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, {}
+        for letter in filter(str.isalpha, map(chr, range(_LAST_PLAIN_LETTER + 1))):
+            word = normaliser.normalize_str(f"a{letter}a") if normaliser is not None else f"a{letter}a"
+            pieces = [piece for piece, _ in splitter.pre_tokenize_str(word)] if splitter is not None else [word]
+            if len(pieces) == 1:
+                spellings[ord(letter)] = pieces[0][1:-1]
+        return spellings
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        lines = (words[start : start + _LINE_WORDS].to_pylist() for start in range(0, len(words), _LINE_WORDS))
-        return pa.concat_arrays([pa.array([], _IDS), *map(self._encode_line, lines)])
+    def _encode_word(self, word: str) -> list[int]:
+        """Letters go straight to the model, which takes a fraction of the time of the whole tokenizer."""
+        plain = self._plain_word.fullmatch(word)
+        if plain is None:
+            return self._encode(word)
+        return [token.id for token in self._model.tokenize(plain[1].translate(self._spellings))] + self._marks(plain[2])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._table is None:
-            return pa.concat_arrays([pa.array(self._encode([text.as_py()]), _IDS) for text in texts])
+            return pa.concat_arrays([pa.array([self._encode(text.as_py())], _IDS) for text in texts])
         words = split_words(texts)
         return words.joined(self._table.lookup(words.distinct))
