@@ -124,6 +124,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``steps``, and free the tables and shuffle files they made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark), releasing_shuffles(spark):
+        rows = steps()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows whose partitions and order must stay exactly as they are."""
     shared_folder(rows.sparkSession)

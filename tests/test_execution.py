@@ -7,10 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelgrid import files
 from reelgrid.operators.matrix import RatingMatrix
 from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.skew import pair_join
 from reelgrid.plans.catalog import all_jobs
+from reelgrid.runtime import materialize, materialize_steps
 from tests.support import assert_rows, data_folder, executed_plan, lose_the_executor
 
 
@@ -56,6 +58,21 @@ def test_numbers_given_to_tied_rows_outlast_an_executor(spark):
     assert numbered.collect() == before
 
 
+def test_stored_steps_leave_only_their_input_and_result(spark):
+    given, made = materialize(spark.range(100)), []
+
+    def steps():
+        counts = materialize(given.groupBy((F.col("id") % 2).alias("key")).count())
+        made.extend(counts.inputFiles())
+        return counts.where("key = 1")
+
+    result = materialize_steps(spark, steps)
+    lose_the_executor(spark)
+    assert_rows(result, [(1, 50)])
+    assert given.count() == 100
+    assert made and not any(system.exists(path) for system, path in (files.locate(spark, name) for name in made))
+
+
 def test_a_salted_join_outlasts_an_executor(spark, as_if_large):
     left, right = (spark.range(60).selectExpr("id % 2 AS key", f"id AS {name}") for name in "ab")
     joined = pair_join(left.repartition(5), right, ["key"])
