@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelgrid.llm.columns import whole_text
 from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.skew import lookup_join
-from reelgrid.runtime import materialize
+from reelgrid.runtime import materialize, materialize_steps
 
 _HALVES = ("high", "low")
 
@@ -35,21 +35,24 @@ class ChatTemplate:
 def _messages(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """``conversation, message, text``. Both keys are structs, so that joins match their nulls."""
     role = F.coalesce("role", F.lit(template.unknown_role)).alias("role")
-    message = F.struct(F.isnull("turn").alias("last"), "turn", role, F.md5(whole_text()).alias("digest"))
+    digest = F.unhex(F.md5(whole_text())).alias("digest")
+    message = F.struct(F.isnull("turn").alias("last"), "turn", role, digest)
     return turns.select(F.struct("conv_id").alias("conversation"), message.alias("message"), whole_text())
 
 
 def _placed(messages: DataFrame, part_size: int) -> DataFrame:
-    """Each distinct message with its ``position`` and ``part``, and the two halves of its hash."""
+    """The ``position``, ``part`` and hash halves of each distinct message; ``message`` is null in part 0."""
     distinct = materialize(messages.drop("text").distinct())
     numbered = materialize(SortedRows(distinct, "conversation", "message").numbered("number"))
     firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
     position = F.col("number") - F.col("first")
     halves = [F.xxhash64(F.lit(half), position, "message.role", "message.digest").alias(half) for half in _HALVES]
-    return materialize(
-        lookup_join(numbered, firsts, ["conversation"]).select(
-            "conversation", "message", position.alias("position"), F.floor(position / part_size).alias("part"), *halves
-        )
+    return lookup_join(numbered, firsts, ["conversation"]).select(
+        "conversation",
+        F.when(position >= part_size, F.col("message")).alias("message"),
+        position.alias("position"),
+        F.floor(position / part_size).alias("part"),
+        *halves,
     )
 
 
@@ -124,13 +127,14 @@ def render_maximal(turns: DataFrame, template: ChatTemplate | None = None, *, pa
     """
     template = template or ChatTemplate()
     messages = _messages(turns, template)
-    placed = _placed(messages, part_size)
+    placed = materialize_steps(turns.sparkSession, lambda: _placed(messages, part_size))
+    maximal = materialize_steps(turns.sparkSession, lambda: _maximal_parts(placed))
     overflow = materialize(placed.where("part > 0").select("conversation", "message", "part"))
     gathered = (
         lookup_join(messages, overflow, ["conversation", "message"], "left")
         .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
         .agg(F.collect_set(F.struct("message", "text")).alias("messages"))
     )
-    kept = gathered.join(_maximal_parts(placed), ["conversation", "part"])
+    kept = gathered.join(maximal, ["conversation", "part"])
     ordered = kept.withColumn("messages", F.sort_array("messages"))
     return ordered.select("conversation.conv_id", "part", "n_copies", *_rendered(F.col("messages"), template))
