@@ -22,6 +22,7 @@ from reelgrid.llm import (
     token_shards,
     url_filter,
 )
+from reelgrid.llm.reading import read_texts
 from reelgrid.llm.settings import (
     END_ID,
     MIN_QUALITY,
@@ -39,7 +40,7 @@ from reelgrid.sources.tables import read_table
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str, *, max_depth: int = 4) -> DataFrame:
     """Each document's log10 probability under a suffix tree that is learnt from six sevenths of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     model = suffix_tree.fit(docs.where(~held_out_of_language_model()), max_depth=max_depth)
     return suffix_tree.score(docs, model).select(
         "doc_id",
@@ -55,7 +56,7 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str, *, max_depth: int = 4
 
 def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = MIN_QUALITY) -> DataFrame:
     """How likely each document is to be good, by an additive model learnt from four fifths of the labels."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     scored = quality_classifier.score(docs, fit_quality_model(docs, read_table(spark, data_dir, "labels")))
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out_of_quality_model().alias("held_out"), "score", predicted.alias("predicted"))
@@ -63,7 +64,7 @@ def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = MIN
 
 def piece_round_trip(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Encode each document with SentencePiece and decode it again; gives digests of the ids and the text."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     return piece_encoding.encode(docs, model_path or tokenizer_file(PIECE_MODEL), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -80,7 +81,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str, *, max_edit_share: float = 0.15) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the closest one with its word edits."""
-    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    docs, benchmark = read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")
     found = decontamination.find_leaks(docs, benchmark, decontamination.Search(max_edit_share))
     closest = F.get("leaks", 0)
     return found.select(
@@ -115,7 +116,7 @@ def simhash_components(
     spark: SparkSession, data_dir: str, *, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """Each document's SimHash fingerprint, and the least id in its group of near copies."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     found = simhash.components(docs, shingle_words=shingle_words, max_distance=max_distance)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
@@ -123,10 +124,10 @@ def simhash_components(
 def line_frequency_rules(spark: SparkSession, data_dir: str, *, max_documents: int = 10) -> DataFrame:
     """Each document's word and repetition counts, and whether it lasts without its source's common lines."""
     rules = quality_rules.Rules(max_documents=max_documents)
-    return quality_rules.judge(read_table(spark, data_dir, "documents"), rules)
+    return quality_rules.judge(read_texts(spark, data_dir), rules)
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """How many pieces each document has in its best unigram segmentation."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     return piece_counts.count_pieces(docs, model_path or tokenizer_file(PIECE_MODEL))

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reelgrid.llm import piece_encoding, quality_rules, simhash, suffix_tree
+from reelgrid.llm import piece_encoding, quality_rules, reading, simhash, suffix_tree
 from reelgrid.llm.__main__ import main
 from reelgrid.llm.settings import PIECE_MODEL, tokenizer_file
-from tests.llm.support import documents, prose
-from tests.support import assert_rows, data_folder, lose_the_executor
+from tests.llm.support import documents, odd_rows, prose
+from tests.support import assert_rows, configured, data_folder, lose_the_executor
 
 OPERATORS = {
     "scores": lambda docs: suffix_tree.score(docs, suffix_tree.fit(docs)),
@@ -34,6 +34,17 @@ def test_bytes_that_are_no_utf8_count_as_the_replacement_character(spark):
     assert piece_encoding.encode(docs, tokenizer_file(PIECE_MODEL), with_decoded=True).first().decoded == "a�b"
 
 
+@pytest.mark.parametrize(("files", "split", "is_dealt"), [(1, "128m", True), (1, "64k", False), (2, "128m", False)])
+def test_only_a_lone_small_file_is_dealt_over_the_cores(spark, tmp_path, monkeypatch, files, split, is_dealt):
+    monkeypatch.setattr(reading, "MIN_TASK_BYTES", 1000)
+    docs = documents(spark, odd_rows())
+    docs.repartition(files).write.parquet(str(tmp_path / "documents.parquet"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        found = reading.read_texts(spark, str(tmp_path))
+    assert (len(found.inputFiles()) > files) == is_dealt
+    assert_rows(found, docs)
+
+
 def test_a_job_runs_by_name(spark, tmp_path):
     main(["benchmark_leaks", data_folder("sf0.001"), "max_edit_share=0", "--save", str(tmp_path / "out")])
     assert_rows(spark.read.parquet(str(tmp_path / "out")).select("edits").distinct(), [(0,), (None,)])
