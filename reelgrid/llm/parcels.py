@@ -35,6 +35,15 @@ def unpack(cell: pa.Scalar) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i4").ravel()
 
 
+def compress_each(cells: pa.Array) -> pa.Array:
+    """Every cell compressed on its own. Spark's usual codecs only shorten repeats, which distinct keys lack."""
+    return pa.array(map(zstandard.ZstdCompressor(1).compress, cells.to_pylist()), pa.binary())
+
+
+def decompress_each(cells: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, cells.to_pylist()), pa.binary())
+
+
 def one_list(values: np.ndarray | pa.Array) -> pa.Array:
     return lists_of(values, np.array([0, len(values)]))
 

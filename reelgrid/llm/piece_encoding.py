@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelgrid.llm import parcels
 from reelgrid.llm.arrays import Words, in_blocks, lists_of, offsets_of, text_bytes, texts_of
 from reelgrid.llm.columns import in_small_batches
-from reelgrid.llm.parcels import StoredBlocks, one_list, pack, parcel_bounds, unpack
+from reelgrid.llm.parcels import StoredBlocks, compress_each, decompress_each, one_list, pack, parcel_bounds, unpack
 from reelgrid.llm.piece_model import PieceModel
 from reelgrid.runtime import shuffle_width
 
@@ -35,12 +35,12 @@ def _commonest_first(magnitudes: np.ndarray) -> np.ndarray:
 def _index_block(words: Words, shards: int) -> dict[str, pa.Array]:
     chunks = words.distinct.cast(pa.binary())
     homes = np.fromiter(map(xxhash.xxh32_intdigest, chunks.to_pylist()), np.int64, len(chunks)) % shards
-    # Sorted chunks share their beginnings, which the shuffle's compression turns into fewer bytes.
+    # Sorted chunks share their beginnings, which compression turns into fewer bytes.
     order = pc.sort_indices(
         pa.table({"home": homes, "chunk": chunks}), [("home", "ascending"), ("chunk", "ascending")]
     ).to_numpy()
     present, bounds = parcel_bounds(homes[order])
-    packed = pc.binary_join(lists_of(chunks.take(order), bounds), _SEPARATOR)
+    packed = compress_each(pc.binary_join(lists_of(chunks.take(order), bounds), _SEPARATOR))
     # Common chunks get small slots, which compress well. Rough counts are enough to restore that order.
     magnitudes = np.log2(np.bincount(words.slots)[order]).astype(np.int32)
     slots = np.empty(len(chunks), np.int32)
@@ -53,6 +53,10 @@ def _index_block(words: Words, shards: int) -> dict[str, pa.Array]:
     }
 
 
+def _opened(asked: pa.RecordBatch) -> pa.RecordBatch:
+    return asked.drop_columns("chunks").append_column("chunks", decompress_each(asked["chunks"]))
+
+
 def _answer_parcels(asked: pa.RecordBatch, model: PieceModel, id_type: np.dtype) -> pa.RecordBatch:
     """The ids of each parcel's chunks in a row, every chunk closed by the type's largest number."""
     chunks = pc.split_pattern(asked["chunks"].cast(pa.binary()), _SEPARATOR)
@@ -62,11 +66,11 @@ def _answer_parcels(asked: pa.RecordBatch, model: PieceModel, id_type: np.dtype)
     closed = np.insert(table.values.to_numpy().astype(id_type), ends[1:], np.iinfo(id_type).max)
     ids = words.joined(lists_of(closed, ends + np.arange(len(ends))))
     packed = texts_of(ids.values.to_numpy(), ids.offsets.to_numpy() * id_type.itemsize, pa.binary())
-    return pa.record_batch({"block": asked["block"], "shard": asked["shard"], "ids": packed})
+    return pa.record_batch({"block": asked["block"], "shard": asked["shard"], "ids": compress_each(packed)})
 
 
 def _join_by_position(block: dict[str, pa.Scalar], answers: pa.Table, id_type: np.dtype) -> pa.ListArray:
-    closed = np.frombuffer(text_bytes(answers["ids"].combine_chunks())[0], id_type)
+    closed = np.frombuffer(text_bytes(decompress_each(answers["ids"]))[0], id_type)
     ends = np.flatnonzero(closed == np.iinfo(id_type).max)
     table = lists_of(np.delete(closed, ends).astype(np.int32), offsets_of(np.diff(ends, prepend=-1) - 1))
     placed = table.take(_commonest_first(unpack(block["magnitudes"]))[unpack(block["slots"])])
@@ -90,7 +94,7 @@ def encode(docs: DataFrame, model_path: str, *, with_decoded: bool = False) -> D
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = PieceModel(content.value)
-        for asked in in_blocks(batches, shard_bytes, "chunks"):
+        for asked in in_blocks(map(_opened, batches), shard_bytes, "chunks"):
             yield _answer_parcels(asked, local, id_type)
 
     def finish(block: dict[str, pa.Scalar], found: pa.Table) -> dict[str, pa.Array]:
