@@ -8,11 +8,14 @@ empty. Repeated rows are judged alike by every stage but the one that removes co
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrid.llm import decontamination, piece_encoding, quality_classifier, quality_rules, settings, simhash
-from reelgrid.runtime import materialize, releasing_shuffles
+from reelgrid.llm.reading import read_texts
+from reelgrid.runtime import materialize_steps
 from reelgrid.sources.tables import read_table
 
 
@@ -54,9 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to ``documents``. Each result is stored as Parquet in the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Applies the stages to ``documents``. Each result is stored as Parquet in the shared folder and reread.
+
+    What else a stage has stored or shuffled is freed before the next one starts.
+    """
+    docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
-        with releasing_shuffles(spark):
-            docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
