@@ -1,17 +1,16 @@
 """Tokens of a block of texts, and the contexts that precede them.
 
-A context is a tuple of tokens in text order. ``END`` closes every text, so a context that begins with it
-stands for the start of a text; no context reaches further back than that.
+A context is a run of tokens. ``END`` closes every text, so a context that begins with it stands for the
+start of a text; no context reaches further back than that. A context's parent is the context without its
+earliest token, and its node is a 64-bit hash of that token and the parent's node.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from reelgrid.llm.arrays import Words, word_lists
 
@@ -19,8 +18,6 @@ from reelgrid.llm.arrays import Words, word_lists
 END = ""
 ROOT = 0
 
-Context = tuple[str, ...]
-
 
 def tokenize(texts: pa.Array) -> Words:
     """The words with A to Z in lower case, then ``END``, which is the last distinct token."""
@@ -32,68 +29,63 @@ def tokenize(texts: pa.Array) -> Words:
     )
 
 
-def _number_pairs(first: np.ndarray, second: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair's number among the distinct ones, and those as ``first * width + second``."""
-    keys = first * np.int64(width)
-    keys += second
-    encoded = pa.array(keys).dictionary_encode()
-    return encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-
-
-def frequent_contexts(tokens: Words, max_depth: int, min_count: float) -> Iterator[tuple[Context, int]]:
-    """The contexts that precede at least ``min_count`` tokens, the empty one first, with their counts."""
-    width = len(tokens.distinct)
-    positions, shorter = np.arange(len(tokens.slots), dtype=np.int32), np.zeros_like(tokens.slots)
-    known: dict[int, Context] = {0: ()}
-    yield (), len(positions)
-    for depth in range(1, max_depth + 1):
-        earliest = tokens.slots[positions - depth]
-        numbers, keys = _number_pairs(shorter, earliest, width)
-        counts = np.bincount(numbers)
-        frequent = np.flatnonzero(counts >= min_count)
-        words = tokens.distinct.take(keys[frequent] % width).to_pylist()
-        known = {n: (word, *known[keys[n] // width]) for n, word in zip(frequent.tolist(), words)}
-        yield from zip(known.values(), counts[frequent].tolist())
-        extends = (counts >= min_count)[numbers] & (earliest != width - 1)
-        positions, shorter = positions[extends], numbers[extends]
-
-
-@dataclass(frozen=True)
-class Events:
-    """The distinct pairs of a node and the token after it, among the nodes of one depth.
-
-    The pair at ``positions[i]`` is number ``numbers[i]`` of ``nodes`` and ``slots``.
+def token_hashes(tokens: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, tokens.cast(pa.binary()).to_pylist()), np.uint64).view(np.int64)
+
+
+def child_nodes(parents: np.ndarray, earliest: np.ndarray) -> np.ndarray:
+    """The nodes of the contexts that have one more token in front, by the mixing steps of SplitMix64."""
+    mixed = (parents ^ earliest).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ (mixed >> 31)).view(np.int64)
+
+
+def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's rank among the distinct ones, and a place where each of those occurs."""
+    order = np.argsort(keys)
+    ascending, is_new = keys[order], np.ones(len(keys), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return numbers, order[is_new]
+
+
+class Descent:
+    """Follows the text in front of every position of a block down from the root, one depth at a time.
+
+    The token at position p is ``hashes[slots[p]]``. The context of ``positions[i]`` is number ``numbers[i]``
+    of ``nodes`` and ``parents``.
     """
 
-    nodes: np.ndarray
-    slots: np.ndarray
-    positions: np.ndarray
-    numbers: np.ndarray
-
-
-class ContextTree:
-    """Contexts with their node numbers. A node's parent is its context without the earliest token."""
-
-    def __init__(self, nodes: Mapping[Context, int]):
-        self.nodes = dict(nodes)
-        letters = {word: i for i, word in enumerate(sorted({context[0] for context in nodes if context}))}
-        self._words, self._width = pa.array(list(letters), pa.string()), len(letters) + 1
-        edges = {nodes[c[1:]] * self._width + letters[c[0]]: node for c, node in nodes.items() if c}
-        self._edges = pa.array(list(edges), pa.int64())
-        self._children = pa.array(list(edges.values()), pa.int32())
-
-    def events(self, tokens: Words) -> Iterator[Events]:
-        """Follows the text in front of every position down from the root, one depth at a time."""
-        letters = pc.index_in(tokens.distinct, self._words).fill_null(self._width - 1).to_numpy()
-        width = len(tokens.distinct)
-        positions = np.arange(len(tokens.slots), dtype=np.int32)
-        yield Events(np.full(width, ROOT), np.arange(width), positions, tokens.slots)
-        nodes, depth = np.full(len(positions), ROOT, np.int32), 1
-        while True:
-            steps, edges = _number_pairs(nodes, letters[tokens.slots[positions - depth]], self._width)
-            nodes = self._children.take(pc.index_in(edges, self._edges)).fill_null(ROOT).to_numpy()[steps]
-            positions, nodes, depth = positions[nodes != ROOT], nodes[nodes != ROOT], depth + 1
-            if not len(positions):
-                return
-            numbers, keys = _number_pairs(nodes, tokens.slots[positions], width)
-            yield Events(keys // width, keys % width, positions, numbers)
+    def __init__(self, slots: np.ndarray, hashes: np.ndarray):
+        self.slots, self.hashes, self.depth = slots, hashes, 0
+        self.positions, self.numbers = np.arange(len(slots), dtype=np.int32), np.zeros(len(slots), np.int32)
+        self.nodes = self.parents = np.full(1, ROOT, np.int64)
+
+    def _pairs(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if not self.depth:
+            return slots, np.zeros(len(self.hashes), np.int32), self.hashes
+        pairs, places = number_keys(self.numbers * np.int64(len(self.hashes)) + slots)
+        return pairs, self.numbers[places], self.hashes[slots[places]]
+
+    def events(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each position's number among the distinct pairs of context and next token, and those two of each pair."""
+        return self._pairs(self.slots[self.positions])
+
+    def extend(self) -> None:
+        """Lengthen every context by the token in front of it; those at the start of a text drop out."""
+        if self.depth:
+            self._narrow(self.slots[self.positions - self.depth] != len(self.hashes) - 1)
+        self.numbers, shorter, earliest = self._pairs(self.slots[self.positions - self.depth - 1])
+        self.parents, self.depth = self.nodes[shorter], self.depth + 1
+        self.nodes = child_nodes(self.parents, earliest)
+
+    def keep(self, chosen: np.ndarray) -> None:
+        """Go on with the ``nodes`` for which ``chosen`` is true."""
+        self._narrow(chosen[self.numbers])
+        self.numbers = (np.cumsum(chosen, dtype=np.int32) - 1)[self.numbers]
+        self.nodes, self.parents = self.nodes[chosen], self.parents[chosen]
+
+    def _narrow(self, stays: np.ndarray) -> None:
+        self.positions, self.numbers = self.positions[stays], self.numbers[stays]

@@ -57,7 +57,7 @@ def parcel_bounds(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class StoredBlocks:
     """The documents as blocks. ``index`` gives the one-row ``columns`` of a block of texts.
 
-    They must include ``parcels``, an array of structs that have a field ``shard``.
+    The method ``parcels`` needs a column of that name, an array of structs that have a field ``shard``.
     """
 
     def __init__(self, docs: DataFrame, index: Callable[[pa.Array], dict[str, pa.Array]], columns: str):
@@ -79,6 +79,17 @@ class StoredBlocks:
         """One row per parcel: ``block`` and the parcel's fields."""
         return self._blocks.select("block", F.inline("parcels"))
 
+    def visit(
+        self, answers: DataFrame, compute: Callable[[dict[str, pa.Scalar], pa.Table], pa.Table], columns: str
+    ) -> DataFrame:
+        """The rows that ``compute`` makes of each block and its answers so far, which arrive in shard order."""
+
+        def rows(stored: pa.Table, answered: pa.Table) -> pa.Table:
+            release_memory()
+            return compute({name: stored[name][0] for name in stored.column_names}, answered.sort_by("shard"))
+
+        return self._blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rows, columns)
+
     def assemble(
         self, answers: DataFrame, finish: Callable[[dict[str, pa.Scalar], pa.Table], dict], columns: str
     ) -> DataFrame:

@@ -1,8 +1,9 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), fitted and applied on Spark.
 
-A context is a candidate if it precedes a given share of all tokens, which bounds the tree at any corpus
-size. It is retained if what follows it diverges from what follows its parent. The counts of the tokens
-after each retained context have no such bound, so they stay a table, and scoring joins it.
+A context is a candidate if it occurs a given number of times. It is retained if what follows it diverges
+from what follows its parent. The contexts and the counts of the tokens after them grow with the corpus, so
+both stay tables. Stored blocks of text go down the tree a depth at a time: they send their distinct keys in
+parcels to the shards of the key space, and the answers tell them which positions go on.
 
 Each token is scored in the state of its longest retained context s, with Witten-Bell smoothing::
 
@@ -14,206 +15,326 @@ All unseen words count as one unknown token, so every state's probabilities sum
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrid import files
-from reelgrid.llm import parcels
-from reelgrid.llm.arrays import in_blocks, lists_of, offsets_of, run_sums
-from reelgrid.llm.columns import in_small_batches, whole_text
-from reelgrid.llm.contexts import ROOT, ContextTree, frequent_contexts, tokenize
-from reelgrid.llm.parcels import StoredBlocks, one_list, pack, parcel_bounds, unpack
-from reelgrid.runtime import materialize, releasing_shuffles, shuffle_width
-
-# About the most stored counts, and the most lookups of them, that a task holds while scoring.
+from reelgrid.llm.arrays import offsets_of, release_memory, run_sums
+from reelgrid.llm.contexts import Descent, number_keys, token_hashes, tokenize
+from reelgrid.llm.parcels import StoredBlocks, pack, parcel_bounds, unpack
+from reelgrid.operators.skew import lookup_join
+from reelgrid.runtime import (
+    materialize,
+    materialize_steps,
+    releasing_shuffles,
+    scratch_folder,
+    scratch_scope,
+    shuffle_width,
+)
+
+# About the most stored rows, and the most keys from blocks, that a task holds at a time.
 SHARD_ROWS = 2_000_000
-# The seed of Spark's ``xxhash64``.
-_HASH_SEED = 42
+# The tokens after a context go to one more shard for every so many of its occurrences.
+PIECE_ROWS = 10_000
+_PARCELS = "block bigint, shard int, cell binary"
+_COUNTS = "node bigint, parent bigint, token bigint, count bigint"
+
+Block = dict[str, pa.Scalar]
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``counts`` holds ``node, token, count``; ``totals`` and ``distinct`` sum and count them by node."""
+    """``contexts`` holds ``depth, node, total, distinct`` of the retained contexts.
+
+    ``counts`` holds ``depth, node, token, count`` of the candidates; ``total`` and ``distinct`` sum and count them.
+    """
 
-    tree: ContextTree
-    totals: np.ndarray
-    distinct: np.ndarray
+    contexts: DataFrame
     counts: DataFrame
 
+    @property
+    def root(self) -> tuple[int, int]:
+        """The ``total`` and ``distinct`` of the empty context."""
+        return tuple(self.contexts.where("depth = 0").select("total", "distinct").first() or (0, 0))
+
     @property
     def train_tokens(self) -> int:
-        return int(self.totals[ROOT])
+        return self.root[0]
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder; a fitted one only lasts as long as the application."""
+        self.contexts.write.parquet(f"{folder}/contexts")
         self.counts.write.parquet(f"{folder}/counts")
-        tree = {"nodes": [*self.tree.nodes.items()], "totals": self.totals.tolist(), "distinct": self.distinct.tolist()}
-        files.publish_text(self.counts.sparkSession, folder, "tree.json", json.dumps(tree))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SuffixTreeModel:
-        saved = json.loads(files.read_text(spark, f"{folder}/tree.json"))
-        tree = ContextTree({tuple(context): node for context, node in saved["nodes"]})
-        return cls(tree, np.array(saved["totals"]), np.array(saved["distinct"]), spark.read.parquet(f"{folder}/counts"))
+        return cls(spark.read.parquet(f"{folder}/contexts"), spark.read.parquet(f"{folder}/counts"))
 
 
-def _of_node(values: np.ndarray, node: Column) -> Column:
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<bigint>")[node.cast("int")]
+def _cell(columns: Sequence[np.ndarray]) -> bytes:
+    return zstandard.compress(np.stack(columns, dtype=np.int64).tobytes(), 1)
 
 
-def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float, min_count: int) -> ContextTree:
-    """Every context that is frequent enough, among at most ``2 / min_share`` of each depth.
+def _opened(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` columns of all parcels end to end, and the offsets of the parcels in them."""
+    cells = (zstandard.decompress(cell.as_buffer()) for cell in parcels["cell"])
+    parts = [np.frombuffer(cell, np.int64).reshape(width, -1) for cell in cells]
+    offsets = offsets_of(np.array([part.shape[1] for part in parts], np.int64))
+    return np.hstack([np.empty((width, 0), np.int64), *parts]), offsets
 
-    Blocks report the contexts with half the share. What they leave out sums to less than half the share
-    of the corpus, so lowering the bar by that much loses no context.
-    """
-    size, half = parcels.BLOCK_BYTES, min_share / 2
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, size):
-            tokens = tokenize(block["text"])
-            contexts, counts = zip(*frequent_contexts(tokens, max_depth, half * len(tokens.slots)))
-            yield pa.record_batch({"context": pa.array(contexts, pa.list_(pa.string())), "count": list(counts)})
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which the keys travel, and their shards in that order."""
+    homes = (keys % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(homes, kind="stable")
+    return order, homes[order]
+
+
+def _parcels(block: int, keys: np.ndarray, shards: int, *columns: np.ndarray) -> pa.Table:
+    """The rows of ``columns`` as one parcel for each shard that their ``keys`` fall in."""
+    order, homes = _by_shard(keys, shards)
+    present, bounds = parcel_bounds(homes)
+    cells = [_cell([column[order[run]] for column in columns]) for run in map(slice, bounds, bounds[1:])]
+    blocks = np.full(len(cells), block, np.int64)
+    return pa.table({"block": blocks, "shard": present, "cell": pa.array(cells, pa.binary())})
+
+
+def _replies(asked: pa.Table, offsets: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    cells = [_cell([column[run] for column in columns]) for run in map(slice, offsets, offsets[1:])]
+    return pa.table({"block": asked["block"], "shard": asked["shard"], "cell": pa.array(cells, pa.binary())})
+
 
-    reports = texts.mapInArrow(report, "context array<string>, count bigint")
-    sums = materialize(reports.groupBy("context").agg(F.sum("count").alias("count")))
-    tokens = sums.agg(F.max("count")).scalar()
-    enough = F.col("count") >= F.greatest(tokens * min_share, F.lit(min_count)) - tokens * half
-    contexts = {()} | {tuple(row.context) for row in sums.where(enough).collect()}
-    return ContextTree({context: node for node, context in enumerate(sorted(contexts))})
+def _answered(answers: pa.Table, step: str, keys: np.ndarray, shards: int) -> np.ndarray:
+    """The two numbers that a block got for each of its ``keys`` in a step; the second may be an unused 0."""
+    received = _opened(answers.filter(pc.field("step") == step), 2)[0]
+    values = np.empty_like(received)
+    values[:, _by_shard(keys, shards)[0]] = received
+    return values
 
 
-def _next_token_counts(texts: DataFrame, tree: ContextTree) -> DataFrame:
-    size = parcels.BLOCK_BYTES
+class _Walk(Descent):
+    """A block's way down the tree; ``totals`` and ``distinct`` are what its answers say of its ``nodes``."""
+
+    def __init__(self, block: Block, answers: pa.Table, shards: int):
+        super().__init__(unpack(block["slots"]), np.frombuffer(block["hashes"].as_py(), np.int64))
+        self.block, self.answers, self.shards = block["block"].as_py(), answers, shards
+        self.totals = self.distinct = None
+
+    def down_to(self, depth: int) -> None:
+        while self.depth < depth:
+            self.extend()
+            found = self.answered("contexts", self.nodes)
+            self.keep(found[0] > 0)
+            self.totals, self.distinct = found[:, found[0] > 0]
+
+    def answered(self, kind: str, keys: np.ndarray) -> np.ndarray:
+        return _answered(self.answers, f"{kind} {self.depth}", keys, self.shards)
+
+    def parcels(self, keys: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        return _parcels(self.block, keys, self.shards, *columns)
+
+
+def _index_block(texts: pa.Array) -> dict[str, pa.Array]:
+    tokens = tokenize(texts)
+    return {
+        "sizes": pack(np.diff(tokens.offsets)),
+        "slots": pack(tokens.slots),
+        "hashes": pa.array([token_hashes(tokens.distinct).tobytes()], pa.binary()),
+        "tokens": pa.array([len(tokens.slots)]),
+    }
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, size):
-            tokens = tokenize(block["text"])
-            for events in tree.events(tokens):
-                nodes, words = events.nodes.astype(np.int32), tokens.distinct.take(events.slots)
-                yield pa.record_batch({"node": nodes, "token": words, "count": np.bincount(events.numbers)})
+class _Corpus:
+    """Stored blocks of tokens with the answers they have got; the shards also have room for ``stored_rows``."""
 
-    by_block = texts.mapInArrow(count, "node int, token string, count bigint")
-    return materialize(by_block.groupBy("node", "token").agg(F.sum("count").alias("count")))
+    def __init__(self, docs: DataFrame, stored_rows: int = 0):
+        spark = docs.sparkSession
+        self.blocks = StoredBlocks(docs, _index_block, "sizes binary, slots binary, hashes binary, tokens bigint")
+        self.tokens = self.blocks.total("tokens")
+        self.shards = max(shuffle_width(spark), max(self.tokens, stored_rows) // SHARD_ROWS + 1)
+        self.answers = spark.range(0).selectExpr("id AS block", "0 AS shard", "X'' AS cell", "'' AS step")
 
+    def send(self, parcels: Callable[[_Walk, int], pa.Table], depth: int) -> DataFrame:
+        """The ``parcels`` that every block makes at that depth."""
+        shards = self.shards
 
-def _divergences(counts: DataFrame, parents: np.ndarray, totals: np.ndarray, distinct: np.ndarray) -> np.ndarray:
-    """Each node's Kullback-Leibler divergence from its parent, in nats, estimated by leaving one out.
+        def of_block(block: Block, answers: pa.Table) -> pa.Table:
+            return parcels(_Walk(block, answers, shards), depth)
+
+        return self.blocks.visit(self.answers.where(F.col("step").startswith("contexts")), of_block, _PARCELS)
+
+    def receive(self, kind: str, depth: int, answers: DataFrame) -> None:
+        self.answers = self.answers.union(materialize(answers).withColumn("step", F.lit(f"{kind} {depth}")))
+
+
+def _counted_contexts(walk: _Walk, depth: int) -> pa.Table:
+    walk.down_to(depth - 1)
+    walk.extend()
+    return walk.parcels(walk.nodes, walk.nodes, np.bincount(walk.numbers))
+
+
+def _frequent_totals(counted: DataFrame, enough: float) -> DataFrame:
+    """Answers each context with its total over all blocks, or with 0 if that isn't ``enough``."""
+
+    def totals(asked: pa.Table) -> pa.Table:
+        release_memory()
+        (nodes, counts), offsets = _opened(asked, 2)
+        numbers, _ = number_keys(nodes)
+        sums = np.bincount(numbers, counts).astype(np.int64)
+        return _replies(asked, offsets, np.where(sums >= enough, sums, 0)[numbers], np.zeros_like(nodes))
+
+    return counted.groupBy("shard").applyInArrow(totals, _PARCELS)
+
+
+def _counted_events(walk: _Walk, depth: int) -> pa.Table:
+    walk.down_to(depth)
+    events, contexts, tokens = walk.events()
+    nodes = walk.nodes[contexts]
+    pieces = walk.totals[contexts] // PIECE_ROWS + 1 if depth else walk.shards
+    return walk.parcels(nodes + tokens % pieces, nodes, walk.parents[contexts], tokens, np.bincount(events))
+
+
+def _summed_events(counted: pa.Table) -> pa.Table:
+    release_memory()
+    (nodes, parents, tokens, counts), _ = _opened(counted, 4)
+    # Numbered by node first, so that the stored rows compress well.
+    numbers, places = number_keys(number_keys(nodes)[0].astype(np.int64) << 32 | number_keys(tokens)[0])
+    sums = np.bincount(numbers, counts).astype(np.int64)
+    rows = pa.table({"node": nodes[places], "parent": parents[places], "token": tokens[places], "count": sums})
+    return pa.Table.from_batches(rows.to_batches(1 << 16))
+
+
+def _divergences(counts: DataFrame) -> DataFrame:
+    """Each node with its Kullback-Leibler ``divergence`` from its parent, in nats, estimated by leaving one out.
 
     Every occurrence is predicted from all the others, by the smoothed node and by the parent. The plain
     estimate would make any rarely seen context look informative.
     """
-    node = F.col("node")
-    repeated = counts.where("count > 1")
-    paired = repeated.where(node != ROOT).withColumn("parent", _of_node(parents, node).cast("int"))
-    above = repeated.where(node.isin(np.unique(parents).tolist())).toDF("parent", "token", "parent_count")
-    by_parent = (F.col("parent_count") - 1) / (_of_node(totals, F.col("parent")) - 1)
-    gain = F.col("count") * F.log1p((F.col("count") - 1) / (by_parent * _of_node(distinct, node)))
-    gains = np.zeros(len(totals))
-    for number, total in paired.join(above, ["parent", "token"]).groupBy("node").agg(F.sum(gain)).collect():
-        gains[number] = total
-    seen, kinds = np.maximum(totals, 1), np.maximum(distinct, 1)
-    return gains / seen + np.log(kinds / (seen - 1 + kinds))
+    count, total, distinct = map(F.col, ("count", "total", "distinct"))
+    sizes = [F.sum(count).alias("total"), F.count("*").alias("distinct")]
+    nodes = materialize(counts.groupBy("depth", "node", "parent").agg(*sizes))
+    repeated = materialize(lookup_join(counts.where(count > 1), nodes.select("node", total, distinct), ["node"]))
+    above = repeated.select(F.col("node").alias("parent"), "token", ((count - 1) / (total - 1)).alias("by_parent"))
+    gain = count * F.log1p((count - 1) / (F.col("by_parent") * distinct))
+    paired = lookup_join(repeated.where("depth > 0"), above, ["parent", "token"])
+    gains = paired.groupBy("node").agg(F.sum(gain).alias("gain"))
+    divergence = F.zeroifnull("gain") / total + F.log(distinct / (total - 1 + distinct))
+    return nodes.join(gains, "node", "left").withColumn("divergence", divergence).drop("gain")
+
+
+def _retained(counts: DataFrame, max_depth: int, min_divergence: float) -> DataFrame:
+    """The root, and the contexts that diverge enough with all their suffixes."""
+    tested = materialize(_divergences(counts))
+    passes, levels = F.col("divergence") >= min_divergence, []
+    for depth in range(max_depth, 0, -1):
+        level, stays = tested.where(F.col("depth") == depth), passes
+        if levels:
+            needed = levels[-1].select(F.col("parent").alias("node"), F.lit(True).alias("needed")).distinct()
+            level, stays = level.join(needed, "node", "left"), passes | F.col("needed")
+        levels.append(materialize(level.where(stays).drop("needed")))
+    return reduce(DataFrame.unionByName, levels, tested.where("depth = 0")).drop("parent", "divergence")
 
 
 def fit(
     docs: DataFrame,
     *,
     max_depth: int = 4,
-    min_share: float = 1e-4,
+    min_share: float = 0.0,
     min_count: int = 10,
     min_divergence: float = 0.05,
 ) -> SuffixTreeModel:
     """Learn from the whole ``text`` of every row; a null text is empty, and a repeated row counts again.
 
-    A context of up to ``max_depth`` tokens is tested if it precedes ``min_share`` of all tokens and at
-    least ``min_count``. It is retained, with its suffixes, if it diverges by ``min_divergence`` nats.
-    The result doesn't depend on how the rows are partitioned.
+    Every context of up to ``max_depth`` tokens that occurs ``min_count`` times is tested, however large the
+    corpus; for a smaller model, ask for a ``min_share`` of all tokens as well. A context is retained, with its
+    suffixes, if it diverges by ``min_divergence`` nats. The result doesn't depend on how the rows are partitioned.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError(f"min_share must be above 0 and at most 1, got {min_share}")
-    texts = in_small_batches(docs).select(whole_text())
-    with releasing_shuffles(docs.sparkSession):
-        candidates = _candidate_tree(texts, max_depth, min_share, min_count).nodes
-        counts = _next_token_counts(texts, ContextTree(candidates))
-        totals, distinct = np.zeros((2, len(candidates)), np.int64)
-        for node, total, kinds in counts.groupBy("node").agg(F.sum("count"), F.count("*")).collect():
-            totals[node], distinct[node] = total, kinds
-        parents = np.array([candidates[context[1:]] for context in candidates])
-        passes = _divergences(counts, parents, totals, distinct) >= min_divergence
-    passes &= totals >= max(min_count, min_share * totals[ROOT])
-    retained = {(): ROOT}
-    for context, node in candidates.items():
-        if passes[node]:
-            retained |= {context[i:]: candidates[context[i:]] for i in range(len(context))}
-    is_retained = np.isin(np.arange(len(candidates)), list(retained.values())).astype(int)
-    kept_counts = counts.where(_of_node(is_retained, F.col("node")) == 1)
-    return SuffixTreeModel(ContextTree(retained), totals, distinct, kept_counts)
-
-
-def _index_block(texts: pa.Array, tree: ContextTree, shards: int) -> dict[str, pa.Array]:
-    """A block's events, depth after depth: each with the same token's event at the parent, and a key."""
-    tokens = tokenize(texts)
-    words = tokens.distinct.cast(pa.binary()).to_pylist()
-    hashes = np.array([xxhash.xxh64_intdigest(word, _HASH_SEED) for word in words], np.uint64).view(np.int64)
-    deepest = np.zeros(len(tokens.slots), np.int32)
-    nodes, shorter, keys, first = [], [], [], 0
-    for events in tree.events(tokens):
-        shorter.append(np.zeros(len(events.nodes), np.int32))
-        shorter[-1][events.numbers] = deepest[events.positions]
-        deepest[events.positions] = first + events.numbers
-        nodes.append(events.nodes)
-        keys.append(hashes[events.slots] ^ events.nodes)
-        first += len(events.nodes)
-    keys = np.concatenate(keys)
-    order = np.argsort(keys % shards, kind="stable")
-    present, bounds = parcel_bounds(keys[order] % shards)
-    return {
-        "sizes": pack(np.diff(tokens.offsets)),
-        "deepest": pack(deepest),
-        "depths": pack(np.array([len(level) for level in nodes])),
-        "nodes": pack(np.concatenate(nodes)),
-        "shorter": pack(np.concatenate(shorter)),
-        "homes": pack(keys % shards),
-        "lookups": pa.array([len(keys)]),
-        "parcels": one_list(pa.StructArray.from_arrays([present, lists_of(keys[order], bounds)], ["shard", "keys"])),
-    }
+    if not 0 <= min_share <= 1:
+        raise ValueError(f"min_share must be from 0 to 1, got {min_share}")
+    spark = docs.sparkSession
+    folder = scratch_folder(spark)
+    with scratch_scope(spark), releasing_shuffles(spark):
+        corpus = _Corpus(docs.select(F.lit(0).alias("doc_id"), "text"))
+        enough = max(min_count, min_share * corpus.tokens)
+        for depth in range(max_depth + 1):
+            if depth:
+                corpus.receive("contexts", depth, _frequent_totals(corpus.send(_counted_contexts, depth), enough))
+            summed = corpus.send(_counted_events, depth).groupBy("shard").applyInArrow(_summed_events, _COUNTS)
+            summed.write.parquet(f"{folder}/depth={depth}", compression="zstd")
+    counts = spark.read.schema(f"{_COUNTS}, depth int").parquet(folder)
+    contexts = materialize_steps(spark, partial(_retained, counts, max_depth, min_divergence))
+    return SuffixTreeModel(contexts, counts.drop("parent"))
+
+
+def _asked_contexts(walk: _Walk, depth: int) -> pa.Table:
+    walk.down_to(depth - 1)
+    walk.extend()
+    return walk.parcels(walk.nodes, walk.nodes)
+
+
+def _asked_events(walk: _Walk, depth: int) -> pa.Table:
+    walk.down_to(depth)
+    _, contexts, tokens = walk.events()
+    keys = walk.nodes[contexts] ^ tokens
+    return walk.parcels(keys, keys)
 
 
 def _answer_parcels(asked: pa.Table, stored: pa.Table) -> pa.Table:
-    keys = asked["keys"].combine_chunks()
-    counts = stored["count"].combine_chunks().take(pc.index_in(keys.flatten(), stored["key"])).fill_null(0)
-    offsets = offsets_of(keys.value_lengths().to_numpy())
-    return pa.table({"block": asked["block"], "shard": asked["shard"], "counts": lists_of(counts, offsets)})
-
-
-def _score_block(block: dict[str, pa.Scalar], answers: pa.Table, totals: np.ndarray, distinct: np.ndarray) -> dict:
-    nodes, shorter, deepest = (unpack(block[name]) for name in ("nodes", "shorter", "deepest"))
-    counts = np.empty(len(nodes), np.int64)
-    counts[np.argsort(unpack(block["homes"]), kind="stable")] = answers["counts"].combine_chunks().flatten()
-    smoothed = (counts + 1) / (totals[ROOT] + distinct[ROOT] + 1)
-    at_root = np.arange(len(nodes))
-    bounds = offsets_of(unpack(block["depths"]))
-    for level in map(slice, bounds[1:], bounds[2:]):
-        weight = distinct[nodes[level]]
-        smoothed[level] = (counts[level] + weight * smoothed[shorter[level]]) / (totals[nodes[level]] + weight)
-        at_root[level] = at_root[shorter[level]]
-    logs, offsets = np.log10(smoothed), offsets_of(unpack(block["sizes"]))
-    return {
+    release_memory()
+    (wanted,), offsets = _opened(asked, 1)
+    (keys, *values), _ = _opened(stored, 3)
+    places = pc.index_in(wanted, pa.array(keys)).fill_null(len(keys)).to_numpy()
+    return _replies(asked, offsets, *(np.append(column, 0)[places] for column in values))
+
+
+def _looked_up(asked: DataFrame, table: DataFrame, shards: int) -> DataFrame:
+    """Answers each key with the two numbers that follow it in a row of ``table``, or else with zeros."""
+    size = SHARD_ROWS
+
+    def dealt(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        columns = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+        return _parcels(0, columns[0], shards, *columns).to_batches()
+
+    def in_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, rows = [], 0
+        for batch in batches:
+            pending.append(batch)
+            rows += len(batch)
+            if rows >= size:
+                yield from dealt(pending)
+                pending, rows = [], 0
+        if pending:
+            yield from dealt(pending)
+
+    stored = table.mapInArrow(in_parcels, _PARCELS)
+    return asked.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(_answer_parcels, _PARCELS)
+
+
+def _score_block(block: Block, answers: pa.Table, shards: int, deepest: int, root: tuple[int, int]) -> dict:
+    walk, offsets = _Walk(block, answers, shards), offsets_of(unpack(block["sizes"]))
+    seen = walk.answered("events", walk.nodes ^ walk.hashes)[0][walk.slots]
+    smoothed, in_context = (seen + 1) / (sum(root) + 1), np.zeros(len(seen), bool)
+    at_root = {
         "n_tokens": np.diff(offsets),
-        "n_known": run_sums((counts > 0)[at_root][deepest], offsets),
-        "base_score": run_sums(logs[at_root][deepest], offsets, np.float64),
-        "score": run_sums(logs[deepest], offsets, np.float64),
-        "n_in_context": run_sums(deepest >= bounds[1], offsets),
+        "n_known": run_sums(seen > 0, offsets),
+        "base_score": run_sums(np.log10(smoothed), offsets, np.float64),
     }
+    for depth in range(1, deepest + 1):
+        walk.down_to(depth)
+        events, contexts, tokens = walk.events()
+        counts = walk.answered("events", walk.nodes[contexts] ^ tokens)[0][events]
+        weight = walk.distinct[walk.numbers]
+        smoothed[walk.positions] = (counts + weight * smoothed[walk.positions]) / (walk.totals[walk.numbers] + weight)
+        in_context[walk.positions] = True
+    scores = run_sums(np.log10(smoothed), offsets, np.float64)
+    return at_root | {"score": scores, "n_in_context": run_sums(in_context, offsets)}
 
 
 def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -221,28 +342,23 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text and its end, and ``base_score`` the same by the
     root alone. ``n_known`` tokens were seen in training, and ``n_in_context`` were scored below the root.
-    Counts are found by a 64-bit hash of token and node. A null or empty text is the end token alone.
+    Contexts and counts are found by 64-bit hashes. A null or empty text is the end token alone.
     Repeated rows and null ids are scored like any other, other columns are ignored, and an empty table
     gives an empty result. A model fitted on no rows scores everything 0.
     """
-    tree, totals, distinct = model.tree, model.totals, model.distinct
-    stored_rows = int(distinct[list(tree.nodes.values())].sum())
-    shards = max(shuffle_width(docs.sparkSession), stored_rows // SHARD_ROWS)
-    blocks = StoredBlocks(
-        docs,
-        lambda texts: _index_block(texts, tree, shards),
-        "sizes binary, deepest binary, depths binary, nodes binary, shorter binary, homes binary, lookups bigint, "
-        "parcels array<struct<shard: int, keys: array<bigint>>>",
-    )
-    key = F.xxhash64("token").bitwiseXOR(F.col("node"))
-    stored = model.counts.select(F.pmod(key, F.lit(shards)).cast("int").alias("shard"), key.alias("key"), "count")
-    # If a shard would get too many lookups, the blocks share them out among several copies of it.
-    copies = blocks.total("lookups") // (shards * SHARD_ROWS) + 1
-    asked = blocks.parcels().withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
-    stored = stored.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    by_shard = asked.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy"))
-    return blocks.assemble(
-        by_shard.applyInArrow(_answer_parcels, "block bigint, shard int, counts array<bigint>"),
-        lambda block, answers: _score_block(block, answers, totals, distinct),
+    root, deepest = model.root, model.contexts.agg(F.max("depth")).first()[0] or 0
+    key, zero = F.col("node").bitwiseXOR(F.col("token")).alias("key"), F.lit(0).cast("bigint").alias("zero")
+    with releasing_shuffles(docs.sparkSession):
+        corpus = _Corpus(docs, stored_rows=root[0])
+        shards = corpus.shards
+        for depth in range(deepest + 1):
+            if depth:
+                contexts = model.contexts.where(F.col("depth") == depth).select("node", "total", "distinct")
+                corpus.receive("contexts", depth, _looked_up(corpus.send(_asked_contexts, depth), contexts, shards))
+            counts = model.counts.where(F.col("depth") == depth).select(key, "count", zero)
+            corpus.receive("events", depth, _looked_up(corpus.send(_asked_events, depth), counts, shards))
+    return corpus.blocks.assemble(
+        corpus.answers,
+        partial(_score_block, shards=shards, deepest=deepest, root=root),
         "n_tokens bigint, n_known bigint, base_score double, score double, n_in_context bigint",
     )

@@ -7,10 +7,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelgrid.llm import jobs, suffix_tree
-from reelgrid.llm.contexts import END
+from reelgrid.llm.contexts import END, ROOT, child_nodes, token_hashes
 from reelgrid.llm.statements import UNIGRAM_BASELINE
 from tests.llm.support import assert_agrees_with_sql, documents, given_rows, lower_words, odd_rows
 from tests.support import assert_rows, data_folder
@@ -26,21 +28,22 @@ def _positions(text: str | None):
 
 
 class PlainTree:
-    def __init__(self, texts):
+    def __init__(self, texts, min_share=SETTINGS["min_share"]):
         self.after = defaultdict(Counter)
         for token, contexts in (position for text in texts for position in _positions(text)):
             for context in contexts:
                 self.after[context][token] += 1
-        enough = max(SETTINGS["min_count"], SETTINGS["min_share"] * self.after[()].total())
+        enough = max(SETTINGS["min_count"], min_share * self.after[()].total())
         self.frequent = {context for context, counts in self.after.items() if context and counts.total() >= enough}
         passing = [context for context in self.frequent if self._divergence(context) >= SETTINGS["min_divergence"]]
         self.retained = {()} | {context[i:] for context in passing for i in range(len(context))}
 
     def _divergence(self, context) -> float:
         own, parent, total = self.after[context], self.after[context[1:]], 0.0
+        own_total, parent_total = own.total(), parent.total()
         for token, count in own.items():
-            by_parent = max(parent[token] - 1, 1) / (parent.total() - 1)
-            by_own = (count - 1 + len(own) * by_parent) / (own.total() - 1 + len(own))
+            by_parent = max(parent[token] - 1, 1) / (parent_total - 1)
+            by_own = (count - 1 + len(own) * by_parent) / (own_total - 1 + len(own))
             total += count * math.log(by_own / by_parent)
         return total / own.total()
 
@@ -61,6 +64,13 @@ class PlainTree:
         )
 
 
+def _node(context) -> int:
+    node = np.array([ROOT])
+    for token in reversed(context):
+        node = child_nodes(node, token_hashes(pa.array([token])))
+    return node.item()
+
+
 def _phrases(seed: int) -> str:
     # What follows "b" depends on the word before it, and nothing depends on "x", "y" or "z".
     return " ".join(random.Random(seed).choices(["a b c", "D b e", "x", "y", "z"], k=30))
@@ -71,7 +81,7 @@ def test_contexts_and_scores_are_those_of_plain_counting(spark, small_blocks, mo
     training = [(seed, _phrases(seed % 50)) for seed in range(60)] + [(None, None), (None, "one Two")]
     plain = PlainTree(text for _, text in training)
     model = suffix_tree.fit(documents(spark, training), **SETTINGS)
-    assert set(model.tree.nodes) == plain.retained
+    assert_rows(model.contexts.select("node"), [(_node(context),) for context in plain.retained])
     assert {("a", "b"), ("d", "b")} <= plain.retained and ("x", "a") in plain.frequent - plain.retained
     for context in plain.retained:
         assert sum(plain.probability(token, context) for token in [*plain.after[()], "unseen"]) == pytest.approx(1)
@@ -82,6 +92,23 @@ def test_contexts_and_scores_are_those_of_plain_counting(spark, small_blocks, mo
     assert_rows(suffix_tree.score(documents(spark, rows), model), [(i, *plain.score(text)) for i, text in rows])
 
 
+def test_a_rare_context_counts_however_large_the_corpus(spark):
+    rows = [(0, "filler " * 200_000), *[(1, "filler rare pair")] * 10, *[(2, "filler rarer couple")] * 9]
+    model = suffix_tree.fit(documents(spark, rows))
+    scored = suffix_tree.score(documents(spark, [(1, "unseen rare pair"), (2, "unseen rarer couple")]), model)
+    # "rare" occurs ten times, which is enough, and "rarer" nine.
+    assert_rows(scored.select("doc_id", "n_in_context"), [(1, 1), (2, 0)])
+
+
+def test_every_diverging_context_of_the_given_documents_is_used(spark):
+    rows = given_rows()
+    training = rows[len(rows) // 7 :]
+    plain = PlainTree((text for _, text in training), min_share=0)
+    model = suffix_tree.fit(documents(spark, training), max_depth=3, min_count=5)
+    assert {row.node for row in model.contexts.collect()} == set(map(_node, plain.retained))
+    assert_rows(suffix_tree.score(documents(spark, rows[:20]), model), [(i, *plain.score(t)) for i, t in rows[:20]])
+
+
 def test_empty_tables(spark):
     model = suffix_tree.fit(documents(spark, []))
     assert suffix_tree.score(documents(spark, []), model).collect() == []
