@@ -1,9 +1,9 @@
 """Removes the lines that many documents of a host share, and rejects documents with little else.
 
 Only built-in functions are used. Lines are counted as 64-bit hashes, with partial counts in every task,
-so neither a large host nor a common line gathers in one. Each document then gets its host's common lines
-as one sorted array. However large the host, it has at most ``1 / max_share`` times the lines of an average
-text. So the documents stay where they are unless there are too many hosts to broadcast.
+so neither a large host nor a common line gathers in one. A salted join on host and hash then marks the
+common lines, and each document gets its own marked lines as a sorted array, which its text bounds. The
+documents stay where they are unless those arrays are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelgrid.llm.columns import let, sorted_contains, whole_text
 from reelgrid.llm.text_statistics import has_word, text_statistics
 from reelgrid.operators.skew import lookup_join
-from reelgrid.runtime import in_parallel, materialize, releasing_shuffles
+from reelgrid.runtime import materialize, releasing_shuffles
 
 
 @dataclass(frozen=True)
@@ -25,8 +25,8 @@ class Rules:
 
     A text fails outright with fewer than ``min_words`` words or more than ``max_repeat_percent`` of them
     in repeated passages. A line is removed if more than ``max_documents`` of its host's distinct texts have
-    it, and more than ``max_share`` of them; so a passage that is only quoted now and then stays, however
-    large the host. A text that loses lines is depleted if under ``min_left_chars`` or ``min_left_percent``
+    it, however large the host. To spare passages that are only quoted now and then, ask for a ``max_share``
+    of them too. A text that loses lines is depleted if under ``min_left_chars`` or ``min_left_percent``
     of its characters are left, not counting white space and digits.
     """
 
@@ -34,12 +34,12 @@ class Rules:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_documents: int = 10
-    max_share: float = 0.001
+    max_share: float | None = None
     min_left_chars: int = 40
     min_left_percent: int = 30
 
     def __post_init__(self):
-        if not self.max_share > 0:
+        if self.max_share is not None and not self.max_share > 0:
             raise ValueError(f"max_share must be above 0, got {self.max_share}")
 
 
@@ -56,21 +56,23 @@ def _line_summaries() -> Column:
     return F.transform(F.split(whole_text(), "\n"), of_line)
 
 
-def _host(rules: Rules) -> Column:
-    return F.xxhash64(rules.host).alias("host")
+def _host_and_content(rules: Rules) -> list[Column]:
+    return [F.xxhash64(rules.host).alias("host"), F.xxhash64("text").alias("content")]
 
 
 def _common_lines(docs: DataFrame, rules: Rules) -> DataFrame:
-    """``host, common``: the sorted hashes of the lines to remove. Copies of a text count as one document."""
+    """``host, content, common``: the sorted hashes of the lines that a text loses. Copies count as one document."""
     line = F.explode(F.array_distinct(F.array_compact(_line_summaries()["hash"]))).alias("line")
-    texts = docs.select(_host(rules), F.xxhash64("text").alias("content"), "text")
+    texts = docs.select(*_host_and_content(rules), "text")
     lines = materialize(texts.select("host", "content", line))
     holders = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
-    hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("texts"))
-    tables = [holders.where(F.col("documents") > rules.max_documents), hosts]
-    compared = lookup_join(*in_parallel(docs.sparkSession, materialize, tables), ["host"])
-    common = compared.where(F.col("documents") > rules.max_share * F.col("texts"))
-    return materialize(common.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("common")))
+    common = materialize(holders.where(F.col("documents") > rules.max_documents))
+    if rules.max_share is not None:
+        hosts = materialize(lines.groupBy("host").agg(F.count_distinct("content").alias("texts")))
+        compared = lookup_join(common, hosts, ["host"])
+        common = materialize(compared.where(F.col("documents") > rules.max_share * F.col("texts")))
+    marked = lookup_join(lines, common.select("host", "line"), ["host", "line"], "semi")
+    return materialize(marked.groupBy("host", "content").agg(F.sort_array(F.collect_set("line")).alias("common")))
 
 
 def _chars(lines: Column) -> Column:
@@ -82,8 +84,8 @@ def _judged(docs: DataFrame, carried: Column, rules: Rules) -> DataFrame:
     with releasing_shuffles(docs.sparkSession):
         common = _common_lines(docs, rules)
     counts = let(whole_text(), text_statistics).alias("counts")
-    summarised = docs.select(carried, _host(rules), counts, _line_summaries().alias("lines"))
-    joined = lookup_join(summarised, common, ["host"], "left")
+    summarised = docs.select(carried, *_host_and_content(rules), counts, _line_summaries().alias("lines"))
+    joined = lookup_join(summarised, common, ["host", "content"], "left")
     lines, goes = F.col("lines"), F.col("goes")
     marks = F.transform(lines, lambda line: sorted_contains(F.col("common"), line["hash"]))
     # Spark pushes no filter through a generator, so these are computed once whatever reads them. It comes
@@ -100,7 +102,7 @@ def _judged(docs: DataFrame, carried: Column, rules: Rules) -> DataFrame:
         "n_removed_lines": F.size(removed).cast("bigint"),
         "n_removed_chars": _chars(removed),
     }
-    return marked.withColumns(verdicts).drop("host", "counts", "lines", "common")
+    return marked.withColumns(verdicts).drop("host", "content", "counts", "lines", "common")
 
 
 def judge(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
@@ -118,6 +120,7 @@ def clean(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
     """The rows that ``judge`` keeps, without their removed lines.
 
     ``n_chars``, if there is such a column, follows a changed text. All other columns stay as they are.
+    The rows are shuffled once if too many of them lose lines to broadcast which.
     """
     row, goes = F.col("row"), F.col("goes")
 

@@ -70,6 +70,16 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     assert "Exchange hashpartitioning" not in executed_plan(clean(documents(spark, rows), Rules(max_documents=2)))
 
 
+def test_the_limit_is_the_same_on_a_large_host(spark, either_size):
+    notice, quote = prose(-1, 50), prose(-2, 50)
+    shared = [notice] * 11 + [quote] * 10
+    rows = [(i, f"{prose(i, 6)}\n{line}", host) for host in ("large", "small") for i, line in enumerate(shared)]
+    docs = documents(spark, rows + [(i, prose(i, 12), "large") for i in range(100, 12_100)])
+    stripped = judge(docs).where("n_removed_lines > 0")
+    assert_rows(stripped.select("doc_id", "kept"), [(i, False) for i in range(11)] * 2)
+    assert_rows(clean(docs).where("doc_id < 100").select("doc_id"), [(i,) for i in range(11, 21)] * 2)
+
+
 def test_the_binary_search_finds_exactly_the_members(spark):
     cases = [(list(range(0, 2 * size, 2)), value) for size in range(10) for value in (None, *range(-1, 20))]
     table = spark.createDataFrame([*cases, (None, 0)], "members array<long>, value long")
