@@ -8,16 +8,18 @@ the embedding are a hash key, and independent repetitions raise the recall (Zhan
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelgrid.llm.arrays import Words, ranges, split_words, text_bytes, texts_of
+from reelgrid.llm.arrays import Words, lists_of, ranges, split_words, text_bytes, texts_of
 
 # The symbol beyond the end of a window, and that of every word that no item has.
 PADDING, UNKNOWN = 0, 1
@@ -28,6 +30,8 @@ _TRIALS, _TRIAL_MARGIN = 1000, 2
 _MAX_REPETITIONS = 2000
 _SYMBOLS_AT_ONCE = 1 << 18
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * 32), np.uint8)
+# A character of a script without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Chinese or Japanese.
+_UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff]")
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,8 @@ class Search:
     """A passage matches an item of n words within ``floor(max_edit_share * n)`` word edits.
 
     Walks are added until they find ``target_recall`` of test copies that have that many random edits. An
-    exact copy is always found. Items of fewer than ``min_words`` words are too common to prove a leak.
+    exact copy is always found. Items of fewer than ``min_words`` words only match exactly, and are too common
+    to prove a leak unless their words have ``min_chars`` characters; those of scripts without spaces count twice.
     One of more than ``max_words`` is cut into equal passages, and a match of any of them counts for it.
     """
 
@@ -45,6 +50,7 @@ class Search:
     min_words: int = 5
     max_words: int = 100
     seed: int = 0
+    min_chars: int = 20
 
     def __post_init__(self):
         shares_fit = 0 <= self.max_edit_share < 0.5 and 0 < self.target_recall < 1
@@ -176,6 +182,41 @@ class WindowIndex:
             yield np.stack(np.divmod(np.unique(np.concatenate(pairs)), 1 << 32), axis=1)
 
 
+def _plain_texts(words: Words) -> list[str]:
+    return pc.binary_join(lists_of(words.distinct.take(words.slots), words.offsets), " ").to_pylist()
+
+
+def _splits_word(text: str, place: int) -> bool:
+    around = text[max(place - 1, 0) : place + 1]
+    return len(around) == 2 and around.isalnum() and not _UNSPACED.search(around)
+
+
+class ExactIndex:
+    """An Aho-Corasick automaton of the items whose exact copies windows of words would miss.
+
+    Those have too few words, or an end in a script without spaces, which runs on into the text beside it.
+    """
+
+    def __init__(self, words: Words, search: Search):
+        self._automaton = ahocorasick.Automaton()
+        for item, (text, length) in enumerate(zip(_plain_texts(words), np.diff(words.offsets))):
+            if length < search.min_words:
+                wanted = len(text.replace(" ", "")) + len(_UNSPACED.findall(text)) >= search.min_chars
+            else:
+                wanted = _UNSPACED.search(text[0] + text[-1])
+            if text and wanted:
+                _, alike = self._automaton.get(text, (0, []))
+                self._automaton.add_word(text, (len(text), [*alike, item]))
+        self._automaton.make_automaton()
+
+    def copies(self, words: Words) -> Iterator[tuple[int, int]]:
+        """``text, item`` for each copy that neither begins nor ends inside a word."""
+        for number, text in enumerate(_plain_texts(words) if len(self._automaton) else []):
+            for last, (size, items) in self._automaton.iter(text):
+                if not (_splits_word(text, last + 1 - size) or _splits_word(text, last + 1)):
+                    yield from ((number, item) for item in items)
+
+
 def _passages(offsets: np.ndarray, max_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The item that each passage is from, and the passages' offsets; a short item is one passage."""
     lengths = np.diff(offsets)
@@ -191,7 +232,7 @@ class ItemIndex:
     def __init__(self, texts: pa.Array, search: Search):
         words = plain_words(texts)
         self._search, self._vocabulary = search, pc.unique(words.distinct)
-        self._symbols = self._to_symbols(words)
+        self._symbols, self._exact = self._to_symbols(words), ExactIndex(words, search)
         self._owners, self._offsets = _passages(words.offsets, search.max_words)
         codes = np.random.default_rng(search.seed).integers(1, 1 << 32, len(self._vocabulary) + 2, dtype=np.uint32)
         codes[PADDING] = 0
@@ -228,4 +269,6 @@ class ItemIndex:
                 distance = infix_distance(wanted, symbols[start:stop].tolist())
                 if distance <= self._search.edits(len(wanted)):
                     found[text][owner] = min(distance, found[text].get(owner, distance))
+        for text, item in self._exact.copies(words):
+            found[text][item] = 0
         return found

@@ -89,6 +89,22 @@ def test_odd_documents_meet_odd_items(spark, monkeypatch, benchmark_bytes):
     assert_rows(decontamination.decontaminate(docs, benchmark), documents(spark, odd_rows()))
 
 
+def test_items_of_few_words_are_found_if_they_have_enough_characters(spark):
+    # The items and the documents are made up for the test.
+    few, unspaced, clauses = "Crystallographic étude notwithstanding", "紫色的大象每天早上在屋顶吃几个苹果", "甲乙,丙,丁,戊,己庚"
+    benchmark = _benchmark(spark, [(1, few), (2, few.lower()), (3, unspaced), (4, "of the day"), (5, clauses)])
+    cases = [
+        ("So: CRYSTALLOGRAPHIC,  Étude\nnotwithstanding!", [1, 2]),
+        (few, [1, 2]),
+        (f"请问{unspaced}呢", [3]),
+        (f"请问{clauses}呢", [5]),
+        *[(text, []) for text in (f"non{few}", f"{few}s", unspaced[:9], unspaced[9:], "word of the day", None)],
+    ]
+    found = decontamination.find_leaks(documents(spark, [(0, text) for text, _ in cases]), benchmark).collect()
+    expected = {text: [(0, item) for item in items] for text, items in cases}
+    assert {row.text: list(map(tuple, row.leaks)) for row in found} == expected
+
+
 def test_long_lines_find_an_item_that_has_lost_its_other_lines(spark):
     lines = [prose(1, 10), prose(2, 9), prose(3, 30)]
     benchmark = _benchmark(spark, [(7, "\n".join(lines)), (8, None)])
