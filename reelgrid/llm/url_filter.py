@@ -40,12 +40,13 @@ class Rule:
 class Templates:
     """How the tree is grown and judged.
 
-    A named branch needs ``min_pages`` pages and a two-proportion z-score of ``min_z``. Segments below
-    ``max_depth`` are one ``**``. A template's share of junk is pulled towards its host's, and that towards
-    the share of all pages, with the weight of ``prior_pages`` pages. From ``block_purity`` it is blocked.
+    A named branch needs ``min_pages`` pages and a two-proportion z-score of ``min_z``. The tree is as deep
+    as the paths; only if a ``max_depth`` is given are the segments below it one ``**``. A template's share of
+    junk is pulled towards its host's, and that towards the share of all pages, with the weight of
+    ``prior_pages`` pages. From ``block_purity`` it is blocked.
     """
 
-    max_depth: int = 6
+    max_depth: int | None = None
     min_pages: int = 5
     min_z: float = 3.0
     prior_pages: float = 4.0
@@ -68,10 +69,13 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _shape(max_depth: int) -> Column:
+def _shape(max_depth: int | None) -> Column:
     """The path with placeholders for its ids and numbers, and ``**`` for what lies too deep."""
     plain = F.regexp_replace("path", "(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])[0-9A-Fa-f-]{16,}+(?![A-Za-z])", "{id}")
-    segments = F.split(F.regexp_replace(plain, "[0-9]+", "{n}"), "/", max_depth + 2)
+    shape = F.regexp_replace(plain, "[0-9]+", "{n}")
+    if max_depth is None:
+        return shape.alias("shape")
+    segments = F.split(shape, "/", max_depth + 2)
     too_deep = F.when(F.size(segments) > max_depth + 1, "**")
     return F.concat_ws("/", F.slice(segments, 1, max_depth + 1), too_deep).alias("shape")
 
@@ -109,15 +113,34 @@ def _descend(shapes: DataFrame, depth: int, settings: Templates) -> DataFrame:
     return materialize(extended.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "name"))
 
 
+def _grown(shapes: DataFrame, settings: Templates) -> DataFrame:
+    """Gives every shape its whole ``template``, descending while any template has branches to compare.
+
+    After that no test is needed: a lone path with ``min_pages`` keeps its names, and rarer ones are all ``*``.
+    """
+    node, rest, depth = ["host", "template"], F.col("rest"), 1
+    findings = [(F.sum("pages") >= settings.min_pages).alias("large"), (F.min(rest) != F.max(rest)).alias("forks")]
+    while True:
+        below = shapes.withColumn("rest", F.get(F.split("shape", "/", depth + 1), depth))
+        if settings.max_depth is not None and depth > settings.max_depth:
+            tail = F.when(rest.isNotNull(), "**")
+            break
+        nodes = materialize(below.where(rest.isNotNull()).groupBy(*node).agg(*findings))
+        if nodes.where("large AND forks").isEmpty():
+            below = lookup_join(below, nodes, node, "left")
+            unnamed = F.array_join(F.transform(F.split(rest, "/"), lambda _: F.lit("*")), "/")
+            tail = F.when(F.col("large"), rest).otherwise(unnamed)
+            break
+        shapes, depth = _descend(shapes, depth, settings), depth + 1
+    return materialize(below.withColumn("template", F.concat_ws("/", "template", tail)).select(*shapes.columns))
+
+
 def _judged_shapes(urls: DataFrame, settings: Templates) -> DataFrame:
     """``host, shape, template, purity``. The tree is built on distinct shapes, not on pages."""
     counts = [F.count("*").alias("pages"), F.count("junk").alias("labelled"), F.count_if("junk").alias("junk")]
     shapes = materialize(urls.groupBy("host", "shape").agg(*counts).withColumn("template", F.lit("")))
-    depth = F.size(F.split("shape", "/")) - 1
-    deepest, overall = shapes.agg(F.max(depth), F.try_divide(F.sum("junk"), F.sum("labelled"))).first()
-    for level in range(1, min(deepest or 0, settings.max_depth) + 1):
-        shapes = _descend(shapes, level, settings)
-    shapes = shapes.withColumn("template", F.concat_ws("/", "template", F.when(depth > settings.max_depth, "**")))
+    overall = shapes.agg(F.try_divide(F.sum("junk"), F.sum("labelled"))).first()[0]
+    shapes = _grown(shapes, settings)
 
     def smoothed(prior: Column | float) -> Column:
         return (F.col("junk") + settings.prior_pages * prior) / (F.col("labelled") + settings.prior_pages)

@@ -72,6 +72,21 @@ def test_branches_that_stand_out_alike_merge_with_each_other(spark):
     )
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    stem, endless = "/a/b/c/d/e/f/g", "/x" * 5000
+    urls = [(f"http://site{stem}/{name}/{i}", name == "pills") for name in ("pills", "docs") for i in range(30)]
+    urls += [(f"http://loop{endless}", None)] * 5 + [(f"http://rare{endless}/{end}", None) for end in "yz"]
+    assert_rows(
+        _filtered(spark, urls).groupBy("template", "verdict").count(),
+        [
+            (stem + "/pills/{n}", "block", 30),
+            (stem + "/docs/{n}", "allow", 30),
+            (endless, "allow", 5),
+            ("/*" * 5001, "allow", 2),
+        ],
+    )
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert _filtered(spark, [], URL_RULES).collect() == []
 
