@@ -41,51 +41,63 @@ def child_nodes(parents: np.ndarray, earliest: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> 31)).view(np.int64)
 
 
+def key_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit keys. Their leading bits are sorted with their places, which beats ``argsort``."""
+    if not len(keys):
+        return np.empty(0, np.int64)
+    place_bits, packed = len(keys).bit_length(), (keys - keys.min()).view(np.uint64)
+    dropped = max(int(packed.max()).bit_length() + place_bits - 64, 0)
+    packed >>= dropped
+    packed <<= place_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    order = packed.view(np.int64)
+    # Keys that differ only in the dropped bits are few, and a merge sort is linear on what is nearly sorted.
+    return order[np.argsort(keys[order], kind="stable")] if dropped else order
+
+
 def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's rank among the distinct ones, and a place where each of those occurs."""
-    order = np.argsort(keys)
+    order = key_order(keys)
     ascending, is_new = keys[order], np.ones(len(keys), bool)
     is_new[1:] = ascending[1:] != ascending[:-1]
     numbers = np.empty(len(keys), np.int32)
     numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return numbers, order[is_new]
+    return numbers, order[np.flatnonzero(is_new)]
 
 
 class Descent:
     """Follows the text in front of every position of a block down from the root, one depth at a time.
 
-    The token at position p is ``hashes[slots[p]]``. The context of ``positions[i]`` is number ``numbers[i]``
+    The token at position p is ``hashes[slots[p]]``. An event is a distinct pair of a context and its next token:
+    ``positions[i]`` has event number ``events[i]`` of ``contexts`` and ``tokens``, and a context is a number
     of ``nodes`` and ``parents``.
     """
 
     def __init__(self, slots: np.ndarray, hashes: np.ndarray):
         self.slots, self.hashes, self.depth = slots, hashes, 0
-        self.positions, self.numbers = np.arange(len(slots), dtype=np.int32), np.zeros(len(slots), np.int32)
+        self.positions, self.events = np.arange(len(slots), dtype=np.int32), slots
+        self.contexts, self.tokens = np.zeros(len(hashes), np.int32), hashes
         self.nodes = self.parents = np.full(1, ROOT, np.int64)
 
-    def _pairs(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if not self.depth:
-            return slots, np.zeros(len(self.hashes), np.int32), self.hashes
-        pairs, places = number_keys(self.numbers * np.int64(len(self.hashes)) + slots)
-        return pairs, self.numbers[places], self.hashes[slots[places]]
-
-    def events(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each position's number among the distinct pairs of context and next token, and those two of each pair."""
-        return self._pairs(self.slots[self.positions])
-
-    def extend(self) -> None:
-        """Lengthen every context by the token in front of it; those at the start of a text drop out."""
+    def extend(self, chosen: np.ndarray) -> np.ndarray:
+        """Make each ``chosen`` event the context of the position after it; returns the event of each new node."""
         if self.depth:
-            self._narrow(self.slots[self.positions - self.depth] != len(self.hashes) - 1)
-        self.numbers, shorter, earliest = self._pairs(self.slots[self.positions - self.depth - 1])
-        self.parents, self.depth = self.nodes[shorter], self.depth + 1
-        self.nodes = child_nodes(self.parents, earliest)
-
-    def keep(self, chosen: np.ndarray) -> None:
-        """Go on with the ``nodes`` for which ``chosen`` is true."""
-        self._narrow(chosen[self.numbers])
-        self.numbers = (np.cumsum(chosen, dtype=np.int32) - 1)[self.numbers]
-        self.nodes, self.parents = self.nodes[chosen], self.parents[chosen]
-
-    def _narrow(self, stays: np.ndarray) -> None:
-        self.positions, self.numbers = self.positions[stays], self.numbers[stays]
+            chosen = chosen & (self.tokens != self.hashes[-1])
+        origins, stays = np.flatnonzero(chosen), np.flatnonzero(chosen.take(self.events))
+        numbers = (np.cumsum(chosen, dtype=np.int32) - 1).take(self.events[stays])
+        self.positions, self.depth = self.positions[stays] + 1, self.depth + 1
+        # The end of the last text stands in front of the first.
+        self.positions[-1:] %= len(self.slots)
+
+        examples = np.empty(len(origins), np.int32)
+        examples[numbers] = self.positions
+        self.nodes = np.full(len(origins), ROOT, np.int64)
+        for back in range(1, self.depth + 1):
+            self.parents, self.nodes = self.nodes, child_nodes(self.nodes, self.hashes[self.slots[examples - back]])
+
+        following = self.slots.take(self.positions)
+        self.events, places = number_keys(numbers * np.int64(len(self.hashes)) + following)
+        self.contexts, self.tokens = numbers[places], self.hashes.take(following[places])
+        return origins

@@ -2,8 +2,9 @@
 
 A context is a candidate if it occurs a given number of times. It is retained if what follows it diverges
 from what follows its parent. The contexts and the counts of the tokens after them grow with the corpus, so
-both stay tables. Stored blocks of text go down the tree a depth at a time: they send their distinct keys in
-parcels to the shards of the key space, and the answers tell them which positions go on.
+both stay tables. Stored blocks of text go down the tree a depth at a time: they send their distinct pairs of
+context and next token in parcels to the shards of the key space. Such a pair is itself a context of the next
+depth, and occurs as often, so its count also tells which positions go on: each depth takes one exchange.
 
 Each token is scored in the state of its longest retained context s, with Witten-Bell smoothing::
 
@@ -15,6 +16,7 @@ All unseen words count as one unknown token, so every state's probabilities sum
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrid.llm.arrays import offsets_of, release_memory, run_sums
-from reelgrid.llm.contexts import Descent, number_keys, token_hashes, tokenize
+from reelgrid.llm.contexts import Descent, key_order, number_keys, token_hashes, tokenize
 from reelgrid.llm.parcels import StoredBlocks, pack, parcel_bounds, unpack
 from reelgrid.operators.skew import lookup_join
 from reelgrid.runtime import (
@@ -45,6 +47,8 @@ SHARD_ROWS = 2_000_000
 PIECE_ROWS = 10_000
 _PARCELS = "block bigint, shard int, cell binary"
 _COUNTS = "node bigint, parent bigint, token bigint, count bigint"
+# A count below this takes one byte of a parcel.
+_LARGE = 255
 
 Block = dict[str, pa.Scalar]
 
@@ -79,20 +83,33 @@ class SuffixTreeModel:
 
 
 def _cell(columns: Sequence[np.ndarray]) -> bytes:
-    return zstandard.compress(np.stack(columns, dtype=np.int64).tobytes(), 1)
+    """Any number of columns of hashes, and a last one of counts."""
+    *hashes, counts = columns
+    small, large = np.minimum(counts, _LARGE).astype(np.uint8), counts[counts >= _LARGE].astype(np.int64)
+    return zstandard.compress(b"".join([len(counts).to_bytes(8, "little"), *hashes, large, small]), 1)
+
+
+def _columns(cell: pa.Scalar, width: int) -> np.ndarray:
+    data = zstandard.decompress(cell.as_buffer())
+    rows = int.from_bytes(data[:8], "little")
+    hashes, large = np.split(np.frombuffer(memoryview(data)[8:-rows], np.int64), [(width - 1) * rows])
+    small = np.frombuffer(memoryview(data)[-rows:], np.uint8)
+    columns = np.concatenate([hashes, small]).reshape(width, rows)
+    columns[-1, small == _LARGE] = large
+    return columns
 
 
 def _opened(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` columns of all parcels end to end, and the offsets of the parcels in them."""
-    cells = (zstandard.decompress(cell.as_buffer()) for cell in parcels["cell"])
-    parts = [np.frombuffer(cell, np.int64).reshape(width, -1) for cell in cells]
+    parts = [_columns(cell, width) for cell in parcels["cell"]]
     offsets = offsets_of(np.array([part.shape[1] for part in parts], np.int64))
     return np.hstack([np.empty((width, 0), np.int64), *parts]), offsets
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which the keys travel, and their shards in that order."""
-    homes = (keys % shards).astype(np.min_scalar_type(shards))
+    # Numpy divides by a constant several times faster than it takes a remainder.
+    homes = (keys - keys // shards * shards).astype(np.min_scalar_type(shards))
     order = np.argsort(homes, kind="stable")
     return order, homes[order]
 
@@ -106,39 +123,62 @@ def _parcels(block: int, keys: np.ndarray, shards: int, *columns: np.ndarray) ->
     return pa.table({"block": blocks, "shard": present, "cell": pa.array(cells, pa.binary())})
 
 
-def _replies(asked: pa.Table, offsets: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    cells = [_cell([column[run] for column in columns]) for run in map(slice, offsets, offsets[1:])]
+def _replies(asked: pa.Table, offsets: np.ndarray, counts: np.ndarray) -> pa.Table:
+    cells = [_cell([counts[run]]) for run in map(slice, offsets, offsets[1:])]
     return pa.table({"block": asked["block"], "shard": asked["shard"], "cell": pa.array(cells, pa.binary())})
 
 
-def _answered(answers: pa.Table, step: str, keys: np.ndarray, shards: int) -> np.ndarray:
-    """The two numbers that a block got for each of its ``keys`` in a step; the second may be an unused 0."""
-    received = _opened(answers.filter(pc.field("step") == step), 2)[0]
-    values = np.empty_like(received)
-    values[:, _by_shard(keys, shards)[0]] = received
-    return values
-
+class _Walk(Descent, ABC):
+    """A block's way down the tree, through the events that were answered with at least ``least``.
 
-class _Walk(Descent):
-    """A block's way down the tree; ``totals`` and ``distinct`` are what its answers say of its ``nodes``."""
+    ``sizes`` holds that answer for each of its ``nodes``.
+    """
 
-    def __init__(self, block: Block, answers: pa.Table, shards: int):
+    def __init__(self, block: Block, answers: pa.Table, shards: int, least: int = 1):
         super().__init__(unpack(block["slots"]), np.frombuffer(block["hashes"].as_py(), np.int64))
-        self.block, self.answers, self.shards = block["block"].as_py(), answers, shards
-        self.totals = self.distinct = None
+        self.block, self.answers, self.shards, self.least = block["block"].as_py(), answers, shards, least
+        self.sizes = None
+
+    @abstractmethod
+    def keys(self) -> np.ndarray:
+        """What picks the shard of each row that the block sends at its depth; the events come first."""
+
+    @abstractmethod
+    def parcels(self) -> pa.Table:
+        """The rows that the block sends at its depth."""
+
+    def answered(self) -> np.ndarray:
+        """The number that the block got for each of its ``keys``."""
+        (received,), _ = _opened(self.answers.filter(pc.equal(self.answers["depth"], self.depth)), 1)
+        values = np.empty_like(received)
+        values[_by_shard(self.keys(), self.shards)[0]] = received
+        return values
+
+    def descend(self, answered: np.ndarray) -> None:
+        self.sizes = answered[self.extend(answered[: len(self.tokens)] >= self.least)]
+
+
+class _Counting(_Walk):
+    """Sends the counts of its events, and learns in how many pieces to send what follows the frequent ones."""
+
+    def keys(self) -> np.ndarray:
+        pieces = self.sizes.take(self.contexts) if self.depth else self.shards
+        return self.nodes.take(self.contexts) + ((self.tokens & 0xFFFFFFFF) * pieces >> 32)
+
+    def parcels(self) -> pa.Table:
+        nodes, parents = self.nodes.take(self.contexts), self.parents.take(self.contexts)
+        return _parcels(self.block, self.keys(), self.shards, nodes, parents, self.tokens, np.bincount(self.events))
 
-    def down_to(self, depth: int) -> None:
-        while self.depth < depth:
-            self.extend()
-            found = self.answered("contexts", self.nodes)
-            self.keep(found[0] > 0)
-            self.totals, self.distinct = found[:, found[0] > 0]
 
-    def answered(self, kind: str, keys: np.ndarray) -> np.ndarray:
-        return _answered(self.answers, f"{kind} {self.depth}", keys, self.shards)
+class _Asking(_Walk):
+    """Asks for the count of each event, and then for the ``distinct`` of each node, which is 0 unless retained."""
 
-    def parcels(self, keys: np.ndarray, *columns: np.ndarray) -> pa.Table:
-        return _parcels(self.block, keys, self.shards, *columns)
+    def keys(self) -> np.ndarray:
+        return np.concatenate([self.nodes.take(self.contexts) ^ self.tokens, self.nodes])
+
+    def parcels(self) -> pa.Table:
+        keys = self.keys()
+        return _parcels(self.block, keys, self.shards, keys, np.zeros(len(keys), np.uint8))
 
 
 def _index_block(texts: pa.Array) -> dict[str, pa.Array]:
@@ -159,56 +199,42 @@ class _Corpus:
         self.blocks = StoredBlocks(docs, _index_block, "sizes binary, slots binary, hashes binary, tokens bigint")
         self.tokens = self.blocks.total("tokens")
         self.shards = max(shuffle_width(spark), max(self.tokens, stored_rows) // SHARD_ROWS + 1)
-        self.answers = spark.range(0).selectExpr("id AS block", "0 AS shard", "X'' AS cell", "'' AS step")
+        self.answers = spark.range(0).selectExpr("id AS block", "0 AS shard", "X'' AS cell", "0 AS depth")
 
-    def send(self, parcels: Callable[[_Walk, int], pa.Table], depth: int) -> DataFrame:
-        """The ``parcels`` that every block makes at that depth."""
+    def send(self, start: Callable[[Block, pa.Table, int], _Walk], depth: int) -> DataFrame:
+        """The parcels that the walk of every block makes at that depth."""
         shards = self.shards
 
         def of_block(block: Block, answers: pa.Table) -> pa.Table:
-            return parcels(_Walk(block, answers, shards), depth)
-
-        return self.blocks.visit(self.answers.where(F.col("step").startswith("contexts")), of_block, _PARCELS)
-
-    def receive(self, kind: str, depth: int, answers: DataFrame) -> None:
-        self.answers = self.answers.union(materialize(answers).withColumn("step", F.lit(f"{kind} {depth}")))
+            walk = start(block, answers, shards)
+            while walk.depth < depth:
+                walk.descend(walk.answered())
+            return walk.parcels()
 
+        return self.blocks.visit(self.answers, of_block, _PARCELS)
 
-def _counted_contexts(walk: _Walk, depth: int) -> pa.Table:
-    walk.down_to(depth - 1)
-    walk.extend()
-    return walk.parcels(walk.nodes, walk.nodes, np.bincount(walk.numbers))
+    def receive(self, depth: int, stored: DataFrame) -> None:
+        self.answers = self.answers.union(stored.select("block", "shard", "cell", F.lit(depth)))
 
 
-def _frequent_totals(counted: DataFrame, enough: float) -> DataFrame:
-    """Answers each context with its total over all blocks, or with 0 if that isn't ``enough``."""
+def _summed_events(counted: DataFrame, enough: float) -> DataFrame:
+    """Rows of counts over all blocks, and rows of parcels that answer the events which occur ``enough``."""
+    piece_rows = PIECE_ROWS
 
-    def totals(asked: pa.Table) -> pa.Table:
+    def summed(parcels: pa.Table) -> pa.Table:
         release_memory()
-        (nodes, counts), offsets = _opened(asked, 2)
-        numbers, _ = number_keys(nodes)
+        (nodes, parents, tokens, counts), offsets = _opened(parcels, 4)
+        numbers, places = number_keys(nodes ^ tokens)
         sums = np.bincount(numbers, counts).astype(np.int64)
-        return _replies(asked, offsets, np.where(sums >= enough, sums, 0)[numbers], np.zeros_like(nodes))
-
-    return counted.groupBy("shard").applyInArrow(totals, _PARCELS)
-
-
-def _counted_events(walk: _Walk, depth: int) -> pa.Table:
-    walk.down_to(depth)
-    events, contexts, tokens = walk.events()
-    nodes = walk.nodes[contexts]
-    pieces = walk.totals[contexts] // PIECE_ROWS + 1 if depth else walk.shards
-    return walk.parcels(nodes + tokens % pieces, nodes, walk.parents[contexts], tokens, np.bincount(events))
+        replies = _replies(parcels, offsets, np.where(sums >= enough, sums // piece_rows + 1, 0).take(numbers))
+        # Ordered by node, so that the stored rows compress well.
+        order = key_order(nodes[places])
+        places, sums = places[order], sums[order]
+        rows = pa.table({"node": nodes[places], "parent": parents[places], "token": tokens[places], "count": sums})
+        parts = [pa.table(batch) for batch in rows.to_batches(1 << 16)]
+        return pa.concat_tables([*parts, replies], promote_options="default")
 
-
-def _summed_events(counted: pa.Table) -> pa.Table:
-    release_memory()
-    (nodes, parents, tokens, counts), _ = _opened(counted, 4)
-    # Numbered by node first, so that the stored rows compress well.
-    numbers, places = number_keys(number_keys(nodes)[0].astype(np.int64) << 32 | number_keys(tokens)[0])
-    sums = np.bincount(numbers, counts).astype(np.int64)
-    rows = pa.table({"node": nodes[places], "parent": parents[places], "token": tokens[places], "count": sums})
-    return pa.Table.from_batches(rows.to_batches(1 << 16))
+    return counted.groupBy("shard").applyInArrow(summed, f"{_COUNTS}, {_PARCELS}")
 
 
 def _divergences(counts: DataFrame) -> DataFrame:
@@ -264,38 +290,24 @@ def fit(
         corpus = _Corpus(docs.select(F.lit(0).alias("doc_id"), "text"))
         enough = max(min_count, min_share * corpus.tokens)
         for depth in range(max_depth + 1):
-            if depth:
-                corpus.receive("contexts", depth, _frequent_totals(corpus.send(_counted_contexts, depth), enough))
-            summed = corpus.send(_counted_events, depth).groupBy("shard").applyInArrow(_summed_events, _COUNTS)
-            summed.write.parquet(f"{folder}/depth={depth}", compression="zstd")
-    counts = spark.read.schema(f"{_COUNTS}, depth int").parquet(folder)
+            summed, path = _summed_events(corpus.send(_Counting, depth), enough), f"{folder}/depth={depth}"
+            summed.write.parquet(path, compression="zstd")
+            corpus.receive(depth, spark.read.schema(_PARCELS).parquet(path).where(F.isnotnull("block")))
+    counts = spark.read.schema(f"{_COUNTS}, depth int").parquet(folder).where(F.isnotnull("count"))
     contexts = materialize_steps(spark, partial(_retained, counts, max_depth, min_divergence))
     return SuffixTreeModel(contexts, counts.drop("parent"))
 
 
-def _asked_contexts(walk: _Walk, depth: int) -> pa.Table:
-    walk.down_to(depth - 1)
-    walk.extend()
-    return walk.parcels(walk.nodes, walk.nodes)
-
-
-def _asked_events(walk: _Walk, depth: int) -> pa.Table:
-    walk.down_to(depth)
-    _, contexts, tokens = walk.events()
-    keys = walk.nodes[contexts] ^ tokens
-    return walk.parcels(keys, keys)
-
-
 def _answer_parcels(asked: pa.Table, stored: pa.Table) -> pa.Table:
     release_memory()
-    (wanted,), offsets = _opened(asked, 1)
-    (keys, *values), _ = _opened(stored, 3)
+    (wanted, _), offsets = _opened(asked, 2)
+    (keys, values), _ = _opened(stored, 2)
     places = pc.index_in(wanted, pa.array(keys)).fill_null(len(keys)).to_numpy()
-    return _replies(asked, offsets, *(np.append(column, 0)[places] for column in values))
+    return _replies(asked, offsets, np.append(values, 0).take(places))
 
 
 def _looked_up(asked: DataFrame, table: DataFrame, shards: int) -> DataFrame:
-    """Answers each key with the two numbers that follow it in a row of ``table``, or else with zeros."""
+    """Answers each key with the number that follows it in a row of ``table``, or else with 0."""
     size = SHARD_ROWS
 
     def dealt(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
@@ -317,22 +329,25 @@ def _looked_up(asked: DataFrame, table: DataFrame, shards: int) -> DataFrame:
     return asked.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(_answer_parcels, _PARCELS)
 
 
-def _score_block(block: Block, answers: pa.Table, shards: int, deepest: int, root: tuple[int, int]) -> dict:
-    walk, offsets = _Walk(block, answers, shards), offsets_of(unpack(block["sizes"]))
-    seen = walk.answered("events", walk.nodes ^ walk.hashes)[0][walk.slots]
+def _score_block(block: Block, answers: pa.Table, shards: int, least: int, deepest: int, root: tuple[int, int]) -> dict:
+    walk, offsets = _Asking(block, answers, shards, least), offsets_of(unpack(block["sizes"]))
+    answered = walk.answered()
+    seen = answered.take(walk.slots)
     smoothed, in_context = (seen + 1) / (sum(root) + 1), np.zeros(len(seen), bool)
     at_root = {
         "n_tokens": np.diff(offsets),
         "n_known": run_sums(seen > 0, offsets),
         "base_score": run_sums(np.log10(smoothed), offsets, np.float64),
     }
-    for depth in range(1, deepest + 1):
-        walk.down_to(depth)
-        events, contexts, tokens = walk.events()
-        counts = walk.answered("events", walk.nodes[contexts] ^ tokens)[0][events]
-        weight = walk.distinct[walk.numbers]
-        smoothed[walk.positions] = (counts + weight * smoothed[walk.positions]) / (walk.totals[walk.numbers] + weight)
-        in_context[walk.positions] = True
+    while walk.depth < deepest:
+        walk.descend(answered)
+        answered = walk.answered()
+        counts, distinct = np.split(answered, [len(walk.tokens)])
+        contexts = walk.contexts.take(walk.events)
+        retained = np.flatnonzero((distinct > 0).take(contexts))
+        positions, events, contexts = walk.positions[retained], walk.events[retained], contexts[retained]
+        weighted = counts.take(events) + distinct.take(contexts) * smoothed.take(positions)
+        smoothed[positions], in_context[positions] = weighted / (walk.sizes + distinct).take(contexts), True
     scores = run_sums(np.log10(smoothed), offsets, np.float64)
     return at_root | {"score": scores, "n_in_context": run_sums(in_context, offsets)}
 
@@ -346,19 +361,20 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     Repeated rows and null ids are scored like any other, other columns are ignored, and an empty table
     gives an empty result. A model fitted on no rows scores everything 0.
     """
-    root, deepest = model.root, model.contexts.agg(F.max("depth")).first()[0] or 0
-    key, zero = F.col("node").bitwiseXOR(F.col("token")).alias("key"), F.lit(0).cast("bigint").alias("zero")
+    # The start of a context occurs at least as often as the whole, so no rarer event leads to a retained one.
+    deepest, least = (value or 0 for value in model.contexts.agg(F.max("depth"), F.min("total")).first())
+    key = F.col("node").bitwiseXOR(F.col("token")).alias("key")
+    known = model.counts.select("depth", key, "count").union(model.contexts.select("depth", "node", "distinct"))
+    root = model.root
     with releasing_shuffles(docs.sparkSession):
         corpus = _Corpus(docs, stored_rows=root[0])
         shards = corpus.shards
         for depth in range(deepest + 1):
-            if depth:
-                contexts = model.contexts.where(F.col("depth") == depth).select("node", "total", "distinct")
-                corpus.receive("contexts", depth, _looked_up(corpus.send(_asked_contexts, depth), contexts, shards))
-            counts = model.counts.where(F.col("depth") == depth).select(key, "count", zero)
-            corpus.receive("events", depth, _looked_up(corpus.send(_asked_events, depth), counts, shards))
+            asked = corpus.send(partial(_Asking, least=least), depth)
+            table = known.where(F.col("depth") == depth).drop("depth")
+            corpus.receive(depth, materialize(_looked_up(asked, table, shards)))
     return corpus.blocks.assemble(
         corpus.answers,
-        partial(_score_block, shards=shards, deepest=deepest, root=root),
+        partial(_score_block, shards=shards, least=least, deepest=deepest, root=root),
         "n_tokens bigint, n_known bigint, base_score double, score double, n_in_context bigint",
     )

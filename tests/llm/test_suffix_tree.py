@@ -6,13 +6,15 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelgrid.llm import jobs, suffix_tree
-from reelgrid.llm.contexts import END, ROOT, child_nodes, token_hashes
+from reelgrid.llm.contexts import END, ROOT, child_nodes, key_order, token_hashes
+from reelgrid.llm.parcels import StoredBlocks
 from reelgrid.llm.statements import UNIGRAM_BASELINE
 from tests.llm.support import assert_agrees_with_sql, documents, given_rows, lower_words, odd_rows
 from tests.support import assert_rows, data_folder
@@ -96,8 +98,25 @@ def test_a_rare_context_counts_however_large_the_corpus(spark):
     rows = [(0, "filler " * 200_000), *[(1, "filler rare pair")] * 10, *[(2, "filler rarer couple")] * 9]
     model = suffix_tree.fit(documents(spark, rows))
     scored = suffix_tree.score(documents(spark, [(1, "unseen rare pair"), (2, "unseen rarer couple")]), model)
-    # "rare" occurs ten times, which is enough, and "rarer" nine.
-    assert_rows(scored.select("doc_id", "n_in_context"), [(1, 1), (2, 0)])
+    # "rare" and "pair" occur ten times, which is enough, and "rarer" and "couple" nine.
+    assert_rows(scored.select("doc_id", "n_in_context"), [(1, 2), (2, 0)])
+    assert {_node(["rare"]), _node(["pair"])} <= {row.node for row in model.contexts.collect()}
+
+
+def test_each_depth_takes_one_pass_over_the_corpus(spark):
+    docs = documents(spark, [(seed, _phrases(seed)) for seed in range(40)])
+    with patch.object(StoredBlocks, "visit", autospec=True, side_effect=StoredBlocks.visit) as visit:
+        model = suffix_tree.fit(docs, max_depth=2)
+        assert visit.call_count == 3
+        suffix_tree.score(docs, model)
+        assert visit.call_count == 6
+
+
+def test_keys_that_differ_in_their_last_bits_are_ordered():
+    draw = np.random.default_rng(0)
+    keys = draw.choice([-(2**63), -5, 2**63 - 9], 5000) + draw.integers(0, 9, 5000)
+    for some in (keys, keys % 7, keys[:1], keys[:0]):
+        assert np.array_equal(key_order(some), np.argsort(some, kind="stable"))
 
 
 def test_every_diverging_context_of_the_given_documents_is_used(spark):
