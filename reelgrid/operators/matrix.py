@@ -5,56 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.operators.skew import Salting, find_hot_keys
-from reelgrid.runtime import broadcast_limit, materialize, width_for
+from reelgrid.operators.skew import find_hot_keys
+from reelgrid.runtime import materialize
+
+# About the most entries in a block; there is at least one block for each core.
+BLOCK_ENTRIES = 5_000_000
+_OTHER_SIDE = {"userid": "movieid", "movieid": "userid"}
 
 
 class RatingMatrix:
     """Rows of ``userid, movieid`` and values, to which per-user or per-movie vectors are joined.
 
-    The entries are cached twice, partitioned by user and by movie, with hot ids salted. A vector
-    within the broadcast limit goes to the copy that is partitioned by the other id, where sums by
-    that id are nearly finished before the shuffle. A larger vector is shuffled to the copy of its own
-    id. Either way the entries stay put, and a lost cache block is rebuilt from the stored ones.
+    The entries are cached twice, in blocks of users and in blocks of movies, with hot ids spread over
+    several. A movie's row of a vector goes once to each block of users that rated it, so sums by user are
+    all but finished before their shuffle, and likewise the other way round. The entries stay put, and a lost
+    cache block is rebuilt from the stored ones.
 
     Use the matrix in a ``with`` block, and materialize results before leaving it.
     """
 
     def __init__(self, entries: DataFrame):
         self.entries = materialize(entries)
-        ids = [F.approx_count_distinct(side).alias(side) for side in ("userid", "movieid")]
-        self._id_counts = self.entries.agg(*ids).first()
-        self._arranged: dict[str, tuple[DataFrame, Salting | None]] = {}
+        cores = entries.sparkSession.sparkContext.defaultParallelism
+        self._blocks = max(cores, self.entries.count() // BLOCK_ENTRIES + 1)
+        self._arranged: dict[str, DataFrame] = {}
+        self._routes: dict[str, DataFrame] = {}
 
     def __enter__(self) -> RatingMatrix:
         return self
 
     def __exit__(self, *_) -> None:
-        for entries, _ in self._arranged.values():
-            entries.unpersist()
+        for cached in (*self._routes.values(), *self._arranged.values()):
+            cached.unpersist()
 
     def entries_by(self, side: str) -> DataFrame:
         """The entries, partitioned for summing by ``side``."""
-        return self._arrange(side)[0].select(*self.entries.columns)
+        return self._arrange(side).drop("_block")
 
     def join(self, vector: DataFrame, side: str) -> DataFrame:
         """The entries with the numeric columns of ``vector``, which has one row per ``side`` id."""
-        vector_bytes = self._id_counts[side] * 8 * (len(vector.columns) + 1)
-        if vector_bytes <= broadcast_limit(vector.sparkSession):
-            other_side = "movieid" if side == "userid" else "userid"
-            return self.entries_by(other_side).join(F.broadcast(vector), side)
-        entries, salting = self._arrange(side)
-        if salting is None:
-            return entries.join(vector.hint("merge"), side)
-        vector = salting.copy(vector).hint("merge")
-        return entries.join(vector, [side, salting.salt]).drop(salting.salt)
-
-    def _arrange(self, side: str) -> tuple[DataFrame, Salting | None]:
+        routed = self._route(side).join(vector.repartition(self._blocks, side).hint("merge"), side)
+        sent = routed.select(*vector.columns, F.explode("_blocks").alias("_block"))
+        sent = sent.repartitionById(self._blocks, "_block").hint("merge")
+        return self._arrange(_OTHER_SIDE[side]).join(sent, [side, "_block"]).drop("_block")
+
+    def _arrange(self, side: str) -> DataFrame:
+        """The entries with the ``_block`` of their ``side`` id, each block in the order of the other id."""
         if side not in self._arranged:
             salting = find_hot_keys(self.entries, [side])
-            entries, keys = self.entries, [side]
+            entries, home = self.entries, F.pmod(F.xxhash64(side), F.lit(self._blocks))
             if salting is not None:
-                entries, keys = salting.split(entries), [side, salting.salt]
-            entries = entries.repartition(width_for(self.entries), *keys)
-            self._arranged[side] = entries.sortWithinPartitions(*keys).persist(), salting
+                entries, home = salting.split(entries), (home + F.col(salting.salt)) % self._blocks
+            entries = entries.select(*self.entries.columns, home.cast("int").alias("_block"))
+            entries = entries.repartitionById(self._blocks, "_block")
+            self._arranged[side] = entries.sortWithinPartitions(_OTHER_SIDE[side], "_block").persist()
         return self._arranged[side]
+
+    def _route(self, side: str) -> DataFrame:
+        """Each ``side`` id with the ``_blocks`` of the other side that hold its entries."""
+        if side not in self._routes:
+            needed = self._arrange(_OTHER_SIDE[side]).select(side, "_block").distinct()
+            by_id = needed.repartition(self._blocks, side).groupBy(side)
+            self._routes[side] = by_id.agg(F.collect_list("_block").alias("_blocks")).persist()
+            # Spark only plans with the partitioning of a cache that is filled.
+            self._routes[side].count()
+        return self._routes[side]

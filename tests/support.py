@@ -141,3 +141,16 @@ def lose_the_executor(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     for cached in list(spark._jsc.getPersistentRDDs()):
         environment.blockManager().master().removeRdd(cached, True)
+
+
+def shuffled_rows(table: DataFrame) -> int:
+    """Computes ``table``, and counts the rows that its own plan shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName() in ("ResultQueryStage", "ShuffleQueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan().executedPlan())

@@ -13,7 +13,7 @@ from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.skew import pair_join
 from reelgrid.plans.catalog import all_jobs
 from reelgrid.runtime import materialize, materialize_steps
-from tests.support import assert_rows, data_folder, executed_plan, lose_the_executor
+from tests.support import assert_rows, data_folder, executed_plan, lose_the_executor, shuffled_rows
 
 
 def _final_plan(spark, job: str) -> str:
@@ -88,3 +88,13 @@ def test_the_rating_matrix_outlasts_an_executor_and_leaves_no_cache(spark, eithe
             assert matrix.join(weights, "userid").agg(F.sum("weight")).first()[0] == 200
             lose_the_executor(spark)
     assert not spark._jsc.getPersistentRDDs()
+
+
+def test_the_rating_matrix_finishes_its_sums_before_the_shuffle(spark, as_if_large):
+    # 2,000 users rate the same 20 movies.
+    entries = spark.range(40_000).selectExpr("id % 20 AS movieid", "id DIV 20 AS userid")
+    with RatingMatrix(entries) as matrix:
+        joined = matrix.join(spark.range(20).selectExpr("id AS movieid", "id AS weight"), "movieid")
+        sums = joined.groupBy("userid").agg(F.sum("weight"))
+        assert 2000 <= shuffled_rows(sums) <= 2000 + 20 * (spark.sparkContext.defaultParallelism + 1)
+        assert_rows(sums, [(i, 190) for i in range(2000)])
