@@ -3,10 +3,13 @@
 A movie can score at most ``bias + |tastes| * |traits|`` for a user. Movies are ordered by that
 promise for a typical user and cut into blocks. Everyone is scored against the first block, which
 shows what the later blocks must beat; a user then visits only the blocks whose bound reaches it.
+Within a block the same test is made for each slice of movies, so blocks can be large and visits few.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,30 +20,59 @@ from reelgrid.operators.ordering import SortedRows, top_per_group
 from reelgrid.operators.skew import lookup_join, pair_join
 from reelgrid.runtime import materialize
 
-# One task multiplies a block of at most this many movies by a batch of about this many users.
-BLOCK_MOVIES = 1024
-BATCH_USERS = 2048
+# One task searches a block of at most this many movies for a batch of about this many users.
+BLOCK_MOVIES = 16_384
+BATCH_USERS = 16_384
+# It multiplies at most this many movies by this many users at a time.
+SLICE_SIZE = 512
+# Allows for the rounding of a bound.
+_SLACK = 1e-9
 
 
-def _score(visits: DataFrame, blocks: DataFrame, seen: DataFrame, count: int) -> DataFrame:
-    """The best unseen movies of each visit, which is a ``userid`` with ``vector`` and a ``block``."""
+def _block_search(typical: float, count: int, size: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The task that finds each user's best unseen movies that reach ``to_beat``, ``size`` movies at a time."""
 
-    def best_in_block(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
-        if users.empty:
-            return pd.DataFrame()
-        movies = movies.sort_values("movieid")
-        ids = movies["movieid"].to_numpy()
-        scores = np.stack(users["vector"]) @ np.stack(movies["vector"]).T + movies["bias"].to_numpy()
-        for row, rated in enumerate(users["seen"]):
-            scores[row, np.searchsorted(ids, rated)] = -np.inf
-        rows, winners = np.arange(len(users)), []
+    def leaders(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The columns and values of each row's highest ``scores``, which are used up; ties go to the first."""
+        rows, columns, values = np.arange(len(scores)), [], []
         for _ in range(count):
-            top = scores.argmax(axis=1)
-            winners.append(users[["userid"]].assign(movieid=ids[top], affinity=scores[rows, top]))
-            scores[rows, top] = -np.inf
-        best = pd.concat(winners)
-        return best[np.isfinite(best["affinity"])]
+            columns.append(scores.argmax(axis=1))
+            values.append(scores[rows, columns[-1]])
+            scores[rows, columns[-1]] = -np.inf
+        return np.column_stack(columns), np.column_stack(values)
 
+    def best_in_block(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or movies.empty:
+            return pd.DataFrame()
+        tastes, surplus = np.stack(users["vector"]), users["norm"].to_numpy() - typical
+        to_beat = users["to_beat"].fillna(-np.inf).to_numpy()
+        raters = np.repeat(np.arange(len(users)), users["seen"].map(len))
+        rated = np.concatenate(users["seen"].to_list())
+        best, winners = np.full((len(users), count), -np.inf), np.zeros((len(users), count), np.int64)
+        movies = movies.sort_values("promise", ascending=False)
+        for start in range(0, len(movies), size):
+            part = movies.iloc[start : start + size].sort_values("movieid")
+            ids, traits, biases = part["movieid"].to_numpy(), np.stack(part["vector"]), part["bias"].to_numpy()
+            norms, bar = np.linalg.norm(traits, axis=1), np.maximum(to_beat, best[:, -1]) - _SLACK
+            bound = part["promise"].max() + np.maximum(surplus * norms.min(), surplus * norms.max())
+            searching, known = np.flatnonzero(bound >= bar), np.flatnonzero(pd.Index(rated).isin(ids))
+            for rows in (searching[first : first + size] for first in range(0, len(searching), size)):
+                scores, seen = tastes[rows] @ traits.T + biases, known[np.isin(raters[known], rows)]
+                scores[np.searchsorted(rows, raters[seen]), np.searchsorted(ids, rated[seen])] = -np.inf
+                improves = scores.max(axis=1) >= bar[rows]
+                rows, (columns, values) = rows[improves], leaders(scores[improves], count)
+                found, values = np.hstack([winners[rows], ids[columns]]), np.hstack([best[rows], values])
+                order = np.lexsort((found, -values))[:, :count]
+                winners[rows], best[rows] = np.take_along_axis(found, order, 1), np.take_along_axis(values, order, 1)
+        kept = np.isfinite(best) & (best >= to_beat[:, None] - _SLACK)
+        userids = np.repeat(users["userid"].to_numpy(), kept.sum(axis=1))
+        return pd.DataFrame({"userid": userids, "movieid": winners[kept], "affinity": best[kept]})
+
+    return best_in_block
+
+
+def _score(visits: DataFrame, blocks: DataFrame, seen: DataFrame, typical: float, count: int) -> DataFrame:
+    """The best unseen movies of each visit, which is a ``userid`` with ``vector, norm, to_beat`` and a ``block``."""
     visits = materialize(visits)
     demand = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / BATCH_USERS).alias("batches")))
     users = lookup_join(visits, demand, ["block"]).join(seen, ["userid", "block"], "left")
@@ -51,9 +83,10 @@ def _score(visits: DataFrame, blocks: DataFrame, seen: DataFrame, count: int) ->
         }
     )
     batches = demand.select("block", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)).alias("batch"))
-    movies = pair_join(batches, blocks.select("block", "movieid", "bias", "vector"), ["block"])
+    movies = pair_join(batches, blocks.select("block", "movieid", "bias", "vector", "promise"), ["block"])
     tasks = users.groupBy("block", "batch").cogroup(movies.groupBy("block", "batch"))
-    return tasks.applyInPandas(best_in_block, "userid bigint, movieid bigint, affinity double")
+    search = _block_search(typical, count, SLICE_SIZE)
+    return tasks.applyInPandas(search, "userid bigint, movieid bigint, affinity double")
 
 
 def _later_visits(users: DataFrame, blocks: DataFrame, typical: float) -> DataFrame:
@@ -81,7 +114,7 @@ def _later_visits(users: DataFrame, blocks: DataFrame, typical: float) -> DataFr
         users.withColumn("tiers", tiers.scalar())
         .select("userid", "vector", "norm", "to_beat", F.inline("tiers"))
         .where(F.isnull("to_beat") | (bound >= F.col("to_beat") - 1e-9))
-        .select("userid", "vector", F.explode(F.sequence("first_block", "last_block")).alias("block"))
+        .select(*users.columns, F.explode(F.sequence("first_block", "last_block")).alias("block"))
     )
 
 
@@ -107,11 +140,11 @@ def best_unseen_movies(
         .agg(F.collect_set("movieid").alias("seen"))
     )
 
-    first_visits = users.select("userid", "vector", F.lit(0).cast("bigint").alias("block"))
-    first = materialize(_score(first_visits, blocks, seen, count))
+    first_visits = users.withColumns({"to_beat": F.lit(None).cast("double"), "block": F.lit(0).cast("bigint")})
+    first = materialize(_score(first_visits, blocks, seen, typical, count))
     to_beat = F.when(F.count("*") == count, F.min("affinity")).alias("to_beat")
     searching = users.join(first.groupBy("userid").agg(to_beat), "userid", "left")
-    later = _score(_later_visits(searching, blocks, typical), blocks, seen, count)
+    later = _score(_later_visits(searching, blocks, typical), blocks, seen, typical, count)
 
     best = top_per_group(first.union(later), ["userid"], [F.desc("affinity"), "movieid"], count)
     score = model.overall + F.col("bias") + F.col("affinity")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -123,6 +124,26 @@ def test_pruned_search_equals_scoring_every_movie(spark, monkeypatch, either_siz
     assert_rows(found.drop("prediction"), expected)
 
 
+def test_later_blocks_pass_on_only_movies_that_can_win(spark, monkeypatch):
+    monkeypatch.setattr(factor_search, "BLOCK_MOVIES", 1500)
+    draw = np.random.default_rng(2)
+    # All traits have the same length, so no bound rules out a block.
+    tastes, angles = draw.normal(size=(600, 2)), draw.uniform(0, 2 * np.pi, 1800)
+    traits = np.column_stack([np.cos(angles), np.sin(angles)])
+    ranked = np.argsort(-tastes @ traits.T)
+    users, movies = (
+        spark.createDataFrame([(i, 0.0, *vector) for i, vector in enumerate(vectors.tolist())], [key, "bias", "f", "g"])
+        for key, vectors in (("userid", tastes), ("movieid", traits))
+    )
+    seen = spark.createDataFrame(list(enumerate(ranked[:, 0].tolist())), ["userid", "movieid"])
+    model = factors.FactorModel(3.0, ["f", "g"], users, movies)
+    with patch.object(factor_search, "top_per_group", wraps=factor_search.top_per_group) as ranking:
+        found = factor_search.best_unseen_movies(model, movies.select("movieid"), seen, count=5)
+    expected = [(user, i, int(ranked[user, i])) for user in range(600) for i in range(1, 6)]
+    assert_rows(found.select("userid", "position", "movieid"), expected)
+    assert ranking.call_args.args[0].count() < 1.5 * len(expected)
+
+
 def _assert_centres(result: list, points: np.ndarray, count: int) -> None:
     result = sorted(result)
     places = [row[1:3] for row in result]
