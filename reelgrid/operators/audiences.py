@@ -4,62 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelgrid.operators.dense_neighbours import best_in_tiles
 from reelgrid.operators.ordering import top_per_group
 from reelgrid.operators.ratings import PAIR, comparable, merged_pairs, usable
 from reelgrid.operators.skew import lookup_join, pair_join
+from reelgrid.operators.sparse_products import pair_sums
 from reelgrid.runtime import materialize, width_for
 
-# A user's ratings travel in lists of about this many.
+# A user with no more ratings than this is never treated apart from the others.
 LIST_LENGTH = 1024
 # The raters of a movie are never split into pieces of fewer than this many.
 PIECE_RATERS = 20_000
-# A user with several lists is heavy from this share of the movies on; dense products are then cheaper.
+# A user with a longer list is heavy from this share of the movies on; dense products are then cheaper.
 HEAVY_SHARE = 0.1
+# About the most ratings, and the most products of two ratings, that a task holds at a time.
+TASK_ROWS = 1_000_000
+# A pair that is shuffled and stored as a row costs as much as this many products that stay in their task.
+ROW_COST = 16
 
 
 def _pieces(movies: DataFrame, width: int) -> DataFrame:
     """Over how many tasks each movie is spread, so that no piece exceeds an eighth of a task's share."""
     piece = F.greatest(movies.agg(F.sum("raters")).scalar() / (8 * width), F.lit(PIECE_RATERS))
-    return movies.select("movieid", F.ceil(F.col("raters") / piece).alias("pieces"))
+    return movies.select("movieid", "raters", F.ceil(F.col("raters") / piece).alias("pieces"))
 
 
-def _co_rating_sums(pairs: DataFrame, min_shared: int, width: int) -> DataFrame:
-    """``shared_raters`` and ``dot`` for the movie pairs with at least ``min_shared`` raters.
-
-    This is the sparse product of the rating matrix with itself, row by row. Each task owns some
-    movies and receives their raters' lists once, as arrays. Products are summed where they arise,
-    and pairs with too few raters are dropped there, so neither is ever shuffled. Only a movie that
-    is spread over several ``pieces`` passes on all of its partial sums.
-    """
-    pairs = pairs.withColumns(
-        {
-            "list_no": F.pmod(F.xxhash64("movieid"), "lists"),
-            "task": F.pmod(F.xxhash64("movieid", F.pmod(F.xxhash64("userid"), "pieces")), F.lit(width)),
-        }
-    )
-    owned = pairs.groupBy("userid", "task", "list_no", "lists").agg(
-        F.collect_list(F.struct("movieid", "rating", (F.col("pieces") > 1).alias("split"))).alias("own")
-    )
-    owned = owned.withColumn("list_no", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))
-    other = F.struct(F.col("movieid").alias("neighbour_id"), F.col("rating").alias("other_rating"))
-    lists = pairs.groupBy("userid", "list_no").agg(F.collect_list(other).alias("others"))
-    partial = (
-        owned.join(lists.hint("merge"), ["userid", "list_no"])
-        .select(F.col("task").cast("int"), "own", "others")
-        .repartitionById(width, "task")
-        .select("task", F.inline("own"), "others")
-        .select("task", "movieid", "rating", "split", F.inline("others"))
-        .where("movieid < neighbour_id")
-        .groupBy("task", "movieid", "neighbour_id", "split")
-        .agg(F.count("*").alias("shared"), F.sum(F.col("rating") * F.col("other_rating")).alias("dot"))
-        .where(F.col("split") | (F.col("shared") >= min_shared))
-    )
-    sums = partial.groupBy("movieid", "neighbour_id").agg(
-        F.sum("shared").alias("shared_raters"), F.sum("dot").alias("dot")
-    )
-    return sums.where(F.col("shared_raters") >= min_shared)
+def _products(activity: DataFrame) -> float:
+    """How many pairs of ratings the users in ``activity`` have."""
+    return activity.agg(F.sum(F.col("movies") / 2 * (F.col("movies") - 1))).first()[0] or 0.0
 
 
 def _cosines(sums: DataFrame, movies: DataFrame, users_aside: int) -> DataFrame:
@@ -78,21 +52,42 @@ def _cosines(sums: DataFrame, movies: DataFrame, users_aside: int) -> DataFrame:
 
 
 def _sums_of(pairs: DataFrame, movies: DataFrame, activity: DataFrame, min_shared: int) -> DataFrame:
-    """``_co_rating_sums`` among ``movies``, over the users in ``activity``."""
-    width = width_for(pairs)
-    linking = lookup_join(lookup_join(pairs, _pieces(movies, width), ["movieid"]), activity, ["userid"])
-    return _co_rating_sums(linking, min_shared, width)
+    """``pair_sums`` among ``movies``; ``activity`` describes the users in ``pairs``."""
+    ratings = activity.agg(F.sum("movies")).first()[0] or 0
+    width = max(pairs.sparkSession.sparkContext.defaultParallelism, ratings // TASK_ROWS + 1)
+    tasks = max(width, int(_products(activity)) // TASK_ROWS + 1)
+    pieces, id_type = _pieces(movies, tasks), movies.schema["movieid"].dataType
+    ends = ["movieid", "neighbour_id"]
+    if isinstance(id_type, IntegralType):
+        sums = pair_sums(lookup_join(pairs, pieces, ["movieid"]), min_shared, tasks, width)
+        return sums.withColumns({end: F.col(end).cast(id_type) for end in ends})
+    numbered = materialize(pieces.withColumn("number", F.monotonically_increasing_id()))
+    linking = lookup_join(pairs, numbered, ["movieid"]).withColumn("movieid", F.col("number"))
+    sums = materialize(pair_sums(linking, min_shared, tasks, width))
+    for end in ends:
+        names = numbered.select("number", F.col("movieid").alias(end))
+        sums = lookup_join(sums.withColumnRenamed(end, "number"), names, ["number"]).drop("number")
+    return sums
+
+
+def _worth_setting_aside(activity: DataFrame, most: int) -> list:
+    """Up to ``most`` users whose own products cost more than keeping every pair of all the others."""
+    busiest = activity.where(F.col("movies") > LIST_LENGTH).orderBy(F.desc("movies"), "userid").take(most)
+    if not busiest:
+        return []
+    others = _products(activity.where(~F.col("userid").isin([row.userid for row in busiest])))
+    return [row.userid for row in busiest if row.movies * (row.movies - 1) / 2 > ROW_COST * others]
 
 
 def _sparse_neighbours(pairs: DataFrame, movies: DataFrame, activity: DataFrame, min_shared: int) -> DataFrame:
     """Up to ``min_shared - 1`` users can't make two movies neighbours on their own.
 
-    So the busiest are left out while pairs are found, and their ratings added to the pairs that remain.
+    So those who outweigh all others are left out while pairs are found, and their ratings added to the pairs that
+    remain. Each one lowers the number of raters that a pair needs to remain, so merely busy users stay in.
     """
-    busiest = activity.where("lists > 1").orderBy(F.desc("movies"), "userid")
-    set_aside = [row.userid for row in busiest.take(max(min_shared - 1, 0))]
+    set_aside = _worth_setting_aside(activity, max(min_shared - 1, 0))
     is_aside = F.col("userid").isin(set_aside)
-    sums = materialize(_sums_of(pairs, movies, activity.where(~is_aside), min_shared - len(set_aside)))
+    sums = materialize(_sums_of(pairs.where(~is_aside), movies, activity.where(~is_aside), min_shared - len(set_aside)))
     stars = [F.max(F.when(F.col("userid") == user, F.col("rating"))) for user in set_aside]
     aside = pairs.where(is_aside).groupBy("movieid").agg(F.array(*stars).cast("array<double>").alias("aside"))
     profiles = materialize(movies.join(aside, "movieid", "left"))
@@ -114,18 +109,17 @@ def co_rated_neighbours(
         .agg(F.count("*").alias("raters"), F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
         .where((F.col("raters") >= min_raters) & (F.col("length") > 0))
     )
-    activity = materialize(
-        pairs.groupBy("userid").agg(F.count("*").alias("movies"), F.ceil(F.count("*") / LIST_LENGTH).alias("lists"))
-    )
-    is_heavy = (F.col("lists") > 1) & (F.col("movies") >= HEAVY_SHARE * movies.count())
+    activity = materialize(pairs.groupBy("userid").agg(F.count("*").alias("movies")))
+    is_heavy = (F.col("movies") > LIST_LENGTH) & (F.col("movies") >= HEAVY_SHARE * movies.count())
     heavy = activity.where(is_heavy).select("userid")
     if (heavy_users := heavy.count()) < max(min_shared, 1):
         neighbours = _sparse_neighbours(pairs, movies, activity, min_shared)
     else:
-        by_heavy = lookup_join(pairs, materialize(heavy), ["userid"], "left_semi")
+        heavy = materialize(heavy)
+        by_heavy, by_light = (lookup_join(pairs, heavy, ["userid"], how) for how in ("left_semi", "left_anti"))
         vectors = by_heavy.groupBy("movieid").agg(F.collect_list(F.struct("userid", "rating")).alias("dense"))
         profiles = materialize(movies.join(vectors, "movieid", "left").drop("raters"))
-        light = _sums_of(pairs, movies, activity.where(~is_heavy), 1)
+        light = _sums_of(by_light, movies, activity.where(~is_heavy), 1)
         neighbours = best_in_tiles(profiles, light, heavy_users, max(min_shared, 1), count)
     best = top_per_group(neighbours, ["movieid"], [comparable("cosine").desc(), "neighbour_id"], count)
     return best.select("movieid", "position", "neighbour_id", "shared_raters", "cosine")

@@ -102,6 +102,27 @@ def test_users_who_rate_everything_make_no_table_of_all_pairs(spark, tmp_path, m
     assert ranking.call_args.args[0].count() <= len(movies) * 3 * 10
 
 
+@pytest.mark.parametrize(("light_users", "aside"), [(3000, 0), (40, 4)])
+def test_busy_users_are_set_aside_only_if_they_outweigh_the_rest(spark, tmp_path, monkeypatch, light_users, aside):
+    monkeypatch.setattr(audiences, "LIST_LENGTH", 50)
+    draw, movies = random.Random(0), range(100 if aside == 0 else 10)
+    ratings = [(-user, movie) for user in range(1, 5) for movie in range(80)]
+    ratings += [(user, movie) for user in range(light_users) for movie in draw.sample(movies, 3)]
+    data_dir = write_tables(tmp_path, {"ratings": [(*pair, Decimal(draw.randint(0, 5))) for pair in ratings]})
+    with patch.object(audiences, "_cosines", wraps=audiences._cosines) as scoring:
+        result = jobs.co_rated_movie_neighbours(spark, data_dir)
+    assert_matches_sql(result, statement("co_rated_movie_neighbours"), data_dir)
+    stored, _, users_aside = scoring.call_args.args
+    assert users_aside == aside
+    assert stored.where(f"shared_raters < {5 - aside}").isEmpty()
+
+
+def test_neighbours_may_have_names_for_ids(spark):
+    ratings = [(user, movie, 2.0, 0) for user in "abc" for movie in ("one", "two")]
+    table = spark.createDataFrame(ratings, "userid string, movieid string, rating double, ts long")
+    assert_rows(audiences.co_rated_neighbours(table, 3, 3), [("one", 1, "two", 3, 1.0), ("two", 1, "one", 3, 1.0)])
+
+
 @pytest.mark.parametrize(("steps", "share"), [(3, 1.0), (4, 0.15)])
 def test_the_walk_reaches_a_friends_favourite_in_three_steps(spark, steps, share):
     ratings = _ratings(spark, [(1, 1, 5.0), (2, 1, 4.0), (2, 2, 4.0), (2, 3, 3.9), (3, 4, 5.0)])
