@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from reelgrid.operators import bias, centres, factor_search, factors, forecast
 from reelgrid.plans.recommendations import jobs as recommendations
 from reelgrid.plans.taxi import jobs as taxi
+from reelgrid.runtime import materialize
 from reelgrid.sources.tables import read_table
-from tests.support import assert_rows, data_folder, rows, sql_rows
+from tests.support import assert_rows, data_folder, rows, shuffled_rows, sql_rows
 
 
 def _rmse(errors) -> float:
@@ -55,6 +56,21 @@ def test_offsets_converge_on_separate_communities_with_a_flood_of_repeats(spark,
     _assert_offsets(bias.fit_offsets(table), ratings)
 
 
+def test_offsets_shuffle_one_sum_for_each_user(spark, as_if_large):
+    ratings = spark.range(40_000).selectExpr("id DIV 20 AS userid", "id % 20 AS movieid", "3.0 AS rating")
+    shuffled = []
+
+    def stored(table):
+        if not shuffled:
+            shuffled.append(shuffled_rows(table))
+        return materialize(table)
+
+    with patch.object(bias, "materialize", stored):
+        model = bias.fit_offsets(ratings)
+    assert_rows(model.drop("entity_id"), [("user", 20, 3.0)] * 2000 + [("movie", 2000, 3.0)] * 20)
+    assert shuffled[0] <= 2000 + 20 * (2 * spark.sparkContext.defaultParallelism + 1)
+
+
 def test_factor_model_beats_the_mean_on_held_out_ratings(spark):
     data_dir = data_folder("sf0.01")
     pairs = sql_rows("-- uses: rating_pairs\nFROM rating_pairs", data_dir)
