@@ -1,9 +1,10 @@
 """Removes the lines that many documents of a host share, and rejects documents with little else.
 
 Only built-in functions are used. Lines are counted as 64-bit hashes, with partial counts in every task,
-so neither a large host nor a common line gathers in one. A salted join on host and hash then marks the
-common lines, and each document gets its own marked lines as a sorted array, which its text bounds. The
-documents stay where they are unless those arrays are too many to broadcast.
+so neither a large host nor a common line gathers in one. Common lines are far fewer than the documents that
+have them. While they can be broadcast, each task searches one sorted array of them, and the documents stay
+where they are. Beyond that, a salted join on host and hash marks them, and each document is joined to its
+own marked lines, which its text bounds.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 from reelgrid.llm.columns import let, sorted_contains, whole_text
 from reelgrid.llm.text_statistics import has_word, text_statistics
 from reelgrid.operators.skew import lookup_join
-from reelgrid.runtime import materialize, releasing_shuffles
+from reelgrid.runtime import fits_broadcast, materialize, releasing_shuffles
+
+# More common lines than this are joined to the documents, and not sent to every task.
+MAX_BROADCAST_LINES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -60,8 +64,8 @@ def _host_and_content(rules: Rules) -> list[Column]:
     return [F.xxhash64(rules.host).alias("host"), F.xxhash64("text").alias("content")]
 
 
-def _common_lines(docs: DataFrame, rules: Rules) -> DataFrame:
-    """``host, content, common``: the sorted hashes of the lines that a text loses. Copies count as one document."""
+def _common_lines(docs: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """``host, content, line`` of all lines, and ``host, line`` of those that go. Copies count as one document."""
     line = F.explode(F.array_distinct(F.array_compact(_line_summaries()["hash"]))).alias("line")
     texts = docs.select(*_host_and_content(rules), "text")
     lines = materialize(texts.select("host", "content", line))
@@ -71,8 +75,34 @@ def _common_lines(docs: DataFrame, rules: Rules) -> DataFrame:
         hosts = materialize(lines.groupBy("host").agg(F.count_distinct("content").alias("texts")))
         compared = lookup_join(common, hosts, ["host"])
         common = materialize(compared.where(F.col("documents") > rules.max_share * F.col("texts")))
-    marked = lookup_join(lines, common.select("host", "line"), ["host", "line"], "semi")
-    return materialize(marked.groupBy("host", "content").agg(F.sort_array(F.collect_set("line")).alias("common")))
+    return lines, common.select("host", "line")
+
+
+def _marked_by_search(docs: DataFrame, carried: Column, common: DataFrame, rules: Rules) -> DataFrame:
+    """``carried``, the ``text_statistics``, ``lines`` and ``goes``, from one array of all ``common`` lines."""
+
+    def summary(lines: Column) -> Column:
+        keys = F.transform(lines, lambda line: F.xxhash64("host", line["hash"]))
+        marks = let(F.col("common"), lambda listed: F.transform(keys, lambda key: sorted_contains(listed, key)))
+        return F.struct(lines.alias("lines"), marks.alias("goes"), let(whole_text(), text_statistics).alias("counts"))
+
+    ascending = common.agg(F.sort_array(F.collect_list(F.xxhash64("host", "line")))).scalar()
+    rows = docs.select(carried, *_host_and_content(rules), "text", ascending.alias("common"))
+    rows = rows.select(rows.columns[0], let(_line_summaries(), summary).alias("summary"))
+    return rows.select(rows.columns[0], F.inline(F.array("summary"))).select("*", "counts.*")
+
+
+def _marked_by_join(docs: DataFrame, carried: Column, lines: DataFrame, common: DataFrame, rules: Rules) -> DataFrame:
+    """The same as ``_marked_by_search``, for any number of ``common`` lines."""
+    going = lookup_join(lines, common, ["host", "line"], "semi")
+    losses = materialize(going.groupBy("host", "content").agg(F.sort_array(F.collect_set("line")).alias("common")))
+    counts = let(whole_text(), text_statistics).alias("counts")
+    summarised = docs.select(carried, *_host_and_content(rules), counts, _line_summaries().alias("lines"))
+    joined = lookup_join(summarised, losses, ["host", "content"], "left")
+    marks = F.transform("lines", lambda line: sorted_contains(F.col("common"), line["hash"]))
+    # Spark pushes no filter through a generator, so these are computed once whatever reads them. It comes
+    # after the join, whose search for hot hosts would otherwise have to compute them too.
+    return joined.select("*", F.inline(F.array(F.col("counts").withField("goes", marks))))
 
 
 def _chars(lines: Column) -> Column:
@@ -82,16 +112,12 @@ def _chars(lines: Column) -> Column:
 def _judged(docs: DataFrame, carried: Column, rules: Rules) -> DataFrame:
     """``carried``, the columns of ``judge``, and as ``goes`` whether each line is removed."""
     with releasing_shuffles(docs.sparkSession):
-        common = _common_lines(docs, rules)
-    counts = let(whole_text(), text_statistics).alias("counts")
-    summarised = docs.select(carried, *_host_and_content(rules), counts, _line_summaries().alias("lines"))
-    joined = lookup_join(summarised, common, ["host", "content"], "left")
+        hashes, common = _common_lines(docs, rules)
+        if fits_broadcast(common) and common.count() <= MAX_BROADCAST_LINES:
+            marked = _marked_by_search(docs, carried, common, rules)
+        else:
+            marked = _marked_by_join(docs, carried, hashes, common, rules)
     lines, goes = F.col("lines"), F.col("goes")
-    marks = F.transform(lines, lambda line: sorted_contains(F.col("common"), line["hash"]))
-    # Spark pushes no filter through a generator, so these are computed once whatever reads them. It comes
-    # after the join, whose search for hot hosts would otherwise have to compute them too.
-    marked = joined.select("*", F.inline(F.array(F.col("counts").withField("goes", marks))))
-
     removed, words = F.filter(lines, lambda _, number: goes[number]), F.col("n_words")
     left = _chars(lines) - _chars(removed)
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
@@ -120,7 +146,7 @@ def clean(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
     """The rows that ``judge`` keeps, without their removed lines.
 
     ``n_chars``, if there is such a column, follows a changed text. All other columns stay as they are.
-    The rows are shuffled once if too many of them lose lines to broadcast which.
+    The rows are shuffled once if the common lines are too many to broadcast.
     """
     row, goes = F.col("row"), F.col("goes")
 

@@ -12,7 +12,7 @@ from reelgrid.llm.columns import sorted_contains
 from reelgrid.llm.quality_rules import Rules, clean, judge
 from reelgrid.llm.statements import TEXT_STATISTICS
 from tests.llm.support import assert_agrees_with_sql, documents, odd_rows, prose, words_of
-from tests.support import assert_rows, data_folder, executed_plan
+from tests.support import assert_rows, configured, data_folder, executed_plan
 
 
 def _statistics(text: str | None) -> tuple:
@@ -80,6 +80,14 @@ def test_the_limit_is_the_same_on_a_large_host(spark, either_size):
     assert_rows(clean(docs).where("doc_id < 100").select("doc_id"), [(i,) for i in range(11, 21)] * 2)
 
 
+def test_texts_stay_put_however_many_lose_a_line(spark):
+    docs = documents(spark, [(i, f"{prose(i, 12)}\nmenu", "a") for i in range(5000)] + [(-1, "menu", "b")])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        cleaned = clean(docs, Rules(min_words=1, min_left_chars=1))
+        assert "Exchange hashpartitioning" not in executed_plan(cleaned)
+    assert_rows(cleaned.select("doc_id", "text"), [(i, prose(i, 12)) for i in range(5000)] + [(-1, "menu")])
+
+
 def test_the_binary_search_finds_exactly_the_members(spark):
     cases = [(list(range(0, 2 * size, 2)), value) for size in range(10) for value in (None, *range(-1, 20))]
     table = spark.createDataFrame([*cases, (None, 0)], "members array<long>, value long")
