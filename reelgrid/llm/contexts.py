@@ -30,15 +30,19 @@ def tokenize(texts: pa.Array) -> Words:
 
 
 def token_hashes(tokens: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, tokens.cast(pa.binary()).to_pylist()), np.uint64).view(np.int64)
+    encoded = tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded), np.uint64, len(encoded)).view(np.int64)
 
 
 def child_nodes(parents: np.ndarray, earliest: np.ndarray) -> np.ndarray:
     """The nodes of the contexts that have one more token in front, by the mixing steps of SplitMix64."""
     mixed = (parents ^ earliest).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (mixed ^ (mixed >> 31)).view(np.int64)
+    mixed ^= mixed >> 30
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed.view(np.int64)
 
 
 def key_order(keys: np.ndarray) -> np.ndarray:
@@ -67,37 +71,21 @@ def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, order[np.flatnonzero(is_new)]
 
 
-class Descent:
-    """Follows the text in front of every position of a block down from the root, one depth at a time.
+def contexts_before(
+    positions: np.ndarray, depth: int, slots: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes, their parents, and for each position the number of the node of the ``depth`` tokens before it.
 
-    The token at position p is ``hashes[slots[p]]``. An event is a distinct pair of a context and its next token:
-    ``positions[i]`` has event number ``events[i]`` of ``contexts`` and ``tokens``, and a context is a number
-    of ``nodes`` and ``parents``.
+    The token at position p is ``hashes[slots[p]]``, and the end of the last text stands in front of the first.
+    Beyond a depth of 1, a node may be listed more than once.
     """
-
-    def __init__(self, slots: np.ndarray, hashes: np.ndarray):
-        self.slots, self.hashes, self.depth = slots, hashes, 0
-        self.positions, self.events = np.arange(len(slots), dtype=np.int32), slots
-        self.contexts, self.tokens = np.zeros(len(hashes), np.int32), hashes
-        self.nodes = self.parents = np.full(1, ROOT, np.int64)
-
-    def extend(self, chosen: np.ndarray) -> np.ndarray:
-        """Make each ``chosen`` event the context of the position after it; returns the event of each new node."""
-        if self.depth:
-            chosen = chosen & (self.tokens != self.hashes[-1])
-        origins, stays = np.flatnonzero(chosen), np.flatnonzero(chosen.take(self.events))
-        numbers = (np.cumsum(chosen, dtype=np.int32) - 1).take(self.events[stays])
-        self.positions, self.depth = self.positions[stays] + 1, self.depth + 1
-        # The end of the last text stands in front of the first.
-        self.positions[-1:] %= len(self.slots)
-
-        examples = np.empty(len(origins), np.int32)
-        examples[numbers] = self.positions
-        self.nodes = np.full(len(origins), ROOT, np.int64)
-        for back in range(1, self.depth + 1):
-            self.parents, self.nodes = self.nodes, child_nodes(self.nodes, self.hashes[self.slots[examples - back]])
-
-        following = self.slots.take(self.positions)
-        self.events, places = number_keys(numbers * np.int64(len(self.hashes)) + following)
-        self.contexts, self.tokens = numbers[places], self.hashes.take(following[places])
-        return origins
+    before, occurs = slots.take(positions - 1), np.zeros(len(hashes), bool)
+    occurs[before] = True
+    numbers = (np.cumsum(occurs, dtype=np.int32) - 1).take(before)
+    parents = np.full(np.count_nonzero(occurs), ROOT, np.int64)
+    nodes = child_nodes(parents, hashes[occurs])
+    if depth > 1:
+        nodes, numbers = nodes.take(numbers), np.arange(len(positions), dtype=np.int32)
+    for back in range(2, depth + 1):
+        parents, nodes = nodes, child_nodes(nodes, hashes.take(slots.take(positions - back)))
+    return nodes, parents, numbers

@@ -5,6 +5,11 @@ from what follows its parent. The contexts and the counts of the tokens after th
 both stay tables. Stored blocks of text go down the tree a depth at a time: they send their distinct pairs of
 context and next token in parcels to the shards of the key space. Such a pair is itself a context of the next
 depth, and occurs as often, so its count also tells which positions go on: each depth takes one exchange.
+The answers bring back a note of the positions that asked, so no depth repeats the work of all before it.
+
+More positions go deep as the corpus grows, so little is sent for each of their contexts. In fitting, a single
+block names a context's parent and its origin, the key of the pair that it was a depth above. In scoring, what
+is known of a context comes with the answer to that pair.
 
 Each token is scored in the state of its longest retained context s, with Witten-Bell smoothing::
 
@@ -16,8 +21,7 @@ All unseen words count as one unknown token, so every state's probabilities sum
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -28,40 +32,55 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrid.llm.arrays import offsets_of, release_memory, run_sums
-from reelgrid.llm.contexts import Descent, key_order, number_keys, token_hashes, tokenize
-from reelgrid.llm.parcels import StoredBlocks, pack, parcel_bounds, unpack
-from reelgrid.operators.skew import lookup_join
-from reelgrid.runtime import (
-    materialize,
-    materialize_steps,
-    releasing_shuffles,
-    scratch_folder,
-    scratch_scope,
-    shuffle_width,
+from reelgrid.llm.arrays import lists_of, offsets_of, release_memory, run_sums
+from reelgrid.llm.cells import (
+    HOME_BITS,
+    Route,
+    count_cells,
+    counts_in,
+    hash_bounds,
+    hash_cells,
+    hashes_in,
+    key_cells,
+    keys_in,
 )
+from reelgrid.llm.contexts import ROOT, contexts_before, number_keys, token_hashes, tokenize
+from reelgrid.llm.parcels import StoredBlocks, pack, unpack
+from reelgrid.operators.skew import lookup_join
+from reelgrid.runtime import materialize, releasing_shuffles, scratch_folder, scratch_scope, shuffle_width
 
 # About the most stored rows, and the most keys from blocks, that a task holds at a time.
 SHARD_ROWS = 2_000_000
-# The tokens after a context go to one more shard for every so many of its occurrences.
+# The tokens after a context are dealt to the shards in pieces of about so many of its occurrences.
 PIECE_ROWS = 10_000
-_PARCELS = "block bigint, shard int, cell binary"
-_COUNTS = "node bigint, parent bigint, token bigint, count bigint"
-# A count below this takes one byte of a parcel.
-_LARGE = 255
+_HEAD = "block bigint, shard int, spread binary"
+_NAMED = "named binary, parents binary, origins binary"
+_EVENTS = f"{_HEAD}, nodes binary, {_NAMED}, runs binary, tokens binary, counts binary, above binary"
+_QUESTIONS = f"{_HEAD}, keys binary"
+# An event is answered with its count, and with an ``onward`` number about the context that it becomes.
+_ANSWERS = f"{_HEAD}, answers binary, onward binary"
+_KNOWN = "shard int, keys binary, answers binary"
+_PACKED = "nodes binary, runs binary, tokens binary, slots binary, counts binary"
+_NODES = "node bigint, parent bigint, origin bigint, total bigint, distinct bigint"
+_PIECES = f"{_NODES}, repeated array<bigint>, above array<bigint>"
+_LOW_BITS = (1 << 64 - HOME_BITS) - 1
+# By spread, the bits of a token that count towards its event's home: none to all of those that pick the shard.
+_HOME_MASKS = np.array([0, _LOW_BITS, *(-1 << 64 - bits | _LOW_BITS for bits in range(1, HOME_BITS + 1))], np.int64)
 
 Block = dict[str, pa.Scalar]
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``contexts`` holds ``depth, node, total, distinct`` of the retained contexts.
+    """``contexts`` holds ``depth, node, origin, total, distinct`` of the retained contexts.
 
     ``counts`` holds ``depth, node, token, count`` of the candidates; ``total`` and ``distinct`` sum and count them.
+    A fitted model stores those only ``packed``, as one row for each depth and shard.
     """
 
     contexts: DataFrame
     counts: DataFrame
+    packed: DataFrame | None = None
 
     @property
     def root(self) -> tuple[int, int]:
@@ -82,103 +101,145 @@ class SuffixTreeModel:
         return cls(spark.read.parquet(f"{folder}/contexts"), spark.read.parquet(f"{folder}/counts"))
 
 
-def _cell(columns: Sequence[np.ndarray]) -> bytes:
-    """Any number of columns of hashes, and a last one of counts."""
-    *hashes, counts = columns
-    small, large = np.minimum(counts, _LARGE).astype(np.uint8), counts[counts >= _LARGE].astype(np.int64)
-    return zstandard.compress(b"".join([len(counts).to_bytes(8, "little"), *hashes, large, small]), 1)
-
-
-def _columns(cell: pa.Scalar, width: int) -> np.ndarray:
-    data = zstandard.decompress(cell.as_buffer())
-    rows = int.from_bytes(data[:8], "little")
-    hashes, large = np.split(np.frombuffer(memoryview(data)[8:-rows], np.int64), [(width - 1) * rows])
-    small = np.frombuffer(memoryview(data)[-rows:], np.uint8)
-    columns = np.concatenate([hashes, small]).reshape(width, rows)
-    columns[-1, small == _LARGE] = large
-    return columns
-
-
-def _opened(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``width`` columns of all parcels end to end, and the offsets of the parcels in them."""
-    parts = [_columns(cell, width) for cell in parcels["cell"]]
-    offsets = offsets_of(np.array([part.shape[1] for part in parts], np.int64))
-    return np.hstack([np.empty((width, 0), np.int64), *parts]), offsets
-
-
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which the keys travel, and their shards in that order."""
-    # Numpy divides by a constant several times faster than it takes a remainder.
-    homes = (keys - keys // shards * shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    return order, homes[order]
-
-
-def _parcels(block: int, keys: np.ndarray, shards: int, *columns: np.ndarray) -> pa.Table:
-    """The rows of ``columns`` as one parcel for each shard that their ``keys`` fall in."""
-    order, homes = _by_shard(keys, shards)
-    present, bounds = parcel_bounds(homes)
-    cells = [_cell([column[order[run]] for column in columns]) for run in map(slice, bounds, bounds[1:])]
-    blocks = np.full(len(cells), block, np.int64)
-    return pa.table({"block": blocks, "shard": present, "cell": pa.array(cells, pa.binary())})
+class _Level:
+    """The events of a block at one depth: each of its ``tokens`` follows the node of its number in ``contexts``.
 
-
-def _replies(asked: pa.Table, offsets: np.ndarray, counts: np.ndarray) -> pa.Table:
-    cells = [_cell([counts[run]]) for run in map(slice, offsets, offsets[1:])]
-    return pa.table({"block": asked["block"], "shard": asked["shard"], "cell": pa.array(cells, pa.binary())})
-
-
-class _Walk(Descent, ABC):
-    """A block's way down the tree, through the events that were answered with at least ``least``.
-
-    ``sizes`` holds that answer for each of its ``nodes``.
+    ``spread`` is 0 for a position that doesn't get this deep. Otherwise it is 1 more than the number of times
+    that the events of its context are halved for counting. At the root, the events are the distinct tokens.
     """
 
-    def __init__(self, block: Block, answers: pa.Table, shards: int, least: int = 1):
-        super().__init__(unpack(block["slots"]), np.frombuffer(block["hashes"].as_py(), np.int64))
-        self.block, self.answers, self.shards, self.least = block["block"].as_py(), answers, shards, least
-        self.sizes = None
+    def __init__(self, walk: _Walk, depth: int, spread: np.ndarray | None):
+        self.walk, self.depth, self.spread = walk, depth, spread
+        if depth:
+            self.positions = np.flatnonzero(spread > 0)
+            self.nodes, self.parents, self.contexts = contexts_before(self.positions, depth, walk.slots, walk.hashes)
+            self.tokens = walk.hashes.take(walk.slots.take(self.positions))
+        else:
+            self.nodes = self.parents = np.full(1, ROOT, np.int64)
+            self.contexts, self.tokens = np.zeros(len(walk.hashes), np.int32), walk.hashes
 
-    @abstractmethod
     def keys(self) -> np.ndarray:
-        """What picks the shard of each row that the block sends at its depth; the events come first."""
-
-    @abstractmethod
-    def parcels(self) -> pa.Table:
-        """The rows that the block sends at its depth."""
-
-    def answered(self) -> np.ndarray:
-        """The number that the block got for each of its ``keys``."""
-        (received,), _ = _opened(self.answers.filter(pc.equal(self.answers["depth"], self.depth)), 1)
-        values = np.empty_like(received)
-        values[_by_shard(self.keys(), self.shards)[0]] = received
+        return self.nodes.take(self.contexts) ^ self.tokens
+
+    def counting_route(self) -> Route:
+        """Keeps the events of a context together unless it is frequent."""
+        if not self.depth:
+            return self.asking_route()
+        homes = _HOME_MASKS.take(self.spread.take(self.positions))
+        homes &= self.tokens
+        homes ^= self.nodes.take(self.contexts)
+        return Route(self.keys(), self.walk.shards, homes)
+
+    def asking_route(self) -> Route:
+        return Route(self.keys(), self.walk.shards)
+
+    def by_position(self, answered: np.ndarray) -> np.ndarray:
+        """The answer to the event at every position of the block, or 0."""
+        if not self.depth:
+            return answered.take(self.walk.slots)
+        values = np.zeros(len(self.walk.slots), answered.dtype)
+        values[self.positions] = answered
         return values
 
-    def descend(self, answered: np.ndarray) -> None:
-        self.sizes = answered[self.extend(answered[: len(self.tokens)] >= self.least)]
-
-
-class _Counting(_Walk):
-    """Sends the counts of its events, and learns in how many pieces to send what follows the frequent ones."""
-
-    def keys(self) -> np.ndarray:
-        pieces = self.sizes.take(self.contexts) if self.depth else self.shards
-        return self.nodes.take(self.contexts) + ((self.tokens & 0xFFFFFFFF) * pieces >> 32)
-
-    def parcels(self) -> pa.Table:
-        nodes, parents = self.nodes.take(self.contexts), self.parents.take(self.contexts)
-        return _parcels(self.block, self.keys(), self.shards, nodes, parents, self.tokens, np.bincount(self.events))
+    def parcels(self, route: Route, **cells: pa.Array) -> pa.Table:
+        """A row for each shard. One carries the ``spread``, which comes back with its answer."""
+        block, notes = self.walk.block, [None] * len(route.shards)
+        if self.depth and notes:
+            notes[sum(divmod(block, 1 << 32)) % len(notes)] = zstandard.compress(self.spread, 1)
+        blocks = np.full(len(notes), block, np.int64)
+        return pa.table({"block": blocks, "shard": route.shards, "spread": pa.array(notes, pa.binary())} | cells)
+
+
+class _Walk:
+    """A block on its way down the tree. The token at position p is ``hashes[slots[p]]``."""
+
+    def __init__(self, block: Block, answers: pa.Table, shards: int):
+        self.slots, self.hashes = unpack(block["slots"]), np.frombuffer(block["hashes"].as_py(), np.int64)
+        self.offsets = offsets_of(unpack(block["sizes"]))
+        self.block, self.answers, self.shards = block["block"].as_py(), answers, shards
+
+    def answered(self, depth: int, route: Callable[[_Level], Route]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Three numbers for every position, from the answers to what that depth sent along ``route``.
+
+        They are the count of its event, and the total and the onward number of its context of the next depth.
+        """
+        answers, spread = self.answers.filter(pc.equal(self.answers["depth"], depth)), None
+        if depth:
+            notes = answers["spread"].drop_null().to_pylist()
+            spread = np.frombuffer(b"".join(map(zstandard.decompress, notes)), np.uint8)
+        level = _Level(self, depth, spread)
+        back = route(level).back
+        counts, onward = (level.by_position(back(counts_in(answers[name]))) for name in ("answers", "onward"))
+        totals, onward = np.roll(counts, 1), np.roll(onward, 1)
+        if depth:
+            totals[self.offsets[:-1]] = onward[self.offsets[:-1]] = 0
+        return counts, totals, onward
+
+    def keys_at(self, positions: np.ndarray, depth: int) -> np.ndarray:
+        """The keys of the events of that depth at some positions."""
+        keys = self.hashes.take(self.slots.take(positions))
+        if depth:
+            nodes, _, contexts = contexts_before(positions, depth, self.slots, self.hashes)
+            keys ^= nodes.take(contexts)
+        return keys
+
+
+def _event_parcels(walk: _Walk, depth: int, enough: float, piece_rows: int) -> pa.Table:
+    """The counts of the tokens after each context that occurs ``enough``, and ``above`` it, in its parent."""
+    spread = None
+    if depth:
+        above, totals, is_namer = walk.answered(depth - 1, _Level.counting_route)
+        spread = (totals >= enough).astype(np.uint8)
+        # Several pieces for every shard are as even as any more.
+        for halvings in range(min(int(totals.max()) // piece_rows, 4 * walk.shards).bit_length()):
+            spread += totals > max(piece_rows << halvings, int(enough))
+        del totals
+    level = _Level(walk, depth, spread)
+    route = level.counting_route()
+    sent, bounds = route.sent, route.bounds
+    contexts, is_new = level.contexts.take(sent), np.ones(len(sent) + 1, bool)
+    nodes = level.nodes.take(contexts)
+    is_new[1:-1], is_new[bounds] = nodes[1:] != nodes[:-1], True
+    runs = np.flatnonzero(is_new)
+    if depth:
+        positions = level.positions.take(sent)
+        counts, above, named = route.repeats, above.take(positions), is_namer.take(positions.take(runs[:-1]))
+        heads = runs[:-1][named > 0]
+        origins = walk.keys_at(positions.take(heads) - 1, depth - 1)
+    else:
+        counts, above, named = np.bincount(walk.slots).take(sent), np.zeros_like(sent), np.zeros_like(runs[:-1])
+        heads = origins = np.empty(0, np.int64)
+    run_bounds, head_bounds = np.searchsorted(runs, bounds), np.searchsorted(heads, bounds)
+    nodes = nodes.take(runs[:-1])
+    return level.parcels(
+        route,
+        nodes=key_cells(nodes, run_bounds),
+        named=count_cells(named, run_bounds),
+        parents=hash_cells(level.parents.take(contexts.take(heads)), head_bounds),
+        origins=hash_cells(origins, head_bounds),
+        runs=count_cells(np.diff(runs), run_bounds),
+        tokens=hash_cells(level.tokens.take(sent), bounds),
+        counts=count_cells(counts, bounds),
+        above=count_cells(above, bounds),
+    )
 
 
-class _Asking(_Walk):
-    """Asks for the count of each event, and then for the ``distinct`` of each node, which is 0 unless retained."""
+def _question_parcels(walk: _Walk, depth: int, least: int, deepest: int) -> pa.Table:
+    """The keys of the events whose context is retained, or occurred at ``least`` so often and may lead to one."""
+    spread = None
+    if depth:
+        totals, distinct = walk.answered(depth - 1, _Level.asking_route)[1:]
+        spread = (totals >= least if depth < deepest else distinct > 0).astype(np.uint8)
+        del totals, distinct
+    level = _Level(walk, depth, spread)
+    keys = level.keys()
+    route = Route(keys, walk.shards)
+    return level.parcels(route, keys=key_cells(keys.take(route.sent), route.bounds))
 
-    def keys(self) -> np.ndarray:
-        return np.concatenate([self.nodes.take(self.contexts) ^ self.tokens, self.nodes])
 
-    def parcels(self) -> pa.Table:
-        keys = self.keys()
-        return _parcels(self.block, keys, self.shards, keys, np.zeros(len(keys), np.uint8))
+def _replies(asked: pa.Table, bounds: np.ndarray, counts: np.ndarray, onward: np.ndarray) -> pa.Table:
+    head = {name: asked[name] for name in ("block", "shard", "spread")}
+    return pa.table(head | {"answers": count_cells(counts, bounds), "onward": count_cells(onward, bounds)})
 
 
 def _index_block(texts: pa.Array) -> dict[str, pa.Array]:
@@ -199,65 +260,110 @@ class _Corpus:
         self.blocks = StoredBlocks(docs, _index_block, "sizes binary, slots binary, hashes binary, tokens bigint")
         self.tokens = self.blocks.total("tokens")
         self.shards = max(shuffle_width(spark), max(self.tokens, stored_rows) // SHARD_ROWS + 1)
-        self.answers = spark.range(0).selectExpr("id AS block", "0 AS shard", "X'' AS cell", "0 AS depth")
+        self.answers: list[DataFrame] = []
+        self._unanswered = spark.range(0).selectExpr("id AS block", "0 AS shard")
 
-    def send(self, start: Callable[[Block, pa.Table, int], _Walk], depth: int) -> DataFrame:
-        """The parcels that the walk of every block makes at that depth."""
-        shards = self.shards
+    def send(self, parcels: Callable[[_Walk, int], pa.Table], columns: str) -> DataFrame:
+        """The ``parcels`` of every block at the first depth that has no answers; it needs only the last ones."""
+        shards, depth = self.shards, len(self.answers)
 
         def of_block(block: Block, answers: pa.Table) -> pa.Table:
-            walk = start(block, answers, shards)
-            while walk.depth < depth:
-                walk.descend(walk.answered())
-            return walk.parcels()
+            return parcels(_Walk(block, answers, shards), depth)
 
-        return self.blocks.visit(self.answers, of_block, _PARCELS)
+        return self.blocks.visit(self.answers[-1] if depth else self._unanswered, of_block, columns)
 
-    def receive(self, depth: int, stored: DataFrame) -> None:
-        self.answers = self.answers.union(stored.select("block", "shard", "cell", F.lit(depth)))
+    def receive(self, stored: DataFrame) -> None:
+        depth = F.lit(len(self.answers)).alias("depth")
+        self.answers.append(stored.select("block", "shard", "spread", "answers", "onward", depth))
 
 
-def _summed_events(counted: DataFrame, enough: float) -> DataFrame:
-    """Rows of counts over all blocks, and rows of parcels that answer the events which occur ``enough``."""
-    piece_rows = PIECE_ROWS
+def _sum_events(parcels: pa.Table, enough: float) -> pa.Table:
+    """Three kinds of rows: a shard's counts over all blocks, packed; its piece of each node; and its answers.
 
+    Of the blocks that sent an event which occurs ``enough``, one is told to name the context that it becomes.
+    """
+    release_memory()
+    nodes, _ = keys_in(parcels["nodes"])
+    owners, places = number_keys(nodes)
+    nodes, named = nodes[places], owners[counts_in(parcels["named"]) > 0]
+    parents, origins = np.zeros((2, len(nodes)), np.int64)
+    parents[named], origins[named] = hashes_in(parcels["parents"]), hashes_in(parcels["origins"])
+    owners = np.repeat(owners, counts_in(parcels["runs"]))
+    encoded = pa.array(hashes_in(parcels["tokens"])).dictionary_encode()
+    tokens, slots = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    events, places = number_keys(owners * np.int64(len(tokens)) + slots)
+    sums = np.bincount(events, counts_in(parcels["counts"])).astype(np.int64)
+    bounds = hash_bounds(parcels["tokens"])
+    senders = np.repeat(np.arange(len(parcels), dtype=np.int32), np.diff(bounds))
+    is_namer = senders == np.where(sums >= enough, senders.take(places), -1).take(events)
+    replies = _replies(parcels, bounds, sums.take(events), is_namer.view(np.uint8))
+
+    distinct, above = np.bincount(owners.take(places)), counts_in(parcels["above"]).take(places)
+    offsets, repeated = offsets_of(distinct), np.flatnonzero((sums > 1) & (above > 0))
+    bounds = np.searchsorted(repeated, offsets)
+    pieces = {
+        "node": nodes,
+        "parent": parents,
+        "origin": origins,
+        "total": run_sums(sums, offsets),
+        "distinct": distinct,
+        "repeated": lists_of(sums[repeated], bounds),
+        "above": lists_of(above[repeated].astype(np.int64), bounds),
+    }
+    columns = [
+        ("nodes", hash_cells, nodes),
+        ("runs", count_cells, distinct),
+        ("tokens", hash_cells, tokens),
+        ("slots", count_cells, slots.take(places)),
+        ("counts", count_cells, sums),
+    ]
+    packed = {name: cells(values, np.array([0, len(values)])) for name, cells, values in columns}
+    return pa.concat_tables([pa.table(packed), pa.table(pieces), replies], promote_options="default")
+
+
+def _summed_events(events: DataFrame, enough: float) -> DataFrame:
     def summed(parcels: pa.Table) -> pa.Table:
-        release_memory()
-        (nodes, parents, tokens, counts), offsets = _opened(parcels, 4)
-        numbers, places = number_keys(nodes ^ tokens)
-        sums = np.bincount(numbers, counts).astype(np.int64)
-        replies = _replies(parcels, offsets, np.where(sums >= enough, sums // piece_rows + 1, 0).take(numbers))
-        # Ordered by node, so that the stored rows compress well.
-        order = key_order(nodes[places])
-        places, sums = places[order], sums[order]
-        rows = pa.table({"node": nodes[places], "parent": parents[places], "token": tokens[places], "count": sums})
-        parts = [pa.table(batch) for batch in rows.to_batches(1 << 16)]
-        return pa.concat_tables([*parts, replies], promote_options="default")
-
-    return counted.groupBy("shard").applyInArrow(summed, f"{_COUNTS}, {_PARCELS}")
-
-
-def _divergences(counts: DataFrame) -> DataFrame:
+        return _sum_events(parcels, enough)
+
+    return events.groupBy("shard").applyInArrow(summed, f"{_PACKED}, {_PIECES}, {_ANSWERS}")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The nodes, tokens and counts of each packed row."""
+    for row in (pa.table(batch.slice(i, 1)) for batch in batches for i in range(len(batch))):
+        nodes = np.repeat(hashes_in(row["nodes"]), counts_in(row["runs"]))
+        yield nodes, hashes_in(row["tokens"]).take(counts_in(row["slots"])), counts_in(row["counts"])
+
+
+def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for nodes, tokens, counts in _unpacked(batches):
+        yield from pa.table({"node": nodes, "token": tokens, "count": counts.astype(np.int64)}).to_batches(1 << 16)
+
+
+def _divergences(pieces: DataFrame) -> DataFrame:
     """Each node with its Kullback-Leibler ``divergence`` from its parent, in nats, estimated by leaving one out.
 
     Every occurrence is predicted from all the others, by the smoothed node and by the parent. The plain
-    estimate would make any rarely seen context look informative.
+    estimate would make any rarely seen context look informative. Only a token that follows a node more than
+    once gains from it; the pieces list those counts as ``repeated``, and the parent's as ``above``.
     """
     count, total, distinct = map(F.col, ("count", "total", "distinct"))
-    sizes = [F.sum(count).alias("total"), F.count("*").alias("distinct")]
-    nodes = materialize(counts.groupBy("depth", "node", "parent").agg(*sizes))
-    repeated = materialize(lookup_join(counts.where(count > 1), nodes.select("node", total, distinct), ["node"]))
-    above = repeated.select(F.col("node").alias("parent"), "token", ((count - 1) / (total - 1)).alias("by_parent"))
-    gain = count * F.log1p((count - 1) / (F.col("by_parent") * distinct))
-    paired = lookup_join(repeated.where("depth > 0"), above, ["parent", "token"])
-    gains = paired.groupBy("node").agg(F.sum(gain).alias("gain"))
-    divergence = F.zeroifnull("gain") / total + F.log(distinct / (total - 1 + distinct))
-    return nodes.join(gains, "node", "left").withColumn("divergence", divergence).drop("gain")
-
-
-def _retained(counts: DataFrame, max_depth: int, min_divergence: float) -> DataFrame:
+    sizes = [F.sum(total).alias("total"), F.sum(distinct).alias("distinct")]
+    # A piece that the naming block has no part in holds 0 for both.
+    names = [F.bit_or(name).alias(name) for name in ("parent", "origin")]
+    nodes = materialize(pieces.groupBy("depth", "node").agg(*names, *sizes))
+    nodes = lookup_join(nodes, nodes.select(F.col("node").alias("parent"), total.alias("parent_total")), ["parent"])
+    paired = pieces.select("node", "repeated", "above").join(nodes, "node")
+    paired = paired.select(*nodes.columns, F.inline_outer(F.arrays_zip("repeated", "above")).alias("count", "above"))
+    by_parent = (F.col("above") - 1) / (F.col("parent_total") - 1)
+    gain = F.when(count > 1, count * F.log1p((count - 1) / (by_parent * distinct)))
+    divergence = F.zeroifnull(F.sum(gain)) / total + F.log(distinct / (total - 1 + distinct))
+    return paired.groupBy("node", "depth", "parent", "origin", total, distinct).agg(divergence.alias("divergence"))
+
+
+def _retained(pieces: DataFrame, max_depth: int, min_divergence: float) -> DataFrame:
     """The root, and the contexts that diverge enough with all their suffixes."""
-    tested = materialize(_divergences(counts))
+    tested = materialize(_divergences(pieces))
     passes, levels = F.col("divergence") >= min_divergence, []
     for depth in range(max_depth, 0, -1):
         level, stays = tested.where(F.col("depth") == depth), passes
@@ -285,69 +391,97 @@ def fit(
     if not 0 <= min_share <= 1:
         raise ValueError(f"min_share must be from 0 to 1, got {min_share}")
     spark = docs.sparkSession
-    folder = scratch_folder(spark)
+    counts_folder, contexts_folder = scratch_folder(spark), scratch_folder(spark)
     with scratch_scope(spark), releasing_shuffles(spark):
-        corpus = _Corpus(docs.select(F.lit(0).alias("doc_id"), "text"))
-        enough = max(min_count, min_share * corpus.tokens)
+        corpus, levels = _Corpus(docs.select(F.lit(0).alias("doc_id"), "text")), []
+        enough = max(min_count, min_share * corpus.tokens, 1)
         for depth in range(max_depth + 1):
-            summed, path = _summed_events(corpus.send(_Counting, depth), enough), f"{folder}/depth={depth}"
-            summed.write.parquet(path, compression="zstd")
-            corpus.receive(depth, spark.read.schema(_PARCELS).parquet(path).where(F.isnotnull("block")))
-    counts = spark.read.schema(f"{_COUNTS}, depth int").parquet(folder).where(F.isnotnull("count"))
-    contexts = materialize_steps(spark, partial(_retained, counts, max_depth, min_divergence))
-    return SuffixTreeModel(contexts, counts.drop("parent"))
-
-
-def _answer_parcels(asked: pa.Table, stored: pa.Table) -> pa.Table:
-    release_memory()
-    (wanted, _), offsets = _opened(asked, 2)
-    (keys, values), _ = _opened(stored, 2)
-    places = pc.index_in(wanted, pa.array(keys)).fill_null(len(keys)).to_numpy()
-    return _replies(asked, offsets, np.append(values, 0).take(places))
-
-
-def _looked_up(asked: DataFrame, table: DataFrame, shards: int) -> DataFrame:
-    """Answers each key with the number that follows it in a row of ``table``, or else with 0."""
-    size = SHARD_ROWS
-
-    def dealt(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        columns = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
-        return _parcels(0, columns[0], shards, *columns).to_batches()
-
-    def in_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            events = corpus.send(partial(_event_parcels, enough=enough, piece_rows=PIECE_ROWS), _EVENTS)
+            summed = materialize(_summed_events(events, enough))
+            corpus.receive(summed.where(F.isnotnull("block")))
+            levels.append(summed.withColumn("depth", F.lit(depth)))
+        summed = reduce(DataFrame.union, levels)
+        contexts = _retained(summed.where(F.isnotnull("node")), max_depth, min_divergence)
+        contexts.write.parquet(contexts_folder)
+        packed = summed.where(F.isnotnull("runs")).select("depth", "nodes", "runs", "tokens", "slots", "counts")
+        packed.write.parquet(counts_folder)
+    packed = spark.read.schema(packed.schema).parquet(counts_folder)
+    counts = [
+        packed.where(F.col("depth") == depth)
+        .mapInArrow(_count_rows, "node bigint, token bigint, count bigint")
+        .withColumn("depth", F.lit(depth))
+        for depth in range(max_depth + 1)
+    ]
+    contexts = spark.read.schema(contexts.schema).parquet(contexts_folder)
+    return SuffixTreeModel(contexts, reduce(DataFrame.union, counts), packed)
+
+
+def _known(model: SuffixTreeModel, depth: int, shards: int) -> DataFrame:
+    """In parcels, the count of each event of that depth, and the ``distinct`` of the retained nodes they become."""
+    size, at_depth = SHARD_ROWS, F.col("depth") == depth
+
+    def dealt(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        route = Route(keys, shards)
+        sent, bounds = route.sent, route.bounds
+        cells = {"keys": key_cells(keys.take(sent), bounds), "answers": count_cells(values.take(sent), bounds)}
+        return pa.record_batch({"shard": route.shards} | cells)
+
+    def of_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, tokens, counts in _unpacked(batches):
+            yield dealt(nodes ^ tokens, counts)
+
+    def of_batches(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return dealt(*(column.to_numpy() for column in pa.Table.from_batches(batches).columns))
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, rows = [], 0
         for batch in batches:
             pending.append(batch)
             rows += len(batch)
             if rows >= size:
-                yield from dealt(pending)
+                yield of_batches(pending)
                 pending, rows = [], 0
         if pending:
-            yield from dealt(pending)
+            yield of_batches(pending)
 
-    stored = table.mapInArrow(in_parcels, _PARCELS)
-    return asked.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(_answer_parcels, _PARCELS)
+    if model.packed is None:
+        events = model.counts.where(at_depth).select(F.col("node").bitwiseXOR(F.col("token")).alias("key"), "count")
+        counts = events.mapInArrow(of_rows, _KNOWN)
+    else:
+        counts = model.packed.where(at_depth).mapInArrow(of_packed, _KNOWN)
+    onward = model.contexts.where(F.col("depth") == depth + 1).select("origin", "distinct").mapInArrow(of_rows, _KNOWN)
+    return counts.withColumn("is_onward", F.lit(False)).union(onward.withColumn("is_onward", F.lit(True)))
 
 
-def _score_block(block: Block, answers: pa.Table, shards: int, least: int, deepest: int, root: tuple[int, int]) -> dict:
-    walk, offsets = _Asking(block, answers, shards, least), offsets_of(unpack(block["sizes"]))
-    answered = walk.answered()
-    seen = answered.take(walk.slots)
-    smoothed, in_context = (seen + 1) / (sum(root) + 1), np.zeros(len(seen), bool)
+def _answer_parcels(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Answers each key with the two numbers that are known for it, or else with 0."""
+    release_memory()
+    (wanted, bounds), (keys, known_bounds) = keys_in(asked["keys"]), keys_in(known["keys"])
+    keys, asking = np.concatenate([wanted, keys]), len(wanted)
+    del wanted
+    numbers, counts = number_keys(keys)[0], counts_in(known["answers"])
+    kinds = np.repeat(known["is_onward"].to_numpy().astype(np.uint8), np.diff(known_bounds))
+    values = np.zeros((2, len(keys)), counts.dtype)
+    values[kinds, numbers[asking:]] = counts
+    return _replies(asked, bounds, *(row.take(numbers[:asking]) for row in values))
+
+
+def _score_block(block: Block, answers: pa.Table, shards: int, deepest: int, root: tuple[int, int]) -> dict:
+    walk = _Walk(block, answers, shards)
+    offsets, (seen, totals, distinct) = walk.offsets, walk.answered(0, _Level.asking_route)
+    smoothed, in_context = (seen + 1) / float(sum(root) + 1), np.zeros(len(seen), bool)
     at_root = {
         "n_tokens": np.diff(offsets),
         "n_known": run_sums(seen > 0, offsets),
         "base_score": run_sums(np.log10(smoothed), offsets, np.float64),
     }
-    while walk.depth < deepest:
-        walk.descend(answered)
-        answered = walk.answered()
-        counts, distinct = np.split(answered, [len(walk.tokens)])
-        contexts = walk.contexts.take(walk.events)
-        retained = np.flatnonzero((distinct > 0).take(contexts))
-        positions, events, contexts = walk.positions[retained], walk.events[retained], contexts[retained]
-        weighted = counts.take(events) + distinct.take(contexts) * smoothed.take(positions)
-        smoothed[positions], in_context[positions] = weighted / (walk.sizes + distinct).take(contexts), True
+    for depth in range(1, deepest + 1):
+        retained = np.flatnonzero(distinct > 0)
+        own_totals, own_distinct = totals.take(retained), distinct.take(retained)
+        del seen, totals, distinct
+        seen, totals, distinct = walk.answered(depth, _Level.asking_route)
+        weighted = seen.take(retained) + own_distinct * smoothed.take(retained)
+        smoothed[retained], in_context[retained] = weighted / (own_totals + own_distinct), True
     scores = run_sums(np.log10(smoothed), offsets, np.float64)
     return at_root | {"score": scores, "n_in_context": run_sums(in_context, offsets)}
 
@@ -363,18 +497,15 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """
     # The start of a context occurs at least as often as the whole, so no rarer event leads to a retained one.
     deepest, least = (value or 0 for value in model.contexts.agg(F.max("depth"), F.min("total")).first())
-    key = F.col("node").bitwiseXOR(F.col("token")).alias("key")
-    known = model.counts.select("depth", key, "count").union(model.contexts.select("depth", "node", "distinct"))
     root = model.root
     with releasing_shuffles(docs.sparkSession):
         corpus = _Corpus(docs, stored_rows=root[0])
-        shards = corpus.shards
         for depth in range(deepest + 1):
-            asked = corpus.send(partial(_Asking, least=least), depth)
-            table = known.where(F.col("depth") == depth).drop("depth")
-            corpus.receive(depth, materialize(_looked_up(asked, table, shards)))
+            asked = corpus.send(partial(_question_parcels, least=least, deepest=deepest), _QUESTIONS)
+            together = asked.groupBy("shard").cogroup(_known(model, depth, corpus.shards).groupBy("shard"))
+            corpus.receive(materialize(together.applyInArrow(_answer_parcels, _ANSWERS)))
     return corpus.blocks.assemble(
-        corpus.answers,
-        partial(_score_block, shards=shards, least=least, deepest=deepest, root=root),
+        reduce(DataFrame.union, corpus.answers),
+        partial(_score_block, shards=corpus.shards, deepest=deepest, root=root),
         "n_tokens bigint, n_known bigint, base_score double, score double, n_in_context bigint",
     )

@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelgrid.llm import jobs, suffix_tree
+from reelgrid.llm import cells, jobs, suffix_tree
 from reelgrid.llm.contexts import END, ROOT, child_nodes, key_order, token_hashes
 from reelgrid.llm.parcels import StoredBlocks
 from reelgrid.llm.statements import UNIGRAM_BASELINE
+from reelgrid.runtime import materialize
 from tests.llm.support import assert_agrees_with_sql, documents, given_rows, lower_words, odd_rows
 from tests.support import assert_rows, data_folder
 
@@ -112,6 +113,41 @@ def test_each_depth_takes_one_pass_over_the_corpus(spark):
         assert visit.call_count == 6
 
 
+def test_split_contexts_are_tested_without_a_row_for_each_count(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "PIECE_ROWS", 20)
+    # Each of 80 words is followed three times by each of 40 others.
+    rows = [(0, f"{a}{i} {b}{j}") for a, b in ("xy", "yx") for i in range(40) for j in range(40)] * 3
+    plain, stored_rows = PlainTree((text for _, text in rows), min_share=0), []
+
+    def stored(table):
+        table = materialize(table)
+        stored_rows.append(table.count())
+        return table
+
+    with patch.object(suffix_tree, "materialize", stored):
+        model = suffix_tree.fit(documents(spark, rows), max_depth=2, min_count=5)
+    assert max(stored_rows) < 80 * 40
+    assert {row.node for row in model.contexts.collect()} == set(map(_node, plain.retained))
+    expected = [(len(c), n) for c in plain.frequent | {()} for n in plain.after[c].values()]
+    assert_rows(model.counts.select("depth", "count"), expected)
+
+
+@pytest.mark.parametrize("shards", [1, 7, 211])
+def test_keys_and_counts_come_back_from_their_shards(shards):
+    draw = np.random.default_rng(0)
+    alike = draw.choice([-(2**63), -5, 2**63 - 9], 500) + draw.integers(0, 9, 500)
+    keys = np.concatenate([draw.integers(-(2**63), 2**63, 300_000), alike])
+    for some in (keys[:0], keys[:1], alike, keys):
+        route = cells.Route(some, shards)
+        parcels = cells.key_cells(some[route.sent], route.bounds)
+        received, bounds = cells.keys_in(pa.chunked_array([parcels]))
+        homes = set(zip(received.tolist(), np.repeat(route.shards, np.diff(bounds)).tolist()))
+        assert len(homes) == len(set(some.tolist()))
+        answers = cells.counts_in(pa.chunked_array([cells.count_cells(received % 2**40, bounds)]))
+        assert np.array_equal(route.back(received), some) and np.array_equal(route.back(answers), some % 2**40)
+    assert parcels.nbytes < 7 * len(keys)
+
+
 def test_keys_that_differ_in_their_last_bits_are_ordered():
     draw = np.random.default_rng(0)
     keys = draw.choice([-(2**63), -5, 2**63 - 9], 5000) + draw.integers(0, 9, 5000)
