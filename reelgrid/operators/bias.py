@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelgrid.operators.matrix import RatingMatrix
 from reelgrid.operators.ratings import PAIR, usable
 from reelgrid.operators.relational import stack
-from reelgrid.runtime import materialize
+from reelgrid.runtime import materialize, materialize_bucketed
 
 
 def _solve_user_offsets(
@@ -18,7 +18,8 @@ def _solve_user_offsets(
 
     This is the preconditioned form of Chronopoulos and Gear (1989), which needs one table and one
     set of sums per iteration. The equations are diagonally dominant by ``penalty``, so no offset is
-    further from the exact minimum than the largest residual divided by it.
+    further from the exact minimum than the largest residual divided by it. That table is stored in
+    buckets of users, so only the new sums travel to it.
     """
 
     def taken_by_movies(entries: DataFrame, value: Column) -> DataFrame:
@@ -27,7 +28,7 @@ def _solve_user_offsets(
         return matrix.join(entries.groupBy("movieid").agg(taken), "movieid")
 
     users = materialize(
-        taken_by_movies(matrix.entries, excess)
+        taken_by_movies(matrix.entries_by("movieid"), excess)
         .groupBy("userid")
         .agg(F.count("*").alias("countofratings"), F.sum(excess - F.col("taken")).alias("residual"))
     ).withColumns(dict.fromkeys(["offset", "direction", "image"], F.lit(0.0)))
@@ -37,7 +38,7 @@ def _solve_user_offsets(
     for _ in range(max_iterations):
         spread = matrix.join(users.select("userid", guess.alias("guess")), "userid")
         echo = taken_by_movies(spread, F.col("guess")).groupBy("userid").agg(F.sum("taken").alias("echo"))
-        users = materialize(users.join(echo, "userid"))
+        users = materialize_bucketed(users.join(echo.hint("merge"), "userid"), "userid")
         guess_image = residual - F.col("echo")
         worst, fit, curvature = users.agg(
             F.max(F.abs(residual)), F.sum(residual * guess), F.sum(guess_image * guess)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelgrid.operators import bias, centres, factor_search, factors, forecast
 from reelgrid.plans.recommendations import jobs as recommendations
 from reelgrid.plans.taxi import jobs as taxi
-from reelgrid.runtime import materialize
+from reelgrid.runtime import materialize, materialize_bucketed
 from reelgrid.sources.tables import read_table
 from tests.support import assert_rows, data_folder, rows, shuffled_rows, sql_rows
 
@@ -71,6 +71,28 @@ def test_offsets_shuffle_one_sum_for_each_user(spark, as_if_large):
     assert shuffled[0] <= 2000 + 20 * (2 * spark.sparkContext.defaultParallelism + 1)
 
 
+def test_offsets_shuffle_neither_unfinished_sums_nor_the_state_of_the_solver(spark, as_if_large):
+    # Each of 1,000 users rates a movie of their own, once in each of eight files.
+    columns = ["id % 1000 AS userid", "id % 1000 AS movieid", "id % 2 * 4.0 AS rating"]
+    ratings, shuffled = spark.range(8000, numPartitions=8).selectExpr(*columns), []
+
+    def counted(store):
+        def stored(table, *arguments):
+            shuffled.append(shuffled_rows(table))
+            return store(table, *arguments)
+
+        return stored
+
+    stores = {store.__name__: counted(store) for store in (materialize, materialize_bucketed)}
+    with patch.multiple(bias, create=True, **stores):
+        model = bias.fit_offsets(ratings)
+    assert_rows(model.select("countofratings", "adjusted_mean"), [(8, 2 - 16 / 26), (8, 2 + 16 / 26)] * 1000)
+    first, *_, last_step, _ = shuffled
+    # A number of a user or a movie travels to be summed, to learn its blocks, and to reach them.
+    assert first <= 4 * 1000
+    assert last_step <= 6 * 1000
+
+
 def test_factor_model_beats_the_mean_on_held_out_ratings(spark):
     data_dir = data_folder("sf0.01")
     pairs = sql_rows("-- uses: rating_pairs\nFROM rating_pairs", data_dir)
