suffix_tree_scores: score the training text from the counts of fitting

Symptom: The job shuffled 4,153 MB for 0.51 GB of documents, 8.15 times its input.
Evidence: Scoring wrote and read 1,884 MB of that. It tokenized the training documents again and asked for every count that fitting had already told them.
Fix: fit(score_training=True) scores its own blocks, which only ask which contexts were retained; score(fitted_on=...) reuses those scores and looks up the other rows as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1577 -> 1228 s, shuffle 4.81 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 6.64 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9248 -> 6749 s, shuffle 62.60 -> 47.01 GB, spill 0.00 -> 0.00 GB, read 84.73 -> 67.91 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 0.6 GB of input CPU 800 -> 742 s, shuffle 1.14 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 1.99 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -41,8 +41,8 @@ from reelgrid.sources.tables import read_table
 def suffix_tree_scores(spark: SparkSession, data_dir: str, *, max_depth: int = 4) -> DataFrame:
     """Each document's log10 probability under a suffix tree that is learnt from six sevenths of them."""
     docs = read_texts(spark, data_dir)
-    model = suffix_tree.fit(docs.where(~held_out_of_language_model()), max_depth=max_depth)
-    return suffix_tree.score(docs, model).select(
+    model = suffix_tree.fit(docs.where(~held_out_of_language_model()), max_depth=max_depth, score_training=True)
+    return suffix_tree.score(docs, model, fitted_on=~held_out_of_language_model()).select(
         "doc_id",
         held_out_of_language_model().alias("held_out"),
         "n_tokens",

@@ -9,7 +9,8 @@ The answers bring back a note of the positions that asked, so no depth repeats t
 
 More positions go deep as the corpus grows, so little is sent for each of their contexts. In fitting, a single
 block names a context's parent and its origin, the key of the pair that it was a depth above. In scoring, what
-is known of a context comes with the answer to that pair.
+is known of a context comes with the answer to that pair. The training text has been told all its counts in
+fitting, so to be scored it only asks which of its contexts were retained.
 
 Each token is scored in the state of its longest retained context s, with Witten-Bell smoothing::
 
@@ -29,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrid.llm.arrays import lists_of, offsets_of, release_memory, run_sums
@@ -63,6 +64,7 @@ _KNOWN = "shard int, keys binary, answers binary"
 _PACKED = "nodes binary, runs binary, tokens binary, slots binary, counts binary"
 _NODES = "node bigint, parent bigint, origin bigint, total bigint, distinct bigint"
 _PIECES = f"{_NODES}, repeated array<bigint>, above array<bigint>"
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, n_in_context bigint"
 _LOW_BITS = (1 << 64 - HOME_BITS) - 1
 # By spread, the bits of a token that count towards its event's home: none to all of those that pick the shard.
 _HOME_MASKS = np.array([0, _LOW_BITS, *(-1 << 64 - bits | _LOW_BITS for bits in range(1, HOME_BITS + 1))], np.int64)
@@ -76,16 +78,19 @@ class SuffixTreeModel:
 
     ``counts`` holds ``depth, node, token, count`` of the candidates; ``total`` and ``distinct`` sum and count them.
     A fitted model stores those only ``packed``, as one row for each depth and shard.
+    If it was fitted with ``score_training``, it also has its ``training`` rows and their ``training_scores``.
     """
 
     contexts: DataFrame
     counts: DataFrame
     packed: DataFrame | None = None
+    training: DataFrame | None = None
+    training_scores: DataFrame | None = None
 
     @property
     def root(self) -> tuple[int, int]:
         """The ``total`` and ``distinct`` of the empty context."""
-        return tuple(self.contexts.where("depth = 0").select("total", "distinct").first() or (0, 0))
+        return _root(self.contexts)
 
     @property
     def train_tokens(self) -> int:
@@ -101,6 +106,10 @@ class SuffixTreeModel:
         return cls(spark.read.parquet(f"{folder}/contexts"), spark.read.parquet(f"{folder}/counts"))
 
 
+def _root(contexts: DataFrame) -> tuple[int, int]:
+    return tuple(contexts.where("depth = 0").select("total", "distinct").first() or (0, 0))
+
+
 class _Level:
     """The events of a block at one depth: each of its ``tokens`` follows the node of its number in ``contexts``.
 
@@ -133,6 +142,9 @@ class _Level:
     def asking_route(self) -> Route:
         return Route(self.keys(), self.walk.shards)
 
+    def context_route(self) -> Route:
+        return Route(self.nodes, self.walk.shards)
+
     def by_position(self, answered: np.ndarray) -> np.ndarray:
         """The answer to the event at every position of the block, or 0."""
         if not self.depth:
@@ -158,22 +170,41 @@ class _Walk:
         self.offsets = offsets_of(unpack(block["sizes"]))
         self.block, self.answers, self.shards = block["block"].as_py(), answers, shards
 
+    def _cells(self, name: str, depth: int) -> pa.ChunkedArray:
+        return self.answers[name].filter(pc.equal(self.answers["depth"], depth)).drop_null()
+
+    def _of_next_contexts(self, values: np.ndarray, depth: int) -> np.ndarray:
+        """Moves a number about each event of that depth to the position whose context the event is."""
+        values = np.roll(values, 1)
+        if depth:
+            values[self.offsets[:-1]] = 0
+        return values
+
+    def level(self, depth: int) -> _Level:
+        """The events that were sent at that depth, by the note that came back with their answers."""
+        notes = self._cells("spread", depth).to_pylist()
+        return _Level(self, depth, np.frombuffer(b"".join(map(zstandard.decompress, notes)), np.uint8))
+
     def answered(self, depth: int, route: Callable[[_Level], Route]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Three numbers for every position, from the answers to what that depth sent along ``route``.
 
         They are the count of its event, and the total and the onward number of its context of the next depth.
         """
-        answers, spread = self.answers.filter(pc.equal(self.answers["depth"], depth)), None
-        if depth:
-            notes = answers["spread"].drop_null().to_pylist()
-            spread = np.frombuffer(b"".join(map(zstandard.decompress, notes)), np.uint8)
-        level = _Level(self, depth, spread)
+        level = self.level(depth)
         back = route(level).back
-        counts, onward = (level.by_position(back(counts_in(answers[name]))) for name in ("answers", "onward"))
-        totals, onward = np.roll(counts, 1), np.roll(onward, 1)
-        if depth:
-            totals[self.offsets[:-1]] = onward[self.offsets[:-1]] = 0
-        return counts, totals, onward
+        counts, onward = (
+            level.by_position(back(counts_in(self._cells(name, depth)))) for name in ("answers", "onward")
+        )
+        return counts, self._of_next_contexts(counts, depth), self._of_next_contexts(onward, depth)
+
+    def counted(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What ``answered`` gives in scoring, from the counts of fitting and the answers about contexts."""
+        level = self.level(depth)
+        counts = level.by_position(level.counting_route().back(counts_in(self._cells("answers", depth))))
+        del level
+        below = self.level(depth + 1)
+        distinct = below.context_route().back(counts_in(self._cells("distinct", depth + 1)))
+        return counts, self._of_next_contexts(counts, depth), below.by_position(distinct.take(below.contexts))
 
     def keys_at(self, positions: np.ndarray, depth: int) -> np.ndarray:
         """The keys of the events of that depth at some positions."""
@@ -381,19 +412,23 @@ def fit(
     min_share: float = 0.0,
     min_count: int = 10,
     min_divergence: float = 0.05,
+    score_training: bool = False,
 ) -> SuffixTreeModel:
     """Learn from the whole ``text`` of every row; a null text is empty, and a repeated row counts again.
 
     Every context of up to ``max_depth`` tokens that occurs ``min_count`` times is tested, however large the
     corpus; for a smaller model, ask for a ``min_share`` of all tokens as well. A context is retained, with its
     suffixes, if it diverges by ``min_divergence`` nats. The result doesn't depend on how the rows are partitioned.
+
+    ``score_training`` also scores these rows while their counts are at hand, for ``score`` to reuse. They then
+    need a ``doc_id``.
     """
     if not 0 <= min_share <= 1:
         raise ValueError(f"min_share must be from 0 to 1, got {min_share}")
     spark = docs.sparkSession
-    counts_folder, contexts_folder = scratch_folder(spark), scratch_folder(spark)
+    counts_folder, contexts_folder, scores_folder = (scratch_folder(spark) for _ in range(3))
     with scratch_scope(spark), releasing_shuffles(spark):
-        corpus, levels = _Corpus(docs.select(F.lit(0).alias("doc_id"), "text")), []
+        corpus, levels = _Corpus(docs if score_training else docs.select(F.lit(0).alias("doc_id"), "text")), []
         enough = max(min_count, min_share * corpus.tokens, 1)
         for depth in range(max_depth + 1):
             events = corpus.send(partial(_event_parcels, enough=enough, piece_rows=PIECE_ROWS), _EVENTS)
@@ -403,6 +438,9 @@ def fit(
         summed = reduce(DataFrame.union, levels)
         contexts = _retained(summed.where(F.isnotnull("node")), max_depth, min_divergence)
         contexts.write.parquet(contexts_folder)
+        contexts = spark.read.schema(contexts.schema).parquet(contexts_folder)
+        if score_training:
+            _training_scores(corpus, contexts).write.parquet(scores_folder)
         packed = summed.where(F.isnotnull("runs")).select("depth", "nodes", "runs", "tokens", "slots", "counts")
         packed.write.parquet(counts_folder)
     packed = spark.read.schema(packed.schema).parquet(counts_folder)
@@ -412,26 +450,26 @@ def fit(
         .withColumn("depth", F.lit(depth))
         for depth in range(max_depth + 1)
     ]
-    contexts = spark.read.schema(contexts.schema).parquet(contexts_folder)
-    return SuffixTreeModel(contexts, reduce(DataFrame.union, counts), packed)
+    counts = reduce(DataFrame.union, counts)
+    if not score_training:
+        return SuffixTreeModel(contexts, counts, packed)
+    scores = spark.read.schema(f"doc_id bigint, {_SCORES}").parquet(scores_folder)
+    return SuffixTreeModel(contexts, counts, packed, docs, scores)
 
 
-def _known(model: SuffixTreeModel, depth: int, shards: int) -> DataFrame:
-    """In parcels, the count of each event of that depth, and the ``distinct`` of the retained nodes they become."""
-    size, at_depth = SHARD_ROWS, F.col("depth") == depth
+def _dealt(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
+    route = Route(keys, shards)
+    sent, bounds = route.sent, route.bounds
+    cells = {"keys": key_cells(keys.take(sent), bounds), "answers": count_cells(values.take(sent), bounds)}
+    return pa.record_batch({"shard": route.shards} | cells)
 
-    def dealt(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        route = Route(keys, shards)
-        sent, bounds = route.sent, route.bounds
-        cells = {"keys": key_cells(keys.take(sent), bounds), "answers": count_cells(values.take(sent), bounds)}
-        return pa.record_batch({"shard": route.shards} | cells)
 
-    def of_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, tokens, counts in _unpacked(batches):
-            yield dealt(nodes ^ tokens, counts)
+def _in_parcels(pairs: DataFrame, shards: int) -> DataFrame:
+    """A table of keys and their numbers, as parcels for the shards."""
+    size = SHARD_ROWS
 
     def of_batches(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        return dealt(*(column.to_numpy() for column in pa.Table.from_batches(batches).columns))
+        return _dealt(*(column.to_numpy() for column in pa.Table.from_batches(batches).columns), shards)
 
     def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, rows = [], 0
@@ -444,12 +482,23 @@ def _known(model: SuffixTreeModel, depth: int, shards: int) -> DataFrame:
         if pending:
             yield of_batches(pending)
 
+    return pairs.mapInArrow(of_rows, _KNOWN)
+
+
+def _known(model: SuffixTreeModel, depth: int, shards: int) -> DataFrame:
+    """In parcels, the count of each event of that depth, and the ``distinct`` of the retained nodes they become."""
+    at_depth = F.col("depth") == depth
+
+    def of_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, tokens, counts in _unpacked(batches):
+            yield _dealt(nodes ^ tokens, counts, shards)
+
     if model.packed is None:
         events = model.counts.where(at_depth).select(F.col("node").bitwiseXOR(F.col("token")).alias("key"), "count")
-        counts = events.mapInArrow(of_rows, _KNOWN)
+        counts = _in_parcels(events, shards)
     else:
         counts = model.packed.where(at_depth).mapInArrow(of_packed, _KNOWN)
-    onward = model.contexts.where(F.col("depth") == depth + 1).select("origin", "distinct").mapInArrow(of_rows, _KNOWN)
+    onward = _in_parcels(model.contexts.where(F.col("depth") == depth + 1).select("origin", "distinct"), shards)
     return counts.withColumn("is_onward", F.lit(False)).union(onward.withColumn("is_onward", F.lit(True)))
 
 
@@ -466,9 +515,12 @@ def _answer_parcels(asked: pa.Table, known: pa.Table) -> pa.Table:
     return _replies(asked, bounds, *(row.take(numbers[:asking]) for row in values))
 
 
-def _score_block(block: Block, answers: pa.Table, shards: int, deepest: int, root: tuple[int, int]) -> dict:
+def _score_block(
+    block: Block, answers: pa.Table, shards: int, deepest: int, root: tuple[int, int], numbers: Callable
+) -> dict:
+    """``numbers(walk, depth)`` gives each event's count, and ``total`` and ``distinct`` of the next contexts."""
     walk = _Walk(block, answers, shards)
-    offsets, (seen, totals, distinct) = walk.offsets, walk.answered(0, _Level.asking_route)
+    offsets, (seen, totals, distinct) = walk.offsets, numbers(walk, 0)
     smoothed, in_context = (seen + 1) / float(sum(root) + 1), np.zeros(len(seen), bool)
     at_root = {
         "n_tokens": np.diff(offsets),
@@ -479,14 +531,56 @@ def _score_block(block: Block, answers: pa.Table, shards: int, deepest: int, roo
         retained = np.flatnonzero(distinct > 0)
         own_totals, own_distinct = totals.take(retained), distinct.take(retained)
         del seen, totals, distinct
-        seen, totals, distinct = walk.answered(depth, _Level.asking_route)
+        seen, totals, distinct = numbers(walk, depth)
         weighted = seen.take(retained) + own_distinct * smoothed.take(retained)
         smoothed[retained], in_context[retained] = weighted / (own_totals + own_distinct), True
     scores = run_sums(np.log10(smoothed), offsets, np.float64)
     return at_root | {"score": scores, "n_in_context": run_sums(in_context, offsets)}
 
 
-def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
+def _context_parcels(block: Block, notes: pa.Table, shards: int, depths: range) -> pa.Table:
+    """The nodes of the contexts that a block has reached in fitting."""
+    walk, parcels = _Walk(block, notes, shards), []
+    for depth in depths:
+        level = walk.level(depth)
+        route = level.context_route()
+        keys = key_cells(level.nodes.take(route.sent), route.bounds)
+        head = {"block": np.full(len(keys), walk.block, np.int64), "depth": np.full(len(keys), depth, np.int32)}
+        parcels.append(pa.table(head | {"shard": route.shards, "keys": keys}))
+        del level, route
+    return pa.concat_tables(parcels)
+
+
+def _answer_contexts(asked: pa.Table, retained: pa.Table) -> pa.Table:
+    """Answers each node with its ``distinct`` if it is retained, or else with 0."""
+    release_memory()
+    (wanted, bounds), (nodes, _) = keys_in(asked["keys"]), keys_in(retained["keys"])
+    distinct = pa.array(counts_in(retained["answers"])).take(pc.index_in(wanted, pa.array(nodes))).fill_null(0)
+    return asked.drop_columns("keys").append_column("distinct", count_cells(distinct.to_numpy(), bounds))
+
+
+def _training_scores(corpus: _Corpus, contexts: DataFrame) -> DataFrame:
+    """The scores of the corpus that ``contexts`` were learnt from; it has the counts of its events already."""
+    shards, deepest = corpus.shards, contexts.agg(F.max("depth")).first()[0] or 0
+    answers = reduce(DataFrame.union, corpus.answers[: deepest + 1]).drop("onward")
+    depths = range(1, max(deepest, 1) + 1)
+    asked = corpus.blocks.visit(
+        answers.where(F.isnotnull("spread")).drop("answers"),
+        partial(_context_parcels, shards=shards, depths=depths),
+        "block bigint, depth int, shard int, keys binary",
+    )
+    retained = []
+    for depth in depths:
+        nodes = contexts.where(F.col("depth") == depth).select("node", "distinct")
+        retained.append(_in_parcels(nodes, shards).withColumn("depth", F.lit(depth)))
+    together = asked.groupBy("depth", "shard").cogroup(reduce(DataFrame.union, retained).groupBy("depth", "shard"))
+    distinct = together.applyInArrow(_answer_contexts, "block bigint, depth int, shard int, distinct binary")
+    answers = answers.unionByName(materialize(distinct), allowMissingColumns=True)
+    finish = partial(_score_block, shards=shards, deepest=deepest, root=_root(contexts), numbers=_Walk.counted)
+    return corpus.blocks.assemble(answers, finish, _SCORES)
+
+
+def score(docs: DataFrame, model: SuffixTreeModel, *, fitted_on: Column | None = None) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score, n_in_context`` for every row.
 
     ``score`` is the log10 probability of the whole text and its end, and ``base_score`` the same by the
@@ -494,7 +588,14 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     Contexts and counts are found by 64-bit hashes. A null or empty text is the end token alone.
     Repeated rows and null ids are scored like any other, other columns are ignored, and an empty table
     gives an empty result. A model fitted on no rows scores everything 0.
+
+    If the model was fitted on ``docs.where(fitted_on)`` with ``score_training``, give that condition:
+    the result is the same, and the counts of those rows are not looked up a second time.
     """
+    if fitted_on is not None:
+        if model.training is None or not model.training.sameSemantics(docs.where(fitted_on)):
+            raise ValueError("the model was not fitted on docs.where(fitted_on) with score_training")
+        return model.training_scores.union(score(docs.where(~fitted_on.eqNullSafe(True)), model))
     # The start of a context occurs at least as often as the whole, so no rarer event leads to a retained one.
     deepest, least = (value or 0 for value in model.contexts.agg(F.max("depth"), F.min("total")).first())
     root = model.root
@@ -504,8 +605,9 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
             asked = corpus.send(partial(_question_parcels, least=least, deepest=deepest), _QUESTIONS)
             together = asked.groupBy("shard").cogroup(_known(model, depth, corpus.shards).groupBy("shard"))
             corpus.receive(materialize(together.applyInArrow(_answer_parcels, _ANSWERS)))
+    answered = partial(_Walk.answered, route=_Level.asking_route)
     return corpus.blocks.assemble(
         reduce(DataFrame.union, corpus.answers),
-        partial(_score_block, shards=corpus.shards, deepest=deepest, root=root),
-        "n_tokens bigint, n_known bigint, base_score double, score double, n_in_context bigint",
+        partial(_score_block, shards=corpus.shards, deepest=deepest, root=root, numbers=answered),
+        _SCORES,
     )

@@ -11,6 +11,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelgrid.llm import cells, jobs, suffix_tree
 from reelgrid.llm.contexts import END, ROOT, child_nodes, key_order, token_hashes
@@ -95,6 +96,33 @@ def test_contexts_and_scores_are_those_of_plain_counting(spark, small_blocks, mo
     assert_rows(suffix_tree.score(documents(spark, rows), model), [(i, *plain.score(text)) for i, text in rows])
 
 
+def test_training_rows_get_the_same_scores_from_the_counts_of_fitting(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "PIECE_ROWS", 20)
+    rows = [(seed % 40, _phrases(seed % 50)) for seed in range(60)]
+    rows += [(1, None), (1, ""), (1, " \t\n"), (1, "Once"), (2, "a b c"), (2, "a b c"), (3, None), (None, "a b e")]
+    # The condition is null for a null id, so such a row is scored but not learnt from.
+    docs, training = documents(spark, rows), F.col("doc_id") % 3 != 0
+    plain = PlainTree((text for i, text in rows if i is not None and i % 3), min_share=0)
+    assert {("a", "b"), ("d", "b")} <= plain.retained
+    model = suffix_tree.fit(docs.where(training), max_depth=3, min_count=5, score_training=True)
+    assert_rows(suffix_tree.score(docs, model, fitted_on=training), [(i, *plain.score(text)) for i, text in rows])
+    with pytest.raises(ValueError, match="not fitted on"):
+        suffix_tree.score(docs, model, fitted_on=~training)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "a b"), (None, None)]])
+def test_training_rows_are_scored_when_no_context_is_retained(spark, rows):
+    model = suffix_tree.fit(documents(spark, rows), max_depth=1, score_training=True)
+    plain = PlainTree(text for _, text in rows)
+    assert_rows(model.training_scores, [(i, *plain.score(text)) for i, text in rows])
+
+
+def test_the_job_tokenizes_each_document_once(spark):
+    with patch.object(suffix_tree, "StoredBlocks", wraps=StoredBlocks) as stored:
+        jobs.suffix_tree_scores(spark, data_folder("sf0.01"), max_depth=1)
+    assert sum(call.args[0].count() for call in stored.call_args_list) == len(given_rows())
+
+
 def test_a_rare_context_counts_however_large_the_corpus(spark):
     rows = [(0, "filler " * 200_000), *[(1, "filler rare pair")] * 10, *[(2, "filler rarer couple")] * 9]
     model = suffix_tree.fit(documents(spark, rows))
