suffix_tree_scores: send common tokens by rank while fitting

Symptom: Fitting shuffled 1,643 MB of context and token pairs for 0.51 GB of documents.
Evidence: Every pair carried its token's 64-bit hash, and at depth 1 also the token's corpus count; that depth alone wrote 801 MB.
Fix: Tasks get the 32,768 most frequent tokens with their counts, a list that does not grow with the corpus. A pair names such a token by a smallint rank, and any other by its hash.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1577 -> 1228 s, shuffle 4.81 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 6.64 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9248 -> 6749 s, shuffle 62.60 -> 47.01 GB, spill 0.00 -> 0.00 GB, read 84.73 -> 67.91 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 0.6 GB of input CPU 800 -> 742 s, shuffle 1.14 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 1.99 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -12,6 +12,9 @@ block names a context's parent and its origin, the key of the pair that it was a
 is known of a context comes with the answer to that pair. The training text has been told all its counts in
 fitting, so to be scored it only asks which of its contexts were retained.
 
+Most pairs end in one of a few common tokens. Every task of fitting is given a list of those, of a fixed length,
+so that a pair names such a token by its rank and not by its 64-bit hash.
+
 Each token is scored in the state of its longest retained context s, with Witten-Bell smoothing::
 
     P(w | s)    = (count(s, w) + distinct(s) * P(w | parent of s)) / (total(s) + distinct(s))
@@ -54,14 +57,18 @@ from reelgrid.runtime import materialize, releasing_shuffles, scratch_folder, sc
 SHARD_ROWS = 2_000_000
 # The tokens after a context are dealt to the shards in pieces of about so many of its occurrences.
 PIECE_ROWS = 10_000
+# So many of the most frequent tokens are listed for every task; a rank must fit a smallint.
+COMMON_TOKENS = 1 << 15
 _HEAD = "block bigint, shard int, spread binary"
 _NAMED = "named binary, parents binary, origins binary"
-_EVENTS = f"{_HEAD}, nodes binary, {_NAMED}, runs binary, tokens binary, counts binary, above binary"
+_TOKENS = "is_common binary, ranks array<smallint>, tokens binary"
+_EVENTS = f"{_HEAD}, nodes binary, {_NAMED}, runs binary, {_TOKENS}, counts binary, above binary"
 _QUESTIONS = f"{_HEAD}, keys binary"
 # An event is answered with its count, and with an ``onward`` number about the context that it becomes.
 _ANSWERS = f"{_HEAD}, answers binary, onward binary"
 _KNOWN = "shard int, keys binary, answers binary"
 _PACKED = "nodes binary, runs binary, tokens binary, slots binary, counts binary"
+_COUNTS = "node bigint, token bigint, count bigint"
 _NODES = "node bigint, parent bigint, origin bigint, total bigint, distinct bigint"
 _PIECES = f"{_NODES}, repeated array<bigint>, above array<bigint>"
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, n_in_context bigint"
@@ -215,7 +222,25 @@ class _Walk:
         return keys
 
 
-def _event_parcels(walk: _Walk, depth: int, enough: float, piece_rows: int) -> pa.Table:
+@dataclass(frozen=True)
+class _CommonTokens:
+    """The most frequent tokens of a corpus, by rank, with their counts at the root."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, root: DataFrame) -> _CommonTokens:
+        """From the packed counts of depth 0."""
+        top = root.mapInArrow(_count_rows, _COUNTS).orderBy(F.desc("count"), "token").limit(COMMON_TOKENS).toArrow()
+        return cls(top["token"].to_numpy(), top["count"].to_numpy())
+
+    def ranks(self, hashes: np.ndarray) -> np.ndarray:
+        """The rank of each token, or -1 if it isn't common."""
+        return pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).cast(pa.int16()).to_numpy()
+
+
+def _event_parcels(walk: _Walk, depth: int, enough: float, piece_rows: int, common: _CommonTokens) -> pa.Table:
     """The counts of the tokens after each context that occurs ``enough``, and ``above`` it, in its parent."""
     spread = None
     if depth:
@@ -237,9 +262,16 @@ def _event_parcels(walk: _Walk, depth: int, enough: float, piece_rows: int) -> p
         counts, above, named = route.repeats, above.take(positions), is_namer.take(positions.take(runs[:-1]))
         heads = runs[:-1][named > 0]
         origins = walk.keys_at(positions.take(heads) - 1, depth - 1)
+        ranks = common.ranks(walk.hashes).take(walk.slots.take(positions))
     else:
         counts, above, named = np.bincount(walk.slots).take(sent), np.zeros_like(sent), np.zeros_like(runs[:-1])
         heads = origins = np.empty(0, np.int64)
+        ranks = np.full(len(sent), -1, np.int16)
+    is_common = ranks >= 0
+    rank_bounds = offsets_of(run_sums(is_common, bounds))
+    if depth == 1:
+        # The parent is the root, and the shards know its counts of the common tokens.
+        above[is_common] = 0
     run_bounds, head_bounds = np.searchsorted(runs, bounds), np.searchsorted(heads, bounds)
     nodes = nodes.take(runs[:-1])
     return level.parcels(
@@ -249,7 +281,9 @@ def _event_parcels(walk: _Walk, depth: int, enough: float, piece_rows: int) -> p
         parents=hash_cells(level.parents.take(contexts.take(heads)), head_bounds),
         origins=hash_cells(origins, head_bounds),
         runs=count_cells(np.diff(runs), run_bounds),
-        tokens=hash_cells(level.tokens.take(sent), bounds),
+        is_common=count_cells(is_common.astype(np.uint8), bounds),
+        ranks=lists_of(ranks[is_common], rank_bounds),
+        tokens=hash_cells(level.tokens.take(sent[~is_common]), bounds - rank_bounds),
         counts=count_cells(counts, bounds),
         above=count_cells(above, bounds),
     )
@@ -308,7 +342,7 @@ class _Corpus:
         self.answers.append(stored.select("block", "shard", "spread", "answers", "onward", depth))
 
 
-def _sum_events(parcels: pa.Table, enough: float) -> pa.Table:
+def _sum_events(parcels: pa.Table, depth: int, enough: float, common: _CommonTokens) -> pa.Table:
     """Three kinds of rows: a shard's counts over all blocks, packed; its piece of each node; and its answers.
 
     Of the blocks that sent an event which occurs ``enough``, one is told to name the context that it becomes.
@@ -320,16 +354,23 @@ def _sum_events(parcels: pa.Table, enough: float) -> pa.Table:
     parents, origins = np.zeros((2, len(nodes)), np.int64)
     parents[named], origins[named] = hashes_in(parcels["parents"]), hashes_in(parcels["origins"])
     owners = np.repeat(owners, counts_in(parcels["runs"]))
-    encoded = pa.array(hashes_in(parcels["tokens"])).dictionary_encode()
+    is_common = counts_in(parcels["is_common"]) > 0
+    tokens = np.empty(len(is_common), np.int64)
+    tokens[is_common] = common.hashes[pc.list_flatten(parcels["ranks"]).to_numpy()]
+    tokens[~is_common] = hashes_in(parcels["tokens"])
+    encoded = pa.array(tokens).dictionary_encode()
     tokens, slots = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     events, places = number_keys(owners * np.int64(len(tokens)) + slots)
     sums = np.bincount(events, counts_in(parcels["counts"])).astype(np.int64)
-    bounds = hash_bounds(parcels["tokens"])
+    bounds = hash_bounds(parcels["tokens"]) + offsets_of(pc.list_value_length(parcels["ranks"]).to_numpy())
     senders = np.repeat(np.arange(len(parcels), dtype=np.int32), np.diff(bounds))
     is_namer = senders == np.where(sums >= enough, senders.take(places), -1).take(events)
     replies = _replies(parcels, bounds, sums.take(events), is_namer.view(np.uint8))
 
     distinct, above = np.bincount(owners.take(places)), counts_in(parcels["above"]).take(places)
+    if depth == 1:
+        ranks = common.ranks(tokens).take(slots.take(places))
+        above = np.where(ranks >= 0, common.counts[ranks], above)
     offsets, repeated = offsets_of(distinct), np.flatnonzero((sums > 1) & (above > 0))
     bounds = np.searchsorted(repeated, offsets)
     pieces = {
@@ -352,9 +393,9 @@ def _sum_events(parcels: pa.Table, enough: float) -> pa.Table:
     return pa.concat_tables([pa.table(packed), pa.table(pieces), replies], promote_options="default")
 
 
-def _summed_events(events: DataFrame, enough: float) -> DataFrame:
+def _summed_events(events: DataFrame, depth: int, enough: float, common: _CommonTokens) -> DataFrame:
     def summed(parcels: pa.Table) -> pa.Table:
-        return _sum_events(parcels, enough)
+        return _sum_events(parcels, depth, enough, common)
 
     return events.groupBy("shard").applyInArrow(summed, f"{_PACKED}, {_PIECES}, {_ANSWERS}")
 
@@ -430,9 +471,12 @@ def fit(
     with scratch_scope(spark), releasing_shuffles(spark):
         corpus, levels = _Corpus(docs if score_training else docs.select(F.lit(0).alias("doc_id"), "text")), []
         enough = max(min_count, min_share * corpus.tokens, 1)
+        common = _CommonTokens(np.empty(0, np.int64), np.empty(0, np.int64))
         for depth in range(max_depth + 1):
-            events = corpus.send(partial(_event_parcels, enough=enough, piece_rows=PIECE_ROWS), _EVENTS)
-            summed = materialize(_summed_events(events, enough))
+            if depth == 1:
+                common = _CommonTokens.of(levels[0].where(F.isnotnull("runs")))
+            events = corpus.send(partial(_event_parcels, enough=enough, piece_rows=PIECE_ROWS, common=common), _EVENTS)
+            summed = materialize(_summed_events(events, depth, enough, common))
             corpus.receive(summed.where(F.isnotnull("block")))
             levels.append(summed.withColumn("depth", F.lit(depth)))
         summed = reduce(DataFrame.union, levels)
@@ -446,7 +490,7 @@ def fit(
     packed = spark.read.schema(packed.schema).parquet(counts_folder)
     counts = [
         packed.where(F.col("depth") == depth)
-        .mapInArrow(_count_rows, "node bigint, token bigint, count bigint")
+        .mapInArrow(_count_rows, _COUNTS)
         .withColumn("depth", F.lit(depth))
         for depth in range(max_depth + 1)
     ]

@@ -141,6 +141,27 @@ def test_each_depth_takes_one_pass_over_the_corpus(spark):
         assert visit.call_count == 6
 
 
+def test_common_tokens_travel_as_ranks_and_are_counted_like_the_others(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "COMMON_TOKENS", 3)
+    rows = [(seed % 30, _phrases(seed % 35)) for seed in range(40)] + [(None, None), (None, ""), (1, "one Two")]
+    plain, hashed, summed_events = PlainTree(text for _, text in rows), set(), suffix_tree._summed_events
+
+    def watched(events, depth, *settings):
+        if depth == 1:
+            hashed.update(cells.hashes_in(events.toArrow()["tokens"]).tolist())
+        return summed_events(events, depth, *settings)
+
+    with patch.object(suffix_tree, "_summed_events", watched):
+        model = suffix_tree.fit(documents(spark, rows), **SETTINGS)
+    hash_of = {token: token_hashes(pa.array([token])).item() for token in plain.after[()]}
+    common = sorted(hash_of, key=lambda token: (-plain.after[()][token], hash_of[token]))[:3]
+    sent = {token for context in plain.frequent for token in plain.after[context]}
+    assert hashed == {hash_of[token] for token in sent.difference(common)}
+    assert_rows(model.contexts.select("node"), [(_node(context),) for context in plain.retained])
+    expected = [(_node(c), hash_of[token], n) for c in plain.frequent | {()} for token, n in plain.after[c].items()]
+    assert_rows(model.counts.drop("depth"), expected)
+
+
 def test_split_contexts_are_tested_without_a_row_for_each_count(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "PIECE_ROWS", 20)
     # Each of 80 words is followed three times by each of 40 others.
