@@ -18,6 +18,7 @@ from reelgrid.streaming.feeds import CATCH_UP, Trigger, consume
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def start_ingest(trips: DataFrame, target: Dataset, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -48,10 +49,14 @@ def start_ingest(trips: DataFrame, target: Dataset, trigger: Trigger = CATCH_UP)
     )
 
     def append_new(batch: DataFrame, delivery: Delivery) -> None:
-        new = materialize(batch.where("is_new").select("pickup_time", "x", "y", "reject"))
+        new = batch.where("is_new").select("pickup_time", "x", "y", "reject", F.isnull("reject").alias("accepted"))
+        # Each table then reads only its own rows. Spark sorts a task's rows once it has as many files
+        # open as this limit, so the limit is one more than the two that a task writes.
+        with session_setting(batch.sparkSession, _OPEN_FILES, "3"):
+            new = materialize(new, partition_by=["accepted"])
         with target.change(delivery) as change:
-            change.append("pickups", new.where(F.isnull("reject")).drop("reject"))
-            change.append("rejects", new.where(F.isnotnull("reject")).select("reject.*"))
+            change.append("pickups", new.where("accepted").select("pickup_time", "x", "y"))
+            change.append("rejects", new.where("NOT accepted").select("reject.*"))
 
     with session_setting(target.spark, _STATE_STORE, _ROCKSDB):
         return consume(sightings, target, append_new, trigger, "update")

@@ -143,6 +143,13 @@ def lose_the_executor(spark: SparkSession) -> None:
         environment.blockManager().master().removeRdd(cached, True)
 
 
+def scanned_rows(table: DataFrame) -> int:
+    """Computes ``table``, a filter and projection of stored files, and counts the rows that it reads."""
+    table.collect()
+    scan = table._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def shuffled_rows(table: DataFrame) -> int:
     """Computes ``table``, and counts the rows that its own plan shuffles."""
 

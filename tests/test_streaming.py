@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from reelgrid.plans.statements import statement
 from reelgrid.plans.streams.jobs import stream_hot_cell_alerts, stream_range_insert
 from reelgrid.runtime import shared_folder
 from reelgrid.sources import records
-from reelgrid.sources.dataset import Dataset
+from reelgrid.sources.dataset import Change, Dataset
 from reelgrid.sources.tables import SCHEMAS, read_table
 from reelgrid.streaming import feeds, ratings, trips
 from tests.made_up_tables import write_tables
@@ -21,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     data_folder,
+    scanned_rows,
     sql_rows,
     stopping_after_publishing,
     stopping_before_publishing,
@@ -81,6 +83,29 @@ def test_ingest_recognises_copies_across_restarts(dataset, trip_pieces, odd_dir)
     assert "RocksDB" in Path(dataset.path, "stream/offsets/0").read_text()
 
 
+def test_ingest_reads_each_new_record_for_one_table_only(spark, dataset, tmp_path):
+    def trip(trip_id, time, point):
+        return trip_id, None, time, None, None, None, point, None, None, None
+
+    # Made up for the test; the second list is corrupted on purpose.
+    noon = "2011-01-10 12:00:00"
+    good = [trip(i % 50, noon, f"({i},1)") for i in range(100)] + [trip(None, noon, "(0,1)")]
+    bad = [trip(1, "never", "(1,1)"), trip(None, None, None), trip(None, None, None)]
+    inbox, reads, append = str(tmp_path / "inbox"), [], Change.append
+
+    def counted(change, table, rows):
+        reads.append(scanned_rows(rows))
+        append(change, table, rows)
+
+    with patch.object(Change, "append", counted):
+        for name in ("first", "sent-again"):
+            feeds.deliver(spark.createDataFrame(good + bad, SCHEMAS["trips"]), inbox, name)
+            feeds.await_end(trips.start_ingest(feeds.read_feed(spark, inbox, "trips"), dataset))
+    assert_rows(dataset.read("pickups").select("x"), [(float(i),) for i in range(100)])
+    assert_rows(dataset.read("rejects").select("trip_id", "reason"), [(1, "bad_time"), (None, "bad_point")])
+    assert reads == [100, 2, 0, 0]
+
+
 def test_hourly_counts_take_late_records_once(spark, dataset, trip_pieces, odd_dir):
     zones = records.boxes(read_table(spark, odd_dir, "zones"))
 
