@@ -20,7 +20,7 @@ from reelgrid.functions.buckets import bucket_of, equal_width_bounds, require_co
 from reelgrid.operators.ordering import SortedRows
 from reelgrid.operators.ratings import MAX_RATING, MIN_RATING, on_scale
 from reelgrid.operators.relational import literal_table, stack
-from reelgrid.runtime import scratch_scope, side_by_side
+from reelgrid.runtime import materialize, scratch_scope, side_by_side
 from reelgrid.sources.dataset import Change, Dataset, Delivery, Manifest
 from reelgrid.sources.tables import LOAD_ORDER
 
@@ -220,16 +220,22 @@ class Layout(ABC):
             F.count_if("wanted").alias("expected"), F.count_if(~F.col("wanted")).alias("stored")
         )
         expected, stored = F.col("expected"), F.col("stored")
-        found = places.groupBy("fragment").agg(
-            F.sum(expected).alias("expected_rows"),
-            F.sum(stored).alias("stored_rows"),
-            F.sum(F.greatest(stored - 1, F.lit(0))).alias("duplicate_rows"),
-            F.sum(F.when(expected == 0, stored)).alias("misrouted_rows"),
-        )
+        # Only rows that are out of place keep their id, so a sound layout leaves one tally per fragment.
+        stray = (expected == 0) | (stored == 0)
+        stray_id = [F.when(stray, F.col(name)).alias(name) for name in row_id]
+        sums = {
+            "expected_rows": expected,
+            "stored_rows": stored,
+            "duplicate_rows": F.greatest(stored - 1, F.lit(0)),
+            "misrouted_rows": F.when(expected == 0, stored),
+        }
+        by_stray = places.groupBy("fragment", stray.alias("stray"), *stray_id)
+        tallies = materialize(by_stray.agg(*(F.sum(value).alias(name) for name, value in sums.items())))
+        found = tallies.groupBy("fragment").agg(*(F.sum(name).alias(name) for name in sums))
         lost = (
-            places.where((expected == 0) | (stored == 0))
+            tallies.where("stray")
             .groupBy(*row_id)
-            .agg(F.sum(stored).alias("stored"), F.max("fragment").alias("fragment"))
+            .agg(F.sum("stored_rows").alias("stored"), F.max("fragment").alias("fragment"))
             .where(stored == 0)
             .groupBy("fragment")
             .agg(F.count("*").alias("missing_rows"))

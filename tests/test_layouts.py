@@ -163,6 +163,21 @@ def test_the_audit_tells_lost_repeated_and_misplaced_rows_apart(spark, dataset,
     assert_rows(layout.audit(source, 2).drop("layout"), [(0, 2, 3, 0, 2, 0), (1, 2, 3, 1, 0, 2)])
 
 
+def test_the_audit_reads_its_source_once_and_takes_null_and_repeated_ids(spark, dataset):
+    layout, reads = _stored(RangeLayout, dataset, [1], fragments=2), spark.sparkContext.accumulator(0)
+    # The null id has moved, id 1 is expected twice and stored once, and both rows of id 2 are lost.
+    rows = [(None, 1.0), (1, 1.0), (1, 1.0), (2, 1.0), (2, 4.0), (3, None)]
+    _tamper(layout, [(None, 1), (1, 0)])
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    source = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "seq long, rating double")
+    assert_rows(layout.audit(source, 2).drop("layout"), [(0, 4, 1, 0, 0, 0), (1, 1, 1, 1, 0, 1)])
+    assert reads.value == len(rows)
+
+
 def test_the_fragment_count_is_checked_against_the_metadata(dataset):
     layout = _stored(RangeLayout, dataset, [1], fragments=2)
     with pytest.raises(LayoutError, match="metadata says 2"):
