@@ -9,6 +9,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from reelgrid.operators.skew import find_hot_keys, scatter
 from reelgrid.runtime import checkpoint
@@ -38,6 +39,25 @@ class SortedRows:
             .withColumns({"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
         )
 
+    @classmethod
+    def from_runs(cls, rows: DataFrame, *key: str) -> SortedRows:
+        """Rows in the order of a non-null text or integer ``key``, and then as they lie.
+
+        This is for a key with a few values per partition, such as the split of a file that a line is in.
+        If the rows of each value lie together, they are a block already and nothing is shuffled.
+        """
+        fixed = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
+        runs = sorted(fixed.groupBy(*key).agg(F.min("_id"), F.max("_id"), F.count("*")).collect())
+        if any(last - first + 1 != size for *_, first, last, size in runs):
+            return cls(fixed, *key, "_id")
+        listed = json.dumps([dict(zip(key, run), _block=block) for block, run in enumerate(runs)])
+        kind = ArrayType(StructType([rows.schema[name] for name in key]).add("_block", "integer"))
+        blocks = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), kind)))
+        in_place = cls.__new__(cls)
+        in_place._rows = fixed.join(F.broadcast(blocks), list(key)).select(*fixed.columns, "_block")
+        in_place._blocks = [(block, first, size) for block, (*_, first, _, size) in enumerate(runs)]
+        return in_place
+
     @cached_property
     def _blocks(self) -> list[tuple[int, int, int]]:
         """The number, first row id and size of each block, in order."""

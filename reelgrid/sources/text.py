@@ -29,13 +29,8 @@ def read_lines(spark: SparkSession, path: str, number_as: str | None = None) ->
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     if number_as is None:
         return scanned.select(line.alias("line"))
-    placed = scanned.select(
-        line.alias("line"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("scan_order"),
-    )
-    in_order = SortedRows(placed, "file_path", "file_block_start", "scan_order")
+    placed = scanned.select(line.alias("line"), "_metadata.file_path", "_metadata.file_block_start")
+    in_order = SortedRows.from_runs(placed, "file_path", "file_block_start")
     return in_order.numbered(number_as).select(number_as, "line")
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
+from reelgrid.operators import ordering
 from reelgrid.sources import loaders, text
-from tests.support import assert_rows, configured, written_lines
+from tests.support import assert_rows, configured, executed_plan, written_lines
 
 
 @pytest.fixture
@@ -28,6 +30,28 @@ def test_loading_ratings_twice_adds_nothing_and_sets_bad_lines_aside(dataset, fi
     assert_rows(dataset.read("ratings_rejects"), [("header", "malformed"), ("", "malformed")])
 
 
+def test_lines_are_numbered_without_a_shuffle(spark, file_of, tmp_path):
+    lines = ["same", "", "same", *map(str, range(300))]
+    for name, part in {"a": lines[:4], "b": [], "c d": lines[4:]}.items():
+        file_of("\n".join(part), f"parts/{name}")
+    with (
+        configured(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}),
+        patch.object(ordering, "checkpoint", wraps=ordering.checkpoint) as stored,
+    ):
+        assert_rows(text.read_lines(spark, str(tmp_path / "parts"), "n"), enumerate(lines, 1))
+    assert not any("Exchange" in executed_plan(call.args[0]) for call in stored.call_args_list)
+
+
+def test_an_empty_file_has_no_numbered_lines(spark, file_of):
+    assert_rows(text.read_lines(spark, file_of("", "empty"), "n"), [])
+
+
+def test_runs_that_do_not_lie_together_are_sorted_first(spark):
+    rows = spark.range(6, numPartitions=2).selectExpr("id % 2 AS run", "id")
+    numbered = ordering.SortedRows.from_runs(rows, "run").numbered("n")
+    assert_rows(numbered.select("n", "id"), enumerate([0, 2, 4, 1, 3, 5], 1))
+
+
 def test_the_timestamp_can_be_left_out(dataset, file_of):
     assert_rows(loaders.load_ratings(file_of("1::2::3::4"), dataset, keep_ts=False), [(1, 2, 3.0)])
     assert dataset.read("ratings_rejects").isEmpty()
